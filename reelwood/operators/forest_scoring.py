@@ -1,0 +1,82 @@
+"""Scoring tables of sparse vectors from forests' node tables, without the objects that trained them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reelwood.operators.forest_walk import Forest, Walk
+from reelwood.operators.model_set import ModelSet
+from reelwood.operators.models import Models
+
+# What a forest can say about a row. The averaged vote sums the class shares of the leaves reached
+# and is the one that Spark ML's own forests use; the majority vote counts the leaves' predictions.
+ANSWERS = {
+    "model_id": "string",
+    "movie_id": "bigint",
+    "trees": "int",
+    "leaves": "array<struct<tree_no: bigint, node_no: int>>",
+    "class_index": "int",  # averaged vote
+    "predicted_label": "double",
+    "probabilities": "array<double>",
+    "expected_label": "double",  # the labels weighted by their probabilities
+    "labels_by_tree_count": "array<double>",  # the predicted label of the first 1, 2, ... trees
+    "majority_class": "int",
+    "majority_label": "double",
+    "majority_votes": "int",
+    "own_rating": "double",  # the row's entry for the forest's movie, null if it has none
+}
+VECTOR = ("feature_ids", "feature_values")
+# Numbers that a task holds at once; a batch is walked in pieces to stay within this.
+MAX_CELLS = 4_000_000
+
+
+def _walkable_nodes(models: Models) -> DataFrame:
+    """The forests' nodes with category codes turned back into raw values, so rows need no coding."""
+    is_leaf, codes = F.col("kind") == "leaf", F.col("split_values")
+    raw_values = F.filter("levels", lambda _, code: F.array_contains(codes, code.cast("double")))
+    forests = models.catalog.select("model_id", "movie_id", "width", "labels")
+    nodes = models.nodes.join(forests, "model_id").join(models.levels(), ["model_id", "feature_index"], "left")
+    return nodes.select(
+        *("model_id", "movie_id", "width", "tree_no", "node_no", "kind", "left_no", "right_no", "prediction"),
+        (F.col("feature_index").cast("bigint") + 1).alias("feature_id"),
+        F.coalesce(F.when(F.col("kind") == "categoric", raw_values), codes).alias("split_values"),
+        F.when(is_leaf, F.col("stats")).alias("stats"),
+        F.when(F.col("node_no") == 0, F.col("labels")).alias("labels"),
+    )
+
+
+class ForestScorer:
+    """Prepares forests once and then scores any number of tables or stream batches with them."""
+
+    def __init__(self, models: Models) -> None:
+        self._forests = ModelSet(_walkable_nodes(models), Forest)
+
+    def score(
+        self, rows: DataFrame, answers: Sequence[str], on: str | None = "model_id", outer: bool = False
+    ) -> DataFrame:
+        """Replace the raw feature_ids and feature_values of each row by the named ``ANSWERS``.
+
+        A row is scored by the forests that share its model_id, movie_id or width, as ``on`` says,
+        or by all of them if that is None. With ``outer`` a row without a forest is kept, with
+        null answers.
+        """
+        kept = [name for name in rows.columns if name not in VECTOR]
+        added = StructType.fromDDL(", ".join(f"{name} {ANSWERS[name]}" for name in answers))
+        schema = StructType([rows.schema[name] for name in kept] + added.fields).toNullable()
+
+        def evaluate(forest: Forest | None, batch: pa.RecordBatch) -> dict[str, Any]:
+            columns = {name: batch[name] for name in kept}
+            if forest is None:
+                return columns | {name: pa.nulls(len(batch)) for name in answers}
+            step = max(MAX_CELLS // forest.cells_per_row, 1)
+            walks = (Walk(forest, batch.slice(start, step)) for start in range(0, len(batch), step))
+            pieces = pa.concat_batches([pa.record_batch({name: getattr(walk, name)() for name in answers}) for walk in walks])
+            return columns | {name: pieces[name] for name in answers}
+
+        return self._forests.apply(rows, evaluate, schema, on, outer)

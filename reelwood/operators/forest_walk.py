@@ -1,0 +1,157 @@
+"""The arithmetic of scoring one batch of rows with one forest, inside a task.
+
+All rows descend all trees together, one level per step, as array operations.
+"""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from reelwood.functions.vectors import TIE_TOLERANCE
+
+
+def list_entries(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """For every element of a column of lists: the row that holds it, and its value."""
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return np.repeat(np.arange(len(lists)), lengths), pc.list_flatten(lists).to_numpy()
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    rows, columns = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1) * columns, matrix.ravel())
+
+
+def _winner(totals: np.ndarray) -> np.ndarray:
+    """Along the last axis, the lowest class whose total ties with the highest."""
+    return (totals >= totals.max(axis=-1, keepdims=True) - TIE_TOLERANCE).argmax(axis=-1)
+
+
+class Forest:
+    """A forest's nodes as arrays. Categoric splits list raw values, and roots carry the labels."""
+
+    def __init__(self, nodes: pa.Table) -> None:
+        nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+
+        def numbers(name: str) -> np.ndarray:
+            return nodes[name].fill_null(0).to_numpy()
+
+        self.model_id, self.movie_id = nodes["model_id"][0], nodes["movie_id"][0]
+        self.tree_no, self.node_no, self.prediction = numbers("tree_no"), numbers("node_no"), numbers("prediction")
+        self.roots = np.flatnonzero(self.node_no == 0)
+        self.is_split = pc.not_equal(nodes["kind"], "leaf").to_numpy()
+        self.is_categoric = pc.equal(nodes["kind"], "categoric").to_numpy()
+
+        tree = np.cumsum(self.node_no == 0) << 32
+        targets = [np.searchsorted(tree + self.node_no, tree + numbers(side)) for side in ("right_no", "left_no")]
+        self.children = np.stack(targets, axis=1).ravel()
+        self.feature_ids, self.column = np.unique(numbers("feature_id"), return_inverse=True)
+
+        owner, value = list_entries(nodes["split_values"])
+        listed = self.is_categoric[owner]
+        self.threshold = np.zeros(len(nodes))
+        self.threshold[owner] = value
+        self.categories = np.unique(np.append(value[listed], np.inf))
+        self.left_categories = owner[listed] * len(self.categories) + np.searchsorted(self.categories, value[listed])
+
+        owner, count = list_entries(nodes["stats"])
+        class_index = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        self.shares = np.zeros((len(nodes), class_index.max() + 1))
+        self.shares[owner, class_index] = count / np.bincount(owner, count)[owner]
+        self.labels = np.array(nodes["labels"][0].as_py() or range(self.shares.shape[1]), dtype=float)
+
+    @property
+    def cells_per_row(self) -> int:
+        """The numbers held in memory for each row of a batch."""
+        return len(self.feature_ids) + len(self.roots) * len(self.labels)
+
+    def _is_listed(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        category = np.searchsorted(self.categories, values)
+        return (self.categories[category] == values) & np.isin(nodes * len(self.categories) + category, self.left_categories)
+
+    def descend(self, features: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches, by tree and row; ``features`` has a column per feature id."""
+        rows, width = features.shape
+        reached = np.repeat(self.roots, rows)
+        row_start = np.tile(np.arange(rows) * width, len(self.roots))
+        moving = np.flatnonzero(self.is_split[reached])
+        while moving.size:
+            nodes = reached[moving]
+            values = features.ravel()[row_start[moving] + self.column[nodes]]
+            left = values <= self.threshold[nodes]
+            categoric = np.flatnonzero(self.is_categoric[nodes])
+            left[categoric] = self._is_listed(nodes[categoric], values[categoric])
+            reached[moving] = nodes = self.children[2 * nodes + left]
+            moving = moving[self.is_split[nodes]]
+        return reached.reshape(len(self.roots), rows)
+
+
+class Walk:
+    """A batch of sparse vectors sent through a forest. Each answer is computed only if it is read."""
+
+    def __init__(self, forest: Forest, batch: pa.RecordBatch) -> None:
+        self._forest, self._count = forest, len(batch)
+        self._rows, self._ids = list_entries(batch["feature_ids"])
+        self._values = batch["feature_values"].flatten().to_numpy()
+        used = np.flatnonzero(np.isin(self._ids, forest.feature_ids))
+        features = np.zeros((len(batch), len(forest.feature_ids)))
+        features[self._rows[used], np.searchsorted(forest.feature_ids, self._ids[used])] = self._values[used]
+        self._leaves = forest.descend(features)
+
+    @cached_property
+    def _totals(self) -> np.ndarray:
+        return sum(self._forest.shares.take(leaves, axis=0) for leaves in self._leaves)
+
+    @cached_property
+    def _votes(self) -> np.ndarray:
+        classes = len(self._forest.labels)
+        ballots = np.arange(self._count) * classes + self._forest.prediction[self._leaves].astype(int)
+        return np.bincount(ballots.ravel(), minlength=self._count * classes).reshape(-1, classes)
+
+    def model_id(self) -> pa.Array:
+        return pa.repeat(self._forest.model_id, self._count)
+
+    def movie_id(self) -> pa.Array:
+        return pa.repeat(self._forest.movie_id, self._count)
+
+    def trees(self) -> np.ndarray:
+        return np.full(self._count, len(self._leaves))
+
+    def leaves(self) -> pa.Array:
+        leaves = self._leaves.T.ravel()
+        places = {"tree_no": self._forest.tree_no[leaves], "node_no": self._forest.node_no[leaves]}
+        offsets = np.arange(self._count + 1) * len(self._leaves)
+        return pa.ListArray.from_arrays(offsets, pa.record_batch(places).to_struct_array())
+
+    def class_index(self) -> np.ndarray:
+        return _winner(self._totals)
+
+    def predicted_label(self) -> np.ndarray:
+        return self._forest.labels[self.class_index()]
+
+    def probabilities(self) -> pa.Array:
+        return as_lists(self._totals / len(self._leaves))
+
+    def expected_label(self) -> np.ndarray:
+        return (self._totals / len(self._leaves) * self._forest.labels).sum(axis=1)
+
+    def labels_by_tree_count(self) -> pa.Array:
+        return as_lists(self._forest.labels[_winner(self._forest.shares[self._leaves].cumsum(axis=0)).T])
+
+    def majority_class(self) -> np.ndarray:
+        return self._votes.argmax(axis=1)
+
+    def majority_label(self) -> np.ndarray:
+        return self._forest.labels[self.majority_class()]
+
+    def majority_votes(self) -> np.ndarray:
+        return self._votes.max(axis=1)
+
+    def own_rating(self) -> pa.Array:
+        own = self._ids == self._forest.movie_id.as_py()
+        ratings = np.full(self._count, np.nan)
+        ratings[self._rows[own]] = self._values[own]
+        return pa.array(ratings, from_pandas=True)

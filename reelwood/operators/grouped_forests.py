@@ -1,0 +1,111 @@
+"""Forests for many small movies in one Spark job.
+
+A Spark ML fit costs a dozen jobs, which is right for a large training set and wasteful for the
+long tail of small ones. Here Spark indexes labels and categorical features for all movies at once
+and deals the movies out to tasks, which grow their trees. Callers check that each movie is small
+enough for one task.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelwood.operators import indexing
+from reelwood.operators.forest_training import ForestParams
+from reelwood.operators.forest_walk import as_lists, list_entries
+from reelwood.operators.joins import lookup
+from reelwood.operators.models import Models, catalog_rows
+from reelwood.operators.tree_growing import bin_entries, grow_tree
+from reelwood.runtime import run_together
+from reelwood.stores.files import stage
+
+MOVIE_MODEL_PREFIX = "movie-"
+# Movies differ a lot in size; several tasks per core let the small ones fill in behind the large.
+TASKS_PER_CORE = 4
+
+_GROWN_NODES = "movie_id bigint, tree_no bigint, node_no bigint, feature_id bigint, cut double, stats array<double>"
+
+
+def movie_model_id() -> Column:
+    return F.concat(F.lit(MOVIE_MODEL_PREFIX), F.col("movie_id").cast("string")).alias("model_id")
+
+
+def _grow(examples: pa.Table, trees: int, depth: int, max_bins: int, seed: int) -> pa.Table:
+    """One movie's nodes. Rows are sorted and the draws seeded, so a retried task grows the same."""
+    examples = examples.sort_by("example_key")
+    movie_id, class_count = examples["movie_id"][0].as_py(), examples["classes"][0].as_py()
+    classes = examples["label_index"].to_numpy().astype(np.int64)
+    rows, ids = list_entries(examples["feature_ids"])
+    entry_bins, bins = bin_entries(ids, list_entries(examples["feature_values"])[1], max_bins)
+    random = np.random.default_rng([abs(seed), abs(movie_id)])
+    levels = []
+    for tree_no in range(trees):
+        weights = np.bincount(random.integers(len(classes), size=len(classes)), minlength=len(classes)).astype(float)
+        for level in grow_tree(rows, entry_bins, bins, classes, class_count, weights, depth):
+            levels.append((np.full(len(level[0]), tree_no), *level))
+    tree_nos, node_nos, cut_bins, stats = (np.concatenate(column) for column in zip(*levels))
+    return pa.table(
+        {
+            "movie_id": np.full(len(node_nos), movie_id),
+            "tree_no": tree_nos,
+            "node_no": node_nos,
+            "feature_id": np.append(bins.feature_id, 0)[cut_bins],
+            "cut": np.append(bins.cut, 0.0)[cut_bins],
+            "stats": as_lists(stats),
+        }
+    )
+
+
+def _as_tree_nodes(grown: DataFrame, levels: DataFrame) -> DataFrame:
+    """A cut in a categorical feature becomes the set of codes whose values lie at or below it."""
+    nodes = grown.withColumn("feature_index", F.col("feature_id") - 1).join(levels, ["movie_id", "feature_index"], "left")
+    is_leaf, is_numeric = F.col("feature_index") < 0, F.isnull("levels")
+    codes = F.transform("levels", lambda level, code: F.when(level <= F.col("cut"), code.cast("double")))
+
+    def child(offset: int) -> Column:
+        return F.when(is_leaf, -1).otherwise(2 * F.col("node_no") + offset).cast("int")
+
+    return nodes.select(
+        movie_model_id(),
+        F.col("tree_no").cast("int"),
+        F.col("node_no").cast("int"),
+        F.when(is_leaf, "leaf").when(is_numeric, "numeric").otherwise("categoric").alias("kind"),
+        F.col("feature_index").cast("int"),
+        F.when(is_leaf, F.array()).when(is_numeric, F.array("cut")).otherwise(F.array_compact(codes)).alias("split_values"),
+        child(1).alias("left_no"),
+        child(2).alias("right_no"),
+        (F.array_position("stats", F.array_max("stats")) - 1.0).alias("prediction"),
+        "stats",
+    )
+
+
+def fit_small_movie_forests(examples: DataFrame, params: ForestParams, movies: int) -> Models:
+    """A forest for each of the ``movies`` in ``examples``, learned from their split 'train'.
+
+    Labels and categorical features are indexed over both splits. Every feature is eligible at
+    every node, and the values of a categorical feature, which are stars or codes, are divided in
+    their own order.
+    """
+    spark = examples.sparkSession
+    settings = (params.trees, params.max_depth, params.max_bins, params.seed)
+
+    def grow_all() -> tuple[DataFrame, DataFrame]:
+        labels = stage(indexing.label_lists(indexing.label_dictionary(examples, "movie_id"), "movie_id"))
+        train = lookup(examples.where(F.col("split") == "train"), labels, ["movie_id"]).select(
+            *("movie_id", "example_key", "feature_ids", "feature_values"),
+            (F.array_position("labels", F.col("label")) - 1).alias("label_index"),
+            F.size("labels").alias("classes"),
+        )
+        dealt = train.repartition(TASKS_PER_CORE * min(spark.sparkContext.defaultParallelism, movies), "movie_id")
+        return labels, stage(dealt.groupBy("movie_id").applyInArrow(lambda rows: _grow(rows, *settings), _GROWN_NODES))
+
+    def index_features() -> DataFrame:
+        return stage(indexing.feature_levels(examples, "movie_id", params.max_categories, few_values=True).drop("counts"))
+
+    (labels, grown), levels = run_together(spark, grow_all, index_features)
+    catalog = indexing.group_sizes(examples, "movie_id").join(labels, "movie_id")
+    catalog = catalog.join(indexing.category_lists(levels, "movie_id"), "movie_id", "left")
+    return Models(catalog_rows(catalog.select("*", movie_model_id(), F.lit("forest").alias("kind"))), _as_tree_nodes(grown, levels))

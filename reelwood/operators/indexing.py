@@ -1,0 +1,120 @@
+"""Dictionaries that turn labels into class indexes and categorical values into codes."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelwood.functions.columns import once
+from reelwood.functions.numbers import double_text
+from reelwood.functions.vectors import dense
+from reelwood.operators.joins import lookup
+from reelwood.operators.numbering import top_rows
+from reelwood.stores.files import stage
+
+# A feature with at most this many distinct values, an absent feature's 0 included, is categorical.
+MAX_CATEGORIES = 20
+
+
+def label_dictionary(examples: DataFrame, group: str) -> DataFrame:
+    """Per group and label: its examples and label_index, by falling frequency, then by its text."""
+    by_frequency = Window.partitionBy(group).orderBy(F.desc("examples"), double_text("label"))
+    counts = examples.groupBy(group, "label").agg(F.count("*").alias("examples"))
+    return counts.withColumn("label_index", F.row_number().over(by_frequency) - 1)
+
+
+def label_lists(dictionary: DataFrame, group: str) -> DataFrame:
+    """Per group, the ``labels`` of class 0, 1, ..."""
+    ordered = F.sort_array(F.collect_list(F.struct("label_index", "label")))
+    return dictionary.groupBy(group).agg(ordered["label"].alias("labels"))
+
+
+def nonzero_entries(examples: DataFrame, group: str) -> DataFrame:
+    """The examples' entries as group, feature_index (from 0) and value."""
+    entries = examples.select(group, F.inline(F.arrays_zip("feature_ids", "feature_values")).alias("id", "value"))
+    return entries.select(group, (F.col("id") - 1).alias("feature_index"), "value")
+
+
+def group_sizes(examples: DataFrame, group: str) -> DataFrame:
+    """Per group, the ``total`` of examples and the greatest ``width`` among them."""
+    return examples.groupBy(group).agg(F.count("*").alias("total"), F.max("width").alias("width"))
+
+
+def _plainly_continuous(entries: DataFrame, feature: list[str], max_categories: int) -> DataFrame:
+    """The features that a sketch shows to have many values, which then need not be shuffled.
+
+    The sketch counts occupied registers while they are few, and n values occupy at most n; it
+    therefore cannot put a categorical feature at twice the limit.
+    """
+    estimates = entries.groupBy(feature).agg(F.approx_count_distinct("value").alias("estimate"))
+    return stage(estimates.where(F.col("estimate") > 2 * max_categories).select(feature))
+
+
+def feature_levels(
+    examples: DataFrame, group: str, max_categories: int = MAX_CATEGORIES, *, few_values: bool = False
+) -> DataFrame:
+    """Per group and categorical feature_index: its ``levels`` in code order and their ``counts``.
+
+    Zero has code 0 if it occurs, which keeps coded vectors sparse; the other values follow in
+    ascending order. ``few_values`` saves a pass where even continuous features repeat their values.
+    """
+    feature = [group, "feature_index"]
+    entries = nonzero_entries(examples, group)
+    features = group_sizes(examples, group).where(F.col("width") > 0)
+    features = features.select(group, "total", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias(feature[1]))
+    if not few_values:
+        continuous = _plainly_continuous(entries, feature, max_categories)
+        entries = lookup(entries, continuous, feature, "left_anti")
+        features = features.join(continuous, feature, "left_anti")
+
+    # One value beyond the limit proves a feature continuous, so no more are gathered.
+    counts = entries.groupBy(*feature, "value").agg(F.count("*").alias("examples"))
+    lowest = top_rows(counts, feature, ["value"], max_categories + 1)
+    seen = lowest.groupBy(feature).agg(
+        F.sort_array(F.collect_list(F.struct("value", "examples"))).alias("seen"), F.sum("examples").alias("nonzero")
+    )
+    zeros = F.col("total") - F.coalesce("nonzero", F.lit(0))
+    nonzero = F.coalesce("seen", F.array())
+    zero = F.struct(F.lit(0.0).alias("value"), zeros.alias("examples"))
+    values = F.when(zeros > 0, F.array_prepend(nonzero, zero)).otherwise(nonzero)
+    return (
+        features.join(seen, feature, "left")
+        .select(*feature, values["value"].alias("levels"), values["examples"].alias("counts"))
+        .where(F.size("levels") <= max_categories)
+    )
+
+
+def code_dictionary(levels: DataFrame, group: str) -> DataFrame:
+    """The result of :func:`feature_levels` as one row per value, with its code and examples."""
+    coded = levels.select("*", F.posexplode("levels").alias("code", "value"))
+    return coded.select(group, "feature_index", "value", "code", F.get("counts", "code").alias("examples"))
+
+
+def category_lists(levels: DataFrame, group: str) -> DataFrame:
+    """Per group, the ``categories`` of a model: its categorical features with their levels."""
+    category = F.struct(F.col("feature_index").cast("int").alias("feature_index"), "levels")
+    return levels.groupBy(group).agg(F.sort_array(F.collect_list(category)).alias("categories"))
+
+
+def code_of(value: Column, levels: Column) -> Column:
+    """A value's position in ``levels``, their number if it is not there, or itself without levels."""
+    position = F.array_position(levels, value)
+    return F.when(levels.isNull(), value).when(position > 0, position - 1).otherwise(F.size(levels))
+
+
+def index_examples(examples: DataFrame, labels: DataFrame, levels: DataFrame, width: int) -> DataFrame:
+    """Apply one dataset's dictionaries: label_index, dense coded features, and unseen_values.
+
+    The levels reach the rows as one array of ``width`` short lists, a small multiple of one row.
+    """
+    slots = examples.sparkSession.range(width).toDF("feature_index").join(levels, "feature_index", "left")
+    by_index = slots.agg(F.sort_array(F.collect_list(F.struct("feature_index", "levels")))["levels"]).scalar()
+    rows = lookup(examples, labels.select("label", "label_index"), ["label"], "left")
+    rows = rows.withColumn("raw", once(dense(F.col("feature_ids"), F.col("feature_values"), width)))
+    known = F.zip_with("levels", "raw", lambda levels, value: F.coalesce(F.array_contains(levels, value), F.lit(True)))
+    return rows.withColumn("levels", by_index).select(
+        "line_id",
+        "label_index",
+        F.zip_with("raw", "levels", code_of).alias("features"),
+        F.size(F.array_remove(known, True)).alias("unseen_values"),
+    )

@@ -1,0 +1,123 @@
+"""K-means: fitting centers, assigning points to them, and moving stored centers on."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reelwood.functions.columns import SEED, once
+from reelwood.functions.vectors import TIE_TOLERANCE, nearest_center
+from reelwood.operators.forest_walk import as_lists
+from reelwood.operators.joins import lookup
+from reelwood.operators.model_set import ModelSet
+from reelwood.operators.models import Models
+
+CLUSTERS = 4
+ITERATIONS = 20
+
+
+@dataclass(frozen=True)
+class TrainedKMeans:
+    """A k-means model as Spark ML fitted it."""
+
+    model: KMeansModel
+
+    @classmethod
+    def fit(cls, points: DataFrame, k: int = CLUSTERS, iterations: int = ITERATIONS, seed: int = SEED) -> TrainedKMeans:
+        """Cluster the ``point`` column; fewer than k distinct points give that many centers."""
+        vectors = points.select(array_to_vector("point").alias("features"))
+        learner = KMeans(k=k, maxIter=iterations, seed=seed, predictionCol="trained_center_no")
+        model = learner.fit(vectors)
+        if len(model.clusterCenters()) < k:
+            # A few very distant points can use up the two seeding passes; k passes find k centers.
+            model = learner.setInitSteps(k + 1).fit(vectors)
+        return cls(model)
+
+    def export(self, spark: SparkSession, model_id: str) -> Models:
+        centers = [center.tolist() for center in self.model.clusterCenters()]
+        return Models.single(spark, model_id=model_id, kind="kmeans", width=len(centers[0]), centers=centers)
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add ``trained_center_no``, the fitted object's own answer."""
+        return self.model.transform(points.withColumn("features", array_to_vector("point"))).drop("features")
+
+
+def assign(points: DataFrame, models: Models, tolerance: float = TIE_TOLERANCE) -> DataFrame:
+    """Each point's center_no and squared_distance in every k-means model of its width."""
+    centers = models.of_kind("kmeans").catalog.select("model_id", "width", "centers")
+    pairs = lookup(points.withColumn("width", F.size("point")), centers, ["width"])
+    nearest = once(nearest_center(F.col("point"), F.col("centers"), tolerance))
+    return pairs.withColumn("nearest", nearest).select(*points.columns, "model_id", "nearest.*")
+
+
+def center_rows(models: Models) -> DataFrame:
+    """One row of model_id, center_no and center per center of the k-means models."""
+    return models.of_kind("kmeans").catalog.select("model_id", F.posexplode("centers").alias("center_no", "center"))
+
+
+def models_of(centers: DataFrame) -> Models:
+    """The inverse of :func:`center_rows`."""
+    ordered = F.sort_array(F.collect_list(F.struct("center_no", "center")))["center"]
+    catalog = centers.groupBy("model_id").agg(ordered.alias("centers"), F.max(F.size("center")).alias("width"))
+    return Models.flat(catalog.withColumn("kind", F.lit("kmeans")))
+
+
+def _load_centers(parts: pa.Table) -> tuple[pa.Scalar, np.ndarray]:
+    coordinates = parts.sort_by("center_no")["center"].combine_chunks().flatten().to_numpy()
+    return parts["model_id"][0], coordinates.reshape(len(parts), -1)
+
+
+def _batch_totals(model: tuple[pa.Scalar, np.ndarray], batch: pa.RecordBatch) -> dict[str, Any]:
+    """Per center, the number, cost and coordinate sums of the batch's points that are nearest to it."""
+    model_id, centers = model
+    axes = np.ascontiguousarray(batch["point"].flatten().to_numpy().reshape(len(batch), -1).T)
+    distances = sum((axis - coordinate[:, None]) ** 2 for axis, coordinate in zip(axes, centers.T))
+    nearest = (distances <= distances.min(axis=0) + TIE_TOLERANCE).argmax(axis=0)
+    k = len(centers)
+    return {
+        "model_id": pa.repeat(model_id, k),
+        "center_no": np.arange(k),
+        "points": np.bincount(nearest, minlength=k),
+        "cost": np.bincount(nearest, distances[nearest, np.arange(len(batch))], k),
+        "sums": as_lists(np.stack([np.bincount(nearest, axis, k) for axis in axes], axis=1)),
+    }
+
+
+def _clusters(points: DataFrame, centers: ModelSet, dimension: int) -> DataFrame:
+    """One pass over the points for all models; only a row per center and task is shuffled."""
+    schema = StructType.fromDDL("model_id string, center_no int, points bigint, cost double, sums array<double>")
+    totals = centers.apply(points, _batch_totals, schema, on=None)
+    mean = ", ".join(f"try_divide(sum(sums[{axis}]), sum(points))" for axis in range(dimension))
+    return (
+        totals.unionByName(centers.parts, allowMissingColumns=True)
+        .groupBy("model_id", "center_no")
+        .agg(
+            F.expr("coalesce(sum(points), 0) AS points"),
+            F.expr("coalesce(sum(cost), 0) AS cost"),
+            F.expr("max(center) AS center"),
+            F.expr(f"if(sum(points) > 0, array({mean}), max(center)) AS mean"),
+        )
+    )
+
+
+def clusters(points: DataFrame, models: Models, dimension: int, iterations: int = 0) -> DataFrame:
+    """Points, cost, center and mean of each cluster of the models of a width, after some iterations.
+
+    An iteration moves all centers at once to the mean of their points; a center without points
+    stays, and counts as its own mean. Iterating ends early once nothing moves.
+    """
+    centers = ModelSet(center_rows(models.where(F.col("width") == dimension)), _load_centers)
+    for _ in range(iterations):
+        step = _clusters(points, centers, dimension)
+        centers = centers.updated(step.selectExpr("model_id", "center_no", "mean AS center", "mean != center AS moved"))
+        if centers.parts.where("moved").isEmpty():
+            break
+    return _clusters(points, centers, dimension)

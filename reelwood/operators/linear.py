@@ -1,0 +1,30 @@
+"""Scoring from linear models' coefficients."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelwood.functions.vectors import sparse_dot
+from reelwood.operators.joins import lookup
+from reelwood.operators.models import Models, for_fitting_widths
+
+
+def predict(examples: DataFrame, models: Models) -> DataFrame:
+    """Each example's ``prediction`` by every linear model that is wide enough; no vector is cut."""
+    linear = models.of_kind("linear").catalog.select("model_id", "width", "intercept", "coefficients")
+    prediction = F.col("intercept") + sparse_dot(F.col("feature_ids"), F.col("feature_values"), F.col("coefficients"))
+    pairs = lookup(for_fitting_widths(examples, linear), linear, ["width"])
+    return pairs.withColumn("prediction", prediction).drop("width", "intercept", "coefficients", "feature_ids", "feature_values")
+
+
+def errors(predictions: DataFrame, models: Models, offered: int) -> DataFrame:
+    """Per linear model: examples scored, those of the ``offered`` that were too_wide, rmse and mae."""
+    error = F.col("prediction") - F.col("label")
+    measured = predictions.groupBy("model_id").agg(
+        F.count("*").alias("examples"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae")
+    )
+    every_model = models.of_kind("linear").catalog.select("model_id").join(measured, "model_id", "left")
+    return every_model.fillna(0, ["examples"]).select(
+        "model_id", "examples", (offered - F.col("examples")).alias("too_wide"), "rmse", "mae"
+    )

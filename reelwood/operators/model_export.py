@@ -1,0 +1,100 @@
+"""From model tables to what people and model servers read: paths, rules, tree lines, arguments.
+
+Each tree is gathered into one row, which it must fit anyway to become one line, and is traversed
+there. That takes a single shuffle however deep the trees are.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelwood.functions.model_text import kmeans_args, linear_args, tree_line
+from reelwood.functions.numbers import joined_doubles_sql
+from reelwood.operators.models import Models
+
+# A forest with fewer nodes is described in full, a larger one in summary.
+FULL_DESCRIPTION_NODES = 30
+
+_NODE_FIELDS = ("node_no", "kind", "feature_index", "split_values", "left_no", "right_no", "prediction", "stats")
+
+
+def _condition_sql(numeric: str, categoric: str) -> str:
+    values = joined_doubles_sql("parent.split_values", ",")
+    test = f"if(parent.kind = 'numeric', concat(' {numeric} ', {values}), concat(' {categoric} {{', {values}, '}}'))"
+    return f"concat(parent.rule, if(parent.path = '.', '', ' and '), 'feature ', parent.feature_index, {test})"
+
+
+def _traversal_sql(with_rules: bool) -> str:
+    """SQL that turns ``nodes``, sorted by node_no, into nodes with paths and rules, in pre-order.
+
+    It descends level by level. Since 'l' sorts before 'r', sorting by path then gives pre-order.
+    """
+
+    def visit(number: str, path: str, rule: str) -> str:
+        position = f"if(get(numbers, {number}) = {number}, {number} + 1, int(array_position(numbers, {number})))"
+        fields = ", ".join(f"node.{name} AS {name}" for name in _NODE_FIELDS)
+        step = f"struct({path} AS path, {rule if with_rules else repr('')} AS rule, {fields})"
+        return f"transform(array(element_at(nodes, {position})), node -> {step})"
+
+    root = visit("0", "'.'", "''")
+    left = visit("parent.left_no", "concat(parent.path, 'l')", _condition_sql("<=", "in"))
+    right = visit("parent.right_no", "concat(parent.path, 'r')", _condition_sql(">", "not in"))
+    splits = "filter(element_at(levels, -1), parent -> parent.kind != 'leaf')"
+    deeper = f"array_append(levels, flatten(transform({splits}, parent -> concat({left}, {right}))))"
+    descend = f"(levels, unused) -> if(size(element_at(levels, -1)) = 0, levels, {deeper})"
+    return f"sort_array(flatten(aggregate(numbers, array({root}), {descend})))"
+
+
+def _trees(nodes: DataFrame, with_rules: bool = False) -> DataFrame:
+    """Per model_id and tree_no, the ``nodes`` in pre-order."""
+    gathered = nodes.repartition("model_id", "tree_no").groupBy("model_id", "tree_no").agg(
+        F.sort_array(F.collect_list(F.struct(*_NODE_FIELDS))).alias("nodes"),
+        F.sort_array(F.collect_list("node_no")).alias("numbers"),
+    )
+    return gathered.select("model_id", "tree_no", F.expr(_traversal_sql(with_rules)).alias("nodes"))
+
+
+def addressed_nodes(nodes: DataFrame, with_rules: bool = False) -> DataFrame:
+    """Add each node's path, depth and pre-order position, and if asked the rule that leads to it."""
+    steps = _trees(nodes, with_rules).select("model_id", "tree_no", F.posexplode_outer("nodes").alias("position", "node"))
+    return steps.select("model_id", "tree_no", "position", "node.*", (F.length("node.path") - 1).alias("depth"))
+
+
+def labeled_nodes(models: Models, with_rules: bool = False) -> DataFrame:
+    """As :func:`addressed_nodes`, with is_leaf and the ``label`` that a leaf predicts."""
+    is_leaf = F.col("kind") == "leaf"
+    label = F.when(is_leaf, F.get("labels", F.col("prediction").cast("int")))
+    nodes = addressed_nodes(models.nodes, with_rules).join(models.catalog.select("model_id", "labels"), "model_id")
+    return nodes.withColumns({"is_leaf": is_leaf, "label": label}).drop("labels")
+
+
+def forest_shapes(nodes: DataFrame) -> DataFrame:
+    """The size and shape of each forest."""
+    is_leaf = F.col("kind") == "leaf"
+    shapes = (
+        addressed_nodes(nodes)
+        .groupBy("model_id")
+        .agg(
+            F.count_if(F.col("depth") == 0).cast("int").alias("trees"),
+            F.count("*").alias("nodes"),
+            F.count_if(is_leaf).alias("leaves"),
+            F.count_if(F.col("kind") == "categoric").alias("categoric_splits"),
+            F.max("depth").alias("max_depth"),
+            F.count_distinct(F.when(~is_leaf, F.col("feature_index"))).cast("int").alias("features_used"),
+        )
+    )
+    return shapes.withColumn("print_mode", F.when(F.col("nodes") < FULL_DESCRIPTION_NODES, "full").otherwise("summary"))
+
+
+def tree_lines(nodes: DataFrame) -> DataFrame:
+    """Per model_id and tree_no, the tree as one ``line``."""
+    return _trees(nodes).select("model_id", "tree_no", tree_line("tree_no", "nodes").alias("line"))
+
+
+def flat_args() -> Column:
+    """The argument list of a catalogue row of kind 'linear' or 'kmeans'; null for a forest."""
+    kind = F.col("kind")
+    return F.when(kind == "linear", linear_args("intercept", "coefficients")).when(
+        kind == "kmeans", kmeans_args("width", "centers")
+    )

@@ -1,0 +1,67 @@
+"""From exported text back to model tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelwood.functions.columns import once
+from reelwood.functions.model_text import node_texts
+
+
+def parse_tree_lines(lines: DataFrame) -> DataFrame:
+    """One row per node of each well-formed tree ``line``, beside the line's other columns.
+
+    Nodes are numbered in written order, and fields that do not apply are null. Children are found
+    within the line, so nothing is shuffled.
+    """
+    # Pre-order is the order of paths. Sorted by their parent's path, the right children of a tree
+    # therefore line up with its splits in written order.
+    paths = F.transform("texts", lambda text, at: F.struct(F.substring_index(text, ",", 1).alias("path"), at.alias("no")))
+    by_parent = F.transform(
+        F.filter(paths, lambda node: node["path"].endswith("r")),
+        lambda node: node.withField("path", F.left(node["path"], F.length(node["path"]) - 1)),
+    )
+    others = [name for name in lines.columns if name != "line"]
+    nodes = (
+        lines.select(*others, once(node_texts(F.col("line"))).alias("texts"))
+        .withColumn("right_children", once(F.sort_array(by_parent)["no"]))
+        .select(*others, "right_children", F.posexplode("texts").alias("node_no", "text"))
+        .withColumn("fields", once(F.split("text", ",")))
+    )
+    path, kind, first, last = (F.element_at("fields", position) for position in (1, 2, 3, -1))
+    is_leaf, numbers = kind == "leaf", F.split(last, ":").cast("array<double>")
+    # Before a node come as many more splits than leaves as its path has left turns.
+    left_turns = F.length(F.replace(path, F.lit("r"))) - 1
+    splits_before = F.shiftright(F.col("node_no") + left_turns, 1)
+    return nodes.select(
+        *others,
+        "node_no",
+        path.alias("path"),
+        kind.alias("kind"),
+        F.when(~is_leaf, first.cast("bigint")).alias("feature_index"),
+        F.when(~is_leaf, numbers).alias("split_values"),
+        F.when(~is_leaf, F.col("node_no") + 1).alias("left_no"),
+        F.when(~is_leaf, F.get("right_children", splits_before)).alias("right_no"),
+        F.when(is_leaf, first.cast("double")).alias("prediction"),
+        F.when(is_leaf, numbers).alias("stats"),
+    )
+
+
+def parse_flat_args(models: DataFrame) -> DataFrame:
+    """Replace the well-formed ``args`` of each model by width, intercept, coefficients and centers.
+
+    Fields that the model's ``kind`` lacks are null; a forest keeps the width that it came with.
+    """
+    is_linear, is_kmeans, numbers = F.col("kind") == "linear", F.col("kind") == "kmeans", F.col("numbers")
+    count, dimension = F.get(numbers, 0).cast("int"), F.get(numbers, 1).cast("int")
+    centers = F.transform(F.sequence(F.lit(0), count - 1), lambda no: F.slice(numbers, no * dimension + 3, dimension))
+    given_width = F.col("width") if "width" in models.columns else F.lit(None)
+    fields = {
+        "width": F.when(is_linear, F.size(numbers) - 1).when(is_kmeans, dimension).otherwise(given_width),
+        "intercept": F.when(is_linear, F.get(numbers, 0)),
+        "coefficients": F.when(is_linear, F.slice(numbers, 2, F.size(numbers))),
+        "centers": F.when(is_kmeans, centers),
+    }
+    parsed = F.when(is_linear | is_kmeans, F.split("args", ",").try_cast("array<double>"))
+    return models.withColumn("numbers", once(parsed)).withColumns(fields).drop("args", "numbers")

@@ -1,0 +1,129 @@
+"""Bringing models and rows together in tasks, for arithmetic that SQL cannot do well."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import cache
+from typing import Any
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from reelwood.operators.joins import lookup, measured_bytes, row_bytes_sql
+from reelwood.runtime import BROADCAST_BYTES, ROWS_PER_GROUP, cached
+from reelwood.stores.files import stage
+
+# Models that one group of the shuffle holds on average; this bounds the rows that it returns.
+MODELS_PER_SHELF = 32
+
+Load = Callable[[pa.Table], Any]
+Evaluate = Callable[[Any, pa.RecordBatch], dict[str, Any]]
+
+
+def runs(rows: pa.Table | pa.RecordBatch, column: str | None) -> Iterator[tuple[Any, Any]]:
+    """Cut rows into runs of equal values in a column; without a column they are one run."""
+    if not len(rows):
+        return
+    if column is None:
+        yield None, rows
+        return
+    values = rows[column]
+    encoded = pc.run_end_encode(values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values)
+    ends = encoded.run_ends.to_pylist()
+    for value, start, end in zip(encoded.values.to_pylist(), [0, *ends], ends):
+        yield value, rows.slice(start, end - start)
+
+
+class ModelSet:
+    """Models, each given as the rows of ``parts`` that share a model_id, ready to meet any rows.
+
+    The parts are measured once. Within the broadcast limit they go to every executor and rows are
+    handled where they are read. Beyond it they are staged, and rows and models are shuffled to
+    meet in groups of bounded size.
+    """
+
+    def __init__(self, parts: DataFrame, load: Load, size: int | None = None) -> None:
+        self._load = load
+        if size is None:
+            with cached(parts):
+                self._hold(parts, measured_bytes(parts))
+        else:
+            self._hold(parts, size)
+
+    def _hold(self, parts: DataFrame, size: int) -> None:
+        self._spark, self._schema, self._size = parts.sparkSession, parts.schema, size
+        self._table = self._shared = self._staged = None
+        if size <= BROADCAST_BYTES.of(self._spark):
+            self._table = parts.toArrow().sort_by("model_id").combine_chunks()
+            self._shared = self._spark.sparkContext.broadcast(self._table)
+        else:
+            self._staged = stage(parts)
+
+    @property
+    def parts(self) -> DataFrame:
+        """The parts again, cut off from the plan that made them."""
+        return self._spark.createDataFrame(self._table, self._schema) if self._staged is None else self._staged
+
+    def updated(self, parts: DataFrame) -> ModelSet:
+        """The same models with other numbers in them, which need no measuring."""
+        return ModelSet(parts, self._load, self._size)
+
+    def apply(
+        self, rows: DataFrame, evaluate: Evaluate, schema: StructType, on: str | None, outer: bool = False
+    ) -> DataFrame:
+        """Call ``evaluate(model, batch)``, which returns the columns of ``schema``.
+
+        A row meets every model that has its value in the column ``on``, or all models if that is
+        None. With ``outer`` a row that meets no model is evaluated with None for a model. Rows
+        should include a column that tells them apart, so that they spread evenly.
+        """
+        load, shared, arrow_schema = self._load, self._shared, to_arrow_schema(schema)
+
+        def evaluate_all(batches: Iterator[pa.RecordBatch], parts: pa.Table) -> Iterator[pa.RecordBatch]:
+            by_key = defaultdict(list)
+            for _, model in runs(parts, "model_id"):
+                by_key[model[on][0].as_py() if on else None].append(model)
+            loaded = cache(lambda key: [load(model) for model in by_key[key]] or [None] * outer)
+            for batch in batches:
+                for key, run in runs(batch, on):
+                    for model in loaded(key):
+                        yield pa.RecordBatch.from_pydict(evaluate(model, run), arrow_schema)
+
+        def evaluate_group(group: pa.Table, parts: pa.Table) -> pa.Table:
+            results = evaluate_all(group.to_batches(), parts.sort_by("model_id"))
+            return pa.Table.from_batches(list(results), arrow_schema)
+
+        if shared is not None:
+            arranged = rows.sortWithinPartitions(on) if on else rows
+            return arranged.mapInArrow(lambda batches: evaluate_all(batches, shared.value), schema)
+        groups = ["_route", "_slice", "_shelf"]
+        sliced, shelved = self._meeting_places(stage(rows), on)
+        return sliced.groupBy(groups).cogroup(shelved.groupBy(groups)).applyInArrow(evaluate_group, schema)
+
+    def _meeting_places(self, rows: DataFrame, on: str | None) -> tuple[DataFrame, DataFrame]:
+        """Cut each key's rows into slices and its models into shelves; each slice visits each shelf.
+
+        A hot key gets as many slices as it needs, so no group exceeds the limits.
+        """
+        route = (F.xxhash64(F.col(on).cast("string")) if on else F.lit(0)).alias("_route")
+        rows, parts = rows.select("*", route), self._staged.select("*", route)
+        models = F.count_distinct("model_id")
+        by_size = F.sum(F.expr(row_bytes_sql(self._schema))) / max(BROADCAST_BYTES.of(self._spark), 1)
+        shelves = F.least(F.ceil(F.greatest(models / MODELS_PER_SHELF, by_size)), models).alias("_shelves")
+        slices = F.ceil(F.count("*") / ROWS_PER_GROUP.of(self._spark)).alias("_slices")
+        counts = rows.groupBy("_route").agg(slices).join(parts.groupBy("_route").agg(shelves), "_route", "left")
+        counts = stage(counts.fillna(1, ["_shelves"]))
+
+        def place(side: DataFrame, one: dict[str, Column], every: str, count: str) -> DataFrame:
+            placed = lookup(side, counts, ["_route"]).withColumns(one)
+            return placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(count) - 1))).drop("_slices", "_shelves")
+
+        return (
+            place(rows, {"_slice": F.pmod(F.xxhash64(*rows.columns), "_slices")}, "_shelf", "_shelves"),
+            place(parts, {"_shelf": F.pmod(F.xxhash64("model_id"), "_shelves")}, "_slice", "_slices"),
+        )

@@ -1,0 +1,83 @@
+"""Fitted models as two ordinary tables, which is all that scoring needs."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+from reelwood.sources.tables import SCHEMAS, local_rows
+
+
+def catalog_rows(rows: DataFrame) -> DataFrame:
+    """Bring rows into the catalogue's shape; the fields of other kinds of model are empty or 0."""
+
+    def column(field: StructField) -> Column:
+        given = F.col(field.name) if field.name in rows.columns else F.lit(None)
+        if isinstance(field.dataType, ArrayType):
+            given = F.coalesce(given, F.array())
+        elif field.name == "intercept":
+            given = F.coalesce(given, F.lit(0.0))
+        return given.cast(field.dataType).alias(field.name)
+
+    return rows.select([column(field) for field in StructType.fromDDL(SCHEMAS["model_catalog"])])
+
+
+@dataclass(frozen=True)
+class Models:
+    """``catalog`` has one row per model_id, ``nodes`` one per node of the forests among them.
+
+    Their columns are those of the model_catalog and tree_nodes tables. A forest without labels
+    answers with class indexes; a categoric split on a feature without levels lists raw values.
+    """
+
+    catalog: DataFrame
+    nodes: DataFrame
+
+    @classmethod
+    def flat(cls, catalog: DataFrame) -> Models:
+        """Linear or k-means models, which have no nodes."""
+        return cls(catalog_rows(catalog), local_rows(catalog.sparkSession, [], SCHEMAS["tree_nodes"]))
+
+    @classmethod
+    def single(cls, spark: SparkSession, nodes: DataFrame | None = None, **fields: Any) -> Models:
+        """One model, from the fields of its catalogue row."""
+        flat = cls.flat(local_rows(spark, [fields], SCHEMAS["model_catalog"]))
+        return flat if nodes is None else cls(flat.catalog, nodes)
+
+    def where(self, condition: Column) -> Models:
+        catalog = self.catalog.where(condition)
+        return Models(catalog, self.nodes.join(catalog.select("model_id"), "model_id", "left_semi"))
+
+    def among(self, names: DataFrame) -> Models:
+        """The models whose model_id occurs in ``names``."""
+        names = names.select("model_id")
+        return Models(self.catalog.join(names, "model_id", "left_semi"), self.nodes.join(names, "model_id", "left_semi"))
+
+    def of_kind(self, kind: str) -> Models:
+        return self.where(F.col("kind") == kind)
+
+    def movie_forests(self) -> Models:
+        """The forests that each predict the rating of one movie."""
+        return self.where((F.col("kind") == "forest") & F.isnotnull("movie_id"))
+
+    def general_forests(self) -> Models:
+        return self.where((F.col("kind") == "forest") & F.isnull("movie_id"))
+
+    def levels(self) -> DataFrame:
+        """Per model_id and categorical feature_index, its levels."""
+        return self.catalog.select("model_id", F.inline("categories"))
+
+
+def for_fitting_widths(examples: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Repeat each example for every model width that holds it, with that as its ``width``.
+
+    This turns "every model at least as wide" into a join on equal widths. The list of widths is
+    tiny, since n different widths take models of n^2/2 features in all.
+    """
+    widths = catalog.agg(F.collect_set("width")).scalar()
+    fitting = examples.withColumn("_widths", widths).withColumn("_width", F.explode("_widths"))
+    return fitting.where(F.col("_width") >= F.col("width")).withColumn("width", F.col("_width")).select(examples.columns)

@@ -1,0 +1,35 @@
+"""User profiles: raw feature values as sparse text, kept under a user key."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelwood.functions.columns import first_reason, once
+from reelwood.functions.text_forms import are_sound_entries, sparse_entries
+from reelwood.operators.changes import last_per_key
+from reelwood.operators.user_features import feature_text
+
+
+def with_features(rows: DataFrame, text: str) -> DataFrame:
+    """Add feature_ids and feature_values read from sparse text, and whether it is ``well_formed``."""
+    entries = F.col("_entries")
+    parsed = rows.withColumn("_entries", once(sparse_entries(F.col(text))))
+    return parsed.select(*rows.columns, "_entries.*", are_sound_entries(entries).alias("well_formed"))
+
+
+def check_writes(writes: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a profile write is refused, null if it is valid."""
+    reason = first_reason(no_key=F.isnull("user_key"), no_profile=F.isnull("profile"), malformed=~F.col("well_formed"))
+    return with_features(writes, "profile").select(*writes.columns, reason.alias("reason"))
+
+
+def last_profiles(checked: DataFrame) -> DataFrame:
+    """Per user_key, write_seq and profile of the last valid write."""
+    return last_per_key(checked.where(F.isnull("reason")), ["user_key"], "write_seq", ["profile"])
+
+
+def computed_profiles(raters: DataFrame) -> DataFrame:
+    """Each rater's features as a profile under the key that requests use for the user."""
+    key = F.concat(F.lit("user-"), F.col("user_id").cast("string"), F.lit("-profile"))
+    return raters.select("user_id", key.alias("user_key"), feature_text(",").alias("profile"))

@@ -1,0 +1,141 @@
+"""The log of commands that publishers sent to a model server.
+
+A *publish* is the commands that share txn_id and model_id: ``begin``, one ``forest_add`` per tree
+and ``commit``, or a single ``linear_set`` or ``kmeans_set``. Its *version* is its highest
+command_seq. Only a whole publish takes effect.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelwood.functions import model_text
+from reelwood.functions.columns import first_reason
+from reelwood.operators.joins import lookup
+from reelwood.operators.model_import import parse_flat_args, parse_tree_lines
+from reelwood.operators.models import Models, catalog_rows
+
+PUBLISH = ["txn_id", "model_id"]
+FLAT_VERBS = ("linear_set", "kmeans_set")
+
+
+def check_commands(commands: DataFrame) -> DataFrame:
+    """Each command once, with whether its args are ``well_formed`` and a tree's number and nodes."""
+    verb, args = F.col("verb"), F.col("args")
+    adds_tree = verb == "forest_add"
+    well_formed = (
+        F.when(adds_tree, model_text.is_tree_line(args))
+        .when(verb == "linear_set", model_text.are_linear_args(args))
+        .when(verb == "kmeans_set", model_text.are_kmeans_args(args))
+        .otherwise(True)
+    )
+    checks = {
+        "well_formed": F.coalesce(well_formed, F.lit(False)),
+        "tree_no": F.when(adds_tree, model_text.tree_number(args)),
+        "nodes": F.when(adds_tree, model_text.node_count(args)),
+    }
+    return commands.withColumns(checks).dropDuplicates(["command_seq"])
+
+
+def audit(checked: DataFrame) -> DataFrame:
+    """One row per publish: kind, status, trees, nodes, version and effective_at.
+
+    Commands are counted per tree number first, which finds repeated trees and spreads a publish of
+    very many commands over all tasks.
+    """
+    verb, damaged = F.col("verb"), ~F.col("well_formed")
+    counters = {
+        "commands": F.count("*"),
+        "commits": F.count_if(verb == "commit"),
+        "trees": F.count_if(verb == "forest_add"),
+        "linear_sets": F.count_if(verb == "linear_set"),
+        "kmeans_sets": F.count_if(verb == "kmeans_set"),
+        "damaged": F.count_if(damaged),
+        "damaged_trees": F.count_if(damaged & (verb == "forest_add")),
+        "nodes": F.coalesce(F.sum("nodes"), F.lit(0)),
+    }
+    per_tree = checked.groupBy(*PUBLISH, "tree_no").agg(
+        *[counter.alias(name) for name, counter in counters.items()],
+        F.max("command_seq").alias("version"),
+        F.max_by("sent_at", "command_seq").alias("effective_at"),
+    )
+    publishes = per_tree.groupBy(PUBLISH).agg(
+        *[F.sum(name).alias(name) for name in counters],
+        F.max("trees").alias("most_with_one_number"),
+        F.max("version").alias("version"),
+        F.max_by("effective_at", "version").alias("effective_at"),
+    )
+    alone = F.col("commands") == 1
+    kind = first_reason(linear=alone & (F.col("linear_sets") == 1), kmeans=alone & (F.col("kmeans_sets") == 1))
+    forest_fault = first_reason(
+        uncommitted=F.col("commits") == 0,
+        empty=F.col("trees") == 0,
+        malformed=F.col("damaged_trees") > 0,
+        repeated_tree=F.col("most_with_one_number") > 1,
+    )
+    fault = F.when(kind.isNull(), forest_fault).otherwise(first_reason(malformed=F.col("damaged") > 0))
+    return publishes.select(
+        *PUBLISH,
+        F.coalesce(kind, F.lit("forest")).alias("kind"),
+        F.coalesce(fault, F.lit("accepted")).alias("status"),
+        F.col("trees").cast("int"),
+        "nodes",
+        "version",
+        "effective_at",
+    )
+
+
+def accepted(publishes: DataFrame) -> DataFrame:
+    return publishes.where(F.col("status") == "accepted")
+
+
+def registry(publishes: DataFrame) -> DataFrame:
+    """Per model_id, its last accepted publish (null fields if it has none) and its publish counts."""
+    is_accepted = F.col("status") == "accepted"
+    current = F.max(F.when(is_accepted, F.struct("version", "txn_id", "kind", "trees", "nodes")))
+    per_model = publishes.groupBy("model_id").agg(
+        current.alias("current"), F.count_if(is_accepted).alias("accepted"), F.count_if(~is_accepted).alias("rejected")
+    )
+    return per_model.select("model_id", "current.*", "accepted", "rejected")
+
+
+def refused_commands(checked: DataFrame, publishes: DataFrame) -> DataFrame:
+    """The commands of publishes that are not accepted, with the publish's status as ``reason``."""
+    refused = publishes.where(F.col("status") != "accepted").select(*PUBLISH, F.col("status").alias("reason"))
+    return lookup(checked.drop("tree_no", "nodes"), refused, PUBLISH)
+
+
+def malformed_commands(checked: DataFrame, *verbs: str) -> DataFrame:
+    damaged = checked.where(F.col("verb").isin(*verbs) & ~F.col("well_formed"))
+    return damaged.drop("well_formed", "tree_no", "nodes").withColumn("reason", F.lit("malformed"))
+
+
+def contents(checked: DataFrame, versions: DataFrame) -> DataFrame:
+    """What accepted publishes carry: version, model_id, kind, tree_no (null if flat) and args."""
+    carrying = checked.where(F.col("verb").isin("forest_add", *FLAT_VERBS)).select(*PUBLISH, "verb", "tree_no", "args")
+    commands = lookup(carrying, versions.select(*PUBLISH, "version", "kind"), PUBLISH)
+    belongs = (F.col("kind") == "forest") == (F.col("verb") == "forest_add")
+    return commands.where(belongs).select("version", "model_id", "kind", "tree_no", "args")
+
+
+def lines_of(carried: DataFrame) -> DataFrame:
+    """The tree lines among :func:`contents`."""
+    return carried.where(F.col("kind") == "forest").select("version", "model_id", "tree_no", F.col("args").alias("line"))
+
+
+def flat_models_of(carried: DataFrame) -> DataFrame:
+    """The linear and k-means models among :func:`contents`, parsed."""
+    return parse_flat_args(carried.where(F.col("kind") != "forest").drop("tree_no"))
+
+
+def catalog_of(carried: DataFrame) -> DataFrame:
+    """One catalogue row per model_id of :func:`contents`, which must hold one version of each."""
+    forests = carried.where(F.col("kind") == "forest").select("model_id", "kind").distinct()
+    return catalog_rows(flat_models_of(carried)).union(catalog_rows(forests))
+
+
+def models_by_version(carried: DataFrame) -> Models:
+    """The :func:`contents` as models that can be scored, each with its version as model_id."""
+    renamed = carried.withColumn("model_id", F.col("version").cast("string"))
+    return Models(catalog_of(renamed), parse_tree_lines(lines_of(renamed).drop("version")))

@@ -1,0 +1,70 @@
+"""Which ratings count: those with a user, a rating and a known movie, the last per user and movie."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelwood.functions.columns import first_reason
+from reelwood.operators.changes import last_per_key
+from reelwood.operators.joins import lookup
+from reelwood.operators.numbering import number_rows
+
+RATING_KEY = ("user_id", "movie_id")
+
+
+def _with_known_movie(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    return lookup(ratings, movies.select("movie_id", F.lit(True).alias("known")), ["movie_id"], "left")
+
+
+def check_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a row of the rating log does not count, null if it does."""
+    reason = first_reason(no_user=F.isnull("user_id"), unknown_movie=F.isnull("known"), no_rating=F.isnull("rating"))
+    return _with_known_movie(ratings, movies).select(*ratings.columns, reason.alias("reason"))
+
+
+def invalid_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The rows of the rating log that do not count, whole and once each, with their reason."""
+    return check_ratings(ratings, movies).where(F.isnotnull("reason")).distinct()
+
+
+def refuse_unknown_movies(parsed: DataFrame, movies: DataFrame) -> DataFrame:
+    """Give well-formed delivered ratings of movies outside the catalogue a reason too."""
+    reason = F.coalesce("reason", first_reason(unknown_movie=F.isnull("known")))
+    return _with_known_movie(parsed, movies).withColumn("reason", reason).select(parsed.columns)
+
+
+def _valid(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    complete = ratings.dropna(subset=[*RATING_KEY, "rating"])
+    return lookup(complete, movies.select("movie_id"), ["movie_id"], "left_semi")
+
+
+def counted_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per user and movie, rating_seq and rating of the last valid row."""
+    return last_per_key(_valid(ratings, movies), RATING_KEY, "rating_seq", ["rating"])
+
+
+def rating_history(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The counted ratings with their time and the number of ``versions`` that each went through."""
+    return (
+        _valid(ratings, movies)
+        .distinct()
+        .groupBy(*RATING_KEY)
+        .agg(
+            F.max_by("rating", "rating_seq").alias("rating"),
+            F.max("rating_seq").alias("rating_seq"),
+            F.max_by("rated_at", "rating_seq").alias("rated_at"),
+            F.count("*").alias("versions"),
+        )
+    )
+
+
+def rater_order(counted: DataFrame) -> DataFrame:
+    """Each movie's raters in arrival order; the p-th of n has weight n - p + 1."""
+    return number_rows(counted, ["movie_id"], "rating_seq").select(
+        "movie_id",
+        "user_id",
+        "position",
+        F.col("group_size").alias("raters"),
+        (F.col("group_size") - F.col("position") + 1).alias("weight"),
+    )

@@ -1,0 +1,122 @@
+"""Elastic-net linear regression: one model with Spark ML, or one per movie in a single pass.
+
+Both minimise half the mean squared error plus ``strength * l1_share * sum(|u|)`` plus
+``strength * (1 - l1_share) / 2s * sum(u^2)``, where u is a weight times its feature's standard
+deviation and s is the label's. The intercept is not penalised.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelwood.functions.vectors import ml_vector
+from reelwood.operators.forest_walk import as_lists
+from reelwood.operators.model_set import runs
+from reelwood.operators.models import Models
+
+STRENGTH = 0.3
+L1_SHARE = 0.8
+ITERATIONS = 10
+# Coordinate descent stops once no standardised weight moves by more than this share of s.
+CONVERGED = 1e-10
+
+_MOMENTS = "movie_id bigint, examples bigint, means array<double>, scatter array<double>"
+_FITS = "movie_id bigint, intercept double, coefficients array<double>"
+
+
+def _with_vector(examples: DataFrame, width: int) -> DataFrame:
+    return examples.withColumn("features", ml_vector(F.col("feature_ids"), F.col("feature_values"), width))
+
+
+@dataclass(frozen=True)
+class TrainedLinear:
+    """A linear model as Spark ML fitted it."""
+
+    model: LinearRegressionModel
+    width: int
+
+    @classmethod
+    def fit(
+        cls, examples: DataFrame, width: int, strength: float = STRENGTH, l1_share: float = L1_SHARE, iterations: int = ITERATIONS
+    ) -> TrainedLinear:
+        learner = LinearRegression(
+            maxIter=iterations, regParam=strength, elasticNetParam=l1_share, predictionCol="trained_prediction"
+        )
+        return cls(learner.fit(_with_vector(examples, width)), width)
+
+    def export(self, spark: SparkSession, model_id: str) -> Models:
+        weights = {"intercept": self.model.intercept, "coefficients": self.model.coefficients.toArray()[: self.width].tolist()}
+        return Models.single(spark, model_id=model_id, kind="linear", width=self.width, **weights)
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Add ``trained_prediction``, the fitted object's own answer."""
+        return self.model.transform(_with_vector(examples, self.width)).drop("features")
+
+
+def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each movie in each batch: its rows' number, means and centered cross products."""
+    for batch in batches:
+        moments = []
+        for movie_id, rows in runs(batch, "movie_id"):
+            values = rows["variables"].flatten().to_numpy().reshape(len(rows), -1)
+            # Measured from the first row, a constant variable is exactly zero throughout.
+            offsets = values - values[0]
+            centered = offsets - offsets.mean(axis=0)
+            moments.append((movie_id, len(rows), values[0] + offsets.mean(axis=0), (centered.T @ centered).ravel()))
+        if moments:
+            movie_ids, counts, means, scatters = (np.array(column) for column in zip(*moments))
+            yield pa.record_batch({"movie_id": movie_ids, "examples": counts, "means": as_lists(means), "scatter": as_lists(scatters)})
+
+
+def _solve(means: np.ndarray, covariance: np.ndarray, strength: float, l1_share: float) -> tuple[float, np.ndarray]:
+    """Intercept and weights by coordinate descent on the correlations; the label is the last variable."""
+    deviations = np.sqrt(np.diag(covariance))
+    weights, label_deviation = np.zeros(len(means) - 1), deviations[-1]
+    varying = np.flatnonzero(deviations[:-1] > 0) if label_deviation > 0 else []
+    if len(varying):
+        scale = deviations[varying]
+        correlation = covariance[np.ix_(varying, varying)] / np.outer(scale, scale)
+        lasso, ridge = strength * l1_share, strength * (1 - l1_share) / label_deviation
+        residual, scaled, moved = covariance[varying, -1] / scale, np.zeros(len(varying)), np.inf
+        while moved > CONVERGED * label_deviation:
+            before = scaled.copy()
+            for at in range(len(varying)):
+                pull = residual[at] + scaled[at]
+                scaled[at] = np.sign(pull) * max(abs(pull) - lasso, 0.0) / (1 + ridge)
+                residual -= correlation[at] * (scaled[at] - before[at])
+            moved = np.abs(scaled - before).max()
+        weights[varying] = scaled / scale + 0.0
+    return means[-1] - weights @ means[:-1], weights
+
+
+def fit_per_movie(
+    examples: DataFrame, min_examples: int = 1, strength: float = STRENGTH, l1_share: float = L1_SHARE
+) -> DataFrame:
+    """Intercept and coefficients for each movie_id with enough rows of label and dense ``features``.
+
+    The objective depends on the rows only through their means and covariances. Tasks reduce their
+    rows to those, so no example is shuffled, and a hot movie costs no more than another.
+    """
+
+    def fit(partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, means, scatter = 0, 0.0, 0.0
+        for batch in partials:
+            movie_id = batch["movie_id"][0].as_py()
+            for rows, part_means, part_scatter in zip(batch["examples"].to_pylist(), batch["means"], batch["scatter"]):
+                shift, share = part_means.values.to_numpy() - means, rows / (count + rows)
+                scatter = scatter + part_scatter.values.to_numpy() + np.outer(shift, shift).ravel() * count * share
+                means, count = means + shift * share, count + rows
+        if count >= min_examples:
+            intercept, weights = _solve(means, scatter.reshape(len(means), -1) / count, strength, l1_share)
+            yield pa.record_batch({"movie_id": [movie_id], "intercept": [intercept], "coefficients": [weights]})
+
+    variables = examples.select("movie_id", F.array_append("features", F.col("label")).alias("variables"))
+    moments = variables.sortWithinPartitions("movie_id").mapInArrow(_batch_moments, _MOMENTS)
+    return moments.groupBy("movie_id").applyInArrow(fit, _FITS)

@@ -1,0 +1,103 @@
+"""Answering score requests from model tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelwood.functions.columns import first_reason, once
+from reelwood.functions.numbers import double_text
+from reelwood.functions.text_forms import all_finite, number_list
+from reelwood.functions.vectors import dense_dot, nearest_center
+from reelwood.operators.forest_scoring import ForestScorer
+from reelwood.operators.indexing import code_of
+from reelwood.operators.joins import lookup, salted_join
+from reelwood.operators.models import Models
+from reelwood.operators.profiles import with_features
+
+
+def once_per_request(rows: DataFrame) -> DataFrame:
+    """Drop the copies of requests that were delivered twice.
+
+    Copies get equal answers, so this is best done after scoring, when the payloads are gone.
+    """
+    return rows.dropDuplicates(["request_id"])
+
+
+def sparse_requests(requests: DataFrame, *extra: str) -> DataFrame:
+    """The requests whose payload is well-formed sparse text, as feature vectors."""
+    named = requests.dropna(subset=["model_id", "payload"])
+    readable = with_features(named, "payload").where("well_formed")
+    return readable.select("request_id", "model_id", *extra, "feature_ids", "feature_values")
+
+
+def with_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Left-join distinct requests to the profile store. Both grow, and one user may be hot."""
+    return salted_join(once_per_request(requests), profiles, ["user_key"], "left")
+
+
+def encode_requests(requests: DataFrame, models: Models) -> DataFrame:
+    """Each forest request as ``encoded`` text: its non-zero entries by index, in the forest's codes.
+
+    Only the entries of a request are looked at, plus the few features for which an absent value
+    does not get code 0. Requests are shuffled once; their entries stay together after that.
+    """
+    forests = models.of_kind("forest")
+    recoded_zeros = "filter(categories, category -> NOT get(category.levels, 0) <=> 0).feature_index"
+    headers = forests.catalog.selectExpr("model_id", "width", f"transform({recoded_zeros}, i -> i + 1L) AS implied_ids")
+    absent = F.array_except("implied_ids", "feature_ids")
+    entries = F.arrays_zip(F.concat("feature_ids", absent).alias("id"), F.col("feature_values").alias("value"))
+    rows = lookup(sparse_requests(once_per_request(requests)), headers, ["model_id"])
+    rows = rows.select("request_id", "model_id", "width", F.inline_outer(entries))
+    rows = lookup(rows.withColumn("feature_index", F.col("id") - 1), forests.levels(), ["model_id", "feature_index"], "left")
+    coded = rows.withColumn("code", code_of(F.coalesce("value", F.lit(0.0)), F.col("levels")))
+    text = F.concat(F.col("feature_index").cast("string"), F.lit(":"), double_text("code"))
+    entry = F.when(F.col("id").between(1, F.col("width")) & (F.col("code") != 0), F.struct("id", text.alias("text")))
+    encoded = F.array_join(F.sort_array(F.collect_list(entry))["text"], ",")
+    return coded.groupBy("request_id", "model_id").agg(encoded.alias("encoded"))
+
+
+class RequestAnswerer:
+    """Answers forest, linear and k-means requests in one pass, from models prepared once."""
+
+    def __init__(self, models: Models) -> None:
+        self._catalog = models.catalog.select("model_id", "kind", "width", "intercept", "coefficients", "centers")
+        self._forests = ForestScorer(models)
+
+    def answer(self, requests: DataFrame, profiles: DataFrame | None = None, *extra: str) -> DataFrame:
+        """One row per request_id: model_id, status, and a reply that is null unless status is 'ok'.
+
+        A forest reads the payload as sparse text or, if it is null, the user's stored profile; the
+        other kinds read a number list. Only requests without a payload are shuffled to the profiles.
+        """
+        identity = ["request_id", "model_id", *extra]
+        texts = requests.select(*identity, "payload", F.lit(None).cast("string").alias("profile"))
+        if profiles is not None:
+            by_profile = requests.where(F.isnull("payload")).select(*identity, "payload", "user_key")
+            by_profile = with_profiles(by_profile, profiles.select("user_key", "profile")).drop("user_key")
+            texts = texts.where(F.isnotnull("payload")).unionByName(by_profile)
+
+        kind, numbers = F.col("kind"), F.col("numbers")
+        is_forest = kind == "forest"
+        routed = lookup(texts, self._catalog, ["model_id"], "left")
+        routed = with_features(routed.withColumn("text", F.when(is_forest, F.coalesce("payload", "profile"))), "text")
+        routed = routed.withColumn("numbers", once(F.when(~is_forest, number_list(F.col("payload")))))
+        refusal = first_reason(
+            unknown_model=kind.isNull(),
+            no_profile=is_forest & F.isnull("text"),
+            malformed=~F.when(is_forest, F.col("well_formed")).otherwise(all_finite(numbers)),
+            wrong_width=~is_forest & (F.size(numbers) != F.col("width")),
+        )
+        served = F.when(F.col("status") == "ok", kind)
+        flat_reply = F.when(served == "linear", F.col("intercept") + dense_dot(numbers, F.col("coefficients"))).when(
+            served == "kmeans", nearest_center(numbers, F.col("centers"))["center_no"]
+        )
+        checked = routed.withColumn("status", F.coalesce(refusal, F.lit("ok"))).select(
+            *identity,
+            "status",
+            flat_reply.alias("flat_reply"),
+            *[F.when(served == "forest", F.col(name)).alias(name) for name in ("feature_ids", "feature_values")],
+        )
+        reply = F.when(F.col("status") == "ok", F.coalesce("flat_reply", "predicted_label"))
+        scored = self._forests.score(checked, ["predicted_label"], outer=True)
+        return once_per_request(scored.select(*identity, "status", reply.alias("reply")))

@@ -1,0 +1,109 @@
+"""Growing the trees of one small, sparse training set inside a task.
+
+Trees grow level by level on bootstrap samples and split by Gini impurity. Only non-zero entries
+are ever visited: a feature's values are binned from the outside in, apart for each sign, so a
+split separates the values *beyond* a cut from the rest, and the rest includes all zeros.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+
+class Bins(NamedTuple):
+    """Per bin: its feature, the outermost bin on its side of zero, and the cut just inside it."""
+
+    feature_id: np.ndarray
+    outermost: np.ndarray
+    cut: np.ndarray
+
+
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Marks the positions of sorted arrays at which any of them takes a new value."""
+    changes = np.zeros(len(keys[0]), dtype=bool)
+    changes[:1] = True
+    for key in keys:
+        changes[1:] |= key[1:] != key[:-1]
+    return changes
+
+
+def bin_entries(ids: np.ndarray, values: np.ndarray, max_bins: int) -> tuple[np.ndarray, Bins]:
+    """Each entry's bin. Few distinct values get a bin each, many share bins of equal weight."""
+    order = np.lexsort((-np.abs(values), values > 0, ids))
+    ids, values = ids[order], values[order]
+    new_feature, new_side, new_value = _starts(ids), _starts(ids, values > 0), _starts(ids, values)
+    feature = np.cumsum(new_feature) - 1
+    value_start = np.maximum.accumulate(np.where(new_value, np.arange(len(ids)), 0))
+    share = (value_start - np.flatnonzero(new_feature)[feature]) * (max_bins - 1) // np.bincount(feature)[feature]
+    few_values = np.bincount(feature, new_value)[feature] < max_bins
+    new_bin = new_side | (new_value & (few_values | _starts(share)))
+
+    first = np.flatnonzero(new_bin)
+    last = np.append(first[1:], len(ids))[: len(first)] - 1
+    inner_neighbour = np.where(np.append(new_side, True)[last + 1], 0.0, np.append(values, 0.0)[last + 1])
+    outermost = np.maximum.accumulate(np.where(new_side[first], np.arange(len(first)), 0))
+    entry_bins = np.empty(len(ids), dtype=np.int64)
+    entry_bins[order] = np.cumsum(new_bin) - 1
+    return entry_bins, Bins(ids[first], outermost, values[last] / 2 + inner_neighbour / 2)
+
+
+def _best_cuts(
+    cells: np.ndarray, classes: np.ndarray, weights: np.ndarray, stats: np.ndarray, bins: Bins
+) -> np.ndarray:
+    """Per node, the bin whose cut lowers impurity most, or -1. An entry's cell is its node and bin."""
+    class_count, node_count = stats.shape
+    best = np.full(node_count, -1)
+    if not len(cells):
+        return best
+    occupied, cell_no = np.unique(cells, return_inverse=True)
+    nodes, cell_bins = np.divmod(occupied, len(bins.cut))
+    counts = np.bincount(classes * len(occupied) + cell_no, weights, class_count * len(occupied)).reshape(class_count, -1)
+
+    sides = np.flatnonzero(_starts(nodes, bins.outermost[cell_bins]))
+    counts[:, sides[1:]] -= np.add.reduceat(counts, sides, axis=1)[:, :-1]
+    beyond = counts.cumsum(axis=1)
+    purity = _purity(beyond) + _purity(stats[:, nodes] - beyond)
+
+    node_starts = np.flatnonzero(_starts(nodes))
+    highest = np.zeros(node_count)
+    highest[nodes[node_starts]] = np.maximum.reduceat(purity, node_starts)
+    winners = np.flatnonzero((purity == highest[nodes]) & (highest > _purity(stats) * (1 + 1e-12))[nodes])
+    best[nodes[winners]] = cell_bins[winners]
+    return best
+
+
+def _purity(counts: np.ndarray) -> np.ndarray:
+    """Rows times one minus Gini impurity, for each column of class counts."""
+    return np.einsum("ij,ij->j", counts, counts) / np.maximum(counts.sum(axis=0), 1)
+
+
+def grow_tree(
+    rows: np.ndarray, entry_bins: np.ndarray, bins: Bins, classes: np.ndarray, class_count: int, weights: np.ndarray, depth: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield for each level its node numbers, their cut bins (-1 for a leaf) and their class counts.
+
+    ``rows`` and ``entry_bins`` describe the entries, ``classes`` and ``weights`` the rows. The
+    children of node n are 2n + 1 and 2n + 2.
+    """
+    numbers, node = np.zeros(1, dtype=np.int64), np.zeros(len(classes), dtype=np.int64)
+    for level in range(depth + 1):
+        stats = np.bincount(classes * len(numbers) + node, weights, class_count * len(numbers)).reshape(class_count, -1)
+        best = np.full(len(numbers), -1)
+        if level < depth:
+            live = np.flatnonzero(weights[rows] > 0)
+            rows, entry_bins = rows[live], entry_bins[live]
+            best = _best_cuts(node[rows] * len(bins.cut) + entry_bins, classes[rows], weights[rows], stats, bins)
+        yield numbers, best, stats.T
+        splits = best >= 0
+        if not splits.any():
+            return
+        entry_nodes = node[rows]
+        beyond = np.zeros(len(classes), dtype=bool)
+        beyond[rows[(entry_bins <= best[entry_nodes]) & (entry_bins >= bins.outermost[best][entry_nodes])]] = True
+        goes_right = beyond == (bins.cut[best] > 0)[node]
+        weights = weights * splits[node]
+        node = np.where(splits[node], 2 * (np.cumsum(splits) - 1)[node] + goes_right, 0)
+        numbers = (2 * numbers[splits, None] + [1, 2]).ravel()

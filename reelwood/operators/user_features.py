@@ -1,0 +1,165 @@
+"""What is known about each rater, under one range of feature ids.
+
+Everything starts from a *rater* row: user_id; ``rated``, the user's counted ratings by ascending
+movie; their number, ``ratings``; ``genre_sums``; and the viewer attributes, which may be null. A
+user counts once per movie, so the size of the catalogue bounds the row, however busy the user is.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelwood.functions.numbers import two_decimals
+from reelwood.operators.joins import lookup
+from reelwood.operators.viewers import ATTRIBUTES
+
+GENRES = 19
+# Movies keep their own ids as feature ids. Age, gender and occupation follow from 1700, the number
+# of ratings is 1800, and the genre averages are 1801 to 1819.
+FIRST_RESERVED_ID = 1700
+COUNT_OFFSET = 100
+ATTRIBUTE_KINDS = ("age", "gender", "occupation")
+
+
+@dataclass(frozen=True)
+class FeatureLayout:
+    """Where the features that describe a user lie, above all movie ids."""
+
+    base: int = FIRST_RESERVED_ID
+
+    @classmethod
+    def above(cls, movies: DataFrame) -> FeatureLayout:
+        """The usual layout, moved up as far as the catalogue requires."""
+        highest = movies.agg(F.max("movie_id")).collect()[0][0] or 0
+        return cls(max(FIRST_RESERVED_ID, highest + 1))
+
+    @property
+    def attribute_ids(self) -> range:
+        return range(self.base, self.base + len(ATTRIBUTES))
+
+    @property
+    def count_id(self) -> int:
+        return self.base + COUNT_OFFSET
+
+    @property
+    def taste_ids(self) -> range:
+        """The ids of the number of ratings and of the genre averages."""
+        return range(self.count_id, self.count_id + 1 + GENRES)
+
+    def require_room_for(self, movies: DataFrame) -> None:
+        """Stop before a movie's ratings could be mistaken for another feature."""
+        outside = movies.where(~F.col("movie_id").between(1, self.base - 1)).select("movie_id").take(1)
+        if outside:
+            raise ValueError(
+                f"movie id {outside[0].movie_id} collides with the reserved feature ids: "
+                f"movie ids must lie from 1 to {self.base - 1}"
+            )
+
+    def kind(self, feature_id: Column) -> Column:
+        kind = F.when(feature_id < self.base, "rating")
+        for attribute_id, name in zip(self.attribute_ids, ATTRIBUTE_KINDS):
+            kind = kind.when(feature_id == attribute_id, name)
+        return kind.when(feature_id == self.count_id, "count").otherwise("genre")
+
+    def dictionary(self, movies: DataFrame) -> DataFrame:
+        """Every feature id with its kind and the movie_id or genre_no that it stands for."""
+        reserved = F.explode(F.concat(id_array(self.attribute_ids), id_array(self.taste_ids)))
+        ids = movies.select(F.col("movie_id").alias("feature_id")).union(movies.sparkSession.range(1).select(reserved))
+        feature_id = F.col("feature_id")
+        return ids.select(
+            feature_id,
+            self.kind(feature_id).alias("kind"),
+            F.when(feature_id < self.base, feature_id).alias("movie_id"),
+            F.when(feature_id > self.count_id, feature_id - self.count_id).cast("int").alias("genre_no"),
+        )
+
+
+STANDARD_LAYOUT = FeatureLayout()
+
+
+def id_array(ids: range) -> Column:
+    return F.expr(f"sequence({ids.start}L, {ids.stop - 1}L)")
+
+
+def _with_genres(counted: DataFrame, movies: DataFrame) -> DataFrame:
+    """Gather each user's ratings in one task, their movie's genre flags packed into one integer.
+
+    Grouping alone would shuffle a partial row of 19 sums for nearly every rating.
+    """
+    bits = " + ".join(f"shiftleft(genre_flags[{genre}], {genre})" for genre in range(GENRES))
+    genres = movies.selectExpr("movie_id", f"{bits} AS genres")
+    return lookup(counted.select("user_id", "movie_id", "rating"), genres, ["movie_id"]).repartition("user_id")
+
+
+def _taste() -> list[Column]:
+    # Doubles hold these sums exactly, and an absurd delivered rating cannot overflow them.
+    sums = ", ".join(f"sum(double(getbit(genres, {genre}) * rating))" for genre in range(GENRES))
+    return [F.count("*").alias("ratings"), F.expr(f"array({sums})").alias("genre_sums")]
+
+
+def user_tastes(counted: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per user, the number of ratings, the genre_sums and the genre_averages."""
+    tastes = _with_genres(counted, movies).groupBy("user_id").agg(*_taste())
+    return tastes.withColumn("genre_averages", genre_averages())
+
+
+def gather_raters(counted: DataFrame, movies: DataFrame, attributes: DataFrame) -> DataFrame:
+    """One rater row per user with a counted rating."""
+    rated = F.sort_array(F.collect_list(F.struct("movie_id", "rating", "genres"))).alias("rated")
+    return _with_genres(counted, movies).groupBy("user_id").agg(rated, *_taste()).join(attributes, "user_id", "left")
+
+
+def genre_averages() -> Column:
+    """Each genre's sum divided by all the user's ratings, not only by those of the genre."""
+    return F.expr(f"array({', '.join(f'genre_sums[{genre}] / ratings' for genre in range(GENRES))})")
+
+
+def if_viewer(array: Column) -> Column:
+    """The array for a rater with known attributes, else an empty one."""
+    return F.when(F.isnotnull("age"), array).otherwise(F.array())
+
+
+def given_features(layout: FeatureLayout = STANDARD_LAYOUT, value_type: str = "double") -> tuple[Column, Column]:
+    """Ids and values of a rater's ratings and attributes: the features that are not derived."""
+    values = f"array<{value_type}>"
+    return (
+        F.concat("rated.movie_id", if_viewer(id_array(layout.attribute_ids))),
+        F.concat(F.col("rated.rating").cast(values), if_viewer(F.array(*ATTRIBUTES).cast(values))),
+    )
+
+
+def with_feature_vector(raters: DataFrame, layout: FeatureLayout = STANDARD_LAYOUT) -> DataFrame:
+    """Add all of a rater's features as feature_ids and feature_values, unrounded, zeros included."""
+    ids, values = given_features(layout)
+    return raters.withColumns(
+        {
+            "feature_ids": F.concat(ids, id_array(layout.taste_ids)),
+            "feature_values": F.concat(values, F.array(F.col("ratings").cast("double")), genre_averages()),
+        }
+    )
+
+
+def feature_rows(raters: DataFrame, layout: FeatureLayout = STANDARD_LAYOUT) -> DataFrame:
+    """One row of user_id, feature_id and value per feature of each rater."""
+    entries = F.inline(F.arrays_zip("feature_ids", "feature_values")).alias("feature_id", "value")
+    return with_feature_vector(raters, layout).select("user_id", entries)
+
+
+def descriptive_features() -> Column:
+    """A rater's attributes (0 if unknown), number of ratings and genre averages as a dense vector."""
+    attributes = [F.coalesce(name, F.lit(0)) for name in ATTRIBUTES]
+    return F.concat(F.array(*attributes, "ratings").cast("array<double>"), genre_averages())
+
+
+def feature_text(separator: str) -> Column:
+    """All of a rater's features as ``id:value``, ids ascending; genre averages have two decimals."""
+    ids, values = given_features(value_type="string")
+    entries = F.zip_with(
+        F.concat(ids, id_array(STANDARD_LAYOUT.taste_ids)).cast("array<string>"),
+        F.concat(values, F.array(F.col("ratings").cast("string")), F.transform(genre_averages(), two_decimals)),
+        lambda id_, value: F.concat(id_, F.lit(":"), value),
+    )
+    return F.array_join(entries, separator)

@@ -1,0 +1,58 @@
+"""Viewer attributes as numbers. Text compares exactly: nothing is trimmed or case-folded."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelwood.functions.columns import first_reason
+from reelwood.functions.text_forms import fits
+from reelwood.operators.changes import last_per_key
+from reelwood.operators.joins import lookup
+
+ATTRIBUTES = ("age", "gender_code", "occupation_code")
+# The number that stands for each gender in feature vectors.
+GENDER_CODES = {"M": 0, "F": 1}
+
+
+def with_attribute_codes(viewers: DataFrame, occupations: DataFrame) -> DataFrame:
+    """Add years, gender_code and occupation_code; each is null where its text cannot be read.
+
+    An occupation's code is its last line number in the dictionary.
+    """
+    codes = occupations.groupBy("occupation").agg(F.max("line_no").alias("occupation_code"))
+    age, gender = F.col("age"), F.col("gender")
+    return lookup(viewers, codes, ["occupation"], "left").withColumns(
+        {
+            "years": F.when(fits(age, "[0-9]{1,3}"), age.cast("int")),
+            "gender_code": F.coalesce(*[F.when(gender == text, code) for text, code in GENDER_CODES.items()]),
+        }
+    )
+
+
+def attribute_faults() -> dict[str, Column]:
+    """The reasons for refusing a row of :func:`with_attribute_codes`, in order of precedence."""
+    return {
+        "bad_age": F.isnull("years"),
+        "bad_gender": F.isnull("gender_code"),
+        "unknown_occupation": F.isnull("occupation_code"),
+    }
+
+
+def check_viewers(viewers: DataFrame, occupations: DataFrame) -> DataFrame:
+    """The viewers table with its codes and the ``reason`` why a row is invalid, null if it is not."""
+    reason = first_reason(no_user=F.isnull("user_id"), **attribute_faults())
+    return with_attribute_codes(viewers, occupations).select(
+        *viewers.columns, reason.alias("reason"), "years", "gender_code", "occupation_code"
+    )
+
+
+def invalid_viewers(checked: DataFrame) -> DataFrame:
+    """The invalid rows of :func:`check_viewers` as they were given, with their reason."""
+    return checked.where(F.isnotnull("reason")).drop("years", "gender_code", "occupation_code")
+
+
+def viewer_attributes(checked: DataFrame) -> DataFrame:
+    """Per user, the attributes of the last valid row of :func:`check_viewers`."""
+    valid = checked.where(F.isnull("reason")).withColumn("age", F.col("years"))
+    return last_per_key(valid, ["user_id"], "viewer_seq", ATTRIBUTES).drop("viewer_seq")

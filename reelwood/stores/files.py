@@ -1,0 +1,103 @@
+"""File access through the session's Hadoop configuration, so any shared file system works."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class SharedPath:
+    """A file or folder that every executor can reach."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self._location = str(location).rstrip("/")
+
+    def __str__(self) -> str:
+        return self._location
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self._location}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._location.rpartition("/")[2]
+
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.isFile(path)
+
+    def size(self) -> int:
+        """Bytes of the file, or of all files below the folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
+    def children(self) -> list[SharedPath]:
+        file_system, path = self._resolve()
+        return [self / status.getPath().getName() for status in file_system.listStatus(path)]
+
+    def new_child(self, prefix: str) -> SharedPath:
+        """A name below this folder that nothing has used."""
+        return self / f"{prefix}-{uuid.uuid4().hex}"
+
+    def read_text(self) -> str:
+        file_system, path = self._resolve()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create the file whole or not at all; an existing file is never replaced."""
+        file_system, path = self._resolve()
+        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if file_system.exists(path) or not file_system.rename(draft, path):
+            raise FileExistsError(f"{self} was created by another writer")
+
+
+def _checkpoint_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelwood-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> SharedPath:
+    """Make a new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
+    folder = SharedPath(spark, _checkpoint_folder(spark)).new_child("reelwood")
+    file_system, path = folder._resolve()
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Write rows to a scratch folder and read them back.
+
+    This cuts their lineage in a way that survives the loss of executors, and later readers can
+    prune columns and push filters into the scan.
+    """
+    spark = rows.sparkSession
+    folder = str(scratch_folder(spark))
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
