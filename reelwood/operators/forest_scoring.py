@@ -58,7 +58,13 @@ class ForestScorer:
         self._forests = ModelSet(_walkable_nodes(models), Forest)
 
     def score(
-        self, rows: DataFrame, answers: Sequence[str], on: str | None = "model_id", outer: bool = False
+        self,
+        rows: DataFrame,
+        answers: Sequence[str],
+        on: str | None = "model_id",
+        *,
+        outer: bool = False,
+        keep_features: bool = False,
     ) -> DataFrame:
         """Replace the raw feature_ids and feature_values of each row by the named ``ANSWERS``.
 
@@ -66,7 +72,7 @@ class ForestScorer:
         or by all of them if that is None. With ``outer`` a row without a forest is kept, with
         null answers.
         """
-        kept = [name for name in rows.columns if name not in VECTOR]
+        kept = [name for name in rows.columns if keep_features or name not in VECTOR]
         added = StructType.fromDDL(", ".join(f"{name} {ANSWERS[name]}" for name in answers))
         schema = StructType([rows.schema[name] for name in kept] + added.fields).toNullable()
 

@@ -12,17 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelwood.functions.vectors import TIE_TOLERANCE
-
-
-def list_entries(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """For every element of a column of lists: the row that holds it, and its value."""
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return np.repeat(np.arange(len(lists)), lengths), pc.list_flatten(lists).to_numpy()
-
-
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    rows, columns = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1) * columns, matrix.ravel())
+from reelwood.operators.batches import as_lists, list_entries
 
 
 def _winner(totals: np.ndarray) -> np.ndarray:

@@ -11,11 +11,10 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelwood.functions.columns import SEED, once
 from reelwood.functions.vectors import TIE_TOLERANCE, nearest_center
-from reelwood.operators.forest_walk import as_lists
+from reelwood.operators.batches import as_lists
 from reelwood.operators.joins import lookup
 from reelwood.operators.model_set import ModelSet
 from reelwood.operators.models import Models
@@ -93,7 +92,7 @@ def _batch_totals(model: tuple[pa.Scalar, np.ndarray], batch: pa.RecordBatch) ->
 
 def _clusters(points: DataFrame, centers: ModelSet, dimension: int) -> DataFrame:
     """One pass over the points for all models; only a row per center and task is shuffled."""
-    schema = StructType.fromDDL("model_id string, center_no int, points bigint, cost double, sums array<double>")
+    schema = "model_id string, center_no int, points bigint, cost double, sums array<double>"
     totals = centers.apply(points, _batch_totals, schema, on=None)
     mean = ", ".join(f"try_divide(sum(sums[{axis}]), sum(points))" for axis in range(dimension))
     return (

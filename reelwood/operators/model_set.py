@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import cache
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelwood.operators.batches import runs
 from reelwood.operators.joins import lookup, measured_bytes, row_bytes_sql
 from reelwood.runtime import BROADCAST_BYTES, ROWS_PER_GROUP, cached
 from reelwood.stores.files import stage
@@ -21,22 +22,7 @@ from reelwood.stores.files import stage
 # Models that one group of the shuffle holds on average; this bounds the rows that it returns.
 MODELS_PER_SHELF = 32
 
-Load = Callable[[pa.Table], Any]
-Evaluate = Callable[[Any, pa.RecordBatch], dict[str, Any]]
-
-
-def runs(rows: pa.Table | pa.RecordBatch, column: str | None) -> Iterator[tuple[Any, Any]]:
-    """Cut rows into runs of equal values in a column; without a column they are one run."""
-    if not len(rows):
-        return
-    if column is None:
-        yield None, rows
-        return
-    values = rows[column]
-    encoded = pc.run_end_encode(values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values)
-    ends = encoded.run_ends.to_pylist()
-    for value, start, end in zip(encoded.values.to_pylist(), [0, *ends], ends):
-        yield value, rows.slice(start, end - start)
+Columns = dict[str, Any]
 
 
 class ModelSet:
@@ -47,7 +33,7 @@ class ModelSet:
     meet in groups of bounded size.
     """
 
-    def __init__(self, parts: DataFrame, load: Load, size: int | None = None) -> None:
+    def __init__(self, parts: DataFrame, load: Callable[[pa.Table], Any], size: int | None = None) -> None:
         self._load = load
         if size is None:
             with cached(parts):
@@ -74,7 +60,12 @@ class ModelSet:
         return ModelSet(parts, self._load, self._size)
 
     def apply(
-        self, rows: DataFrame, evaluate: Evaluate, schema: StructType, on: str | None, outer: bool = False
+        self,
+        rows: DataFrame,
+        evaluate: Callable[[Any, pa.RecordBatch], Columns],
+        schema: StructType | str,
+        on: str | None,
+        outer: bool = False,
     ) -> DataFrame:
         """Call ``evaluate(model, batch)``, which returns the columns of ``schema``.
 
@@ -82,17 +73,41 @@ class ModelSet:
         None. With ``outer`` a row that meets no model is evaluated with None for a model. Rows
         should include a column that tells them apart, so that they spread evenly.
         """
+
+        def meet(models: list[Any], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return (evaluate(model, batch) for batch in batches for model in models or [None] * outer)
+
+        return self._run(rows, meet, schema, on)
+
+    def fold(
+        self,
+        rows: DataFrame,
+        add: Callable[[Any, pa.RecordBatch], None],
+        totals: Callable[[Any], Iterator[Columns]],
+        schema: StructType | str,
+        on: str | None,
+    ) -> DataFrame:
+        """As :meth:`apply`, but a task adds all its batches to a model and returns only its totals."""
+
+        def meet(models: list[Any], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                for model in models:
+                    add(model, batch)
+            return (columns for model in models for columns in totals(model))
+
+        return self._run(rows, meet, schema, on)
+
+    def _run(self, rows: DataFrame, meet: Callable[..., Iterator[Columns]], schema: StructType | str, on: str | None) -> DataFrame:
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         load, shared, arrow_schema = self._load, self._shared, to_arrow_schema(schema)
 
         def evaluate_all(batches: Iterator[pa.RecordBatch], parts: pa.Table) -> Iterator[pa.RecordBatch]:
             by_key = defaultdict(list)
             for _, model in runs(parts, "model_id"):
                 by_key[model[on][0].as_py() if on else None].append(model)
-            loaded = cache(lambda key: [load(model) for model in by_key[key]] or [None] * outer)
-            for batch in batches:
-                for key, run in runs(batch, on):
-                    for model in loaded(key):
-                        yield pa.RecordBatch.from_pydict(evaluate(model, run), arrow_schema)
+            for key, same_key in groupby((run for batch in batches for run in runs(batch, on)), itemgetter(0)):
+                for columns in meet([load(model) for model in by_key[key]], map(itemgetter(1), same_key)):
+                    yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
         def evaluate_group(group: pa.Table, parts: pa.Table) -> pa.Table:
             results = evaluate_all(group.to_batches(), parts.sort_by("model_id"))

@@ -1,0 +1,278 @@
+"""Training the forests of many movies together.
+
+A movie's examples have some 1800 features of which a few dozen are set. Spark ML's forest expands
+each row to full width and fits one model per dozen jobs, which is a hundred times the work that is
+needed here. So Spark indexes labels and categorical features for all movies at once, and the trees
+are grown from the non-zero entries, in one of two ways that give the same trees:
+
+* small movies are dealt out to tasks, each of which grows whole forests;
+* large movies stay spread over the cluster, and grow by one level of all their trees per pass.
+
+Every feature is eligible at every node. The values of a categorical feature, which are stars or
+codes, are divided in their own order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelwood.operators import indexing
+from reelwood.operators.batches import as_lists, list_entries, runs
+from reelwood.operators.forest_training import ForestParams
+from reelwood.operators.joins import lookup
+from reelwood.operators.model_set import ModelSet
+from reelwood.operators.models import Models, catalog_rows
+from reelwood.operators.tree_growing import Bins, Sample, best_cuts, bootstrap_weights
+from reelwood.runtime import ENTRIES_PER_FIT, run_together
+from reelwood.sources.tables import local_rows
+from reelwood.stores.files import stage
+
+MOVIE_MODEL_PREFIX = "movie-"
+# Movies differ a lot in size; several tasks per core let the small ones fill in behind the large.
+TASKS_PER_CORE = 4
+# A large movie learns from all its rows, but this many entries suffice to place its candidate cuts.
+ENTRIES_FOR_BINS = 1_000_000
+
+# The children of node n are 2n + 1 and 2n + 2; a leaf has cut_bin -1 and feature_id 0.
+_GROWN = "movie_id bigint, tree_no bigint, node_no bigint, cut_bin bigint, feature_id bigint, cut double, stats array<double>"
+_COUNTS = "movie_id bigint, tree_no bigint, node_no bigint, bin int, class_index int, weight bigint"
+
+# Nodes of one tree: its number, and their numbers, cut bins and class counts.
+Level = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+
+
+def movie_model_id() -> Column:
+    return F.concat(F.lit(MOVIE_MODEL_PREFIX), F.col("movie_id").cast("string")).alias("model_id")
+
+
+def entry_count() -> Column:
+    """The aggregate by which a movie's size is measured: its feature entries and labels."""
+    return F.sum(F.size("feature_ids") + 1)
+
+
+def _entries(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return *list_entries(rows["feature_ids"]), list_entries(rows["feature_values"])[1]
+
+
+def _samples(rows: pa.Table | pa.RecordBatch, bins: Bins, tree_nos: Sequence[int]) -> Iterator[tuple[int, Sample]]:
+    owners, ids, values = _entries(rows)
+    entry_bins = bins.assign(ids, values)
+    lengths = np.bincount(owners[entry_bins >= 0], minlength=len(rows))
+    classes, keys, entry_bins = rows["class_index"].to_numpy(), rows["draw"].to_numpy(), entry_bins[entry_bins >= 0]
+    for tree_no in tree_nos:
+        yield tree_no, Sample(classes, lengths, entry_bins, bins, bootstrap_weights(keys, tree_no))
+
+
+def _children(numbers: np.ndarray, cut_bins: np.ndarray) -> np.ndarray:
+    return (2 * numbers[cut_bins >= 0, None] + [1, 2]).ravel()
+
+
+def _leaves(tree_no: int, numbers: np.ndarray, stats: np.ndarray) -> Level:
+    return tree_no, numbers, np.full(len(numbers), -1), stats
+
+
+def _node_columns(movie_id: int, bins: Bins, levels: Sequence[Level]) -> dict[str, Any]:
+    tree_nos, *columns = zip(*levels)
+    numbers, cut_bins, stats = map(np.concatenate, columns)
+    return {
+        "movie_id": np.full(len(numbers), movie_id),
+        "tree_no": np.repeat(tree_nos, [len(level) for level in columns[0]]),
+        "node_no": numbers,
+        "cut_bin": cut_bins,
+        "feature_id": np.append(bins.feature_id, 0)[cut_bins],
+        "cut": np.append(bins.cut, 0.0)[cut_bins],
+        "stats": as_lists(stats.astype(float)),
+    }
+
+
+def _grow_in_tasks(train: DataFrame, params: ForestParams, movies: int) -> DataFrame:
+    trees, depth, max_bins = params.trees, params.max_depth, params.max_bins
+
+    def grow(rows: pa.Table) -> pa.Table:
+        bins, levels = Bins.find(*_entries(rows)[1:], max_bins), []
+        for tree_no, sample in _samples(rows, bins, range(trees)):
+            numbers = np.zeros(1, dtype=np.int64)
+            stats = np.bincount(sample.classes, sample.weights, rows["classes"][0].as_py()).astype(np.int32)[None]
+            for level in range(depth):
+                if level:
+                    sample.descend(levels[-1][2])
+                cut_bins, child_stats = best_cuts(*sample.entries(), stats, bins)
+                levels.append((tree_no, numbers, cut_bins, stats))
+                numbers, stats = _children(numbers, cut_bins), child_stats
+                if not len(numbers):
+                    break
+            levels.append(_leaves(tree_no, numbers, stats))
+        return pa.table(_node_columns(rows["movie_id"][0].as_py(), bins, levels))
+
+    tasks = TASKS_PER_CORE * min(train.sparkSession.sparkContext.defaultParallelism, movies)
+    return stage(train.repartition(tasks, "movie_id").groupBy("movie_id").applyInArrow(grow, _GROWN))
+
+
+class _GrowingForest:
+    """A large movie's forest between two passes: a header row with its bins, and its nodes so far."""
+
+    def __init__(self, parts: pa.Table, trees: int, level: int) -> None:
+        header = parts.filter(parts["tree_no"].is_null()).to_pylist()[0]
+        self._movie_id, self._classes = header["movie_id"], header["classes"]
+        self._bins = Bins(np.array(header["bin_features"] or [], dtype=np.int64), np.array(header["bin_cuts"] or []))
+        self._routes = {tree_no: [] for tree_no in range(trees)}
+        self._frontier = {tree_no: np.zeros(1, dtype=np.int64) for tree_no in range(trees) if not level}
+        nodes = parts.filter(parts["tree_no"].is_valid()).sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+        for tree_no, tree in runs(nodes, "tree_no"):
+            numbers, cut_bins = tree["node_no"].to_numpy(), tree["cut_bin"].to_numpy()
+            starts = np.searchsorted(numbers, 2 ** np.arange(level) - 1)
+            self._routes[tree_no] = np.split(cut_bins, starts[1:])
+            if len(frontier := _children(numbers[starts[-1] :], cut_bins[starts[-1] :])):
+                self._frontier[tree_no] = frontier
+        # Per tree and class: a count for every cell, followed by one for every node as a whole.
+        self._counts = {
+            tree_no: np.zeros(len(frontier) * (self._bins.count + 1) * self._classes, dtype=np.int32)
+            for tree_no, frontier in self._frontier.items()
+        }
+
+    def count(self, rows: pa.RecordBatch) -> None:
+        """Send rows down to the nodes of the next level, and count their entries there by class."""
+        for tree_no, sample in _samples(rows, self._bins, list(self._frontier)):
+            for cut_bins in self._routes[tree_no]:
+                sample.descend(cut_bins)
+            whole_nodes = len(self._frontier[tree_no]) * self._bins.count + sample.node
+            for cells, classes, weights in (sample.entries(), (whole_nodes, sample.classes, sample.weights)):
+                np.add.at(self._counts[tree_no], cells * self._classes + classes, weights)
+
+    def counted(self) -> Iterator[dict[str, Any]]:
+        """The counts that are not zero; bin -1 stands for the node as a whole."""
+        for tree_no, counts in self._counts.items():
+            # The last count is sent even if it is zero, so that a root without rows still becomes a leaf.
+            frontier, places = self._frontier[tree_no], np.flatnonzero(np.append(counts[:-1] != 0, True))
+            cells, classes = np.divmod(places, self._classes)
+            nodes, bin_nos = np.divmod(cells, max(self._bins.count, 1))
+            whole_node = cells - len(frontier) * self._bins.count
+            yield {
+                "movie_id": np.full(len(places), self._movie_id),
+                "tree_no": np.full(len(places), tree_no),
+                "node_no": frontier[np.where(whole_node >= 0, whole_node, nodes)],
+                "bin": np.where(whole_node >= 0, -1, bin_nos),
+                "class_index": classes,
+                "weight": counts[places],
+            }
+
+    def split(self, nodes: pa.RecordBatch) -> dict[str, Any]:
+        """Choose the cut of each node from its total counts; its children come along as leaves."""
+        levels = []
+        for tree_no, node_no, counts in zip(nodes["tree_no"].to_pylist(), nodes["node_no"].to_pylist(), nodes["counts"]):
+            bin_nos, classes, weights = (field.to_numpy().astype(np.int64) for field in counts.values.flatten())
+            part, numbers = bin_nos >= 0, np.array([node_no])
+            stats = np.bincount(classes[~part], weights[~part], self._classes).astype(np.int64)[None]
+            cut_bins, child_stats = best_cuts(bin_nos[part], classes[part], weights[part], stats, self._bins)
+            levels += [(tree_no, numbers, cut_bins, stats), _leaves(tree_no, _children(numbers, cut_bins), child_stats)]
+        return _node_columns(self._movie_id, self._bins, levels)
+
+
+def _grow_across_cluster(train: DataFrame, headers: DataFrame, params: ForestParams) -> DataFrame:
+    """Rows are never shuffled: tasks count theirs, Spark adds the counts up, and each node picks its cut.
+
+    A node's counts are bounded by the number of bins and classes, however many rows reach it.
+    """
+    trees, max_bins, node = params.trees, params.max_bins, ["movie_id", "tree_no", "node_no"]
+
+    def find_bins(rows: pa.Table) -> pa.Table:
+        bins = Bins.find(*_entries(rows)[1:], max_bins)
+        columns = {"bin_features": as_lists(bins.feature_id[None]), "bin_cuts": as_lists(bins.cut[None])}
+        return pa.table({"movie_id": rows["movie_id"][:1], **columns})
+
+    for_bins = train.where(F.pmod("draw", F.ceil(F.col("entries") / ENTRIES_FOR_BINS)) == 0).groupBy("movie_id")
+    bins = for_bins.applyInArrow(find_bins, "movie_id bigint, bin_features array<bigint>, bin_cuts array<double>")
+    parts = stage(headers.select("movie_id", F.size("labels").alias("classes")).join(bins, "movie_id", "left"))
+    parts = local_rows(train.sparkSession, [], _GROWN).unionByName(parts, allowMissingColumns=True)
+    for level in range(params.max_depth):
+        forests = ModelSet(parts.drop("stats").select("*", movie_model_id()), partial(_GrowingForest, trees=trees, level=level))
+        counts = (
+            forests.fold(train, _GrowingForest.count, _GrowingForest.counted, _COUNTS, on="movie_id")
+            .groupBy(*node, "bin", "class_index")
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy(node)
+            .agg(F.collect_list(F.struct("bin", "class_index", "weight")).alias("counts"))
+        )
+        nodes = stage(forests.apply(counts, _GrowingForest.split, _GROWN, on="movie_id"))
+        if level < params.max_depth - 1:
+            nodes = nodes.where(F.col("node_no") < 2 ** (level + 1) - 1)
+        parts = parts.unionByName(nodes, allowMissingColumns=True)
+    return parts.where(F.isnotnull("tree_no")).drop("classes", "bin_features", "bin_cuts")
+
+
+@dataclass(frozen=True)
+class MovieForests:
+    """Trained forests: per movie its width and labels, its grown nodes, and its features' levels."""
+
+    headers: DataFrame
+    grown: DataFrame
+    levels: DataFrame
+
+    @classmethod
+    def fit(cls, examples: DataFrame, params: ForestParams) -> MovieForests:
+        """A forest for each movie_id, learned from the examples of its ``split`` 'train'.
+
+        Labels and categorical features are indexed over both splits. An ``example_key`` tells the
+        examples apart; the same examples and keys give the same forests on any cluster.
+        """
+        spark = examples.sparkSession
+
+        def grow() -> tuple[DataFrame, DataFrame]:
+            labels = indexing.label_lists(indexing.label_dictionary(examples, "movie_id"), "movie_id")
+            sizes = examples.groupBy("movie_id").agg(F.max("width").alias("width"), entry_count().alias("entries"))
+            headers = stage(sizes.join(labels, "movie_id"))
+            movies, largest = headers.agg(F.count("*"), F.max("entries")).collect()[0]
+            train = lookup(examples.where(F.col("split") == "train"), headers.drop("width"), ["movie_id"]).select(
+                *("movie_id", "entries", "feature_ids", "feature_values"),
+                F.xxhash64(F.lit(params.seed), "example_key").alias("draw"),
+                (F.array_position("labels", F.col("label")) - 1).alias("class_index"),
+                F.size("labels").alias("classes"),
+            )
+            if largest <= ENTRIES_PER_FIT.of(spark):
+                return headers, _grow_in_tasks(train, params, movies)
+            return headers, _grow_across_cluster(train, headers, params)
+
+        levels = indexing.feature_levels(examples, "movie_id", params.max_categories, few_values=True)
+        (headers, grown), levels = run_together(spark, grow, lambda: stage(levels.drop("counts")))
+        return cls(headers, grown, levels)
+
+    def as_grown(self) -> Models:
+        """The forests as they were learned: every split compares a raw value with its cut."""
+        return self._models(self.levels.limit(0))
+
+    def export(self) -> Models:
+        """The forests with category codes: a cut in a categorical feature is the codes at or below it."""
+        return self._models(self.levels)
+
+    def _models(self, levels: DataFrame) -> Models:
+        catalog = self.headers.join(indexing.category_lists(levels, "movie_id"), "movie_id", "left")
+        nodes = self.grown.withColumn("feature_index", F.col("feature_id") - 1)
+        is_leaf, is_numeric, most = F.col("cut_bin") < 0, F.isnull("levels"), F.array_max("stats")
+        codes = F.transform("levels", lambda level, code: F.when(level <= F.col("cut"), code.cast("double")))
+        split_values = F.when(is_leaf, F.array()).when(is_numeric, F.array("cut")).otherwise(F.array_compact(codes))
+
+        def child(offset: int) -> Column:
+            return F.when(is_leaf, -1).otherwise(2 * F.col("node_no") + offset).cast("int")
+
+        nodes = nodes.join(levels, ["movie_id", "feature_index"], "left").select(
+            movie_model_id(),
+            F.col("tree_no").cast("int"),
+            F.col("node_no").cast("int"),
+            F.when(is_leaf, "leaf").when(is_numeric, "numeric").otherwise("categoric").alias("kind"),
+            F.col("feature_index").cast("int"),
+            split_values.alias("split_values"),
+            child(1).alias("left_no"),
+            child(2).alias("right_no"),
+            (F.array_position("stats", most) - 1.0).alias("prediction"),
+            # A tree that drew none of a tiny movie's rows favours no class.
+            F.when(most > 0, F.col("stats")).otherwise(F.array_repeat(F.lit(1.0), F.size("stats"))).alias("stats"),
+        )
+        return Models(catalog_rows(catalog.select("*", movie_model_id(), F.lit("forest").alias("kind"))), nodes)

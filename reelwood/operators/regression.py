@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwood.functions.vectors import ml_vector
-from reelwood.operators.forest_walk import as_lists
-from reelwood.operators.model_set import runs
+from reelwood.operators.batches import as_lists, runs
 from reelwood.operators.models import Models
 
 STRENGTH = 0.3

@@ -1,4 +1,4 @@
-"""Growing the trees of one small, sparse training set inside a task.
+"""The arithmetic of growing decision trees on sparse rows, inside a task.
 
 Trees grow level by level on bootstrap samples and split by Gini impurity. Only non-zero entries
 are ever visited: a feature's values are binned from the outside in, apart for each sign, so a
@@ -7,18 +7,16 @@ split separates the values *beyond* a cut from the rest, and the rest includes a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+import math
 
 import numpy as np
 
-
-class Bins(NamedTuple):
-    """Per bin: its feature, the outermost bin on its side of zero, and the cut just inside it."""
-
-    feature_id: np.ndarray
-    outermost: np.ndarray
-    cut: np.ndarray
+# A split must raise purity by more than this factor, which floating-point noise cannot.
+MIN_GAIN = 1 + 1e-12
+# The chance that a bootstrap sample draws a row at most 0, 1, 2, ... times.
+POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+# Increment and multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
+SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
 def _starts(*keys: np.ndarray) -> np.ndarray:
@@ -30,80 +28,111 @@ def _starts(*keys: np.ndarray) -> np.ndarray:
     return changes
 
 
-def bin_entries(ids: np.ndarray, values: np.ndarray, max_bins: int) -> tuple[np.ndarray, Bins]:
-    """Each entry's bin. Few distinct values get a bin each, many share bins of equal weight."""
-    order = np.lexsort((-np.abs(values), values > 0, ids))
-    ids, values = ids[order], values[order]
-    new_feature, new_side, new_value = _starts(ids), _starts(ids, values > 0), _starts(ids, values)
-    feature = np.cumsum(new_feature) - 1
-    value_start = np.maximum.accumulate(np.where(new_value, np.arange(len(ids)), 0))
-    share = (value_start - np.flatnonzero(new_feature)[feature]) * (max_bins - 1) // np.bincount(feature)[feature]
-    few_values = np.bincount(feature, new_value)[feature] < max_bins
-    new_bin = new_side | (new_value & (few_values | _starts(share)))
+def _last_marked(marks: np.ndarray) -> np.ndarray:
+    return np.maximum.accumulate(marks * np.arange(len(marks)))
 
-    first = np.flatnonzero(new_bin)
-    last = np.append(first[1:], len(ids))[: len(first)] - 1
-    inner_neighbour = np.where(np.append(new_side, True)[last + 1], 0.0, np.append(values, 0.0)[last + 1])
-    outermost = np.maximum.accumulate(np.where(new_side[first], np.arange(len(first)), 0))
-    entry_bins = np.empty(len(ids), dtype=np.int64)
-    entry_bins[order] = np.cumsum(new_bin) - 1
-    return entry_bins, Bins(ids[first], outermost, values[last] / 2 + inner_neighbour / 2)
 
+def _outside_in(ids: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Keys that sort by feature and sign, then by falling magnitude; complex numbers sort as pairs."""
+    return 2 * ids + (values > 0) - 1j * np.abs(values)
+
+
+class Bins:
+    """Candidate splits: per bin its feature, the cut just inside it, and the outermost bin of its side."""
+
+    def __init__(self, feature_id: np.ndarray, cut: np.ndarray) -> None:
+        self.feature_id, self.cut, self.count = feature_id, cut, len(cut)
+        self.outermost = _last_marked(_starts(feature_id, cut > 0))
+
+    @classmethod
+    def find(cls, ids: np.ndarray, values: np.ndarray, max_bins: int) -> Bins:
+        """A feature with few distinct values gets a bin for each, another gets bins of equal weight."""
+        order = np.lexsort((-np.abs(values), values > 0, ids))
+        ids, values = ids[order], values[order]
+        new_feature, new_side, new_value = _starts(ids), _starts(ids, values > 0), _starts(ids, values)
+        feature = np.cumsum(new_feature) - 1
+        share = (_last_marked(new_value) - _last_marked(new_feature)) * (max_bins - 1) // np.bincount(feature)[feature]
+        few_values = np.bincount(feature, new_value)[feature] < max_bins
+        last = np.flatnonzero(np.roll(new_side | (new_value & (few_values | _starts(share))), -1))
+        inner_neighbour = np.roll(np.where(new_side, 0.0, values), -1)[last]
+        return cls(ids[last], values[last] / 2 + inner_neighbour / 2)
+
+    def assign(self, ids: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Each entry's bin, or -1 if it is beyond no cut. A value on a cut counts as left of it."""
+        cuts = np.append(_outside_in(self.feature_id, self.cut), np.inf)
+        keys = _outside_in(ids, np.where(values > 0, np.nextafter(values, 0), values))
+        found = np.searchsorted(cuts, keys)
+        return np.where(cuts[found].real == keys.real, found, -1)
 
-def _best_cuts(
-    cells: np.ndarray, classes: np.ndarray, weights: np.ndarray, stats: np.ndarray, bins: Bins
-) -> np.ndarray:
-    """Per node, the bin whose cut lowers impurity most, or -1. An entry's cell is its node and bin."""
-    class_count, node_count = stats.shape
-    best = np.full(node_count, -1)
-    if not len(cells):
-        return best
-    occupied, cell_no = np.unique(cells, return_inverse=True)
-    nodes, cell_bins = np.divmod(occupied, len(bins.cut))
-    counts = np.bincount(classes * len(occupied) + cell_no, weights, class_count * len(occupied)).reshape(class_count, -1)
-
-    sides = np.flatnonzero(_starts(nodes, bins.outermost[cell_bins]))
-    counts[:, sides[1:]] -= np.add.reduceat(counts, sides, axis=1)[:, :-1]
-    beyond = counts.cumsum(axis=1)
-    purity = _purity(beyond) + _purity(stats[:, nodes] - beyond)
-
-    node_starts = np.flatnonzero(_starts(nodes))
-    highest = np.zeros(node_count)
-    highest[nodes[node_starts]] = np.maximum.reduceat(purity, node_starts)
-    winners = np.flatnonzero((purity == highest[nodes]) & (highest > _purity(stats) * (1 + 1e-12))[nodes])
-    best[nodes[winners]] = cell_bins[winners]
-    return best
+
+def bootstrap_weights(keys: np.ndarray, tree_no: int) -> np.ndarray:
+    """How often a tree draws each row; that depends only on the row's random key, not on its batch."""
+    state = keys.astype(np.uint64) + np.uint64(SPLITMIX[0] * (tree_no + 1) % 2**64)
+    for shift, multiplier in zip((30, 27), SPLITMIX[1:]):
+        state = (state ^ (state >> np.uint64(shift))) * np.uint64(multiplier)
+    return np.searchsorted(POISSON_STEPS, state / 2.0**64).astype(np.int32)
+
+
+class Sample:
+    """One tree's weighted rows, each at a node of the current level; nodes count from 0 per level."""
+
+    def __init__(
+        self, classes: np.ndarray, lengths: np.ndarray, entry_bins: np.ndarray, bins: Bins, weights: np.ndarray
+    ) -> None:
+        drawn = weights > 0
+        self.classes, self.weights, self.node = classes[drawn], weights[drawn], np.zeros(drawn.sum(), dtype=np.int64)
+        self._bins, self._lengths, self._entry_bins = bins, lengths[drawn], entry_bins[drawn.repeat(lengths)]
+        self._row_start = np.arange(len(self.node)) * bins.count
+        self._ordered = np.append(self._row_start.repeat(self._lengths) + self._entry_bins, np.iinfo(np.int64).max)
+
+    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per entry: its cell, which is a node and a bin in one number, its class and its weight."""
+        cells = (self.node * self._bins.count).repeat(self._lengths) + self._entry_bins
+        return cells, self.classes.repeat(self._lengths), self.weights.repeat(self._lengths)
+
+    def descend(self, cut_bins: np.ndarray) -> None:
+        """Go down a level, given each node's cut. A row in a leaf (-1) stays on, without weight."""
+        bins, splits, own_cut = self._bins, cut_bins >= 0, cut_bins[self.node]
+        nearest = self._ordered[np.searchsorted(self._ordered, self._row_start + bins.outermost[own_cut])]
+        goes_right = (nearest <= self._row_start + own_cut) == (bins.cut[own_cut] > 0)
+        self.weights = self.weights * (own_cut >= 0)
+        self.node = np.where(own_cut >= 0, 2 * (np.cumsum(splits) - 1)[self.node] + goes_right, 0)
 
 
 def _purity(counts: np.ndarray) -> np.ndarray:
     """Rows times one minus Gini impurity, for each column of class counts."""
+    counts = counts.astype(float)
     return np.einsum("ij,ij->j", counts, counts) / np.maximum(counts.sum(axis=0), 1)
 
 
-def grow_tree(
-    rows: np.ndarray, entry_bins: np.ndarray, bins: Bins, classes: np.ndarray, class_count: int, weights: np.ndarray, depth: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield for each level its node numbers, their cut bins (-1 for a leaf) and their class counts.
+def best_cuts(
+    cells: np.ndarray, classes: np.ndarray, weights: np.ndarray, stats: np.ndarray, bins: Bins
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node the bin whose cut lowers impurity most, or -1; and the class counts of the children.
 
-    ``rows`` and ``entry_bins`` describe the entries, ``classes`` and ``weights`` the rows. The
-    children of node n are 2n + 1 and 2n + 2.
+    ``stats`` has a row of class counts per node. Entries may be single or already added up.
     """
-    numbers, node = np.zeros(1, dtype=np.int64), np.zeros(len(classes), dtype=np.int64)
-    for level in range(depth + 1):
-        stats = np.bincount(classes * len(numbers) + node, weights, class_count * len(numbers)).reshape(class_count, -1)
-        best = np.full(len(numbers), -1)
-        if level < depth:
-            live = np.flatnonzero(weights[rows] > 0)
-            rows, entry_bins = rows[live], entry_bins[live]
-            best = _best_cuts(node[rows] * len(bins.cut) + entry_bins, classes[rows], weights[rows], stats, bins)
-        yield numbers, best, stats.T
-        splits = best >= 0
-        if not splits.any():
-            return
-        entry_nodes = node[rows]
-        beyond = np.zeros(len(classes), dtype=bool)
-        beyond[rows[(entry_bins <= best[entry_nodes]) & (entry_bins >= bins.outermost[best][entry_nodes])]] = True
-        goes_right = beyond == (bins.cut[best] > 0)[node]
-        weights = weights * splits[node]
-        node = np.where(splits[node], 2 * (np.cumsum(splits) - 1)[node] + goes_right, 0)
-        numbers = (2 * numbers[splits, None] + [1, 2]).ravel()
+    node_count, class_count = stats.shape
+    is_occupied = np.zeros(node_count * bins.count, dtype=bool)
+    is_occupied[cells] = True
+    occupied = np.flatnonzero(is_occupied)
+    slots = np.empty(len(is_occupied), dtype=np.int64)
+    slots[occupied] = np.arange(1, len(occupied) + 1)
+    running = np.zeros((class_count, len(occupied) + 1), dtype=weights.dtype)
+    np.add.at(running.ravel(), classes * running.shape[1] + slots[cells], weights)
+    running.cumsum(axis=1, dtype=running.dtype, out=running)
+
+    bounds = np.searchsorted(occupied, np.arange(node_count + 1) * bins.count)
+    node_start = (np.arange(node_count) * bins.count).repeat(np.diff(bounds))
+    side_start = _last_marked(_starts(node_start + bins.outermost[occupied - node_start]))
+    beyond = running[:, 1:] - running.take(side_start, axis=1)
+    rest = stats.T.repeat(np.diff(bounds), axis=1) - beyond
+    purity = _purity(beyond) + _purity(rest)
+
+    cut_bins, children = np.full(node_count, -1), []
+    for node, (start, end, to_beat) in enumerate(zip(bounds, bounds[1:], _purity(stats.T) * MIN_GAIN)):
+        if end > start and purity[top := start + purity[start:end].argmax()] > to_beat:
+            cut_bins[node] = occupied[top] % bins.count
+            left, right = (rest, beyond) if bins.cut[cut_bins[node]] > 0 else (beyond, rest)
+            children += [left[:, top], right[:, top]]
+    return cut_bins, np.array(children, dtype=stats.dtype).reshape(-1, class_count)

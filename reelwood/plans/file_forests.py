@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwood.functions.columns import TEST_SHARE, random_split
@@ -30,42 +31,40 @@ THOROUGH_FOREST = ForestParams(trees=20, feature_subset="all")
 MAX_RAW_CLASSES = 100
 
 
-def score_both_ways(examples: DataFrame, trained: TrainedForest, published: ForestScorer) -> DataFrame:
-    """Add the fitted forest's predicted_label and the published copy's served_label."""
-    served = published.score(trained.predict(examples).withColumnRenamed("predicted_label", "fitted"), ["predicted_label"], on=None)
+class Fit(NamedTuple):
+    """A forest fresh from training: how it adds its predicted_label to examples, and its export."""
+
+    predict: Callable[[DataFrame], DataFrame]
+    exported: Models
+    description: str
+
+
+def score_both_ways(examples: DataFrame, predict: Callable[[DataFrame], DataFrame], published: ForestScorer) -> DataFrame:
+    """Add the trained forest's predicted_label and the published copy's served_label."""
+    served = published.score(predict(examples).withColumnRenamed("predicted_label", "fitted"), ["predicted_label"], on=None)
     return served.withColumnRenamed("predicted_label", "served_label").withColumnRenamed("fitted", "predicted_label")
 
 
 def split_train_and_publish(
-    data: Dataset,
-    out: Output,
-    models: str | None,
-    name: str,
-    params: ForestParams,
-    test_share: float,
-    movie_id: int | None = None,
+    data: Dataset, fit: Callable[[DataFrame], Fit], split: Column, out: Output, store: ModelStore, name: str
 ) -> DataFrame:
-    """Split, train, publish, and write every example's split and its label by both scorers.
-
-    A movie's forest is indexed over all its examples, any other over the training side only.
-    """
-    examples = data.examples.withColumn("split", random_split("line_id", test_share=test_share, seed=params.seed))
+    """Split, train, publish, and write every example's split and its label by both scorers."""
+    examples = data.examples.select("line_id", split.alias("split"), "label", *VECTOR)
     training_count = examples.where(F.col("split") == "train").count()
+    if not data.count:
+        return examples.selectExpr("line_id", "split", "label", "label AS predicted_label", "label AS served_label")
     if not training_count:
         examples, training_count = examples.withColumn("split", F.lit("train")), data.count
-    examples = examples.select("line_id", "split", "label", *VECTOR)
-    if not data.count:
-        return examples.select("line_id", "split", "label", F.col("label").alias("predicted_label"), F.col("label").alias("served_label"))
 
     started = time.monotonic()
-    indexed = None if movie_id is None else examples
-    trained = TrainedForest.fit(examples.where(F.col("split") == "train"), data.width, params, indexed)
+    trained = fit(examples)
     seconds = time.monotonic() - started
-    published = ModelStore(out.location("models", models)).publish(trained.export(out.spark, name, movie_id))
-    scored = out.write("predictions", score_both_ways(examples, trained, ForestScorer(published)))
+    published = ForestScorer(store.publish(trained.exported))
+    scored = out.write("predictions", score_both_ways(examples, trained.predict, published))
 
-    wrong = F.when(F.col("split") == "test", (F.col("predicted_label") != F.col("label")).cast("double"))
-    test_error, disagreements = scored.agg(F.avg(wrong), F.count_if(F.col("predicted_label") != F.col("served_label"))).collect()[0]
+    test_error, disagreements = scored.selectExpr(
+        "avg(double(predicted_label != label)) FILTER (WHERE split = 'test')", "count_if(predicted_label != served_label)"
+    ).collect()[0]
     out.report(
         name,
         training_examples=training_count,
@@ -74,11 +73,22 @@ def split_train_and_publish(
         training_seconds=round(seconds, 3),
         test_error=test_error,
         disagreements=disagreements,
-        model=trained.describe(),
+        model=trained.description,
     )
     return scored
 
 
+def _train_on_split(
+    data: Dataset, out: Output, models: str | None, name: str, params: ForestParams, test_share: float
+) -> DataFrame:
+    def fit(examples: DataFrame) -> Fit:
+        trained = TrainedForest.fit(examples.where(F.col("split") == "train"), data.width, params)
+        return Fit(trained.predict, trained.export(out.spark, name), trained.describe())
+
+    split = random_split("line_id", test_share=test_share, seed=params.seed)
+    return split_train_and_publish(data, fit, split, out, ModelStore(out.location("models", models)), name)
+
+
 def train_forest_from_file(
     spark: SparkSession,
     tables: str | None = None,
@@ -95,7 +105,7 @@ def train_forest_from_file(
     require_format(text_format)
     out = Output(spark, output)
     data = load_dataset(Inputs(spark, tables), out, TRAINING_DATASET, files, text_format)
-    return split_train_and_publish(data, out, models, name, params, test_share)
+    return _train_on_split(data, out, models, name, params, test_share)
 
 
 def train_forest_raw_labels(
@@ -122,7 +132,7 @@ def train_forest_raw_labels(
         lambda: Dataset.of(checked.where(F.isnull("reason"))),
         lambda: out.quarantine(DENSE_DATASET, checked.select(*EVIDENCE, "reason")),
     )
-    scored = split_train_and_publish(data, out, models, name, replace(params, index_labels=False), test_share)
+    scored = _train_on_split(data, out, models, name, replace(params, index_labels=False), test_share)
     return scored.select("line_id", "split", "label", F.col("served_label").alias("predicted_label"))
 
 

@@ -38,7 +38,7 @@ SCHEMAS = {
 }
 
 # Below this many bytes per core an input has too few row groups to keep every core busy.
-SMALL_INPUT_BYTES_PER_CORE = 16 * 1024 * 1024
+SMALL_INPUT_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 def local_rows(spark: SparkSession, rows: list[dict[str, Any]], schema: str) -> DataFrame:

@@ -27,28 +27,35 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
+def with_scan_order(lines: DataFrame) -> DataFrame:
+    """Add ``scan_id``, which rises by one from each line of a block to the next."""
+    return lines.withColumn("scan_id", F.monotonically_increasing_id())
+
+
 def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of files or folders, with file_path and block_start. Only a line feed ends a line."""
+    """The lines of files or folders, with file_path, block_start and scan_id.
+
+    Only a line feed ends a line; a carriage return is part of the text.
+    """
     # Left alone, Spark would list a thousand folders with a thousand tasks.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     with default_settings(spark, listing):
-        return _with_origin(spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True))
+        return with_scan_order(_with_origin(spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)))
 
 
 def stream_lines(spark: SparkSession, folder: str, options: Mapping[str, int]) -> DataFrame:
-    """As :func:`scan_lines`, for the files that arrive in a folder."""
+    """The lines of the files that arrive in a folder; each batch still needs :func:`with_scan_order`."""
     return _with_origin(spark.readStream.options(**options).text(folder, lineSep="\n"))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """Add file_name, line_no within the file and line_id across files in path order, both from 1.
 
-    ``lines`` are scanned lines that have not been filtered or shuffled. They are staged first,
-    because Spark may cut the files into other blocks on a second scan. The running totals are
-    taken over one row per block, which is no more than the list of blocks that Spark itself
-    holds to plan the scan.
+    ``lines`` are all the scanned lines, unfiltered. They are staged first, because Spark may cut
+    the files into other blocks on a second scan. The running totals are taken over one row per
+    block, which is no more than the list of blocks that Spark itself holds to plan the scan.
     """
-    lines = stage(lines.withColumn("scan_id", F.monotonically_increasing_id()))
+    lines = stage(lines)
     blocks = lines.groupBy(_BLOCK).agg(F.count("*").alias("lines"), F.min("scan_id").alias("first_id"))
     blocks = blocks.toArrow().to_pandas().sort_values(_BLOCK)
     rebase = 1 - blocks["lines"] - blocks["first_id"]

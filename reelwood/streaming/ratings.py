@@ -15,7 +15,7 @@ from reelwood.operators.user_features import user_tastes
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import cached, run_together
 from reelwood.sources.deliveries import LINE_COLUMNS, parse_rating_lines
-from reelwood.sources.text_files import number_lines, stream_lines
+from reelwood.sources.text_files import number_lines, stream_lines, with_scan_order
 from reelwood.stores.output import Output
 from reelwood.stores.tables import KeyedTable
 from reelwood.streaming.runner import CATCH_UP, Pace, current_state, run_stream
@@ -76,7 +76,7 @@ def stream_rating_files(
 
     def update(lines: DataFrame, batch: int) -> None:
         if files:
-            lines = number_lines(lines).withColumn("line_id", F.col("line_id") + batch * LINE_IDS_PER_BATCH)
+            lines = number_lines(with_scan_order(lines)).withColumn("line_id", F.col("line_id") + batch * LINE_IDS_PER_BATCH)
         parsed = refuse_unknown_movies(parse_rating_lines(lines), inputs.movies)
         run_together(
             spark,
