@@ -35,7 +35,12 @@ ENTRIES_PER_FIT = Limit("spark.reelwood.entriesPerFit", 1_000_000)
 
 def build_session(name: str = "reelwood", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs; master, memory and checkpoint folder come from the cluster."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every expression doubles the time spent building plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 

@@ -53,7 +53,7 @@ def stream_trained_model_scores(
             examples = parsed.where(F.isnull("reason")).select("line_id", "label", *VECTOR)
             run_together(
                 spark,
-                lambda: predictions.append(score_both_ways(examples, trained, published), batch),
+                lambda: predictions.append(score_both_ways(examples, trained.predict, published), batch),
                 lambda: out.quarantine(TEST_DATASET, parsed.select(*EVIDENCE, "reason"), batch),
             )
 

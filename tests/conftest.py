@@ -1,33 +1,27 @@
-"""The Spark session and the folders of input tables that the tests share."""
+"""The Spark sessions and the folders of input tables that the tests share."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from reelwood.runtime import BROADCAST_BYTES, ROWS_PER_GROUP, build_session
 from reelwood.sources.tables import SCHEMAS
-from tests import awkward_rows
+from tests import awkward_rows, sessions
 from tests.building import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {
-        "spark.master": "local[*]",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
-        # Far from UTC, so that a result which depends on the time zone shows.
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
-    session = build_session("reelwood tests", settings)
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return sessions.local_session()
+
+
+@pytest.fixture(scope="session")
+def cramped_spark(spark: SparkSession) -> SparkSession:
+    """A session in which every job takes the path for lookups and models too large to broadcast."""
+    return sessions.with_settings(spark, sessions.NOTHING_FITS)
 
 
 @pytest.fixture(scope="session")
@@ -53,25 +47,3 @@ def empty_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")
-
-
-@pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Sets session settings for the length of one test."""
-    changed = []
-
-    def set_setting(key: str, value: object) -> None:
-        changed.append(key)
-        spark.conf.set(key, str(value))
-
-    yield set_setting
-    for key in changed:
-        spark.conf.unset(key)
-
-
-@pytest.fixture
-def without_broadcasts(configure: Callable[[str, object], None]) -> None:
-    """Sends every job down the path that it takes when its lookups and models are too large."""
-    configure(BROADCAST_BYTES.key, 0)
-    configure(ROWS_PER_GROUP.key, 7)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
