@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TEST_SHARE = 0.2
@@ -30,6 +30,11 @@ def first_reason(**faults: Column) -> Column:
     return F.coalesce(*[F.when(fault, name) for name, fault in faults.items()])
 
 
+def refuse(checked: DataFrame, **faults: Column) -> DataFrame:
+    """Give rows that have no ``reason`` yet the name of the first further fault that they show."""
+    return checked.withColumn("reason", F.coalesce("reason", first_reason(**faults)))
+
+
 def random_split(*identity: str, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
     """'test' with probability ``test_share``, else 'train'.
 

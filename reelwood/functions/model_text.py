@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelwood.functions.columns import let
-from reelwood.functions.numbers import double_text_sql, joined_doubles_sql
+from reelwood.functions.numbers import double_text, joined_doubles
 from reelwood.functions.text_forms import INTEGER, NUMBER, all_finite, fits, number_list
 
 _NUMBERS = rf"{NUMBER}(?::{NUMBER})*+"
@@ -60,13 +60,13 @@ def node_texts(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(r",(\.[lr]*+,[a-z]++,[^,]++,(?:stats,)?+[^,]++)"), 1)
 
 
-def tree_line(tree_no: str, nodes: str) -> Column:
-    """The line of a tree, from its number and its array of nodes with paths, in pre-order."""
-    leaf = f"{double_text_sql('node.prediction')}, 'stats', {joined_doubles_sql('node.stats', ':')}"
-    split = f"string(node.feature_index), {joined_doubles_sql('node.split_values', ':')}"
-    details = f"if(node.kind = 'leaf', concat_ws(',', {leaf}), concat_ws(',', {split}))"
-    texts = f"transform({nodes}, node -> concat_ws(',', node.path, node.kind, {details}))"
-    return F.expr(f"concat_ws(',', string({tree_no}), {texts})")
+def node_text(node: Column) -> Column:
+    """One node of a tree line, from a struct of its path and the fields of the node table."""
+    is_leaf = node["kind"] == "leaf"
+    leaf_head = F.concat(node["prediction"].cast("string"), F.lit(",stats"))
+    head = F.when(is_leaf, leaf_head).otherwise(node["feature_index"].cast("string"))
+    numbers = F.when(is_leaf, node["stats"]).otherwise(node["split_values"])
+    return F.concat_ws(",", node["path"], node["kind"], head, joined_doubles(numbers, ":"))
 
 
 def are_linear_args(args: Column) -> Column:
@@ -84,10 +84,10 @@ def are_kmeans_args(args: Column) -> Column:
     return let(number_list(args), is_complete) & args.rlike(rf"\A{INTEGER},{INTEGER},")
 
 
-def linear_args(intercept: str, coefficients: str) -> Column:
-    return F.expr(joined_doubles_sql(f"concat(array({intercept}), {coefficients})", ","))
+def linear_args(intercept: Column, coefficients: Column) -> Column:
+    return joined_doubles(F.concat(F.array(intercept), coefficients), ",")
 
 
-def kmeans_args(width: str, centers: str) -> Column:
-    coordinates = joined_doubles_sql(f"flatten({centers})", ",")
-    return F.expr(f"concat_ws(',', string(size({centers})), string({width}), nullif({coordinates}, ''))")
+def kmeans_args(width: Column, centers: Column) -> Column:
+    shape = F.array(F.size(centers), width).cast("array<string>")
+    return F.array_join(F.concat(shape, F.transform(F.flatten(centers), double_text)), ",")

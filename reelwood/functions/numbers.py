@@ -10,30 +10,24 @@ def two_decimals(value: Column) -> Column:
     """Exactly two decimals, rounding the exact binary value with ties to even.
 
     1/8 gives 0.12 and 1/40 gives 0.03; ``round`` and ``bround`` each get one of the two wrong,
-    because they round the double's decimal text.
+    because they round the double's decimal text. Formatting is slow, so zeros are spared it.
     """
-    return F.call_function("format_number", value, F.lit("0.00"))
+    return F.when(value == 0, "0.00").otherwise(F.call_function("format_number", value, F.lit("0.00")))
 
 
-def double_text_sql(value: str) -> str:
-    """SQL for the shortest decimal that reads back as the same double: 3.0, 0.335, 2.5E-4.
+def double_text(value: Column) -> Column:
+    """The shortest decimal that reads back as the same double: 3.0, 0.335, 2.5E-4.
 
     Before Java 19 a cast can spend needless digits in exponent notation (2.0E23 comes out as
     1.9999999999999998E23), so long texts of that kind are tried again with fewer digits.
     """
-    plain = f"string({value})"
-    attempts = [f"format_string('%.{decimals}E', {value})" for decimals in (14, 15, 16)]
-    shortest = " ".join(f"WHEN double({text}) = {value} THEN {text}" for text in attempts)
-    tidy = f"regexp_replace(CASE {shortest} ELSE {plain} END, '([0-9])0*E[+]?(-?)0*', '$1E$2')"
-    ordinary = f"abs({value}) >= 0.001D AND abs({value}) < 1E7D OR length({plain}) < 19"
-    return f"if({ordinary}, {plain}, {tidy})"
+    text, magnitude = value.cast("string"), F.abs(value)
+    attempts = [F.format_string(f"%.{decimals}E", value) for decimals in (14, 15, 16)]
+    shortest = F.coalesce(*[F.when(attempt.cast("double") == value, attempt) for attempt in attempts], text)
+    is_shortest = (magnitude >= 0.001) & (magnitude < 1e7) | (F.length(text) < 19)
+    return F.when(is_shortest, text).otherwise(F.regexp_replace(shortest, r"([0-9])0*E\+?(-?)0*", "$1E$2"))
 
 
-def double_text(value: str) -> Column:
-    """The shortest decimal text of the named double column."""
-    return F.expr(double_text_sql(value))
-
-
-def joined_doubles_sql(values: str, separator: str) -> str:
-    """SQL for an array of doubles as shortest decimals, joined by ``separator``."""
-    return f"array_join(transform({values}, number -> {double_text_sql('number')}), '{separator}')"
+def joined_doubles(values: Column, separator: str) -> Column:
+    """An array of doubles as their shortest decimals, joined by ``separator``."""
+    return F.array_join(F.transform(values, double_text), separator)

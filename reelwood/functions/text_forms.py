@@ -18,6 +18,9 @@ INTEGER_LIST = rf"{INTEGER}(?:,{INTEGER})*+"
 ENTRY = rf"{INTEGER}:{NUMBER}"
 
 SPARSE_TEXT = rf"(?:{ENTRY}(?:,{ENTRY})*+)?+"
+# Without an exponent, a number of at most 300 digits cannot overflow.
+_MODEST_ENTRY = rf"{INTEGER}:[+-]?+[0-9]{{1,300}}+(?:\.[0-9]++)?+"
+_MODEST_SPARSE_TEXT = rf"{_MODEST_ENTRY}(?:,{_MODEST_ENTRY})*+"
 LIBSVM_LINE = rf" *+{NUMBER}(?: ++{ENTRY})*+ *+"
 FULL_POINT = rf"\({NUMBER},\[{NUMBER_LIST}\]\)"
 SPARSE_POINT = rf"\({NUMBER},\({INTEGER},\[(?:{INTEGER_LIST})?+\],\[(?:{NUMBER_LIST})?+\]\)\)"
@@ -68,6 +71,22 @@ def are_sound_entries(entries: Column) -> Column:
     return all_finite(entries["feature_values"]) & (F.size(F.array_distinct(ids)) == F.size(ids))
 
 
+def is_sparse_text(text: Column) -> Column:
+    """Whether sparse text is well-formed; its values are only parsed if they could overflow."""
+    ids, values = _entries(F.concat(F.lit(","), text), ",")
+    distinct_ids = F.size(F.array_distinct(ids)) == entry_count(text)
+    return (
+        F.when(fits(text, _MODEST_SPARSE_TEXT), distinct_ids)
+        .when(fits(text, SPARSE_TEXT), distinct_ids & all_finite(values))
+        .otherwise(False)
+    )
+
+
+def entry_count(text: Column) -> Column:
+    """The number of entries of well-formed sparse text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":")))
+
+
 def libsvm_example(line: Column) -> Column:
     """``4 1:0.5 7:2`` as a struct of label, size, feature_ids and feature_values.
 

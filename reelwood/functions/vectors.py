@@ -13,10 +13,17 @@ from pyspark.sql.types import StructField, StructType
 
 from reelwood.functions.columns import let
 
+# The columns that hold a row's sparse vector.
+VECTOR = ("feature_ids", "feature_values")
 # Vote totals or squared distances this close count as tied, and the lowest number takes the tie.
 TIE_TOLERANCE = 1e-9
 
 
+def entries() -> Column:
+    """One row of feature_id and value per entry of the ``VECTOR`` columns."""
+    return F.inline(F.arrays_zip(*VECTOR)).alias("feature_id", "value")
+
+
 def without_zeros(ids: Column, values: Column) -> dict[str, Column]:
     """The feature_ids and feature_values columns of a sparse vector, less its explicit zeros."""
     return {
@@ -71,20 +78,16 @@ def sparse_dot(ids: Column, values: Column, weights: Column) -> Column:
     return total(F.zip_with(ids, values, lambda id_, value: value * F.get(weights, (id_ - 1).cast("int"))))
 
 
-def nearest_center(point: Column, centers: Column, tolerance: float = TIE_TOLERANCE) -> Column:
-    """A struct of the nearest center's number, from 0, and the squared distance to it."""
+def nearest_center(point: Column, centers: Column) -> Column:
+    """The number, from 0, of the center that is nearest to the point."""
 
     def squared_distance(center: Column) -> Column:
         return total(F.zip_with(point, center, lambda a, b: (a - b) * (a - b)))
 
     def first_nearest(distances: Column) -> Column:
-        def within(limit: Column) -> Column:
-            return F.get(F.filter(distances, lambda distance: distance <= limit), 0)
-
-        def described(distance: Column) -> Column:
-            number = (F.array_position(distances, distance) - 1).cast("int")
-            return F.struct(number.alias("center_no"), distance.alias("squared_distance"))
+        def tied(limit: Column) -> Column:
+            return F.transform(distances, lambda distance: distance <= limit)
 
-        return let(let(F.array_min(distances) + tolerance, within), described)
+        return F.array_position(let(F.array_min(distances) + TIE_TOLERANCE, tied), True) - 1
 
     return let(F.transform(centers, squared_distance), first_nearest)

@@ -15,6 +15,7 @@ from reelwood.plans import (
     regression,
     scoring,
     speed,
+    text_import,
     training_sets,
 )
 from reelwood.streaming.examples import stream_trained_model_scores
@@ -24,6 +25,7 @@ from reelwood.streaming.registry import stream_model_registry
 from reelwood.streaming.requests import stream_prediction_counts, stream_serve_requests
 
 JOBS = (
+    text_import.import_text_files,
     ingest.ingest_rating_files,
     ingest.ingest_viewer_files,
     ingest.ingest_occupation_files,
@@ -76,9 +78,12 @@ JOBS = (
     clustering.kmeans_embeddings,
     exports.publish_forests,
     exports.publish_flat_models,
+    exports.publish_saved_model,
+    exports.export_publish_commands,
     exports.forest_node_paths,
     exports.forest_summary,
     exports.forest_leaf_rules,
+    exports.describe_trees,
     registry.audit_model_publishes,
     registry.replay_model_registry,
     registry.import_forest_nodes,
@@ -98,6 +103,7 @@ JOBS = (
     evaluation.movie_forest_test_error,
     evaluation.forest_error_by_tree_count,
     evaluation.forest_leaf_recount,
+    evaluation.forest_score_examples,
     evaluation.forest_confusion,
     speed.scorer_speed_comparison,
     stream_trained_model_scores,

@@ -30,6 +30,11 @@ def list_entries(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return np.repeat(np.arange(len(lists)), lengths), pc.list_flatten(lists).to_numpy()
 
 
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of lists of one length as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of lists."""
     rows, columns = matrix.shape

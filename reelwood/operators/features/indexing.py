@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwood.files import stage
 from reelwood.functions.columns import once
 from reelwood.functions.numbers import double_text
-from reelwood.functions.vectors import dense
+from reelwood.functions.vectors import dense, entries
 from reelwood.operators.joins import lookup
 from reelwood.operators.numbering import top_rows
-from reelwood.stores.files import stage
 
 # A feature with at most this many distinct values, an absent feature's 0 included, is categorical.
 MAX_CATEGORIES = 20
@@ -18,21 +18,20 @@ MAX_CATEGORIES = 20
 
 def label_dictionary(examples: DataFrame, group: str) -> DataFrame:
     """Per group and label: its examples and label_index, by falling frequency, then by its text."""
-    by_frequency = Window.partitionBy(group).orderBy(F.desc("examples"), double_text("label"))
+    by_frequency = Window.partitionBy(group).orderBy(F.desc("examples"), double_text(F.col("label")))
     counts = examples.groupBy(group, "label").agg(F.count("*").alias("examples"))
     return counts.withColumn("label_index", F.row_number().over(by_frequency) - 1)
 
 
-def label_lists(dictionary: DataFrame, group: str) -> DataFrame:
-    """Per group, the ``labels`` of class 0, 1, ..."""
-    ordered = F.sort_array(F.collect_list(F.struct("label_index", "label")))
-    return dictionary.groupBy(group).agg(ordered["label"].alias("labels"))
+def labels_by_frequency() -> Column:
+    """The aggregate that lists a group's labels, given with their ``examples``, in that same order."""
+    ranked = F.struct(-F.col("examples"), double_text(F.col("label")), "label")
+    return F.sort_array(F.collect_list(ranked))["label"]
 
 
 def nonzero_entries(examples: DataFrame, group: str) -> DataFrame:
     """The examples' entries as group, feature_index (from 0) and value."""
-    entries = examples.select(group, F.inline(F.arrays_zip("feature_ids", "feature_values")).alias("id", "value"))
-    return entries.select(group, (F.col("id") - 1).alias("feature_index"), "value")
+    return examples.select(group, entries()).select(group, (F.col("feature_id") - 1).alias("feature_index"), "value")
 
 
 def group_sizes(examples: DataFrame, group: str) -> DataFrame:
@@ -40,35 +39,34 @@ def group_sizes(examples: DataFrame, group: str) -> DataFrame:
     return examples.groupBy(group).agg(F.count("*").alias("total"), F.max("width").alias("width"))
 
 
-def _plainly_continuous(entries: DataFrame, feature: list[str], max_categories: int) -> DataFrame:
-    """The features that a sketch shows to have many values, which then need not be shuffled.
-
-    The sketch counts occupied registers while they are few, and n values occupy at most n; it
-    therefore cannot put a categorical feature at twice the limit.
-    """
-    estimates = entries.groupBy(feature).agg(F.approx_count_distinct("value").alias("estimate"))
-    return stage(estimates.where(F.col("estimate") > 2 * max_categories).select(feature))
-
-
-def feature_levels(
-    examples: DataFrame, group: str, max_categories: int = MAX_CATEGORIES, *, few_values: bool = False
-) -> DataFrame:
+def feature_levels(examples: DataFrame, group: str, max_categories: int = MAX_CATEGORIES) -> DataFrame:
     """Per group and categorical feature_index: its ``levels`` in code order and their ``counts``.
 
     Zero has code 0 if it occurs, which keeps coded vectors sparse; the other values follow in
-    ascending order. ``few_values`` saves a pass where even continuous features repeat their values.
+    ascending order. A first pass sets aside the features that a sketch shows to have many values,
+    so that those are never shuffled. While they are few the sketch counts occupied registers, and
+    n values occupy at most n, so it cannot put a categorical feature at twice the limit.
     """
     feature = [group, "feature_index"]
-    entries = nonzero_entries(examples, group)
-    features = group_sizes(examples, group).where(F.col("width") > 0)
-    features = features.select(group, "total", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias(feature[1]))
-    if not few_values:
-        continuous = _plainly_continuous(entries, feature, max_categories)
-        entries = lookup(entries, continuous, feature, "left_anti")
-        features = features.join(continuous, feature, "left_anti")
+    values = nonzero_entries(examples, group)
+    estimates = values.groupBy(feature).agg(F.approx_count_distinct("value").alias("estimate"))
+    continuous = stage(estimates.where(F.col("estimate") > 2 * max_categories).select(feature))
+    every_index = F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("feature_index")
+    features = group_sizes(examples, group).where(F.col("width") > 0).select(group, "total", every_index)
+    values = lookup(values, continuous, feature, "left_anti")
+    return _levels(values, features.join(continuous, feature, "left_anti"), feature, max_categories)
+
+
+def chosen_levels(examples: DataFrame, group: str, features: DataFrame, max_categories: int) -> DataFrame:
+    """As :func:`feature_levels`, only for ``features``: rows of group, its ``total`` and feature_index."""
+    feature = [group, "feature_index"]
+    values = lookup(nonzero_entries(examples, group), features.select(feature), feature, "left_semi")
+    return _levels(values, features, feature, max_categories)
+
 
+def _levels(values: DataFrame, features: DataFrame, feature: list[str], max_categories: int) -> DataFrame:
+    counts = values.groupBy(*feature, "value").agg(F.count("*").alias("examples"))
     # One value beyond the limit proves a feature continuous, so no more are gathered.
-    counts = entries.groupBy(*feature, "value").agg(F.count("*").alias("examples"))
     lowest = top_rows(counts, feature, ["value"], max_categories + 1)
     seen = lowest.groupBy(feature).agg(
         F.sort_array(F.collect_list(F.struct("value", "examples"))).alias("seen"), F.sum("examples").alias("nonzero")
@@ -76,10 +74,10 @@ def feature_levels(
     zeros = F.col("total") - F.coalesce("nonzero", F.lit(0))
     nonzero = F.coalesce("seen", F.array())
     zero = F.struct(F.lit(0.0).alias("value"), zeros.alias("examples"))
-    values = F.when(zeros > 0, F.array_prepend(nonzero, zero)).otherwise(nonzero)
+    levels = F.when(zeros > 0, F.array_prepend(nonzero, zero)).otherwise(nonzero)
     return (
         features.join(seen, feature, "left")
-        .select(*feature, values["value"].alias("levels"), values["examples"].alias("counts"))
+        .select(*feature, levels["value"].alias("levels"), levels["examples"].alias("counts"))
         .where(F.size("levels") <= max_categories)
     )
 

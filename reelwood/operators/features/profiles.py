@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwood.functions.columns import first_reason, once
-from reelwood.functions.text_forms import are_sound_entries, sparse_entries
+from reelwood.functions.text_forms import are_sound_entries, is_sparse_text, sparse_entries
 from reelwood.operators.changes import last_per_key
-from reelwood.operators.user_features import feature_text
+from reelwood.operators.features.user_features import feature_text
 
 
 def with_features(rows: DataFrame, text: str) -> DataFrame:
@@ -18,10 +18,17 @@ def with_features(rows: DataFrame, text: str) -> DataFrame:
     return parsed.select(*rows.columns, "_entries.*", are_sound_entries(entries).alias("well_formed"))
 
 
+def profile_vectors(profiles: DataFrame, *identity: str) -> DataFrame:
+    """Stored profiles, which are well-formed, as their ``identity`` columns and a sparse vector."""
+    parsed = profiles.select(*identity, once(sparse_entries(F.col("profile"))).alias("_entries"))
+    return parsed.select(*identity, "_entries.*")
+
+
 def check_writes(writes: DataFrame) -> DataFrame:
     """Add the ``reason`` why a profile write is refused, null if it is valid."""
-    reason = first_reason(no_key=F.isnull("user_key"), no_profile=F.isnull("profile"), malformed=~F.col("well_formed"))
-    return with_features(writes, "profile").select(*writes.columns, reason.alias("reason"))
+    profile = F.col("profile")
+    reason = first_reason(no_key=F.isnull("user_key"), no_profile=profile.isNull(), malformed=~is_sparse_text(profile))
+    return writes.withColumn("reason", once(reason))
 
 
 def last_profiles(checked: DataFrame) -> DataFrame:

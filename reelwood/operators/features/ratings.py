@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwood.functions.columns import first_reason
+from reelwood.functions.columns import first_reason, refuse
 from reelwood.operators.changes import last_per_key
 from reelwood.operators.joins import lookup
 from reelwood.operators.numbering import number_rows
@@ -30,24 +30,31 @@ def invalid_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def refuse_unknown_movies(parsed: DataFrame, movies: DataFrame) -> DataFrame:
     """Give well-formed delivered ratings of movies outside the catalogue a reason too."""
-    reason = F.coalesce("reason", first_reason(unknown_movie=F.isnull("known")))
-    return _with_known_movie(parsed, movies).withColumn("reason", reason).select(parsed.columns)
+    return refuse(_with_known_movie(parsed, movies), unknown_movie=F.isnull("known")).select(parsed.columns)
 
 
-def _valid(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    complete = ratings.dropna(subset=[*RATING_KEY, "rating"])
-    return lookup(complete, movies.select("movie_id"), ["movie_id"], "left_semi")
+def _complete(ratings: DataFrame) -> DataFrame:
+    return ratings.dropna(subset=[*RATING_KEY, "rating"])
+
+
+def _of_known_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    return lookup(ratings, movies.select("movie_id"), ["movie_id"], "left_semi")
+
+
+def last_ratings(ratings: DataFrame) -> DataFrame:
+    """Per user and movie, known or not, rating_seq and rating of the last row that has a rating."""
+    return last_per_key(_complete(ratings), RATING_KEY, "rating_seq", ["rating"])
 
 
 def counted_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per user and movie, rating_seq and rating of the last valid row."""
-    return last_per_key(_valid(ratings, movies), RATING_KEY, "rating_seq", ["rating"])
+    """The :func:`last_ratings` of the movies in the catalogue."""
+    return last_ratings(_of_known_movies(ratings, movies))
 
 
 def rating_history(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The counted ratings with their time and the number of ``versions`` that each went through."""
     return (
-        _valid(ratings, movies)
+        _of_known_movies(_complete(ratings), movies)
         .distinct()
         .groupBy(*RATING_KEY)
         .agg(

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwood.functions.numbers import two_decimals
+from reelwood.functions.vectors import entries
+from reelwood.operators.features.viewers import ATTRIBUTES
 from reelwood.operators.joins import lookup
-from reelwood.operators.viewers import ATTRIBUTES
 
 GENRES = 19
 # Movies keep their own ids as feature ids. Age, gender and occupation follow from 1700, the number
@@ -58,6 +59,11 @@ class FeatureLayout:
                 f"movie ids must lie from 1 to {self.base - 1}"
             )
 
+    def movie_ids(self, rows: DataFrame) -> list[int]:
+        """The distinct movie ids among rows that the layout has room for, so fewer than ``base``."""
+        fitting = rows.where(F.col("movie_id").between(1, self.base - 1)).select("movie_id")
+        return [row.movie_id for row in fitting.distinct().collect()]
+
     def kind(self, feature_id: Column) -> Column:
         kind = F.when(feature_id < self.base, "rating")
         for attribute_id, name in zip(self.attribute_ids, ATTRIBUTE_KINDS):
@@ -84,14 +90,15 @@ def id_array(ids: range) -> Column:
     return F.expr(f"sequence({ids.start}L, {ids.stop - 1}L)")
 
 
-def _with_genres(counted: DataFrame, movies: DataFrame) -> DataFrame:
-    """Gather each user's ratings in one task, their movie's genre flags packed into one integer.
+def _with_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Gather each user's ratings of known movies in one task, with the genre flags as one integer.
 
-    Grouping alone would shuffle a partial row of 19 sums for nearly every rating.
+    ``ratings`` has one row per user and movie. Grouping alone would shuffle a partial row of 19
+    sums for nearly every rating.
     """
     bits = " + ".join(f"shiftleft(genre_flags[{genre}], {genre})" for genre in range(GENRES))
     genres = movies.selectExpr("movie_id", f"{bits} AS genres")
-    return lookup(counted.select("user_id", "movie_id", "rating"), genres, ["movie_id"]).repartition("user_id")
+    return lookup(ratings.select("user_id", "movie_id", "rating"), genres, ["movie_id"]).repartition("user_id")
 
 
 def _taste() -> list[Column]:
@@ -100,16 +107,16 @@ def _taste() -> list[Column]:
     return [F.count("*").alias("ratings"), F.expr(f"array({sums})").alias("genre_sums")]
 
 
-def user_tastes(counted: DataFrame, movies: DataFrame) -> DataFrame:
+def user_tastes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user, the number of ratings, the genre_sums and the genre_averages."""
-    tastes = _with_genres(counted, movies).groupBy("user_id").agg(*_taste())
+    tastes = _with_genres(ratings, movies).groupBy("user_id").agg(*_taste())
     return tastes.withColumn("genre_averages", genre_averages())
 
 
-def gather_raters(counted: DataFrame, movies: DataFrame, attributes: DataFrame) -> DataFrame:
-    """One rater row per user with a counted rating."""
+def gather_raters(ratings: DataFrame, movies: DataFrame, attributes: DataFrame) -> DataFrame:
+    """One rater row per user who has rated a known movie."""
     rated = F.sort_array(F.collect_list(F.struct("movie_id", "rating", "genres"))).alias("rated")
-    return _with_genres(counted, movies).groupBy("user_id").agg(rated, *_taste()).join(attributes, "user_id", "left")
+    return _with_genres(ratings, movies).groupBy("user_id").agg(rated, *_taste()).join(attributes, "user_id", "left")
 
 
 def genre_averages() -> Column:
@@ -144,8 +151,7 @@ def with_feature_vector(raters: DataFrame, layout: FeatureLayout = STANDARD_LAYO
 
 def feature_rows(raters: DataFrame, layout: FeatureLayout = STANDARD_LAYOUT) -> DataFrame:
     """One row of user_id, feature_id and value per feature of each rater."""
-    entries = F.inline(F.arrays_zip("feature_ids", "feature_values")).alias("feature_id", "value")
-    return with_feature_vector(raters, layout).select("user_id", entries)
+    return with_feature_vector(raters, layout).select("user_id", entries())
 
 
 def descriptive_features() -> Column:
@@ -157,9 +163,9 @@ def descriptive_features() -> Column:
 def feature_text(separator: str) -> Column:
     """All of a rater's features as ``id:value``, ids ascending; genre averages have two decimals."""
     ids, values = given_features(value_type="string")
-    entries = F.zip_with(
+    texts = F.zip_with(
         F.concat(ids, id_array(STANDARD_LAYOUT.taste_ids)).cast("array<string>"),
         F.concat(values, F.array(F.col("ratings").cast("string")), F.transform(genre_averages(), two_decimals)),
         lambda id_, value: F.concat(id_, F.lit(":"), value),
     )
-    return F.array_join(entries, separator)
+    return F.array_join(texts, separator)

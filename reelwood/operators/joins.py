@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -30,14 +30,14 @@ def _bytes_sql(value: str, data_type: DataType, depth: int = 0) -> str:
     return f"(24L + 8L * coalesce(array_size({value}), 0))"
 
 
-def row_bytes_sql(schema: StructType) -> str:
-    """SQL for the size of a row in memory, counting its strings and arrays in full."""
-    return " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in schema)
+def row_bytes(schema: StructType) -> Column:
+    """The size of a row in memory, counting its strings and arrays in full."""
+    return F.expr(" + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in schema))
 
 
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of all rows; file sizes can understate it a hundredfold."""
-    return rows.selectExpr(f"coalesce(sum({row_bytes_sql(rows.schema)}), 0)").collect()[0][0]
+    return rows.agg(F.sum(row_bytes(rows.schema))).collect()[0][0] or 0
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -79,7 +79,7 @@ def with_version_as_of(events: DataFrame, versions: DataFrame, key: str, time: s
     the version that earlier hours left in force, which takes one row per key and hour to find.
     """
 
-    def hour(column: str):
+    def hour(column: str) -> Column:
         return F.floor(F.unix_seconds(column) / 3600).alias("_hour")
 
     slot = [key, "_hour"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwood.functions.columns import once
@@ -15,11 +15,14 @@ def parse_tree_lines(lines: DataFrame) -> DataFrame:
     Nodes are numbered in written order, and fields that do not apply are null. Children are found
     within the line, so nothing is shuffled.
     """
+
+    def addressed(text: Column, node_no: Column) -> Column:
+        return F.struct(F.substring_index(text, ",", 1).alias("path"), node_no.alias("no"))
+
     # Pre-order is the order of paths. Sorted by their parent's path, the right children of a tree
     # therefore line up with its splits in written order.
-    paths = F.transform("texts", lambda text, at: F.struct(F.substring_index(text, ",", 1).alias("path"), at.alias("no")))
     by_parent = F.transform(
-        F.filter(paths, lambda node: node["path"].endswith("r")),
+        F.filter(F.transform("texts", addressed), lambda node: node["path"].endswith("r")),
         lambda node: node.withField("path", F.left(node["path"], F.length(node["path"]) - 1)),
     )
     others = [name for name in lines.columns if name != "line"]

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from reelwood.functions import model_text
 from reelwood.functions.columns import first_reason
 from reelwood.operators.joins import lookup
-from reelwood.operators.model_import import parse_flat_args, parse_tree_lines
-from reelwood.operators.models import Models, catalog_rows
+from reelwood.operators.models.export import flat_args, tree_lines
+from reelwood.operators.models.parsing import parse_flat_args, parse_tree_lines
+from reelwood.operators.models.tables import Models, catalog_rows
 
 PUBLISH = ["txn_id", "model_id"]
 FLAT_VERBS = ("linear_set", "kmeans_set")
@@ -86,6 +87,16 @@ def audit(checked: DataFrame) -> DataFrame:
     )
 
 
+def commands_for(models: Models) -> DataFrame:
+    """The commands that publish each model: model_id, ``position`` within its publish, verb and args."""
+    trees = tree_lines(models.nodes).selectExpr("model_id", "tree_no + 1L", "'forest_add'", "line")
+    counts = models.nodes.groupBy("model_id").agg(F.max("tree_no").alias("last_tree"))
+    brackets = counts.selectExpr("model_id", "stack(2, 0L, 'begin', last_tree + 2L, 'commit')", "NULL")
+    flat = models.catalog.where(F.col("kind") != "forest")
+    flat = flat.select("model_id", F.lit(0), F.concat("kind", F.lit("_set")), flat_args())
+    return trees.union(brackets).union(flat).toDF("model_id", "position", "verb", "args")
+
+
 def accepted(publishes: DataFrame) -> DataFrame:
     return publishes.where(F.col("status") == "accepted")
 
@@ -121,7 +132,8 @@ def contents(checked: DataFrame, versions: DataFrame) -> DataFrame:
 
 def lines_of(carried: DataFrame) -> DataFrame:
     """The tree lines among :func:`contents`."""
-    return carried.where(F.col("kind") == "forest").select("version", "model_id", "tree_no", F.col("args").alias("line"))
+    trees = carried.where(F.col("kind") == "forest")
+    return trees.select("version", "model_id", "tree_no", F.col("args").alias("line"))
 
 
 def flat_models_of(carried: DataFrame) -> DataFrame:

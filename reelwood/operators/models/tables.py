@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from reelwood.sources.tables import SCHEMAS, local_rows
+from reelwood.runtime import local_rows
+from reelwood.schemas import SCHEMAS
 
 
 def catalog_rows(rows: DataFrame) -> DataFrame:
@@ -42,20 +45,44 @@ class Models:
         """Linear or k-means models, which have no nodes."""
         return cls(catalog_rows(catalog), local_rows(catalog.sparkSession, [], SCHEMAS["tree_nodes"]))
 
+    @classmethod
+    def none(cls, spark: SparkSession) -> Models:
+        return cls.flat(local_rows(spark, [], SCHEMAS["model_catalog"]))
+
     @classmethod
     def single(cls, spark: SparkSession, nodes: DataFrame | None = None, **fields: Any) -> Models:
         """One model, from the fields of its catalogue row."""
         flat = cls.flat(local_rows(spark, [fields], SCHEMAS["model_catalog"]))
         return flat if nodes is None else cls(flat.catalog, nodes)
 
+    @classmethod
+    def combined(cls, groups: Sequence[Models]) -> Models:
+        """Models of distinct names, from one group or more."""
+        catalogs, nodes = zip(*[(group.catalog, group.nodes) for group in groups])
+        return cls(reduce(DataFrame.unionByName, catalogs), reduce(DataFrame.unionByName, nodes))
+
     def where(self, condition: Column) -> Models:
+        """The models whose catalogue row meets the condition."""
         catalog = self.catalog.where(condition)
         return Models(catalog, self.nodes.join(catalog.select("model_id"), "model_id", "left_semi"))
 
     def among(self, names: DataFrame) -> Models:
         """The models whose model_id occurs in ``names``."""
-        names = names.select("model_id")
-        return Models(self.catalog.join(names, "model_id", "left_semi"), self.nodes.join(names, "model_id", "left_semi"))
+        named = names.select("model_id")
+        return Models(*[table.join(named, "model_id", "left_semi") for table in (self.catalog, self.nodes)])
+
+    def first_trees(self, choices: DataFrame) -> Models:
+        """For each choice of model_id, ``name`` and ``trees``: that many trees of the forest, renamed.
+
+        The trees of a random forest are grown independently, so its first n are a forest of n.
+        """
+
+        def chosen(table: DataFrame) -> DataFrame:
+            named = table.join(choices.select("model_id", "name", "trees"), "model_id")
+            return named.withColumn("model_id", F.col("name")).drop("name")
+
+        nodes = chosen(self.nodes).where(F.col("tree_no") < F.col("trees"))
+        return Models(chosen(self.catalog).drop("trees"), nodes.drop("trees"))
 
     def of_kind(self, kind: str) -> Models:
         return self.where(F.col("kind") == kind)
@@ -80,4 +107,5 @@ def for_fitting_widths(examples: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     widths = catalog.agg(F.collect_set("width")).scalar()
     fitting = examples.withColumn("_widths", widths).withColumn("_width", F.explode("_widths"))
-    return fitting.where(F.col("_width") >= F.col("width")).withColumn("width", F.col("_width")).select(examples.columns)
+    fitting = fitting.where(F.col("_width") >= F.col("width"))
+    return fitting.withColumn("width", F.col("_width")).select(examples.columns)

@@ -20,67 +20,80 @@ def _winner(totals: np.ndarray) -> np.ndarray:
     return (totals >= totals.max(axis=-1, keepdims=True) - TIE_TOLERANCE).argmax(axis=-1)
 
 
+def _numbers(nodes: pa.Table, name: str) -> np.ndarray:
+    return nodes[name].fill_null(0).to_numpy()
+
+
 class Forest:
-    """A forest's nodes as arrays. Categoric splits list raw values, and roots carry the labels."""
+    """A forest as arrays with one element per node, in which nodes refer to each other by position.
+
+    It is made from the forest's rows of the node table, where categoric splits list raw values and
+    roots carry the labels.
+    """
 
     def __init__(self, nodes: pa.Table) -> None:
         nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-
-        def numbers(name: str) -> np.ndarray:
-            return nodes[name].fill_null(0).to_numpy()
-
         self.model_id, self.movie_id = nodes["model_id"][0], nodes["movie_id"][0]
-        self.tree_no, self.node_no, self.prediction = numbers("tree_no"), numbers("node_no"), numbers("prediction")
-        self.roots = np.flatnonzero(self.node_no == 0)
-        self.is_split = pc.not_equal(nodes["kind"], "leaf").to_numpy()
-        self.is_categoric = pc.equal(nodes["kind"], "categoric").to_numpy()
+        self._read_links(nodes)
+        self._read_splits(nodes)
+        self._read_leaves(nodes)
+        self.cells_per_row = len(self.feature_ids) + len(self.roots) * len(self.labels)
 
+    def _read_links(self, nodes: pa.Table) -> None:
+        self.tree_no, self.node_no = _numbers(nodes, "tree_no"), _numbers(nodes, "node_no")
+        self.roots = np.flatnonzero(self.node_no == 0)
+        # Tree and node number as one ascending key, by which a child's position is searched.
         tree = np.cumsum(self.node_no == 0) << 32
-        targets = [np.searchsorted(tree + self.node_no, tree + numbers(side)) for side in ("right_no", "left_no")]
-        self.children = np.stack(targets, axis=1).ravel()
-        self.feature_ids, self.column = np.unique(numbers("feature_id"), return_inverse=True)
+        sides = [np.searchsorted(tree + self.node_no, tree + _numbers(nodes, side)) for side in ("right_no", "left_no")]
+        self._right_then_left = np.stack(sides, axis=1).ravel()
 
+    def _read_splits(self, nodes: pa.Table) -> None:
+        self._is_split = pc.not_equal(nodes["kind"], "leaf").to_numpy()
+        self._is_categoric = pc.equal(nodes["kind"], "categoric").to_numpy()
+        self.feature_ids, self._column = np.unique(_numbers(nodes, "feature_id"), return_inverse=True)
         owner, value = list_entries(nodes["split_values"])
-        listed = self.is_categoric[owner]
-        self.threshold = np.zeros(len(nodes))
-        self.threshold[owner] = value
-        self.categories = np.unique(np.append(value[listed], np.inf))
-        self.left_categories = owner[listed] * len(self.categories) + np.searchsorted(self.categories, value[listed])
-
+        self._threshold = np.zeros(len(nodes))
+        self._threshold[owner] = value
+        # Infinity ends the categories, so that searching for any finite value stays within them.
+        listed = self._is_categoric[owner]
+        self._categories = np.unique(np.append(value[listed], np.inf))
+        self._going_left = self._pairs(owner[listed], np.searchsorted(self._categories, value[listed]))
+
+    def _read_leaves(self, nodes: pa.Table) -> None:
+        self.prediction = _numbers(nodes, "prediction")
         owner, count = list_entries(nodes["stats"])
         class_index = np.arange(len(owner)) - np.searchsorted(owner, owner)
         self.shares = np.zeros((len(nodes), class_index.max() + 1))
         self.shares[owner, class_index] = count / np.bincount(owner, count)[owner]
         self.labels = np.array(nodes["labels"][0].as_py() or range(self.shares.shape[1]), dtype=float)
 
-    @property
-    def cells_per_row(self) -> int:
-        """The numbers held in memory for each row of a batch."""
-        return len(self.feature_ids) + len(self.roots) * len(self.labels)
+    def _pairs(self, nodes: np.ndarray, categories: np.ndarray) -> np.ndarray:
+        """One number for each pair of a node and a category."""
+        return nodes * len(self._categories) + categories
 
     def _is_listed(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
-        category = np.searchsorted(self.categories, values)
-        return (self.categories[category] == values) & np.isin(nodes * len(self.categories) + category, self.left_categories)
+        categories = np.searchsorted(self._categories, values)
+        return (self._categories[categories] == values) & np.isin(self._pairs(nodes, categories), self._going_left)
 
     def descend(self, features: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches, by tree and row; ``features`` has a column per feature id."""
         rows, width = features.shape
         reached = np.repeat(self.roots, rows)
         row_start = np.tile(np.arange(rows) * width, len(self.roots))
-        moving = np.flatnonzero(self.is_split[reached])
+        moving = np.flatnonzero(self._is_split[reached])
         while moving.size:
             nodes = reached[moving]
-            values = features.ravel()[row_start[moving] + self.column[nodes]]
-            left = values <= self.threshold[nodes]
-            categoric = np.flatnonzero(self.is_categoric[nodes])
+            values = features.ravel()[row_start[moving] + self._column[nodes]]
+            left = values <= self._threshold[nodes]
+            categoric = np.flatnonzero(self._is_categoric[nodes])
             left[categoric] = self._is_listed(nodes[categoric], values[categoric])
-            reached[moving] = nodes = self.children[2 * nodes + left]
-            moving = moving[self.is_split[nodes]]
+            reached[moving] = nodes = self._right_then_left[2 * nodes + left]
+            moving = moving[self._is_split[nodes]]
         return reached.reshape(len(self.roots), rows)
 
 
 class Walk:
-    """A batch of sparse vectors sent through a forest. Each answer is computed only if it is read."""
+    """A batch of sparse vectors sent through a forest. Each method gives one kind of answer."""
 
     def __init__(self, forest: Forest, batch: pa.RecordBatch) -> None:
         self._forest, self._count = forest, len(batch)

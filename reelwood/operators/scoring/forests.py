@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reelwood.operators.forest_walk import Forest, Walk
-from reelwood.operators.model_set import ModelSet
-from reelwood.operators.models import Models
+from reelwood.functions.vectors import VECTOR
+from reelwood.operators.models.model_set import Columns, ModelSet
+from reelwood.operators.models.tables import Models
+from reelwood.operators.scoring.forest_walk import Forest, Walk
+from reelwood.schemas import extended
 
 # What a forest can say about a row. The averaged vote sums the class shares of the leaves reached
 # and is the one that Spark ML's own forests use; the majority vote counts the leaves' predictions.
@@ -31,9 +31,6 @@ ANSWERS = {
     "majority_votes": "int",
     "own_rating": "double",  # the row's entry for the forest's movie, null if it has none
 }
-VECTOR = ("feature_ids", "feature_values")
-# Numbers that a task holds at once; a batch is walked in pieces to stay within this.
-MAX_CELLS = 4_000_000
 
 
 def _walkable_nodes(models: Models) -> DataFrame:
@@ -72,17 +69,14 @@ class ForestScorer:
         or by all of them if that is None. With ``outer`` a row without a forest is kept, with
         null answers.
         """
-        kept = [name for name in rows.columns if keep_features or name not in VECTOR]
-        added = StructType.fromDDL(", ".join(f"{name} {ANSWERS[name]}" for name in answers))
-        schema = StructType([rows.schema[name] for name in kept] + added.fields).toNullable()
+        kept = (rows if keep_features else rows.drop(*VECTOR)).schema
+        schema = extended(kept, ", ".join(f"{name} {ANSWERS[name]}" for name in answers))
 
-        def evaluate(forest: Forest | None, batch: pa.RecordBatch) -> dict[str, Any]:
-            columns = {name: batch[name] for name in kept}
+        def evaluate(forest: Forest | None, batch: pa.RecordBatch) -> Columns:
+            columns = {name: batch[name] for name in kept.names}
             if forest is None:
                 return columns | {name: pa.nulls(len(batch)) for name in answers}
-            step = max(MAX_CELLS // forest.cells_per_row, 1)
-            walks = (Walk(forest, batch.slice(start, step)) for start in range(0, len(batch), step))
-            pieces = pa.concat_batches([pa.record_batch({name: getattr(walk, name)() for name in answers}) for walk in walks])
-            return columns | {name: pieces[name] for name in answers}
+            walk = Walk(forest, batch)
+            return columns | {name: getattr(walk, name)() for name in answers}
 
         return self._forests.apply(rows, evaluate, schema, on, outer)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwood.functions.vectors import sparse_dot
+from reelwood.functions.vectors import VECTOR, sparse_dot
 from reelwood.operators.joins import lookup
-from reelwood.operators.models import Models, for_fitting_widths
+from reelwood.operators.models.tables import Models, for_fitting_widths
 
 
 def predict(examples: DataFrame, models: Models) -> DataFrame:
@@ -15,7 +15,7 @@ def predict(examples: DataFrame, models: Models) -> DataFrame:
     linear = models.of_kind("linear").catalog.select("model_id", "width", "intercept", "coefficients")
     prediction = F.col("intercept") + sparse_dot(F.col("feature_ids"), F.col("feature_values"), F.col("coefficients"))
     pairs = lookup(for_fitting_widths(examples, linear), linear, ["width"])
-    return pairs.withColumn("prediction", prediction).drop("width", "intercept", "coefficients", "feature_ids", "feature_values")
+    return pairs.withColumn("prediction", prediction).drop("width", "intercept", "coefficients", *VECTOR)
 
 
 def errors(predictions: DataFrame, models: Models, offered: int) -> DataFrame:

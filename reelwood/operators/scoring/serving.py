@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from reelwood.functions.columns import first_reason, once
 from reelwood.functions.numbers import double_text
 from reelwood.functions.text_forms import all_finite, number_list
-from reelwood.functions.vectors import dense_dot, nearest_center
-from reelwood.operators.forest_scoring import ForestScorer
-from reelwood.operators.indexing import code_of
+from reelwood.functions.vectors import VECTOR, dense_dot, nearest_center
+from reelwood.operators.features.indexing import code_of
+from reelwood.operators.features.profiles import with_features
 from reelwood.operators.joins import lookup, salted_join
-from reelwood.operators.models import Models
-from reelwood.operators.profiles import with_features
+from reelwood.operators.models.tables import Models
+from reelwood.operators.scoring.forests import ForestScorer
 
 
 def once_per_request(rows: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def sparse_requests(requests: DataFrame, *extra: str) -> DataFrame:
     """The requests whose payload is well-formed sparse text, as feature vectors."""
     named = requests.dropna(subset=["model_id", "payload"])
     readable = with_features(named, "payload").where("well_formed")
-    return readable.select("request_id", "model_id", *extra, "feature_ids", "feature_values")
+    return readable.select("request_id", "model_id", *extra, *VECTOR)
 
 
 def with_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -49,9 +49,10 @@ def encode_requests(requests: DataFrame, models: Models) -> DataFrame:
     entries = F.arrays_zip(F.concat("feature_ids", absent).alias("id"), F.col("feature_values").alias("value"))
     rows = lookup(sparse_requests(once_per_request(requests)), headers, ["model_id"])
     rows = rows.select("request_id", "model_id", "width", F.inline_outer(entries))
-    rows = lookup(rows.withColumn("feature_index", F.col("id") - 1), forests.levels(), ["model_id", "feature_index"], "left")
-    coded = rows.withColumn("code", code_of(F.coalesce("value", F.lit(0.0)), F.col("levels")))
-    text = F.concat(F.col("feature_index").cast("string"), F.lit(":"), double_text("code"))
+    rows = rows.withColumn("feature_index", F.col("id") - 1)
+    rows = lookup(rows, forests.levels(), ["model_id", "feature_index"], "left")
+    coded = rows.withColumn("code", once(code_of(F.coalesce("value", F.lit(0.0)), F.col("levels"))))
+    text = F.concat(F.col("feature_index").cast("string"), F.lit(":"), double_text(F.col("code")))
     entry = F.when(F.col("id").between(1, F.col("width")) & (F.col("code") != 0), F.struct("id", text.alias("text")))
     encoded = F.array_join(F.sort_array(F.collect_list(entry))["text"], ",")
     return coded.groupBy("request_id", "model_id").agg(encoded.alias("encoded"))
@@ -90,13 +91,13 @@ class RequestAnswerer:
         )
         served = F.when(F.col("status") == "ok", kind)
         flat_reply = F.when(served == "linear", F.col("intercept") + dense_dot(numbers, F.col("coefficients"))).when(
-            served == "kmeans", nearest_center(numbers, F.col("centers"))["center_no"]
+            served == "kmeans", nearest_center(numbers, F.col("centers"))
         )
         checked = routed.withColumn("status", F.coalesce(refusal, F.lit("ok"))).select(
             *identity,
             "status",
             flat_reply.alias("flat_reply"),
-            *[F.when(served == "forest", F.col(name)).alias(name) for name in ("feature_ids", "feature_values")],
+            *[F.when(served == "forest", F.col(name)).alias(name) for name in VECTOR],
         )
         reply = F.when(F.col("status") == "ok", F.coalesce("flat_reply", "predicted_label"))
         scored = self._forests.score(checked, ["predicted_label"], outer=True)

@@ -1,0 +1,206 @@
+"""Two ways of spreading the growth of many movies' forests over a cluster, which give the same trees.
+
+Both take training rows of movie_id, a sparse vector, class_index, the movie's number of ``classes``
+and ``entries``, and ``draw``, a random key. Both return rows of ``GROWN_NODES``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelwood.files import stage
+from reelwood.functions.columns import SEED
+from reelwood.operators.batches import as_lists, list_entries, runs
+from reelwood.operators.features.feature_statistics import MAX_BINS
+from reelwood.operators.features.indexing import MAX_CATEGORIES
+from reelwood.operators.models.model_set import Columns, ModelSet
+from reelwood.operators.training.tree_growing import (
+    NO_CUT,
+    Bins,
+    Level,
+    Sample,
+    best_cuts,
+    bootstrap_weights,
+    child_numbers,
+    grow_tree,
+)
+from reelwood.runtime import local_rows
+
+# Movies differ a lot in size; several tasks per core let the small ones fill in behind the large.
+TASKS_PER_CORE = 4
+# A large movie learns from all its rows, but this many entries suffice to place its candidate cuts.
+ENTRIES_FOR_BINS = 1_000_000
+
+# A leaf has NO_CUT as its cut_bin and feature_id 0.
+GROWN_NODES = (
+    "movie_id bigint, tree_no bigint, node_no bigint, cut_bin bigint, "
+    "feature_id bigint, cut double, stats array<double>"
+)
+_COUNTS = "movie_id bigint, tree_no bigint, node_no bigint, bin int, class_index int, weight bigint"
+_WHOLE_NODE = -1
+
+Rows = pa.Table | pa.RecordBatch
+
+
+@dataclass(frozen=True)
+class Growth:
+    """How the forests of movies are grown; every feature is eligible at every node."""
+
+    trees: int
+    seed: int = SEED
+    max_depth: int = 5
+    max_bins: int = MAX_BINS
+    max_categories: int = MAX_CATEGORIES
+
+    def __post_init__(self) -> None:
+        if self.trees < 1 or not 1 <= self.max_depth <= 30:
+            raise ValueError("a forest needs a tree and a depth from 1 to 30")
+
+
+def _find_bins(rows: Rows, max_bins: int) -> Bins:
+    return Bins.find(list_entries(rows["feature_ids"])[1], list_entries(rows["feature_values"])[1], max_bins)
+
+
+def _samples(rows: Rows, bins: Bins, tree_nos: Iterable[int]) -> Iterator[tuple[int, Sample]]:
+    owners, ids = list_entries(rows["feature_ids"])
+    entry_bins = bins.assign(ids, list_entries(rows["feature_values"])[1])
+    binned = entry_bins != NO_CUT
+    lengths, entry_bins = np.bincount(owners[binned], minlength=len(rows)), entry_bins[binned]
+    classes, keys = rows["class_index"].to_numpy(), rows["draw"].to_numpy()
+    for tree_no in tree_nos:
+        yield tree_no, Sample(classes, lengths, entry_bins, bins, bootstrap_weights(keys, tree_no))
+
+
+def _node_columns(movie_id: int, bins: Bins, levels: Sequence[Level]) -> Columns:
+    cut_bins = np.concatenate([level.cut_bins for level in levels])
+    return {
+        "movie_id": np.full(len(cut_bins), movie_id),
+        "tree_no": np.repeat([level.tree_no for level in levels], [len(level.numbers) for level in levels]),
+        "node_no": np.concatenate([level.numbers for level in levels]),
+        "cut_bin": cut_bins,
+        "feature_id": np.append(bins.feature_id, 0)[cut_bins],
+        "cut": np.append(bins.cut, 0.0)[cut_bins],
+        "stats": as_lists(np.concatenate([level.stats for level in levels]).astype(float)),
+    }
+
+
+def grow_in_tasks(train: DataFrame, growth: Growth, movies: int) -> DataFrame:
+    """For movies of a checked, small size: one shuffle deals them out, and tasks grow whole forests."""
+
+    def grow(rows: pa.Table) -> pa.Table:
+        bins, classes, levels = _find_bins(rows, growth.max_bins), rows["classes"][0].as_py(), []
+        for tree_no, sample in _samples(rows, bins, range(growth.trees)):
+            levels += grow_tree(tree_no, sample, classes, growth.max_depth)
+        return pa.table(_node_columns(rows["movie_id"][0].as_py(), bins, levels))
+
+    tasks = TASKS_PER_CORE * min(train.sparkSession.sparkContext.defaultParallelism, movies)
+    return stage(train.repartition(tasks, "movie_id").groupBy("movie_id").applyInArrow(grow, GROWN_NODES))
+
+
+class _GrowingForest:
+    """A large movie's forest between two passes: a header row with its bins, and its nodes so far."""
+
+    cells_per_row = 1
+
+    def __init__(self, parts: pa.Table, trees: int, depth: int) -> None:
+        header = parts.filter(parts["tree_no"].is_null()).to_pylist()[0]
+        self._movie_id, self._classes = header["movie_id"], header["classes"]
+        self._bins = Bins(np.array(header["bin_features"] or [], dtype=np.int64), np.array(header["bin_cuts"] or []))
+        # Per tree that still grows: the cuts of each level so far, and the nodes of the next.
+        self._cuts = {tree_no: [] for tree_no in range(trees)}
+        self._frontier = {} if depth else {tree_no: np.array([0]) for tree_no in range(trees)}
+        nodes = parts.filter(parts["tree_no"].is_valid()).sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+        for tree_no, tree in runs(nodes, "tree_no"):
+            numbers, cut_bins = tree["node_no"].to_numpy(), tree["cut_bin"].to_numpy()
+            level_starts = np.searchsorted(numbers, 2 ** np.arange(depth) - 1)
+            self._cuts[tree_no] = np.split(cut_bins, level_starts[1:])
+            frontier = child_numbers(numbers[level_starts[-1] :], cut_bins[level_starts[-1] :])
+            if len(frontier):
+                self._frontier[tree_no] = frontier
+        # Per tree and class: a count for every cell, followed by one for every node as a whole.
+        self._counts = {
+            tree_no: np.zeros(len(frontier) * (self._bins.count + 1) * self._classes, dtype=np.int32)
+            for tree_no, frontier in self._frontier.items()
+        }
+
+    def count(self, rows: pa.RecordBatch) -> None:
+        """Send rows down to the nodes of the next level, and count their entries there by class."""
+        for tree_no, sample in _samples(rows, self._bins, self._frontier):
+            for cut_bins in self._cuts[tree_no]:
+                sample.descend(cut_bins)
+            whole_nodes = len(self._frontier[tree_no]) * self._bins.count + sample.node
+            for cells, classes, weights in (sample.entries(), (whole_nodes, sample.classes, sample.weights)):
+                np.add.at(self._counts[tree_no], cells * self._classes + classes, weights)
+
+    def counted(self) -> Iterator[Columns]:
+        """The counts that are not zero, as rows of ``_COUNTS``."""
+        for tree_no, counts in self._counts.items():
+            # The last count is sent even if it is zero, so that a root without rows still becomes a leaf.
+            frontier, places = self._frontier[tree_no], np.flatnonzero(np.append(counts[:-1] != 0, True))
+            cells, classes = np.divmod(places, self._classes)
+            nodes, bin_nos = np.divmod(cells, max(self._bins.count, 1))
+            whole_node = cells - len(frontier) * self._bins.count
+            yield {
+                "movie_id": np.full(len(places), self._movie_id),
+                "tree_no": np.full(len(places), tree_no),
+                "node_no": frontier[np.where(whole_node >= 0, whole_node, nodes)],
+                "bin": np.where(whole_node >= 0, _WHOLE_NODE, bin_nos),
+                "class_index": classes,
+                "weight": counts[places],
+            }
+
+    def split(self, nodes: pa.RecordBatch) -> Columns:
+        """Choose the cut of each node from its total counts; its children come along as leaves."""
+        levels = []
+        for tree_no, node_no, counts in zip(nodes["tree_no"], nodes["node_no"], nodes["counts"]):
+            bin_nos, classes, weights = (field.to_numpy().astype(np.int64) for field in counts.values.flatten())
+            whole = bin_nos == _WHOLE_NODE
+            stats = np.bincount(classes[whole], weights[whole], self._classes).astype(np.int64)[None]
+            cut_bins, child_stats = best_cuts(bin_nos[~whole], classes[~whole], weights[~whole], stats, self._bins)
+            level = Level(tree_no.as_py(), np.array([node_no.as_py()]), cut_bins, stats)
+            levels += [level, level.children(child_stats)]
+        return _node_columns(self._movie_id, self._bins, levels)
+
+
+def _bins_of_large_movies(train: DataFrame, max_bins: int) -> DataFrame:
+    def find(rows: pa.Table) -> pa.Table:
+        bins = _find_bins(rows, max_bins)
+        columns = {"bin_features": as_lists(bins.feature_id[None]), "bin_cuts": as_lists(bins.cut[None])}
+        return pa.table({"movie_id": rows["movie_id"][:1], **columns})
+
+    drawn = train.where(F.pmod("draw", F.ceil(F.col("entries") / ENTRIES_FOR_BINS)) == 0).groupBy("movie_id")
+    return drawn.applyInArrow(find, "movie_id bigint, bin_features array<bigint>, bin_cuts array<double>")
+
+
+def grow_across_cluster(train: DataFrame, growth: Growth, class_counts: DataFrame) -> DataFrame:
+    """For movies of any size: each pass over the rows adds one level to all trees of all forests.
+
+    Rows are never shuffled. Tasks count theirs, Spark adds the counts up, and each node picks its
+    cut. A node's counts are bounded by the number of bins and classes, however many rows reach it.
+    """
+    node = ["movie_id", "tree_no", "node_no"]
+    headers = stage(class_counts.join(_bins_of_large_movies(train, growth.max_bins), "movie_id", "left"))
+    parts = local_rows(train.sparkSession, [], GROWN_NODES).unionByName(headers, allowMissingColumns=True)
+    for depth in range(growth.max_depth):
+        load = partial(_GrowingForest, trees=growth.trees, depth=depth)
+        forests = ModelSet(parts.drop("stats").withColumn("model_id", F.col("movie_id")), load)
+        counts = (
+            forests.fold(train, _GrowingForest.count, _GrowingForest.counted, _COUNTS, on="movie_id")
+            .groupBy(*node, "bin", "class_index")
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy(node)
+            .agg(F.collect_list(F.struct("bin", "class_index", "weight")).alias("counts"))
+        )
+        nodes = stage(forests.apply(counts, _GrowingForest.split, GROWN_NODES, on="movie_id"))
+        if depth < growth.max_depth - 1:
+            # The next pass decides about the children.
+            nodes = nodes.where(F.col("node_no") < 2 ** (depth + 1) - 1)
+        parts = parts.unionByName(nodes, allowMissingColumns=True)
+    return parts.where(F.isnotnull("tree_no")).drop("classes", "bin_features", "bin_cuts")

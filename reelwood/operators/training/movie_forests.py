@@ -1,0 +1,137 @@
+"""Training the forests of many movies together.
+
+A movie's examples have some 1800 features, of which a few dozen are set. Spark ML's forest expands
+every row to full width, tries every subset of each categorical feature's values, and fits one
+model per dozen jobs; on such rows that is orders of magnitude more work than is needed. So labels
+and categorical features are indexed for all movies at once, and the trees are grown from the
+non-zero entries alone. The values of a categorical feature, which are stars or codes, are divided
+in their own order.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelwood.files import stage
+from reelwood.functions.vectors import VECTOR
+from reelwood.operators.features import indexing
+from reelwood.operators.joins import lookup
+from reelwood.operators.models.tables import Models, catalog_rows
+from reelwood.operators.training.forest_growth import Growth, grow_across_cluster, grow_in_tasks
+from reelwood.operators.training.tree_growing import NO_CUT
+from reelwood.runtime import ENTRIES_PER_FIT
+
+MOVIE_MODEL_PREFIX = "movie-"
+
+
+def movie_model_id() -> Column:
+    return F.concat(F.lit(MOVIE_MODEL_PREFIX), F.col("movie_id").cast("string")).alias("model_id")
+
+
+def entry_total() -> Column:
+    """The aggregate by which a movie's size is measured: its feature entries and labels."""
+    return F.sum(F.size("feature_ids") + 1)
+
+
+def _headers(examples: DataFrame) -> DataFrame:
+    """Per movie: its labels in class order, width, ``total`` of examples, training_examples and entries."""
+    by_label = examples.groupBy("movie_id", "label").agg(
+        F.count("*").alias("examples"),
+        F.count_if(F.col("split") == "train").alias("training_examples"),
+        F.max("width").alias("width"),
+        entry_total().alias("entries"),
+    )
+    return by_label.groupBy("movie_id").agg(
+        indexing.labels_by_frequency().alias("labels"),
+        F.max("width").alias("width"),
+        F.sum("examples").alias("total"),
+        F.sum("training_examples").alias("training_examples"),
+        F.sum("entries").alias("entries"),
+    )
+
+
+def _bare_roots(headers: DataFrame, trees: int) -> DataFrame:
+    """Trees of one empty leaf, for the movies that the split left without a training example."""
+    return headers.where(F.col("training_examples") == 0).selectExpr(
+        "movie_id",
+        f"explode(sequence(0L, {trees - 1}L)) AS tree_no",
+        "0L AS node_no",
+        f"{NO_CUT}L AS cut_bin",
+        "0L AS feature_id",
+        "0D AS cut",
+        "array_repeat(0D, size(labels)) AS stats",
+    )
+
+
+@dataclass(frozen=True)
+class MovieForests:
+    """Trained forests: a header per movie, the grown nodes, and the levels of the features they split on."""
+
+    headers: DataFrame
+    grown: DataFrame
+    levels: DataFrame
+
+    @classmethod
+    def fit(cls, examples: DataFrame, growth: Growth) -> MovieForests:
+        """A forest for each movie_id, learned from the examples of its ``split`` 'train'.
+
+        Labels and categorical features are indexed over both splits. An ``example_key`` tells the
+        examples apart; the same examples and keys give the same forests on any cluster.
+        """
+        headers = stage(_headers(examples))
+        movies, largest = headers.agg(F.count("*"), F.max("entries")).collect()[0]
+        sizes = headers.select("movie_id", "labels", "entries", F.size("labels").alias("classes"))
+        train = lookup(examples.where(F.col("split") == "train"), sizes, ["movie_id"]).select(
+            "movie_id",
+            *VECTOR,
+            (F.array_position("labels", F.col("label")) - 1).alias("class_index"),
+            "classes",
+            "entries",
+            F.xxhash64(F.lit(growth.seed), "example_key").alias("draw"),
+        )
+        if largest <= ENTRIES_PER_FIT.of(examples.sparkSession):
+            grown = grow_in_tasks(train, growth, movies)
+        else:
+            grown = grow_across_cluster(train, growth, sizes.select("movie_id", "classes"))
+
+        # A feature that no tree reads needs no codes.
+        splits = grown.where(F.col("cut_bin") != NO_CUT).selectExpr("movie_id", "feature_id - 1 AS feature_index")
+        used = stage(splits.distinct().join(headers.select("movie_id", "total"), "movie_id"))
+        levels = stage(indexing.chosen_levels(examples, "movie_id", used, growth.max_categories).drop("counts"))
+        return cls(headers, grown.unionByName(_bare_roots(headers, growth.trees)), levels)
+
+    def as_grown(self) -> Models:
+        """The forests as they were learned: every split compares a raw value with its cut."""
+        return self._models(self.levels.limit(0))
+
+    def export(self) -> Models:
+        """The forests with category codes: a cut in a categorical feature is the codes at or below it."""
+        return self._models(self.levels)
+
+    def _models(self, levels: DataFrame) -> Models:
+        catalog = self.headers.join(indexing.category_lists(levels, "movie_id"), "movie_id", "left")
+        nodes = self.grown.withColumn("feature_index", F.col("feature_id") - 1)
+        is_leaf, is_numeric, most = F.col("cut_bin") == NO_CUT, F.isnull("levels"), F.array_max("stats")
+        codes = F.transform("levels", lambda level, code: F.when(level <= F.col("cut"), code.cast("double")))
+        split_values = F.when(is_leaf, F.array()).when(is_numeric, F.array("cut")).otherwise(F.array_compact(codes))
+
+        def child(offset: int) -> Column:
+            return F.when(is_leaf, -1).otherwise(2 * F.col("node_no") + offset).cast("int")
+
+        nodes = nodes.join(levels, ["movie_id", "feature_index"], "left").select(
+            movie_model_id(),
+            F.col("tree_no").cast("int"),
+            F.col("node_no").cast("int"),
+            F.when(is_leaf, "leaf").when(is_numeric, "numeric").otherwise("categoric").alias("kind"),
+            F.col("feature_index").cast("int"),
+            split_values.alias("split_values"),
+            child(1).alias("left_no"),
+            child(2).alias("right_no"),
+            (F.array_position("stats", most) - 1.0).alias("prediction"),
+            # A tree that drew none of a tiny movie's rows favours no class.
+            F.when(most > 0, F.col("stats")).otherwise(F.array_repeat(F.lit(1.0), F.size("stats"))).alias("stats"),
+        )
+        return Models(catalog_rows(catalog.select("*", movie_model_id(), F.lit("forest").alias("kind"))), nodes)

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwood.functions.vectors import ml_vector
-from reelwood.operators.batches import as_lists, runs
-from reelwood.operators.models import Models
+from reelwood.operators.batches import as_lists, as_matrix, runs
+from reelwood.operators.models.spark_ml import export_model
+from reelwood.operators.models.tables import Models
 
 STRENGTH = 0.3
 L1_SHARE = 0.8
@@ -43,7 +44,12 @@ class TrainedLinear:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, width: int, strength: float = STRENGTH, l1_share: float = L1_SHARE, iterations: int = ITERATIONS
+        cls,
+        examples: DataFrame,
+        width: int,
+        strength: float = STRENGTH,
+        l1_share: float = L1_SHARE,
+        iterations: int = ITERATIONS,
     ) -> TrainedLinear:
         learner = LinearRegression(
             maxIter=iterations, regParam=strength, elasticNetParam=l1_share, predictionCol="trained_prediction"
@@ -51,8 +57,7 @@ class TrainedLinear:
         return cls(learner.fit(_with_vector(examples, width)), width)
 
     def export(self, spark: SparkSession, model_id: str) -> Models:
-        weights = {"intercept": self.model.intercept, "coefficients": self.model.coefficients.toArray()[: self.width].tolist()}
-        return Models.single(spark, model_id=model_id, kind="linear", width=self.width, **weights)
+        return export_model(spark, self.model, model_id)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``trained_prediction``, the fitted object's own answer."""
@@ -64,14 +69,16 @@ def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         moments = []
         for movie_id, rows in runs(batch, "movie_id"):
-            values = rows["variables"].flatten().to_numpy().reshape(len(rows), -1)
+            values = as_matrix(rows["variables"])
             # Measured from the first row, a constant variable is exactly zero throughout.
             offsets = values - values[0]
             centered = offsets - offsets.mean(axis=0)
             moments.append((movie_id, len(rows), values[0] + offsets.mean(axis=0), (centered.T @ centered).ravel()))
         if moments:
             movie_ids, counts, means, scatters = (np.array(column) for column in zip(*moments))
-            yield pa.record_batch({"movie_id": movie_ids, "examples": counts, "means": as_lists(means), "scatter": as_lists(scatters)})
+            yield pa.record_batch(
+                {"movie_id": movie_ids, "examples": counts, "means": as_lists(means), "scatter": as_lists(scatters)}
+            )
 
 
 def _solve(means: np.ndarray, covariance: np.ndarray, strength: float, l1_share: float) -> tuple[float, np.ndarray]:
@@ -108,10 +115,12 @@ def fit_per_movie(
         count, means, scatter = 0, 0.0, 0.0
         for batch in partials:
             movie_id = batch["movie_id"][0].as_py()
-            for rows, part_means, part_scatter in zip(batch["examples"].to_pylist(), batch["means"], batch["scatter"]):
-                shift, share = part_means.values.to_numpy() - means, rows / (count + rows)
-                scatter = scatter + part_scatter.values.to_numpy() + np.outer(shift, shift).ravel() * count * share
-                means, count = means + shift * share, count + rows
+            parts = zip(batch["examples"].to_pylist(), as_matrix(batch["means"]), as_matrix(batch["scatter"]))
+            for part_count, part_means, part_scatter in parts:
+                # The pairwise update of Chan, Golub and LeVeque (1979), which stays accurate.
+                shift, share = part_means - means, part_count / (count + part_count)
+                scatter = scatter + part_scatter + np.outer(shift, shift).ravel() * count * share
+                means, count = means + shift * share, count + part_count
         if count >= min_examples:
             intercept, weights = _solve(means, scatter.reshape(len(means), -1) / count, strength, l1_share)
             yield pa.record_batch({"movie_id": [movie_id], "intercept": [intercept], "coefficients": [weights]})

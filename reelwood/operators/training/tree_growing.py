@@ -1,0 +1,191 @@
+"""The arithmetic of growing decision trees on sparse rows, inside a task.
+
+Trees grow level by level on bootstrap samples and split by Gini impurity. Only non-zero entries
+are ever visited. For that, a feature's negative and its positive values are two *sides*, each
+binned from the outside in. A split separates the values *beyond* a bin's cut from the rest; the
+rest includes all zeros, and its class counts are the node's less those beyond.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+# A split must raise purity by more than this factor, which floating-point noise cannot.
+MIN_GAIN = 1 + 1e-12
+# The chance that a bootstrap sample draws a row at most 0, 1, 2, ... times.
+POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+# Increment and multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
+SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+NO_CUT = -1
+
+
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    """Marks the positions of sorted arrays at which any of them takes a new value."""
+    starts = np.zeros(len(keys[0]), dtype=bool)
+    starts[:1] = True
+    for key in keys:
+        starts[1:] |= key[1:] != key[:-1]
+    return starts
+
+
+def _start_of_run(starts: np.ndarray) -> np.ndarray:
+    """For each position, the last marked one that is not after it."""
+    return np.maximum.accumulate(starts * np.arange(len(starts)))
+
+
+def _outside_in(ids: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Keys that order entries by side, then by falling magnitude; numpy orders complex numbers as pairs."""
+    side = 2 * ids + (values > 0)
+    return side - 1j * np.abs(values)
+
+
+class Bins:
+    """Candidate splits: per bin its feature, the cut just inside it, and the outermost bin of its side."""
+
+    def __init__(self, feature_id: np.ndarray, cut: np.ndarray) -> None:
+        self.feature_id, self.cut, self.count = feature_id, cut, len(cut)
+        self.outermost = _start_of_run(_run_starts(feature_id, cut > 0))
+
+    @classmethod
+    def find(cls, ids: np.ndarray, values: np.ndarray, max_bins: int) -> Bins:
+        """A feature with few distinct values gets a bin for each, another gets bins of equal weight."""
+        order = np.lexsort((-np.abs(values), values > 0, ids))
+        ids, values = ids[order], values[order]
+        new_feature, new_side, new_value = _run_starts(ids), _run_starts(ids, values > 0), _run_starts(ids, values)
+        feature = np.cumsum(new_feature) - 1
+        has_few_values = np.bincount(feature, new_value)[feature] < max_bins
+        entries_before = _start_of_run(new_value) - _start_of_run(new_feature)
+        quantile = entries_before * (max_bins - 1) // np.bincount(feature)[feature]
+        new_bin = new_side | (new_value & (has_few_values | _run_starts(quantile)))
+        # A cut lies halfway between a bin's innermost value and the next one towards zero.
+        innermost = np.flatnonzero(np.roll(new_bin, -1))
+        next_inwards = np.roll(np.where(new_side, 0.0, values), -1)[innermost]
+        return cls(ids[innermost], values[innermost] / 2 + next_inwards / 2)
+
+    def assign(self, ids: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Each entry's bin, or NO_CUT if it is beyond none. A value on a cut counts as left of it."""
+        cuts = np.append(_outside_in(self.feature_id, self.cut), np.inf)
+        keys = _outside_in(ids, np.where(values > 0, np.nextafter(values, 0), values))
+        found = np.searchsorted(cuts, keys)
+        return np.where(cuts[found].real == keys.real, found, NO_CUT)
+
+
+def bootstrap_weights(keys: np.ndarray, tree_no: int) -> np.ndarray:
+    """How often a tree draws each row; that depends only on the row's random key, not on its batch."""
+    state = keys.astype(np.uint64) + np.uint64(SPLITMIX[0] * (tree_no + 1) % 2**64)
+    for shift, multiplier in zip((30, 27), SPLITMIX[1:]):
+        state = (state ^ (state >> np.uint64(shift))) * np.uint64(multiplier)
+    return np.searchsorted(POISSON_STEPS, state / 2.0**64).astype(np.int32)
+
+
+class Sample:
+    """One tree's weighted rows, each at a ``node`` of the current level; nodes count from 0 per level.
+
+    Row r has ``lengths[r]`` entries, whose bins follow each other in ``entry_bins`` in rising order.
+    """
+
+    def __init__(
+        self, classes: np.ndarray, lengths: np.ndarray, entry_bins: np.ndarray, bins: Bins, weights: np.ndarray
+    ) -> None:
+        drawn = weights > 0
+        self.bins, self.classes, self.weights = bins, classes[drawn], weights[drawn]
+        self.node = np.zeros(len(self.classes), dtype=np.int64)
+        self._lengths, self._entry_bins = lengths[drawn], entry_bins[drawn.repeat(lengths)]
+        # Row and bin as one ascending key, by which a row's entry for a feature is searched.
+        self._row_key = np.arange(len(self.node)) * bins.count
+        self._entry_keys = np.append(self._row_key.repeat(self._lengths) + self._entry_bins, np.iinfo(np.int64).max)
+
+    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per entry: its cell, which is a node and a bin in one number, its class and its weight."""
+        cells = (self.node * self.bins.count).repeat(self._lengths) + self._entry_bins
+        return cells, self.classes.repeat(self._lengths), self.weights.repeat(self._lengths)
+
+    def descend(self, cut_bins: np.ndarray) -> None:
+        """Go down a level, given each node's cut. A row that has reached a leaf stays on, without weight."""
+        own_cut = cut_bins[self.node]
+        first_on_side = np.searchsorted(self._entry_keys, self._row_key + self.bins.outermost[own_cut])
+        is_beyond = self._entry_keys[first_on_side] <= self._row_key + own_cut
+        goes_right = is_beyond == (self.bins.cut[own_cut] > 0)
+        splits_before = np.cumsum(cut_bins != NO_CUT) - 1
+        self.weights = self.weights * (own_cut != NO_CUT)
+        self.node = np.where(own_cut != NO_CUT, 2 * splits_before[self.node] + goes_right, 0)
+
+
+def _purity(counts: np.ndarray) -> np.ndarray:
+    """Rows times one minus Gini impurity, for each column of class counts."""
+    counts = counts.astype(float)
+    return np.einsum("ij,ij->j", counts, counts) / np.maximum(counts.sum(axis=0), 1)
+
+
+def best_cuts(
+    cells: np.ndarray, classes: np.ndarray, weights: np.ndarray, stats: np.ndarray, bins: Bins
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node the bin whose cut lowers impurity most, or NO_CUT; and the class counts of the children.
+
+    ``stats`` has a row of class counts per node. Entries may be single or already added up.
+    """
+    node_count, class_count = stats.shape
+
+    # Running class counts over the cells that hold an entry, after a leading column of zeros.
+    is_occupied = np.zeros(node_count * bins.count, dtype=bool)
+    is_occupied[cells] = True
+    occupied = np.flatnonzero(is_occupied)
+    column = np.empty(len(is_occupied), dtype=np.int64)
+    column[occupied] = np.arange(1, len(occupied) + 1)
+    running = np.zeros((class_count, len(occupied) + 1), dtype=weights.dtype)
+    np.add.at(running.ravel(), classes * running.shape[1] + column[cells], weights)
+    running.cumsum(axis=1, dtype=running.dtype, out=running)
+
+    # What lies beyond a cut is what has been counted since its side began.
+    bounds = np.searchsorted(occupied, np.arange(node_count + 1) * bins.count)
+    node_start = (np.arange(node_count) * bins.count).repeat(np.diff(bounds))
+    side_start = _start_of_run(_run_starts(node_start + bins.outermost[occupied - node_start]))
+    beyond = running[:, 1:] - running.take(side_start, axis=1)
+    rest = stats.T.repeat(np.diff(bounds), axis=1) - beyond
+    purity = _purity(beyond) + _purity(rest)
+
+    cut_bins, children = np.full(node_count, NO_CUT), []
+    for node, (start, end, to_beat) in enumerate(zip(bounds, bounds[1:], _purity(stats.T) * MIN_GAIN)):
+        if end > start and purity[best := start + purity[start:end].argmax()] > to_beat:
+            cut_bins[node] = occupied[best] % bins.count
+            left, right = (rest, beyond) if bins.cut[cut_bins[node]] > 0 else (beyond, rest)
+            children += [left[:, best], right[:, best]]
+    return cut_bins, np.array(children, dtype=stats.dtype).reshape(-1, class_count)
+
+
+class Level(NamedTuple):
+    """Nodes of one tree at one depth. The root is node 0, and node n has the children 2n + 1 and 2n + 2."""
+
+    tree_no: int
+    numbers: np.ndarray
+    cut_bins: np.ndarray
+    stats: np.ndarray
+
+    def children(self, stats: np.ndarray) -> Level:
+        """The next level, as leaves with these class counts."""
+        numbers = child_numbers(self.numbers, self.cut_bins)
+        return Level(self.tree_no, numbers, np.full(len(numbers), NO_CUT), stats)
+
+
+def child_numbers(numbers: np.ndarray, cut_bins: np.ndarray) -> np.ndarray:
+    return (2 * numbers[cut_bins != NO_CUT, None] + [1, 2]).ravel()
+
+
+def grow_tree(tree_no: int, sample: Sample, class_count: int, max_depth: int) -> Iterator[Level]:
+    """All levels of a tree whose whole sample is at hand."""
+    stats = np.bincount(sample.classes, sample.weights, class_count).astype(np.int32)
+    level = Level(tree_no, np.array([0]), np.array([NO_CUT]), stats[None])
+    for depth in range(1, max_depth + 1):
+        cut_bins, child_stats = best_cuts(*sample.entries(), level.stats, sample.bins)
+        if not len(child_stats):
+            break
+        level = level._replace(cut_bins=cut_bins)
+        yield level
+        level = level.children(child_stats)
+        if depth < max_depth:
+            sample.descend(cut_bins)
+    yield level

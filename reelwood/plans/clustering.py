@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.functions.columns import first_reason
+from reelwood.files import stage
+from reelwood.functions.columns import first_reason, refuse
 from reelwood.functions.text_forms import all_finite
-from reelwood.operators import kmeans
-from reelwood.operators.kmeans import CLUSTERS, ITERATIONS, TrainedKMeans
-from reelwood.operators.user_features import user_tastes
+from reelwood.operators.scoring import kmeans
+from reelwood.operators.training.kmeans import CLUSTERS, ITERATIONS, TrainedKMeans
 from reelwood.plans.inputs import Inputs
-from reelwood.runtime import run_together
-from reelwood.sources.examples import parse_points, point_lines, refuse, usable_points
-from reelwood.sources.tables import local_rows
-from reelwood.stores.files import stage
+from reelwood.runtime import local_rows, run_together
+from reelwood.sources.examples import parse_points, point_lines, usable_points
 from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 
 AXES = ("x", "y", "z")
+_CLUSTERS = "center_no int, x double, y double, z double, points bigint, cost double, mismatches bigint"
 
 
 def parsed_points(inputs: Inputs, files: str | None) -> DataFrame:
@@ -40,9 +39,10 @@ def kmeans_assign(
     """Assign every point to its nearest center in each stored k-means model."""
     inputs, out = Inputs(spark, tables), Output(spark, output)
     parsed = parsed_points(inputs, files)
+    points, stored = usable_points(parsed), inputs.flat_models(models)
     assignments, _ = run_together(
         spark,
-        lambda: out.write("assignments", kmeans.assign(usable_points(parsed), inputs.flat_models(models)).drop("point")),
+        lambda: out.write("assignments", kmeans.assign(points, stored, len(AXES))),
         lambda: out.quarantine("points", parsed.drop("point")),
     )
     return assignments
@@ -89,11 +89,11 @@ def train_kmeans_and_publish(
     out = Output(spark, output)
     points = out.sift("points", parsed_points(Inputs(spark, tables), files), ["line_id", "line"])
     if points.isEmpty():
-        return local_rows(spark, [], "center_no int, x double, y double, z double, points bigint, cost double, mismatches bigint")
+        return local_rows(spark, [], _CLUSTERS)
     trained = TrainedKMeans.fit(points, k, iterations)
     published = ModelStore(out.location("models", models)).publish(trained.export(spark, name))
     members = (
-        kmeans.assign(trained.assign(points), published, tolerance=0.0)
+        kmeans.assign(trained.assign(points), published, len(AXES), tolerance=0.0)
         .groupBy("center_no")
         .agg(
             F.count("*").alias("points"),
@@ -109,8 +109,9 @@ def _segment(points: DataFrame, identity: str, store: ModelStore, name: str, k:
     """Cluster staged points, publish the centers, and assign every point from the published copy."""
     if points.isEmpty():
         return points.select(identity, F.lit(0).alias("center_no"))
-    published = store.publish(TrainedKMeans.fit(points, k, iterations).export(points.sparkSession, name))
-    return kmeans.assign(points, published, tolerance=0.0).select(identity, "center_no")
+    trained = TrainedKMeans.fit(points, k, iterations)
+    published = store.publish(trained.export(points.sparkSession, name))
+    return kmeans.assign(points, published, trained.dimension, tolerance=0.0).select(identity, "center_no")
 
 
 def kmeans_taste_segments(
@@ -124,9 +125,8 @@ def kmeans_taste_segments(
     iterations: int = ITERATIONS,
 ) -> DataFrame:
     """Cluster all raters into segments by their genre averages, and publish the centers."""
-    inputs, out = Inputs(spark, tables), Output(spark, output)
-    tastes = user_tastes(inputs.counted_ratings, inputs.movies)
-    points = stage(tastes.select("user_id", F.col("genre_averages").alias("point")))
+    out = Output(spark, output)
+    points = stage(Inputs(spark, tables).tastes.select("user_id", F.col("genre_averages").alias("point")))
     segments = _segment(points, "user_id", ModelStore(out.location("models", models)), name, k, iterations)
     return out.write("segments", segments.withColumnRenamed("center_no", "segment"))
 
@@ -147,7 +147,7 @@ def kmeans_embeddings(
     reason = first_reason(
         empty=F.coalesce(length, F.lit(0)) == 0, not_finite=~all_finite(point) | F.exists(point, F.isnull)
     )
-    vectors = Inputs(spark, tables).read("embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("point"))
+    vectors = Inputs(spark, tables).read("embeddings").selectExpr("vec_id", "CAST(embedding AS array<double>) AS point")
     checked = vectors.withColumn("reason", reason)
     dimension = checked.where(F.isnull("reason")).agg(F.mode(length, deterministic=True)).collect()[0][0]
     points = out.sift("embeddings", refuse(checked, other_length=length != dimension), ["vec_id", "point"])

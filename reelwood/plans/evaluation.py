@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwood.operators import evaluation
-from reelwood.operators.forest_scoring import ForestScorer
-from reelwood.operators.models import Models
-from reelwood.operators.training_examples import training_vectors
+from reelwood.operators.features.training_examples import training_vectors
+from reelwood.operators.features.user_features import STANDARD_LAYOUT
+from reelwood.operators.models.tables import Models
+from reelwood.operators.scoring import evaluation
+from reelwood.operators.scoring.forests import ForestScorer
 from reelwood.plans.examples import TEST_DATASET
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import run_together
@@ -17,10 +18,13 @@ from reelwood.sources.examples import read_examples
 def _scored_raters(inputs: Inputs, models: str | None, answer: str) -> tuple[DataFrame, Models]:
     """Every movie forest's answer for each rater of its movie, and the movie forests."""
     forests = inputs.models(models).movie_forests()
-    examples, scorer = run_together(
-        inputs.spark, lambda: training_vectors(inputs.raters, forests.catalog), lambda: ForestScorer(forests)
+    raters, movies, scorer = run_together(
+        inputs.spark,
+        lambda: inputs.raters,
+        lambda: STANDARD_LAYOUT.movie_ids(forests.catalog),
+        lambda: ForestScorer(forests),
     )
-    return scorer.score(examples, ["model_id", answer], on="movie_id"), forests
+    return scorer.score(training_vectors(raters, movies), ["model_id", answer], on="movie_id"), forests
 
 
 def movie_forest_test_error(spark: SparkSession, tables: str, *, models: str | None = None) -> DataFrame:
@@ -40,10 +44,18 @@ def forest_leaf_recount(spark: SparkSession, tables: str, *, models: str | None
     return evaluation.recount_leaves(*_scored_raters(Inputs(spark, tables), models, "leaves"))
 
 
-def forest_confusion(
+def forest_score_examples(
     spark: SparkSession, tables: str | None = None, *, files: str | None = None, models: str | None = None
 ) -> DataFrame:
-    """Tabulate true against predicted labels for the general forests on the test set."""
+    """Score a labelled file with every general forest that is wide enough for each example."""
     inputs = Inputs(spark, tables)
     examples = read_examples(inputs, TEST_DATASET, files)
-    return evaluation.confusion(evaluation.score_fitting_examples(examples, inputs.models(models).general_forests()))
+    scored = evaluation.score_fitting_examples(examples, inputs.models(models).general_forests())
+    return scored.select("line_id", "model_id", "label", "predicted_label")
+
+
+def forest_confusion(
+    spark: SparkSession, tables: str | None = None, *, files: str | None = None, models: str | None = None
+) -> DataFrame:
+    """Tabulate true against predicted labels for the general forests on the test set."""
+    return evaluation.confusion(forest_score_examples(spark, tables, files=files, models=models))

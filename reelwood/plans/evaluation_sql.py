@@ -49,10 +49,12 @@ _TEST_LEAVES = leaves_reached(f"""
     WHERE dataset = 'class_test' AND kind = 'forest' AND movie_id IS NULL
 """)
 
+EXAMPLE_PREDICTIONS = f"""
+    SELECT row_key.line_id, model_id, row_key.truth AS label, votes.label AS predicted_label
+    FROM ({averaged_vote(_TEST_LEAVES)}) AS votes
+"""
+
 FOREST_CONFUSION = f"""
     SELECT *, examples / sum(examples) OVER (PARTITION BY model_id, label) AS share
-    FROM (
-        SELECT model_id, row_key.truth AS label, votes.label AS predicted_label, count(*) AS examples
-        FROM ({averaged_vote(_TEST_LEAVES)}) AS votes GROUP BY ALL
-    )
+    FROM (SELECT model_id, label, predicted_label, count(*) AS examples FROM ({EXAMPLE_PREDICTIONS}) GROUP BY ALL)
 """

@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.operators import indexing
-from reelwood.operators.feature_statistics import MAX_BINS, bin_thresholds
+from reelwood.files import stage
+from reelwood.operators.features import indexing
+from reelwood.operators.features.feature_statistics import MAX_BINS, bin_thresholds
 from reelwood.operators.joins import lookup
 from reelwood.runtime import cached, run_together
 from reelwood.sources import examples as sources
 from reelwood.sources.examples import FORMATS, example_lines, parse_examples, read_examples
 from reelwood.sources.tables import Tables
-from reelwood.stores.files import stage
 from reelwood.stores.output import Output
 
 # The datasets of the example_lines table that jobs read unless they are given files.
@@ -51,7 +51,8 @@ def load_dataset(
 def _write_vectors(out: Output, parsed: DataFrame) -> DataFrame:
     indexes = F.transform("feature_ids", lambda feature_id: feature_id - 1).alias("feature_indexes")
     with cached(parsed):
-        vectors = parsed.where(F.isnull("reason")).select("line_id", "dataset", "label", "width", indexes, "feature_values")
+        usable = parsed.where(F.isnull("reason"))
+        vectors = usable.select("line_id", "dataset", "label", "width", indexes, "feature_values")
         stored, _ = run_together(
             out.spark,
             lambda: out.write("examples", vectors, partition_by="dataset"),
@@ -70,7 +71,8 @@ def load_sparse_examples(
 ) -> DataFrame:
     """Load libsvm text as sparse vectors at the declared width, or else at each dataset's own."""
     out = Output(spark, output)
-    vectors = _write_vectors(out, parse_examples(example_lines(Tables(spark, tables), "libsvm", None, files), "libsvm", width))
+    lines = example_lines(Tables(spark, tables), "libsvm", None, files)
+    vectors = _write_vectors(out, parse_examples(lines, "libsvm", width))
     dataset_width = F.max("width") if width is None else F.lit(width).cast("bigint")
     widths = out.write("dataset_widths", vectors.groupBy("dataset").agg(dataset_width.alias("width")))
     return lookup(vectors.drop("width"), widths, ["dataset"]).select(vectors.columns)
@@ -130,7 +132,8 @@ def index_test_examples(
         lambda: load_dataset(inputs, out, TEST_DATASET, test_files, width=train.width),
         lambda: stage(indexing.feature_levels(train.examples, "dataset")),
     )
-    indexed = indexing.index_examples(test.examples, indexing.label_dictionary(train.examples, "dataset"), levels, train.width)
+    labels = indexing.label_dictionary(train.examples, "dataset")
+    indexed = indexing.index_examples(test.examples, labels, levels, train.width)
     if strict and (unseen := indexed.where(F.isnull("label_index") | (F.col("unseen_values") > 0)).take(1)):
         raise ValueError(f"line {unseen[0].line_id} has a label or a categorical value that training never saw")
     return indexed

@@ -16,7 +16,8 @@ DENSE_EXAMPLES = rf"""
         SELECT *, TRY_CAST(regexp_extract(line, '[^(,]+') AS DOUBLE) + 0 AS label,
                TRY_CAST(lists[-1] AS DOUBLE[]) AS vals,
                if(len(lists) = 1, len(vals), TRY_CAST(regexp_extract(line, ',\(([0-9]+)', 1) AS BIGINT)) AS width,
-               list_transform(if(len(lists) = 1, range(len(vals)), TRY_CAST(lists[1] AS BIGINT[])), lambda i: i + 1) AS ids
+               if(len(lists) = 1, range(len(vals)), TRY_CAST(lists[1] AS BIGINT[])) AS indexes,
+               list_transform(indexes, lambda i: i + 1) AS ids
         FROM (SELECT *, regexp_extract_all(line, '\[[^\]]*\]') AS lists FROM example_lines)
         WHERE text_format = 'dense' AND regexp_full_match(line, '{_FULL}|{_SPARSE}')
     ) WHERE isfinite(label) AND {finite("vals")} AND len(ids) = len(vals)

@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwood.files import SharedPath
 from reelwood.functions.vectors import total
-from reelwood.operators.model_export import forest_shapes, labeled_nodes
+from reelwood.operators.models.export import forest_shapes, labeled_nodes, tree_outlines
+from reelwood.operators.models.publish_log import commands_for
+from reelwood.operators.models.spark_ml import export_model, load_model
 from reelwood.plans.inputs import Inputs
 from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 
 
-def publish_forests(spark: SparkSession, tables: str, output: str | None = None, *, models: str | None = None) -> DataFrame:
+def publish_forests(
+    spark: SparkSession, tables: str, output: str | None = None, *, models: str | None = None
+) -> DataFrame:
     """Flatten the fitted forests into one line per tree and publish them, all or nothing."""
     store = ModelStore(Output(spark, output).location("models", models))
     forests = Inputs(spark, tables).models().of_kind("forest")
@@ -28,7 +33,19 @@ def publish_flat_models(
     store = ModelStore(Output(spark, output).location("models", models))
     flat = Inputs(spark, tables).flat_models().where(F.col("kind").isin("linear", "kmeans"))
     store.publish(flat)
-    return store.headers().join(flat.catalog.select("model_id"), "model_id", "left_semi").select("model_id", "kind", "args")
+    published = store.headers().join(flat.catalog.select("model_id"), "model_id", "left_semi")
+    return published.select("model_id", "kind", "args")
+
+
+def publish_saved_model(spark: SparkSession, *, saved: str, name: str, models: str) -> DataFrame:
+    """Publish a forest, pipeline, linear regression or k-means model that Spark ML has ``saved``."""
+    exported = export_model(spark, load_model(SharedPath(spark, saved)), name)
+    return ModelStore(SharedPath(spark, models)).publish(exported).catalog.select("model_id", "kind", "width", "labels")
+
+
+def export_publish_commands(spark: SparkSession, tables: str | None = None, *, models: str | None = None) -> DataFrame:
+    """List the commands that load each model into a model server, a forest as one transaction."""
+    return commands_for(Inputs(spark, tables).models(models))
 
 
 def forest_node_paths(
@@ -48,5 +65,13 @@ def forest_summary(spark: SparkSession, tables: str | None = None, *, models: st
 
 def forest_leaf_rules(spark: SparkSession, tables: str | None = None, *, models: str | None = None) -> DataFrame:
     """Spell out every leaf of every tree as the rule that leads to it."""
-    leaves = labeled_nodes(Inputs(spark, tables).models(models), with_rules=True).where("is_leaf")
-    return leaves.select("model_id", "tree_no", "node_no", "rule", "label", total(F.col("stats")).alias("training_rows"))
+    leaves = labeled_nodes(Inputs(spark, tables).models(models), with_conditions=True).where("is_leaf")
+    rule, training_rows = F.array_join("conditions", " and "), total(F.col("stats"))
+    return leaves.select(
+        "model_id", "tree_no", "node_no", rule.alias("rule"), "label", training_rows.alias("training_rows")
+    )
+
+
+def describe_trees(spark: SparkSession, tables: str | None = None, *, models: str | None = None) -> DataFrame:
+    """Write out every tree as an indented outline of its branches and predictions."""
+    return tree_outlines(Inputs(spark, tables).models(models))

@@ -21,7 +21,8 @@ _ADDRESSED_NODES = f"""
 """
 
 TREE_LINES = f"""
-    SELECT model_id, tree_no, tree_no || ',' || string_agg(path || ',' || kind || ',' || details, ',' ORDER BY path) AS line
+    SELECT model_id, tree_no,
+           tree_no || ',' || string_agg(path || ',' || kind || ',' || details, ',' ORDER BY path) AS line
     FROM (
         SELECT *, if(is_leaf, {double_text("prediction")} || ',stats,' || {joined_doubles("stats", ":")},
                      feature_index || ',' || {joined_doubles("split_values", ":")}) AS details

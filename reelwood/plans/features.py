@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.operators import ratings, user_features
+from reelwood.files import stage
 from reelwood.operators.changes import merge_changes
-from reelwood.operators.feature_statistics import feature_arity
-from reelwood.operators.indexing import MAX_CATEGORIES
-from reelwood.operators.user_features import STANDARD_LAYOUT, FeatureLayout
-from reelwood.operators.viewers import invalid_viewers
+from reelwood.operators.features import ratings, user_features
+from reelwood.operators.features.feature_statistics import feature_arity
+from reelwood.operators.features.indexing import MAX_CATEGORIES
+from reelwood.operators.features.user_features import STANDARD_LAYOUT, FeatureLayout
+from reelwood.operators.features.viewers import invalid_viewers
 from reelwood.plans.ingest import last_delivered
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import run_together
 from reelwood.sources.deliveries import delivered_lines, parse_movie_lines
-from reelwood.stores.files import stage
 from reelwood.stores.output import Output
 
 
@@ -47,8 +47,7 @@ def viewer_side_features(spark: SparkSession, tables: str, output: str | None =
 
 def user_genre_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Compute each user's number of ratings and taste for each genre."""
-    inputs = Inputs(spark, tables)
-    tastes = user_features.user_tastes(inputs.counted_ratings, inputs.movies)
+    tastes = Inputs(spark, tables).tastes
     return tastes.select("user_id", "ratings", F.posexplode("genre_sums").alias("genre", "total")).select(
         "user_id",
         (F.col("genre") + 1).alias("genre_no"),
@@ -71,8 +70,7 @@ def user_features_grown_catalog(
     delivered = last_delivered(parse_movie_lines(delivered_lines(inputs, "movies", files)), ["movie_id"])
     movies = stage(merge_changes(inputs.movies, delivered, ["movie_id"]).select("movie_id", "genre_flags"))
     layout = FeatureLayout.above(movies)
-    counted = ratings.counted_ratings(inputs.read("ratings"), movies)
-    raters = user_features.gather_raters(counted, movies, inputs.viewer_attributes)
+    raters = user_features.gather_raters(ratings.last_ratings(inputs.read("ratings")), movies, inputs.viewer_attributes)
     features, _ = run_together(
         spark,
         lambda: out.write("user_features", user_features.feature_rows(raters, layout)),
@@ -85,6 +83,5 @@ def feature_arity_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Tell how many values each user feature takes, and which features are categorical."""
     arity = feature_arity(user_features.feature_rows(Inputs(spark, tables).raters), STANDARD_LAYOUT.count_id)
     distinct = F.col("distinct_values")
-    return arity.select(
-        "feature_id", "nonzero_users", (distinct <= MAX_CATEGORIES).alias("categorical"), distinct.alias("distinct_estimate")
-    )
+    categorical = (distinct <= MAX_CATEGORIES).alias("categorical")
+    return arity.select("feature_id", "nonzero_users", categorical, distinct.alias("distinct_estimate"))

@@ -2,80 +2,33 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial, reduce
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.functions.columns import TEST_SHARE, random_split
-from reelwood.operators import evaluation
-from reelwood.operators.forest_scoring import VECTOR, ForestScorer
-from reelwood.operators.forest_training import ForestParams, TrainedForest
-from reelwood.operators.models import Models
+from reelwood.files import stage
+from reelwood.functions.columns import TEST_SHARE, random_split, refuse
+from reelwood.functions.vectors import VECTOR
+from reelwood.operators.models.tables import Models
+from reelwood.operators.scoring import evaluation
+from reelwood.operators.scoring.forests import ForestScorer
+from reelwood.operators.training.forest import SMALL_FOREST, THOROUGH_FOREST, ForestParams, TrainedForest
 from reelwood.plans.examples import DENSE_DATASET, EVIDENCE, TEST_DATASET, TRAINING_DATASET, Dataset, load_dataset
 from reelwood.plans.inputs import Inputs
-from reelwood.runtime import run_together
-from reelwood.sources.examples import example_lines, parse_examples, refuse, require_format
-from reelwood.sources.tables import local_rows
-from reelwood.stores.files import stage
+from reelwood.plans.training_runs import Fit, split_train_and_publish
+from reelwood.runtime import local_rows, run_together
+from reelwood.sources.examples import example_lines, parse_examples, require_format
 from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 
-SMALL_FOREST = ForestParams()
-THOROUGH_FOREST = ForestParams(trees=20, feature_subset="all")
 # Spark ML infers at most this many classes from labels that are not indexed.
 MAX_RAW_CLASSES = 100
 
-
-class Fit(NamedTuple):
-    """A forest fresh from training: how it adds its predicted_label to examples, and its export."""
-
-    predict: Callable[[DataFrame], DataFrame]
-    exported: Models
-    description: str
-
-
-def score_both_ways(examples: DataFrame, predict: Callable[[DataFrame], DataFrame], published: ForestScorer) -> DataFrame:
-    """Add the trained forest's predicted_label and the published copy's served_label."""
-    served = published.score(predict(examples).withColumnRenamed("predicted_label", "fitted"), ["predicted_label"], on=None)
-    return served.withColumnRenamed("predicted_label", "served_label").withColumnRenamed("fitted", "predicted_label")
-
-
-def split_train_and_publish(
-    data: Dataset, fit: Callable[[DataFrame], Fit], split: Column, out: Output, store: ModelStore, name: str
-) -> DataFrame:
-    """Split, train, publish, and write every example's split and its label by both scorers."""
-    examples = data.examples.select("line_id", split.alias("split"), "label", *VECTOR)
-    training_count = examples.where(F.col("split") == "train").count()
-    if not data.count:
-        return examples.selectExpr("line_id", "split", "label", "label AS predicted_label", "label AS served_label")
-    if not training_count:
-        examples, training_count = examples.withColumn("split", F.lit("train")), data.count
-
-    started = time.monotonic()
-    trained = fit(examples)
-    seconds = time.monotonic() - started
-    published = ForestScorer(store.publish(trained.exported))
-    scored = out.write("predictions", score_both_ways(examples, trained.predict, published))
-
-    test_error, disagreements = scored.selectExpr(
-        "avg(double(predicted_label != label)) FILTER (WHERE split = 'test')", "count_if(predicted_label != served_label)"
-    ).collect()[0]
-    out.report(
-        name,
-        training_examples=training_count,
-        test_examples=data.count - training_count,
-        width=data.width,
-        training_seconds=round(seconds, 3),
-        test_error=test_error,
-        disagreements=disagreements,
-        model=trained.description,
-    )
-    return scored
+_SEARCH_RESULTS = "trees int, strategy string, train_examples bigint, test_examples bigint, correct bigint"
+_CHOICE = "trees int, model_id string, name string"
 
 
 def _train_on_split(
@@ -154,7 +107,8 @@ def train_forest_with_test_file(
     train = load_dataset(inputs, out, TRAINING_DATASET, files, text_format)
 
     def load_test() -> DataFrame:
-        parsed = stage(parse_examples(example_lines(inputs, text_format, TEST_DATASET, test_files), text_format, train.width))
+        lines = example_lines(inputs, text_format, TEST_DATASET, test_files)
+        parsed = stage(parse_examples(lines, text_format, train.width))
         out.quarantine(TEST_DATASET, parsed.select(*EVIDENCE, "reason"))
         return parsed.select("line_id", F.coalesce("reason", F.lit("ok")).alias("status"), "label", *VECTOR)
 
@@ -170,30 +124,17 @@ def train_forest_with_test_file(
     return scored.unionByName(too_wide, allowMissingColumns=True).drop(*VECTOR)
 
 
-def _combined(forests: Sequence[Models]) -> Models:
-    return Models(
-        reduce(DataFrame.union, [forest.catalog for forest in forests]),
-        reduce(DataFrame.union, [forest.nodes for forest in forests]),
-    )
-
-
-def _first_trees(forests: Models, choices: DataFrame) -> Models:
-    """For each choice of model_id, ``name`` and ``trees``: that many trees of the forest, under the name.
-
-    The trees of a random forest are grown independently, so the first n of them are a forest of n.
-    """
-
-    def chosen(table: DataFrame) -> DataFrame:
-        return table.join(choices.select("model_id", "name", "trees"), "model_id").withColumn("model_id", F.col("name"))
-
-    nodes = chosen(forests.nodes).where(F.col("tree_no") < F.col("trees"))
-    return Models(chosen(forests.catalog).drop("name", "trees"), nodes.drop("name", "trees"))
-
-
 def _grow(examples: DataFrame, width: int, params: ForestParams, model_id: str) -> Models:
     return TrainedForest.fit(examples, width, params).export(examples.sparkSession, model_id)
 
 
+def _correct_by_size(forests: Models, test: Dataset, tree_counts: Sequence[int]) -> dict[tuple[int, str], int]:
+    """Per number of trees and model_id, the test examples that so many of its trees predict rightly."""
+    scored = ForestScorer(forests).score(test.examples, ["model_id", "labels_by_tree_count"], on=None)
+    tested = evaluation.accuracy_by_tree_count(scored).where(F.col("trees").isin(*tree_counts))
+    return {(row.trees, row.model_id): row.correct for row in tested.collect()}
+
+
 def forest_parameter_search(
     spark: SparkSession,
     tables: str | None = None,
@@ -213,26 +154,48 @@ def forest_parameter_search(
     """
     inputs, out = Inputs(spark, tables), Output(spark, output)
     train = load_dataset(inputs, out, TRAINING_DATASET, files)
-    growing = [partial(_grow, train.examples, train.width, ForestParams(max(tree_counts), strategy), strategy) for strategy in strategies]
+    fits = [
+        partial(_grow, train.examples, train.width, ForestParams(max(tree_counts), strategy), strategy)
+        for strategy in (strategies if train.count else [])
+    ]
     test, *grown = run_together(
-        spark, lambda: load_dataset(inputs, out, TEST_DATASET, test_files, width=train.width), *(growing if train.count else [])
+        spark, lambda: load_dataset(inputs, out, TEST_DATASET, test_files, width=train.width), *fits
     )
-    correct = {(trees, strategy): 0 for trees in sorted(tree_counts) for strategy in strategies}
+    settings = [(trees, strategy) for trees in sorted(tree_counts) for strategy in strategies]
+    correct = _correct_by_size(Models.combined(grown), test, tree_counts) if grown else {}
+    best_trees, best_strategy = max(settings, key=lambda setting: correct.get(setting, 0))
     if grown:
-        forests = _combined(grown)
-        scored = ForestScorer(forests).score(test.examples, ["model_id", "labels_by_tree_count"], on=None)
-        tested = evaluation.accuracy_by_tree_count(scored).where(F.col("trees").isin(*tree_counts))
-        correct.update({(row.trees, row.model_id): row.correct for row in tested.collect()})
-    best = max(correct, key=correct.get)
-    if grown:
-        choice = local_rows(spark, [{"trees": best[0], "model_id": best[1], "name": name}], "trees int, model_id string, name string")
-        ModelStore(out.location("models", models)).publish(_first_trees(forests, choice))
+        choice = local_rows(spark, [{"trees": best_trees, "model_id": best_strategy, "name": name}], _CHOICE)
+        ModelStore(out.location("models", models)).publish(Models.combined(grown).first_trees(choice))
+
+    sizes = {"train_examples": train.count, "test_examples": test.count}
+    rows = [
+        {"trees": trees, "strategy": strategy, **sizes, "correct": correct.get((trees, strategy), 0)}
+        for trees, strategy in settings
+    ]
+    is_best = (F.col("trees") == best_trees) & (F.col("strategy") == best_strategy)
+    verdicts = [evaluation.error_rate(examples="test_examples"), is_best.alias("best")]
+    return out.write("search_results", local_rows(spark, rows, _SEARCH_RESULTS).select("*", *verdicts))
+
+
+def _challengers(stored: Models, train: Dataset) -> Models:
+    """For each stored forest, a new one of its name, width and number of trees.
+
+    Forests of one width share one fit, of which each takes as many trees as it needs. A width
+    that no training example fits gets no challenger.
+    """
+    trees = stored.nodes.groupBy("model_id").agg(F.count_distinct("tree_no").alias("trees"))
+    choices = stored.catalog.join(trees, "model_id")
+    choices = stage(choices.selectExpr("string(width) AS model_id", "model_id AS name", "width", "trees"))
+    trainable = choices.where(F.col("width") >= train.examples.agg(F.min("width")).scalar())
 
-    counts = {"train_examples": train.count, "test_examples": test.count}
-    rows = [{"trees": trees, "strategy": strategy, **counts, "correct": right} for (trees, strategy), right in correct.items()]
-    results = local_rows(spark, rows, "trees int, strategy string, train_examples bigint, test_examples bigint, correct bigint")
-    is_best = (F.col("trees") == best[0]) & (F.col("strategy") == best[1])
-    return out.write("search_results", results.select("*", evaluation.error_rate(examples="test_examples"), is_best.alias("best")))
+    def grow(width: int, count: int) -> Models:
+        fitting = train.examples.where(F.col("width") <= width)
+        return _grow(fitting, width, replace(THOROUGH_FOREST, trees=count), str(width))
+
+    fits = [partial(grow, *shape) for shape in trainable.groupBy("width").agg(F.max("trees")).collect()]
+    grown = run_together(choices.sparkSession, *fits)
+    return Models.combined(grown).first_trees(choices) if grown else Models.none(choices.sparkSession)
 
 
 def retrain_and_promote(
@@ -246,34 +209,30 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Retrain each general forest of a model store, and replace it only if the new one tests better.
 
-    A new store first receives the fitted models of the input tables. Forests of one width share
-    one fit, of which each challenger takes as many trees as its stored forest has.
+    A new store first receives the fitted models of the input tables.
     """
     inputs, out = Inputs(spark, tables), Output(spark, output)
     store = ModelStore(out.location("models", models))
-    train, test, current = run_together(
-        spark,
-        lambda: load_dataset(inputs, out, TRAINING_DATASET, files),
-        lambda: load_dataset(inputs, out, TEST_DATASET, test_files),
-        lambda: store.models() if store.exists() else store.publish(inputs.models()),
-    )
+    is_new = not store.exists()
+    current = inputs.models() if is_new else store.models()
     stored = current.general_forests()
-    trees = store.tree_lines().groupBy("model_id").agg(F.count("*").alias("trees"))
-    choices = stage(stored.catalog.join(trees, "model_id").selectExpr("string(width) AS model_id", "model_id AS name", "width", "trees"))
-    narrowest = train.examples.agg(F.min("width")).scalar()
-    fits = choices.where(F.col("width") >= narrowest).groupBy("width").agg(F.max("trees")).collect()
 
-    def test_results(forests: Models) -> DataFrame:
+    def test_results(forests: Models, test: Dataset) -> DataFrame:
         return stage(evaluation.accuracy_by_model(evaluation.score_fitting_examples(test.examples, forests), stored))
 
-    def challenge(width: int, count: int) -> Models:
-        return _grow(train.examples.where(F.col("width") <= width), width, replace(THOROUGH_FOREST, trees=count), str(width))
-
-    before, *grown = run_together(spark, partial(test_results, stored), *[partial(challenge, *fit) for fit in fits])
-    challengers = _first_trees(_combined(grown), choices) if grown else stored.where(F.lit(False))
-    after = test_results(challengers).select("model_id", F.col("correct").alias("challenger_correct"))
-    results = before.join(after, "model_id").selectExpr(
-        "model_id", "examples AS test_examples", "correct AS stored_correct", "challenger_correct", "challenger_correct > correct AS promoted"
+    challengers, test, _ = run_together(
+        spark,
+        lambda: _challengers(stored, load_dataset(inputs, out, TRAINING_DATASET, files)),
+        lambda: load_dataset(inputs, out, TEST_DATASET, test_files),
+        lambda: is_new and store.publish(current),
+    )
+    before, after = run_together(spark, lambda: test_results(stored, test), lambda: test_results(challengers, test))
+    results = before.join(after.select("model_id", F.col("correct").alias("challenger_correct")), "model_id").select(
+        "model_id",
+        F.col("examples").alias("test_examples"),
+        F.col("correct").alias("stored_correct"),
+        "challenger_correct",
+        (F.col("challenger_correct") > F.col("correct")).alias("promoted"),
     )
     results = out.write("promotions", results)
     store.publish(challengers.among(results.where("promoted")))

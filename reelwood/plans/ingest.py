@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwood.operators.changes import last_per_key, merge_changes
-from reelwood.operators.ratings import RATING_KEY, refuse_unknown_movies
-from reelwood.operators.viewers import ATTRIBUTES
+from reelwood.operators.features.ratings import RATING_KEY, refuse_unknown_movies
+from reelwood.operators.features.viewers import ATTRIBUTES
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import run_together
 from reelwood.sources import deliveries
@@ -61,7 +61,9 @@ def last_delivered(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return last_per_key(parsed.where(F.isnull("reason")), keys, "line_id", values).drop("line_id")
 
 
-def _merge(out: Output, name: str, keys: Sequence[str], initial: Callable[[], DataFrame], parsed: DataFrame) -> DataFrame:
+def _merge(
+    out: Output, name: str, keys: Sequence[str], initial: Callable[[], DataFrame], parsed: DataFrame
+) -> DataFrame:
     """Upsert a delivery into a stored table, which the first run fills from ``initial``.
 
     The upsert writes the delivered rows only. The comparison with the earlier state is left to

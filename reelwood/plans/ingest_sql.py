@@ -1,12 +1,6 @@
 """Plain SQL (DuckDB) for the results of the ingest jobs."""
 
-from reelwood.plans.inputs_sql import (
-    ATTRIBUTE_FAULTS,
-    COUNTED_RATINGS,
-    INTEGER,
-    OCCUPATION_CODES,
-    VIEWER_ATTRIBUTES,
-)
+from reelwood.plans.inputs_sql import ATTRIBUTE_FAULTS, COUNTED_RATINGS, INTEGER, OCCUPATION_CODES, VIEWER_ATTRIBUTES
 
 INGEST_RATING_FILES = f"""
     SELECT line_id, status,
@@ -48,15 +42,18 @@ INGEST_OCCUPATION_FILES = """
     ) GROUP BY ALL
 """
 
-INGEST_MOVIE_FILES = rf"""
+VALID_MOVIE_LINES = rf"""
+    SELECT * FROM (SELECT *, TRY_CAST(split_part(line, '|', 1) AS BIGINT) AS movie_id FROM delivery_lines)
+    WHERE file_kind = 'movies' AND movie_id > 0 AND regexp_full_match(line, '{INTEGER}(\|[^|]*){{4}}(\|[01]){{19}}')
+"""
+
+INGEST_MOVIE_FILES = f"""
     SELECT movie_id, coalesce(flags, genre_flags) AS genre_flags,
            CASE WHEN movies.genre_flags IS NULL THEN 'inserted'
                 WHEN flags <> movies.genre_flags THEN 'updated' ELSE 'unchanged' END AS change
     FROM movies FULL JOIN (
         SELECT movie_id, arg_max(string_split(line, '|')[6:], line_id)::INTEGER[] AS flags
-        FROM (SELECT *, TRY_CAST(split_part(line, '|', 1) AS BIGINT) AS movie_id FROM delivery_lines)
-        WHERE file_kind = 'movies' AND movie_id > 0 AND regexp_full_match(line, '{INTEGER}(\|[^|]*){{4}}(\|[01]){{19}}')
-        GROUP BY movie_id
+        FROM ({VALID_MOVIE_LINES}) GROUP BY movie_id
     ) USING (movie_id)
 """
 

@@ -6,18 +6,20 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from reelwood.operators import profiles, ratings, viewers
-from reelwood.operators.models import Models
-from reelwood.operators.user_features import gather_raters
+from reelwood.files import SharedPath
+from reelwood.operators.features import profiles, ratings, viewers
+from reelwood.operators.features.user_features import gather_raters, user_tastes
+from reelwood.operators.models.tables import Models
 from reelwood.runtime import run_together
 from reelwood.sources.tables import Tables
-from reelwood.stores.files import SharedPath
 from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 from reelwood.stores.profiles import ProfileStore
 
 
 class Inputs(Tables):
+    """The input tables of one run of a job; each derived table is planned at most once."""
+
     @cached_property
     def movies(self) -> DataFrame:
         return self.read("movies").select("movie_id", "genre_flags")
@@ -36,7 +38,11 @@ class Inputs(Tables):
 
     @cached_property
     def raters(self) -> DataFrame:
-        return gather_raters(self.counted_ratings, self.movies, self.viewer_attributes)
+        return gather_raters(ratings.last_ratings(self.read("ratings")), self.movies, self.viewer_attributes)
+
+    @cached_property
+    def tastes(self) -> DataFrame:
+        return user_tastes(ratings.last_ratings(self.read("ratings")), self.movies)
 
     def quarantine_invalid_rows(self, out: Output) -> list[DataFrame]:
         """Set aside the ratings and the viewers that do not count, and return both as stored."""

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.operators.profiles import check_writes, computed_profiles, with_features
-from reelwood.operators.serving import with_profiles
+from reelwood.functions.text_forms import entry_count
+from reelwood.functions.vectors import entries
+from reelwood.operators.features.profiles import check_writes, computed_profiles, profile_vectors
+from reelwood.operators.scoring.serving import with_profiles
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import cached, run_together
 from reelwood.stores.output import Output
@@ -30,18 +32,21 @@ def upsert_profiles(
     out = Output(spark, output)
     store = ProfileStore(out.location("profiles", profiles))
     _apply_writes(Inputs(spark, tables, profile_writes=writes), out, store)
-    entries = F.regexp_count("profile", F.lit(":"))
-    return store.read().select("user_key", "write_seq", "profile", entries.alias("entries"))
+    return store.read().select("user_key", "write_seq", "profile", entry_count(F.col("profile")).alias("entries"))
 
 
 def publish_user_profiles(
     spark: SparkSession, tables: str, output: str | None = None, *, profiles: str | None = None
 ) -> DataFrame:
-    """Load every rater's features into the profile store; a new store starts from the app's writes."""
+    """Load every rater's features into the profile store.
+
+    A new store starts from the app's profile_writes, if the input tables include them.
+    """
     inputs, out = Inputs(spark, tables), Output(spark, output)
     store = ProfileStore(out.location("profiles", profiles))
+    needs_writes = not store.exists() and inputs.path("profile_writes").exists()
     computed, _ = run_together(
-        spark, lambda: computed_profiles(inputs.raters), lambda: store.exists() or _apply_writes(inputs, out, store)
+        spark, lambda: computed_profiles(inputs.raters), lambda: needs_writes and _apply_writes(inputs, out, store)
     )
     store.apply_computed(computed)
     return store.read().select("user_key", "profile", "origin")
@@ -49,8 +54,7 @@ def publish_user_profiles(
 
 def decode_profiles(spark: SparkSession, tables: str | None = None, *, profiles: str | None = None) -> DataFrame:
     """Turn the stored profile strings into a table of feature values."""
-    entries = F.inline(F.arrays_zip("feature_ids", "feature_values")).alias("feature_id", "value")
-    return with_features(Inputs(spark, tables).profiles(profiles), "profile").select("user_key", entries)
+    return profile_vectors(Inputs(spark, tables).profiles(profiles), "user_key").select("user_key", entries())
 
 
 def lookup_request_profiles(spark: SparkSession, tables: str, *, profiles: str | None = None) -> DataFrame:

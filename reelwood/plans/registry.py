@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.operators import publish_log
-from reelwood.operators.forest_scoring import VECTOR, ForestScorer
+from reelwood.files import stage
+from reelwood.functions.vectors import VECTOR
 from reelwood.operators.joins import lookup, with_version_as_of
-from reelwood.operators.model_import import parse_tree_lines
+from reelwood.operators.models import publish_log
+from reelwood.operators.models.parsing import parse_tree_lines
 from reelwood.operators.numbering import top_rows
-from reelwood.operators.serving import RequestAnswerer, once_per_request, sparse_requests
+from reelwood.operators.scoring.forests import ForestScorer
+from reelwood.operators.scoring.serving import RequestAnswerer, once_per_request, sparse_requests
 from reelwood.runtime import run_together
 from reelwood.sources.tables import Tables
-from reelwood.stores.files import stage
 from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 
@@ -39,9 +40,11 @@ def replay_model_registry(
     commands, publishes = _audited(Tables(spark, tables))
     current = publish_log.registry(publishes).where(F.col("accepted") > 0)
     carried = publish_log.contents(commands, current)
+    store = ModelStore(out.location("models", models))
     # The contents go first, so that the registry never names a version that cannot be read yet.
-    ModelStore(out.location("models", models)).publish_lines(publish_log.catalog_of(carried), publish_log.lines_of(carried))
-    return out.write("registry", current.select("model_id", "txn_id", "kind", "version", "trees", "accepted", "rejected"))
+    store.publish_lines(publish_log.catalog_of(carried), publish_log.lines_of(carried))
+    entries = current.select("model_id", "txn_id", "kind", "version", "trees", "accepted", "rejected")
+    return out.write("registry", entries)
 
 
 def import_forest_nodes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -64,8 +67,8 @@ def import_flat_models(spark: SparkSession, tables: str, output: str | None = No
     out = Output(spark, output)
     commands, publishes = _audited(Tables(spark, tables))
     flat = publish_log.flat_models_of(publish_log.contents(commands, publish_log.accepted(publishes)))
-    vectors = flat.select("*", F.posexplode(F.coalesce("centers", F.array("coefficients"))).alias("vector_no", "vector"))
-    vectors = vectors.select("version", "vector_no", "model_id", "kind", "intercept", "vector")
+    vector = F.posexplode(F.coalesce("centers", F.array("coefficients"))).alias("vector_no", "vector")
+    vectors = flat.select("*", vector).select("version", "vector_no", "model_id", "kind", "intercept", "vector")
     coefficients, centers, _ = run_together(
         spark,
         lambda: out.write("linear_coefficients", vectors.where(F.col("kind") == "linear")),
@@ -95,7 +98,9 @@ def forest_version_parity(spark: SparkSession, tables: str) -> DataFrame:
     commands, publishes = _audited(inputs)
     forests = publish_log.accepted(publishes).where(F.col("kind") == "forest")
     last_two = top_rows(forests, ["model_id"], [F.desc("version")], 2)
-    pairs = last_two.groupBy("model_id").agg(F.min("version").alias("old_version"), F.max("version").alias("new_version"))
+    pairs = last_two.groupBy("model_id").agg(
+        F.min("version").alias("old_version"), F.max("version").alias("new_version")
+    )
     pairs = stage(pairs.where(F.col("old_version") < F.col("new_version")))
     compared = last_two.join(pairs, "model_id", "left_semi")
     scorer = ForestScorer(publish_log.models_by_version(stage(publish_log.contents(commands, compared))))

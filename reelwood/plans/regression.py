@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwood.files import stage
 from reelwood.functions.vectors import dense
-from reelwood.operators import linear
-from reelwood.operators.models import Models
-from reelwood.operators.regression import ITERATIONS, L1_SHARE, STRENGTH, TrainedLinear, fit_per_movie
-from reelwood.operators.training_examples import descriptive_examples
-from reelwood.operators.user_features import STANDARD_LAYOUT, descriptive_features, id_array
+from reelwood.operators.features.training_examples import descriptive_examples
+from reelwood.operators.features.user_features import STANDARD_LAYOUT, descriptive_features, id_array
+from reelwood.operators.models.tables import Models
+from reelwood.operators.scoring import linear
+from reelwood.operators.training.regression import ITERATIONS, L1_SHARE, STRENGTH, TrainedLinear, fit_per_movie
 from reelwood.plans.examples import REGRESSION_DATASET, load_dataset
 from reelwood.plans.inputs import Inputs
+from reelwood.runtime import local_rows
 from reelwood.sources.examples import read_examples
-from reelwood.sources.tables import local_rows
-from reelwood.stores.files import stage
 from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 
@@ -53,7 +53,7 @@ def linear_model_error(
 def _weights(published: Models, ids: Column, *keys: str) -> DataFrame:
     """Each model's intercept as feature 0, and its coefficients of the given feature ids."""
     feature_id = F.explode(F.array_prepend(ids, 0).cast("array<bigint>"))
-    weight = F.when(F.col("feature_id") == 0, F.col("intercept")).otherwise(F.col("coefficients")[F.col("feature_id") - 1])
+    weight = F.coalesce(F.get("coefficients", (F.col("feature_id") - 1).cast("int")), "intercept")
     return published.catalog.withColumn("feature_id", feature_id).select(*keys, "feature_id", weight.alias("weight"))
 
 
@@ -81,7 +81,7 @@ def train_linear_and_publish(
     both = linear.predict(trained.predict(data.examples), published)
     mismatches = both.where(gap > AGREEMENT * (1 + F.abs("prediction"))).count()
     out.report(name, examples=data.count, width=data.width, mismatches=mismatches)
-    return _weights(published, F.transform("coefficients", lambda _, index: index + 1))
+    return _weights(published, F.slice(F.sequence(F.lit(1), F.col("width")), 1, data.width))
 
 
 def train_linear_per_movie(

@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.operators import serving
-from reelwood.operators.forest_scoring import VECTOR, ForestScorer
+from reelwood.files import stage
+from reelwood.functions.columns import once
+from reelwood.functions.text_forms import is_sparse_text
 from reelwood.operators.joins import lookup
-from reelwood.operators.model_export import addressed_nodes
-from reelwood.operators.models import Models
+from reelwood.operators.models.export import addressed_nodes
+from reelwood.operators.models.tables import Models
 from reelwood.operators.numbering import page
+from reelwood.operators.scoring import serving
+from reelwood.operators.scoring.forests import ForestScorer
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import run_together
-from reelwood.stores.files import stage
 from reelwood.stores.output import Output
 
 
@@ -34,7 +36,8 @@ def forest_score_soft(spark: SparkSession, tables: str, *, models: str | None =
 def forest_score_hard(spark: SparkSession, tables: str, *, models: str | None = None) -> DataFrame:
     """Score forest requests by a majority vote of the trees."""
     inputs = Inputs(spark, tables)
-    scored = _scored_requests(inputs, inputs.models(models), ["majority_class", "majority_label", "majority_votes", "trees"])
+    answers = ["majority_class", "majority_label", "majority_votes", "trees"]
+    scored = _scored_requests(inputs, inputs.models(models), answers)
     return scored.toDF("request_id", "model_id", "class_index", "label", "votes", "trees")
 
 
@@ -47,8 +50,8 @@ def forest_leaf_assignment(spark: SparkSession, tables: str, *, models: str | No
         lambda: _scored_requests(inputs, forests, ["leaves"]),
         lambda: stage(addressed_nodes(forests.nodes).where(F.col("kind") == "leaf").select(*leaf, "path")),
     )
-    reached = scored.select("request_id", "model_id", F.inline("leaves"))
-    return lookup(reached, paths, leaf).select("request_id", F.col("tree_no").cast("int"), "model_id", "node_no", "path")
+    reached = lookup(scored.select("request_id", "model_id", F.inline("leaves")), paths, leaf)
+    return reached.select("request_id", F.col("tree_no").cast("int"), "model_id", "node_no", "path")
 
 
 def forest_vote_parity(spark: SparkSession, tables: str, *, models: str | None = None) -> DataFrame:
@@ -75,9 +78,11 @@ def prediction_preview(
 ) -> DataFrame:
     """Show one page of each forest's predictions beside their input; only that page is scored."""
     inputs = Inputs(spark, tables)
-    readable = serving.sparse_requests(inputs.read_for_parsing("score_requests"), "payload").drop(*VECTOR)
+    requests = inputs.read_for_parsing("score_requests").select("request_id", "model_id", "payload")
+    readable = requests.withColumn("readable", once(is_sparse_text(F.col("payload")))).where("readable")
     shown = page(serving.once_per_request(readable), ["model_id"], "request_id", offset, size)
-    scored = ForestScorer(inputs.models(models)).score(serving.sparse_requests(shown, "position", "payload"), ["predicted_label"])
+    vectors = serving.sparse_requests(shown, "position", "payload")
+    scored = ForestScorer(inputs.models(models)).score(vectors, ["predicted_label"])
     return scored.select("model_id", "position", "request_id", F.col("predicted_label").alias("label"), "payload")
 
 

@@ -36,7 +36,8 @@ PREDICTION_PREVIEW = f"""
 ENCODED_REQUESTS = f"""
     WITH features AS (
         SELECT * FROM (SELECT model_id, unnest(range(width)) AS feature_index FROM model_catalog)
-        LEFT JOIN (SELECT model_id, unnest(categories, max_depth := 2) FROM model_catalog) USING (model_id, feature_index)
+        LEFT JOIN (SELECT model_id, unnest(categories, max_depth := 2) FROM model_catalog)
+        USING (model_id, feature_index)
     ),
     requests AS (SELECT * FROM ({SPARSE_REQUESTS}) JOIN model_catalog USING (model_id) WHERE kind = 'forest'),
     coded AS (

@@ -8,18 +8,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.operators import kmeans, linear
-from reelwood.operators.forest_scoring import VECTOR, ForestScorer
-from reelwood.operators.forest_training import TrainedForest
-from reelwood.operators.kmeans import TrainedKMeans
-from reelwood.operators.regression import TrainedLinear
-from reelwood.plans.clustering import parsed_points
+from reelwood.functions.vectors import VECTOR
+from reelwood.operators.scoring import kmeans, linear
+from reelwood.operators.scoring.forests import ForestScorer
+from reelwood.operators.training.forest import THOROUGH_FOREST, TrainedForest
+from reelwood.operators.training.kmeans import TrainedKMeans
+from reelwood.operators.training.regression import TrainedLinear
+from reelwood.plans.clustering import AXES, parsed_points
 from reelwood.plans.examples import REGRESSION_DATASET, TRAINING_DATASET, load_dataset
-from reelwood.plans.file_forests import THOROUGH_FOREST
 from reelwood.plans.inputs import Inputs
 from reelwood.plans.regression import AGREEMENT
-from reelwood.runtime import run_together
-from reelwood.sources.tables import local_rows
+from reelwood.runtime import local_rows, run_together
 from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 
@@ -33,7 +32,8 @@ def _forest_contest(inputs: Inputs, out: Output, store: ModelStore) -> Contest |
     data = load_dataset(inputs, out, TRAINING_DATASET, None)
     if not data.count:
         return None
-    trained, rows = TrainedForest.fit(data.examples, data.width, THOROUGH_FOREST), data.examples.select("line_id", *VECTOR)
+    trained = TrainedForest.fit(data.examples, data.width, THOROUGH_FOREST)
+    rows = data.examples.select("line_id", *VECTOR)
     published = ForestScorer(store.publish(trained.export(out.spark, "forest")))
     return published.score(rows, ["predicted_label"], on=None), trained.predict(rows).drop(*VECTOR)
 
@@ -44,7 +44,8 @@ def _linear_contest(inputs: Inputs, out: Output, store: ModelStore) -> Contest |
         return None
     trained = TrainedLinear.fit(data.examples, data.width)
     exported = linear.predict(data.examples, store.publish(trained.export(out.spark, "linear")))
-    return exported.select("line_id", "prediction"), trained.predict(data.examples).select("line_id", "trained_prediction")
+    fitted = trained.predict(data.examples)
+    return exported.select("line_id", "prediction"), fitted.select("line_id", "trained_prediction")
 
 
 def _kmeans_contest(inputs: Inputs, out: Output, store: ModelStore) -> Contest | None:
@@ -52,7 +53,7 @@ def _kmeans_contest(inputs: Inputs, out: Output, store: ModelStore) -> Contest |
     if points.isEmpty():
         return None
     trained = TrainedKMeans.fit(points)
-    exported = kmeans.assign(points, store.publish(trained.export(out.spark, "kmeans")), tolerance=0.0)
+    exported = kmeans.assign(points, store.publish(trained.export(out.spark, "kmeans")), len(AXES), tolerance=0.0)
     return exported.select("line_id", "center_no"), trained.assign(points).select("line_id", "trained_center_no")
 
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwood.files import SharedPath
 from reelwood.functions import text_forms
-from reelwood.functions.columns import first_reason, once
+from reelwood.functions.columns import first_reason, once, refuse
 from reelwood.functions.vectors import without_zeros
 from reelwood.sources.tables import Tables
 from reelwood.sources.text_files import read_lines
-from reelwood.stores.files import SharedPath
 
 FORMATS = {"libsvm": text_forms.libsvm_example, "dense": text_forms.labeled_point_example}
 EXAMPLE_COLUMNS = ("line_id", "label", "width", "feature_ids", "feature_values")
@@ -73,11 +73,6 @@ def parse_examples(lines: DataFrame, text_format: str, width: int | None = None)
     return parsed if width is None else refuse(parsed, too_wide=F.col("width") > width)
 
 
-def refuse(checked: DataFrame, **faults: Column) -> DataFrame:
-    """Give rows that have no reason yet the name of the first further fault that they show."""
-    return checked.withColumn("reason", F.coalesce("reason", first_reason(**faults)))
-
-
 def usable_examples(parsed: DataFrame, *extra: str) -> DataFrame:
     return parsed.where(F.isnull("reason")).select(*extra, *EXAMPLE_COLUMNS)
 

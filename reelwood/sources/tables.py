@@ -1,52 +1,18 @@
-"""The input tables and their declared schemas."""
+"""Reading the input tables, whole or as streams of files."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from reelwood.stores.files import SharedPath
-
-SCHEMAS = {
-    "ratings": "rating_seq bigint, user_id bigint, movie_id bigint, rating int, rated_at timestamp",
-    "viewers": "viewer_seq bigint, user_id bigint, age string, gender string, occupation string, zip_code string",
-    "movies": (
-        "movie_id bigint, title string, release_date string, video_date string, url string, genre_flags array<int>"
-    ),
-    "occupations": "line_no bigint, occupation string",
-    "delivery_lines": "line_id bigint, file_kind string, file_name string, line string",
-    "example_lines": "line_id bigint, dataset string, text_format string, line string",
-    "point_lines": "line_id bigint, line string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "profile_writes": "write_seq bigint, user_key string, profile string, written_at timestamp",
-    "score_requests": "request_id bigint, model_id string, user_key string, payload string, requested_at timestamp",
-    "model_catalog": (
-        "model_id string, kind string, movie_id bigint, width int, labels array<double>, "
-        "categories array<struct<feature_index: int, levels: array<double>>>, "
-        "intercept double, coefficients array<double>, centers array<array<double>>"
-    ),
-    "tree_nodes": (
-        "model_id string, tree_no int, node_no int, kind string, feature_index int, split_values array<double>, "
-        "left_no int, right_no int, prediction double, stats array<double>"
-    ),
-    "model_commands": "command_seq bigint, txn_id bigint, model_id string, verb string, args string, sent_at timestamp",
-}
+from reelwood.files import SharedPath
+from reelwood.schemas import SCHEMAS
 
 # Below this many bytes per core an input has too few row groups to keep every core busy.
 SMALL_INPUT_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
-def local_rows(spark: SparkSession, rows: list[dict[str, Any]], schema: str) -> DataFrame:
-    """A few rows as a DataFrame that is part of the plan, so reading it starts no Python task."""
-    fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
-
-
 def spread(rows: DataFrame, source: SharedPath) -> DataFrame:
     """Deal the rows of a small source out to all cores; a large one is left as it is scanned."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -11,10 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwood.files import SharedPath, stage
 from reelwood.operators.joins import lookup
-from reelwood.runtime import default_settings
+from reelwood.runtime import default_settings, local_rows
 from reelwood.sources.tables import spread
-from reelwood.stores.files import SharedPath, stage
 
 _BLOCK = ["file_path", "block_start"]
 
@@ -64,7 +64,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
         to_line_id=blocks["lines"].cumsum() + rebase,
     )
     schema = "file_path string, block_start bigint, to_line_no bigint, to_line_id bigint"
-    numbered = lookup(lines, lines.sparkSession.createDataFrame(shifts, schema), _BLOCK)
+    numbered = lookup(lines, local_rows(lines.sparkSession, shifts.to_dict("records"), schema), _BLOCK)
     encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     return numbered.withColumns(
         {

@@ -7,10 +7,10 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwood.operators.model_export import flat_args, tree_lines
-from reelwood.operators.model_import import parse_flat_args, parse_tree_lines
-from reelwood.operators.models import Models, catalog_rows
-from reelwood.stores.files import SharedPath
+from reelwood.files import SharedPath
+from reelwood.operators.models.export import flat_args, tree_lines
+from reelwood.operators.models.parsing import parse_flat_args, parse_tree_lines
+from reelwood.operators.models.tables import Models, catalog_rows
 from reelwood.stores.tables import SEGMENT, Table
 
 _HEADER = ("model_id", "kind", "movie_id", "width", "labels", "categories")

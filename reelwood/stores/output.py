@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.stores.files import SharedPath, scratch_folder, stage
+from reelwood.files import SharedPath, scratch_folder, stage
 from reelwood.stores.tables import CommitLog, Table
 
 log = logging.getLogger("reelwood")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwood.operators.profiles import last_profiles
-from reelwood.stores.files import SharedPath
+from reelwood.files import SharedPath
+from reelwood.operators.features.profiles import last_profiles
 from reelwood.stores.tables import KeyedTable
 
 

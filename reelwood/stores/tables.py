@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwood.files import SharedPath
 from reelwood.operators.joins import lookup
-from reelwood.stores.files import SharedPath
 
 # Number of a row's segment, counted from the oldest, while segments are merged.
 SEGMENT = "_segment"
 MAX_SEGMENTS = 12
 CLUSTER_FOLDERS = 16
+MAX_FOLDER_NAME = 60
 
 
 class CommitLog:
@@ -204,7 +205,9 @@ class KeyedTable(Table):
 def _folder_name(value: Column, hashed: bool) -> Column:
     if hashed:
         return F.pmod(F.hash(value), F.lit(CLUSTER_FOLDERS)).cast("string")
-    return F.coalesce(F.nullif(F.url_encode(value.cast("string")), F.lit("")), F.lit("-"))
+    # The column itself stays in the files, so the name need only be valid on any file system.
+    name = F.left(F.url_encode(value.cast("string")), F.lit(MAX_FOLDER_NAME))
+    return F.coalesce(F.nullif(name, F.lit("")), F.lit("-"))
 
 
 def unused_segments(folder: SharedPath) -> list[str]:
@@ -213,4 +216,5 @@ def unused_segments(folder: SharedPath) -> list[str]:
     They are listed for the storage's retention policy, which knows how long readers may run.
     """
     used = {segment["name"] for segment in CommitLog(folder / "_commits").latest().get("segments", [])}
-    return sorted(str(child) for child in folder.children() if child.name.startswith("segment-") and child.name not in used)
+    segments = [child for child in folder.children() if child.name.startswith("segment-")]
+    return sorted(str(segment) for segment in segments if segment.name not in used)

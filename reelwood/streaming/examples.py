@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.operators.forest_scoring import VECTOR, ForestScorer
-from reelwood.operators.forest_training import ForestParams, TrainedForest
+from reelwood.functions.vectors import VECTOR
+from reelwood.operators.scoring.forests import ForestScorer
+from reelwood.operators.training.forest import THOROUGH_FOREST, ForestParams, TrainedForest
 from reelwood.plans.examples import EVIDENCE, TEST_DATASET, TRAINING_DATASET, load_dataset
-from reelwood.plans.file_forests import THOROUGH_FOREST, score_both_ways
+from reelwood.plans.training_runs import score_both_ways
 from reelwood.runtime import run_together
 from reelwood.sources.examples import parse_examples
 from reelwood.sources.tables import Tables
@@ -18,7 +19,9 @@ from reelwood.stores.tables import CommitLog
 from reelwood.streaming.runner import CATCH_UP, Pace, current_state, run_stream
 
 
-def _saved_forest(inputs: Tables, out: Output, store: ModelStore, files: str | None, params: ForestParams) -> TrainedForest | None:
+def _saved_forest(
+    inputs: Tables, out: Output, store: ModelStore, files: str | None, params: ForestParams
+) -> TrainedForest | None:
     """Load the job's forest, which the first start trains, saves and publishes; None without examples."""
     folder = out.folder / "trained"
     saves = CommitLog(folder / "_commits")
@@ -27,7 +30,11 @@ def _saved_forest(inputs: Tables, out: Output, store: ModelStore, files: str | N
         if not train.count:
             return None
         trained, pipeline = TrainedForest.fit(train.examples, train.width, params), folder.new_child("pipeline")
-        run_together(out.spark, lambda: trained.save(str(pipeline)), lambda: store.publish(trained.export(out.spark, "forest")))
+        run_together(
+            out.spark,
+            lambda: trained.pipeline.save(str(pipeline)),
+            lambda: store.publish(trained.export(out.spark, "forest")),
+        )
         saves.add({}, pipeline=pipeline.name)
     return TrainedForest.load(str(folder / saves.latest()["pipeline"]))
 

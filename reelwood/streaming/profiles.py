@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.operators import recommendations
-from reelwood.operators.forest_scoring import ForestScorer
-from reelwood.operators.profiles import check_writes, last_profiles
+from reelwood.operators.features.profiles import check_writes, last_profiles, profile_vectors
+from reelwood.operators.scoring import recommendations
+from reelwood.operators.scoring.forests import ForestScorer
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import run_together
 from reelwood.stores.output import Output
@@ -63,8 +63,9 @@ def stream_recommendations(
     forests = ForestScorer(inputs.models(models).movie_forests())
 
     def refresh(writes: DataFrame, batch: int) -> None:
-        users = recommendations.profile_vectors(last_profiles(check_writes(writes)), "user_key", "write_seq")
-        recommended.upsert(recommendations.best_movies(recommendations.predict_ratings(users, forests), "user_key", 1).drop("rank"), batch)
+        users = profile_vectors(last_profiles(check_writes(writes)), "user_key", "write_seq")
+        best = recommendations.best_movies(recommendations.predict_ratings(users, forests), "user_key", 1)
+        recommended.upsert(best.drop("rank"), batch)
 
     run_stream(inputs.stream("profile_writes", pace.source_options(spark)), out, pace, refresh)
     return current_state(recommended, "user_key string, write_seq bigint, movie_id bigint, predicted_rating double")

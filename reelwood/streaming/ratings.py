@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwood.operators.changes import last_per_key
-from reelwood.operators.ratings import RATING_KEY, counted_ratings, refuse_unknown_movies
-from reelwood.operators.user_features import user_tastes
+from reelwood.operators.features.ratings import RATING_KEY, counted_ratings, refuse_unknown_movies
+from reelwood.operators.features.user_features import user_tastes
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import cached, run_together
 from reelwood.sources.deliveries import LINE_COLUMNS, parse_rating_lines
@@ -76,7 +76,8 @@ def stream_rating_files(
 
     def update(lines: DataFrame, batch: int) -> None:
         if files:
-            lines = number_lines(with_scan_order(lines)).withColumn("line_id", F.col("line_id") + batch * LINE_IDS_PER_BATCH)
+            lines = number_lines(with_scan_order(lines))
+            lines = lines.withColumn("line_id", F.col("line_id") + batch * LINE_IDS_PER_BATCH)
         parsed = refuse_unknown_movies(parse_rating_lines(lines), inputs.movies)
         run_together(
             spark,

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.operators import publish_log
-from reelwood.operators.publish_log import PUBLISH
+from reelwood.operators.models import publish_log
+from reelwood.operators.models.publish_log import PUBLISH
 from reelwood.sources.tables import Tables
 from reelwood.stores.output import Output
 from reelwood.stores.tables import KeyedTable

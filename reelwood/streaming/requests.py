@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwood.files import stage
 from reelwood.functions.columns import utc_date
-from reelwood.operators.forest_scoring import ForestScorer
-from reelwood.operators.serving import RequestAnswerer, sparse_requests
+from reelwood.operators.scoring.forests import ForestScorer
+from reelwood.operators.scoring.serving import RequestAnswerer, sparse_requests
 from reelwood.plans.inputs import Inputs
 from reelwood.plans.scoring import refusals
 from reelwood.runtime import run_together
-from reelwood.stores.files import stage
 from reelwood.stores.output import Output
 from reelwood.stores.tables import KeyedTable
 from reelwood.streaming.runner import CATCH_UP, Pace, current_state, first_deliveries, run_stream
@@ -63,8 +63,8 @@ def stream_prediction_counts(
     def count(requests: DataFrame, batch: int) -> None:
         dated = requests.where(F.isnotnull("requested_at")).withColumn("day", utc_date("requested_at"))
         scored = forests.score(sparse_requests(dated, "day"), ["predicted_label"])
-        added = scored.groupBy("model_id", "day", F.col("predicted_label").alias("label")).agg(F.count("*").alias("requests"))
-        counts.upsert(added, batch)
+        by_day = scored.groupBy("model_id", "day", F.col("predicted_label").alias("label"))
+        counts.upsert(by_day.agg(F.count("*").alias("requests")), batch)
 
     run_stream(_new_requests(inputs, pace), out, pace, count)
     return current_state(counts, "model_id string, day date, label double, requests bigint")

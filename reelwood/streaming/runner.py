@@ -9,8 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwood.runtime import cached, default_settings
-from reelwood.sources.tables import local_rows
+from reelwood.runtime import cached, default_settings, local_rows
 from reelwood.stores.output import Output
 from reelwood.stores.tables import Table
 

@@ -1,4 +1,7 @@
-"""Small input tables full of edge cases. Every row is made up for the tests, and much is damaged on purpose."""
+"""Small input tables full of edge cases.
+
+Every row is made up for the tests, and much is damaged on purpose.
+"""
 
 from __future__ import annotations
 
@@ -21,10 +24,8 @@ def numbered(rows: list[tuple], first: int = 1, step: int = 3) -> list[tuple]:
     return [(first + position * step, *row) for position, row in enumerate(rows)][::-1]
 
 
-MOVIES = [(movie, None, None, None, None, flags(*genres)) for movie, genres in {
-    1: (1,), 2: (1, 19), 3: (), 10: (2, 3), 11: (3,), 110: (4,), 1699: (19,), 500: (5,),
-    **{movie: () for movie in range(200, 239)},
-}.items()]
+_GENRES = {1: (1,), 2: (1, 19), 3: (), 10: (2, 3), 11: (3,), 110: (4,), 500: (5,), 1699: (19,)}
+MOVIES = [(movie, None, None, None, None, flags(*_GENRES.get(movie, ()))) for movie in (*_GENRES, *range(200, 239))]
 
 RATINGS = [
     (-(2**63), 1, 1, 5, at(9)),
@@ -153,7 +154,7 @@ DAMAGED_LIBSVM = [
     "1:1",
 ]
 TRAINING_LINES = [
-    *[f"{1 + (no > 14) + 8 * (no > 29)} 1:{no - 20.5} 2:{no % 3 * 2.5 - 2.5} 3:7 4:{no % 21} 5:{no % 20}" for no in range(45)],
+    *[f"{(1, 2, 10)[no // 15]} 1:{no - 20.5} 2:{no % 3 * 2.5 - 2.5} 3:7 4:{no % 21} 5:{no % 20}" for no in range(45)],
     "  -0   1:+1E0  3:7 7:0 ",
     "0 2:-0 3:7.0 4:1e-999",
 ]
@@ -245,7 +246,7 @@ MODEL_CATALOG = [
     forest("", None, 4, [1.0, 2.0], {}),
     ("line", "linear", None, 3, [], [], 2.5e-4, [2e23, 0.0, -1e7], []),
     ("wide line", "linear", None, 4, [], [], -1.0, [3.0, 0.001, 9.99e-4, 0.335], []),
-    ("twins", "kmeans", None, 3, [], [], 0.0, [], [[2.0, 0.0, 0.0], [0.0, 0.0, 0.0], [0.0, 0.0, 0.0], [-1e7, 0.0, 0.0]]),
+    ("twins", "kmeans", None, 3, [], [], 0.0, [], [[x, 0.0, 0.0] for x in (2.0, 0.0, 0.0, -1e7)]),
     ("single", "kmeans", None, 3, [], [], 0.0, [], [[5.0, 5.0, 5.0]]),
     ("flat", "kmeans", None, 2, [], [], 0.0, [], [[0.0, 0.0], [2.0, 0.0]]),
 ]
@@ -255,7 +256,7 @@ def leaf(model: str, tree: int, node: int, prediction: float, *stats: float) ->
     return (model, tree, node, "leaf", -1, [], -1, -1, prediction, list(stats))
 
 
-def split(model: str, tree: int, node: int, kind: str, feature: int, values: list[float], left: int, right: int) -> tuple:
+def split(model: str, tree: int, node: int, kind: str, feature: int, values: list, left: int, right: int) -> tuple:
     return (model, tree, node, kind, feature, values, left, right, 0.0, [1.0] * (3 if model == "movie-10" else 2))
 
 
@@ -274,7 +275,7 @@ TREE_NODES = [
     leaf("movie-3", 0, 1, 1.0, 0.0, 1.0),
     leaf("movie-3", 0, 2, 1.0, 1.0, 1.0 + 1e-10),
     leaf("movie-500", 0, 0, 0.0, 8.0),
-    *[split("a/b c", 0, 2 * level, "numeric", 0, [level - 9.0], 2 * level + 1, 2 * level + 2) for level in range(DEEP_LEVELS)],
+    *[split("a/b c", 0, no, "numeric", 0, [no / 2 - 9], no + 1, no + 2) for no in range(0, 2 * DEEP_LEVELS, 2)],
     *[leaf("a/b c", 0, 2 * level + 1, level % 2, level, 20.0) for level in range(DEEP_LEVELS)],
     leaf("a/b c", 0, 2 * DEEP_LEVELS, 0.0, 1.0, 0.0),
     split("a/b c", 1, 0, "categoric", 1, [2.0, 1.0], 2, 1),
@@ -284,7 +285,16 @@ TREE_NODES = [
     leaf("", 1, 0, 0.0, 3.0, 1.0),
 ]
 
-_PAYLOADS = ["", "2:4,1:0", "2:-0", "2:5,1:3,1800:1", "2:4.5,8:1,0:7,1820:1,5:2e23", "1:500", f"{HUGE_ID}:1", LONG_PROFILE]
+_PAYLOADS = [
+    "",
+    "2:4,1:0",
+    "2:-0",
+    "2:5,1:3,1800:1",
+    "2:4.5,8:1,0:7,1820:1,5:2e23",
+    "1:500",
+    f"{HUGE_ID}:1",
+    LONG_PROFILE,
+]
 
 SCORE_REQUESTS = numbered(
     [
@@ -326,9 +336,11 @@ DAMAGED_TREES = [
     "0,.,leaf,0,stats,2:-1",
     f"0,.,leaf,{'9' * 400},stats,1",
 ]
+LINEAR_ARGS = ["1,2,3,4", "1", None, "1,x", "1,1e999"]
+KMEANS_ARGS = ["1,1,5", "02,3,2,0,0,0,0,0", "0,3", "2,2,1", "1.5,2,1,1,1", f"{HUGE_ID},{HUGE_ID},1", "1"]
 
 
-def publish(txn: int, model: str, minutes: float, *trees: str | None, verbs: tuple[str, ...] = ("commit",)) -> list[tuple]:
+def publish(txn: int, model: str, minutes: float, *trees: str | None, verbs: tuple = ("commit",)) -> list[tuple]:
     commands = [*[("forest_add", tree) for tree in trees], *[(verb, None) for verb in verbs]]
     return [(txn, model, verb, args, at(minutes)) for verb, args in commands]
 
@@ -343,12 +355,9 @@ MODEL_COMMANDS = numbered(
         *publish(6, "movie-10", 0),
         *publish(1, "", -5000, f"0,.,numeric,{HUGE_ID - 1},0,.l,leaf,0,stats,1,.r,leaf,0,stats,0:1"),
         *publish(7, "line", 0, f"0,{STUMP}"),
-        *[command for no, tree in enumerate(DAMAGED_TREES) for command in publish(100 + no, "a/b c", 0, f"9,{STUMP}", tree)],
-        *[(200 + no, "line", "linear_set", args, at(no)) for no, args in enumerate(["1,2,3,4", "1", None, "1,x", "1,1e999"])],
-        *[
-            (300 + no, "twins", "kmeans_set", args, at(no))
-            for no, args in enumerate(["1,1,5", "02,3,2,0,0,0,0,0", "0,3", "2,2,1", "1.5,2,1,1,1", f"{HUGE_ID},{HUGE_ID},1", "1"])
-        ],
+        *[row for no, tree in enumerate(DAMAGED_TREES) for row in publish(100 + no, "a/b c", 0, f"9,{STUMP}", tree)],
+        *[(200 + no, "line", "linear_set", args, at(no)) for no, args in enumerate(LINEAR_ARGS)],
+        *[(300 + no, "twins", "kmeans_set", args, at(no)) for no, args in enumerate(KMEANS_ARGS)],
         *[(400, "flat", "kmeans_set", "1,1,5", at(0))] * 2,
     ]
 )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelwood.sources.tables import SCHEMAS
+from reelwood.schemas import SCHEMAS
 
 
 def arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:

@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelwood.sources.tables import SCHEMAS
+from reelwood.schemas import SCHEMAS
 
 
 def sql_result(tables: str, sql: str) -> pa.Table:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from reelwood.sources.tables import SCHEMAS
+from reelwood.schemas import SCHEMAS
 from tests import awkward_rows, sessions
 from tests.building import write_tables
+from tests.runs import Runs
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +46,16 @@ def empty_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
 
 
+@pytest.fixture(scope="module", params=["medium_tables", "awkward_tables", "empty_tables"])
+def runs(
+    request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Iterator[Runs]:
+    """The test module's ``JOBS``, run on one folder of tables."""
+    started = Runs(spark, request.getfixturevalue(request.param), request.module.JOBS, tmp_path_factory.mktemp("runs"))
+    yield started
+    started.close()
+
+
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")

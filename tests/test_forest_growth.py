@@ -1,0 +1,95 @@
+"""Trees grown from sparse entries split as an exhaustive search would, wherever they are grown."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from reelwood.operators.scoring.forests import ForestScorer
+from reelwood.operators.training.forest_growth import Growth
+from reelwood.operators.training.movie_forests import MovieForests
+from reelwood.operators.training.tree_growing import NO_CUT, Bins, Sample, bootstrap_weights, grow_tree
+from reelwood.runtime import ENTRIES_PER_FIT
+from tests import sessions
+from tests.building import frame
+from tests.comparison import assert_same_rows, rows_of
+
+CLASSES = 3
+
+
+def made_up_rows(seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mostly zero features of either sign, and a noisy class that depends on three of them."""
+    generator = np.random.default_rng(seed)
+    features = generator.integers(-4, 6, (count, 8)) * (generator.random((count, 8)) < 0.4) / 2
+    signal = (features[:, 0] > 0).astype(int) + (features[:, 1] + features[:, 2] < 0)
+    return features, np.where(generator.random(count) < 0.1, generator.integers(0, CLASSES, count), signal)
+
+
+def impurity(classes: np.ndarray, weights: np.ndarray, *parts: np.ndarray) -> float:
+    counts = [np.bincount(classes[part], weights[part], CLASSES) for part in parts]
+    return sum(count.sum() - (count**2).sum() / max(count.sum(), 1) for count in counts)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_every_split_is_the_best_of_all_thresholds(seed: int) -> None:
+    features, classes = made_up_rows(seed, 300)
+    owners, columns = features.nonzero()
+    bins = Bins.find(columns + 1, features[owners, columns], 32)
+    weights = bootstrap_weights(np.arange(len(classes)), seed)
+    entry_bins = bins.assign(columns + 1, features[owners, columns])
+    sample = Sample(classes, np.bincount(owners, minlength=len(classes)), entry_bins, bins, weights)
+
+    members = {0: weights > 0}
+    for depth, level in enumerate(grow_tree(0, sample, CLASSES, max_depth=4)):
+        for number, cut_bin, stats in zip(level.numbers, level.cut_bins, level.stats):
+            rows = members.pop(number)
+            assert stats.tolist() == np.bincount(classes[rows], weights[rows], CLASSES).tolist()
+            lefts = [column <= threshold for column in features.T for threshold in set(column)]
+            best = min(impurity(classes, weights, rows & left, rows & ~left) for left in lefts)
+            if cut_bin == NO_CUT:
+                assert depth == 4 or best == pytest.approx(impurity(classes, weights, rows))
+                continue
+            left = features[:, bins.feature_id[cut_bin] - 1] <= bins.cut[cut_bin]
+            assert impurity(classes, weights, rows & left, rows & ~left) == pytest.approx(best)
+            members[2 * number + 1], members[2 * number + 2] = rows & left, rows & ~left
+    assert not members
+
+
+def test_a_continuous_feature_gets_bins_of_equal_weight() -> None:
+    values = np.random.default_rng(0).exponential(size=31_000)
+    ids = np.ones(len(values), dtype=np.int64)
+    assert np.bincount(Bins.find(ids, values, 32).assign(ids, values)).tolist() == [1000] * 31
+
+
+def test_bootstrap_samples_are_poisson_and_differ_between_trees() -> None:
+    first, second = (bootstrap_weights(np.arange(200_000), tree_no) for tree_no in (0, 1))
+    assert (first.mean(), first.var(), np.corrcoef(first, second)[0, 1]) == pytest.approx((1, 1, 0), abs=0.02)
+
+
+def movie_examples(spark: SparkSession) -> DataFrame:
+    """Two ordinary movies, one whose example has no features, and one without a training example."""
+    rows = [(3, 0, "train", 2.0, [], []), (4, 0, "test", 5.0, [1], [1.0])]
+    for movie_id in (1, 2):
+        for key, (features, class_no) in enumerate(zip(*made_up_rows(movie_id, 400))):
+            ids, split = features.nonzero()[0], "train" if key % 5 else "test"
+            rows.append((movie_id, key, split, class_no * 2.0, (ids + 1).tolist(), features[ids].tolist()))
+    columns = "split string, label double, feature_ids array<bigint>, feature_values array<double>"
+    return frame(spark, rows, f"movie_id bigint, example_key bigint, {columns}").selectExpr("*", "8 AS width")
+
+
+def test_forests_are_the_same_in_one_task_and_across_the_cluster(spark: SparkSession) -> None:
+    growth = Growth(trees=4, max_depth=3)
+    in_tasks = MovieForests.fit(movie_examples(spark), growth)
+    without_room = sessions.with_settings(spark, {ENTRIES_PER_FIT.key: 0})
+    across_cluster = MovieForests.fit(movie_examples(without_room).repartition(5), growth)
+    assert_same_rows(across_cluster.export().nodes, in_tasks.export().nodes)
+    assert rows_of(in_tasks.export().nodes.select("kind").distinct()) == [("categoric",), ("leaf",)]
+
+    coded, raw = (
+        ForestScorer(models).score(movie_examples(spark), ["predicted_label", "probabilities"], on="movie_id")
+        for models in (in_tasks.export(), in_tasks.as_grown())
+    )
+    assert_same_rows(coded, raw)
+    assert coded.count() == movie_examples(spark).count()
+    assert coded.where("split = 'test'").selectExpr("avg(int(label = predicted_label))").first()[0] > 0.8

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
 
 from reelwood.plans import (
     clustering,
@@ -31,6 +30,8 @@ from reelwood.plans import (
     regression_sql,
     scoring,
     scoring_sql,
+    text_import,
+    text_import_sql,
     training_sets,
     training_sets_sql,
 )
@@ -40,10 +41,10 @@ from reelwood.streaming.ratings import stream_rating_files, stream_user_features
 from reelwood.streaming.registry import stream_model_registry
 from reelwood.streaming.requests import stream_prediction_counts, stream_serve_requests
 from tests.comparison import assert_same_rows, sql_result
-
-Job = Callable[[SparkSession, str], DataFrame]
+from tests.runs import JOBS_AT_A_TIME, Job
 
 EXPECTED_SQL = {
+    text_import.import_text_files: text_import_sql.IMPORTED_LINE_COUNTS,
     ingest.ingest_rating_files: ingest_sql.INGEST_RATING_FILES,
     ingest.ingest_viewer_files: ingest_sql.INGEST_VIEWER_FILES,
     ingest.ingest_occupation_files: ingest_sql.INGEST_OCCUPATION_FILES,
@@ -102,6 +103,7 @@ EXPECTED_SQL = {
     evaluation.movie_forest_test_error: evaluation_sql.MOVIE_FOREST_TEST_ERROR,
     evaluation.forest_error_by_tree_count: evaluation_sql.FOREST_ERROR_BY_TREE_COUNT,
     evaluation.forest_leaf_recount: evaluation_sql.FOREST_LEAF_RECOUNT,
+    evaluation.forest_score_examples: evaluation_sql.EXAMPLE_PREDICTIONS,
     evaluation.forest_confusion: evaluation_sql.FOREST_CONFUSION,
     stream_profile_store: final_state_sql.PROFILES_WITH_WRITE_COUNTS,
     stream_recommendations: final_state_sql.RECOMMENDED_MOVIES,
@@ -119,7 +121,6 @@ CASES = {
     "empty": ("spark", "empty_tables"),
     "awkward_without_broadcasts": ("cramped_spark", "awkward_tables"),
 }
-JOBS_AT_A_TIME = 6
 
 
 @pytest.fixture(scope="module", params=CASES)
