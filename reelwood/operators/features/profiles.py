@@ -39,4 +39,4 @@ def last_profiles(checked: DataFrame) -> DataFrame:
 def computed_profiles(raters: DataFrame) -> DataFrame:
     """Each rater's features as a profile under the key that requests use for the user."""
     key = F.concat(F.lit("user-"), F.col("user_id").cast("string"), F.lit("-profile"))
-    return raters.select("user_id", key.alias("user_key"), feature_text(",").alias("profile"))
+    return raters.select(key.alias("user_key"), feature_text(",").alias("profile"))

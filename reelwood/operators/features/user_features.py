@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwood.functions.numbers import two_decimals
-from reelwood.functions.vectors import entries
 from reelwood.operators.features.viewers import ATTRIBUTES
 from reelwood.operators.joins import lookup
 
@@ -45,10 +44,19 @@ class FeatureLayout:
     def count_id(self) -> int:
         return self.base + COUNT_OFFSET
 
+    @property
+    def width(self) -> int:
+        """The highest feature id."""
+        return self.count_id + GENRES
+
     @property
     def taste_ids(self) -> range:
         """The ids of the number of ratings and of the genre averages."""
-        return range(self.count_id, self.count_id + 1 + GENRES)
+        return range(self.count_id, self.width + 1)
+
+    def descriptive_ids(self) -> Column:
+        """The ids of all features other than ratings, as an array."""
+        return F.concat(id_array(self.attribute_ids), id_array(self.taste_ids))
 
     def require_room_for(self, movies: DataFrame) -> None:
         """Stop before a movie's ratings could be mistaken for another feature."""
@@ -72,8 +80,8 @@ class FeatureLayout:
 
     def dictionary(self, movies: DataFrame) -> DataFrame:
         """Every feature id with its kind and the movie_id or genre_no that it stands for."""
-        reserved = F.explode(F.concat(id_array(self.attribute_ids), id_array(self.taste_ids)))
-        ids = movies.select(F.col("movie_id").alias("feature_id")).union(movies.sparkSession.range(1).select(reserved))
+        reserved = movies.sparkSession.range(1, numPartitions=1).select(F.explode(self.descriptive_ids()))
+        ids = movies.select(F.col("movie_id").alias("feature_id")).union(reserved)
         feature_id = F.col("feature_id")
         return ids.select(
             feature_id,
@@ -91,32 +99,32 @@ def id_array(ids: range) -> Column:
 
 
 def _with_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Gather each user's ratings of known movies in one task, with the genre flags as one integer.
-
-    ``ratings`` has one row per user and movie. Grouping alone would shuffle a partial row of 19
-    sums for nearly every rating.
-    """
+    """The ratings of known movies, one per user and movie, with the genre flags as one integer."""
     bits = " + ".join(f"shiftleft(genre_flags[{genre}], {genre})" for genre in range(GENRES))
     genres = movies.selectExpr("movie_id", f"{bits} AS genres")
-    return lookup(ratings.select("user_id", "movie_id", "rating"), genres, ["movie_id"]).repartition("user_id")
+    return lookup(ratings.select("user_id", "movie_id", "rating"), genres, ["movie_id"])
 
 
-def _taste() -> list[Column]:
-    # Doubles hold these sums exactly, and an absurd delivered rating cannot overflow them.
+def _per_user(rated: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per user: the aggregates, the number of ratings and the genre_sums.
+
+    Repartitioning first shuffles plain ratings; grouping alone would shuffle a partial row of 19
+    sums for nearly every one. Doubles hold the sums exactly, and an absurd rating cannot overflow them.
+    """
     sums = ", ".join(f"sum(double(getbit(genres, {genre}) * rating))" for genre in range(GENRES))
-    return [F.count("*").alias("ratings"), F.expr(f"array({sums})").alias("genre_sums")]
+    taste = [F.count("*").alias("ratings"), F.expr(f"array({sums})").alias("genre_sums")]
+    return rated.repartition("user_id").groupBy("user_id").agg(*aggregates, *taste)
 
 
 def user_tastes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user, the number of ratings, the genre_sums and the genre_averages."""
-    tastes = _with_genres(ratings, movies).groupBy("user_id").agg(*_taste())
-    return tastes.withColumn("genre_averages", genre_averages())
+    return _per_user(_with_genres(ratings, movies)).withColumn("genre_averages", genre_averages())
 
 
 def gather_raters(ratings: DataFrame, movies: DataFrame, attributes: DataFrame) -> DataFrame:
     """One rater row per user who has rated a known movie."""
     rated = F.sort_array(F.collect_list(F.struct("movie_id", "rating", "genres"))).alias("rated")
-    return _with_genres(ratings, movies).groupBy("user_id").agg(rated, *_taste()).join(attributes, "user_id", "left")
+    return _per_user(_with_genres(ratings, movies), rated).join(attributes, "user_id", "left")
 
 
 def genre_averages() -> Column:
@@ -129,29 +137,41 @@ def if_viewer(array: Column) -> Column:
     return F.when(F.isnotnull("age"), array).otherwise(F.array())
 
 
-def given_features(layout: FeatureLayout = STANDARD_LAYOUT, value_type: str = "double") -> tuple[Column, Column]:
+def given_features(value_type: str = "double") -> tuple[Column, Column]:
     """Ids and values of a rater's ratings and attributes: the features that are not derived."""
     values = f"array<{value_type}>"
     return (
-        F.concat("rated.movie_id", if_viewer(id_array(layout.attribute_ids))),
+        F.concat("rated.movie_id", if_viewer(id_array(STANDARD_LAYOUT.attribute_ids))),
         F.concat(F.col("rated.rating").cast(values), if_viewer(F.array(*ATTRIBUTES).cast(values))),
     )
 
 
-def with_feature_vector(raters: DataFrame, layout: FeatureLayout = STANDARD_LAYOUT) -> DataFrame:
-    """Add all of a rater's features as feature_ids and feature_values, unrounded, zeros included."""
-    ids, values = given_features(layout)
+def with_feature_vector(raters: DataFrame, *, as_written: bool = False) -> DataFrame:
+    """Add all of a rater's features as feature_ids and feature_values, zeros included.
+
+    Genre averages are unrounded, or with ``as_written`` what a training line or profile says.
+    """
+    ids, values = given_features()
+    averages = F.transform(genre_averages(), two_decimals).cast("array<double>") if as_written else genre_averages()
     return raters.withColumns(
         {
-            "feature_ids": F.concat(ids, id_array(layout.taste_ids)),
-            "feature_values": F.concat(values, F.array(F.col("ratings").cast("double")), genre_averages()),
+            "feature_ids": F.concat(ids, id_array(STANDARD_LAYOUT.taste_ids)),
+            "feature_values": F.concat(values, F.array(F.col("ratings").cast("double")), averages),
         }
     )
 
 
-def feature_rows(raters: DataFrame, layout: FeatureLayout = STANDARD_LAYOUT) -> DataFrame:
-    """One row of user_id, feature_id and value per feature of each rater."""
-    return with_feature_vector(raters, layout).select("user_id", entries())
+def feature_rows(
+    ratings: DataFrame, movies: DataFrame, attributes: DataFrame, layout: FeatureLayout = STANDARD_LAYOUT
+) -> DataFrame:
+    """One row of user_id, feature_id and value per feature of each user who has rated a known movie."""
+    rated = _with_genres(ratings, movies)
+    entries = F.arrays_zip(
+        layout.descriptive_ids(), F.concat(F.array(*ATTRIBUTES, "ratings").cast("array<double>"), genre_averages())
+    )
+    described = _per_user(rated).join(attributes, "user_id", "left")
+    described = described.select("user_id", F.inline(entries).alias("feature_id", "value")).where(F.isnotnull("value"))
+    return described.union(rated.select("user_id", "movie_id", "rating"))
 
 
 def descriptive_features() -> Column:
@@ -162,7 +182,7 @@ def descriptive_features() -> Column:
 
 def feature_text(separator: str) -> Column:
     """All of a rater's features as ``id:value``, ids ascending; genre averages have two decimals."""
-    ids, values = given_features(value_type="string")
+    ids, values = given_features("string")
     texts = F.zip_with(
         F.concat(ids, id_array(STANDARD_LAYOUT.taste_ids)).cast("array<string>"),
         F.concat(values, F.array(F.col("ratings").cast("string")), F.transform(genre_averages(), two_decimals)),

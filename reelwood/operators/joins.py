@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from reelwood.runtime import BROADCAST_BYTES
+from reelwood.operators.sizes import fits_in_broadcast, is_tiny
 
 # A key outside the thousand commonest holds under a thousandth of the rows and needs no salt.
 MAX_HOT_KEYS = 1000
@@ -17,37 +16,20 @@ MIN_ROWS_PER_SALT = 100
 AS_OF_SALTS = 32
 
 
-def _bytes_sql(value: str, data_type: DataType, depth: int = 0) -> str:
-    if isinstance(data_type, StringType):
-        return f"(16L + coalesce(octet_length({value}), 0))"
-    if isinstance(data_type, StructType):
-        return " + ".join(_bytes_sql(f"{value}.`{field.name}`", field.dataType, depth) for field in data_type)
-    if not isinstance(data_type, ArrayType):
-        return "8L"
-    if isinstance(data_type.elementType, (StringType, StructType, ArrayType)):
-        item = _bytes_sql(f"item{depth}", data_type.elementType, depth + 1)
-        return f"coalesce(aggregate({value}, 24L, (bytes{depth}, item{depth}) -> bytes{depth} + {item}), 8L)"
-    return f"(24L + 8L * coalesce(array_size({value}), 0))"
-
-
-def row_bytes(schema: StructType) -> Column:
-    """The size of a row in memory, counting its strings and arrays in full."""
-    return F.expr(" + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in schema))
-
-
-def measured_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of all rows; file sizes can understate it a hundredfold."""
-    return rows.agg(F.sum(row_bytes(rows.schema))).collect()[0][0] or 0
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a table that is usually small and has few rows per key.
 
-    The table is measured, and broadcast if it is within the limit; else the join is salted.
+    The table is broadcast if its size is within the limit; else the join is salted.
     """
-    if measured_bytes(table) <= BROADCAST_BYTES.of(table.sparkSession):
+    if fits_in_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    # Without the hint, Spark would still broadcast a large table whose files are small.
+    return salted_join(rows, table.hint("merge"), on, how)
+
+
+def _hot_keys(rows: DataFrame, key: Column, salts: int) -> list[int]:
+    counts = rows.groupBy(key.alias("key")).count().where(F.col("count") >= salts * MIN_ROWS_PER_SALT)
+    return [row.key for row in counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,11 +38,9 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     Null counts as a key. The salt is a hash of the row, so a retried task sends every row the same
     way; exact copies of a row share a salt and are best removed beforehand.
     """
-    spark = rows.sparkSession
+    spark, key = rows.sparkSession, F.xxhash64(*on)
     salts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    key = F.xxhash64(*on)
-    counts = rows.groupBy(key.alias("key")).count().where(F.col("count") >= salts * MIN_ROWS_PER_SALT)
-    hot = [row.key for row in counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    hot = [] if is_tiny(table) else _hot_keys(rows, key, salts)
     if not hot:
         return rows.join(table, list(on), how)
     # Keys of unlike types would hash apart although they join.

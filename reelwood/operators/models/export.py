@@ -128,9 +128,14 @@ def tree_outlines(models: Models) -> DataFrame:
 
 
 def tree_lines(nodes: DataFrame) -> DataFrame:
-    """Per model_id and tree_no, the tree as one ``line``."""
-    line = F.concat_ws(",", F.col("tree_no").cast("string"), F.transform("nodes", node_text))
-    return _trees(nodes).select(*_TREE, line.alias("line"))
+    """Per model_id and tree_no, the tree as one ``line``. Nodes that bring their ``path`` need no traversal."""
+    if "path" in nodes.columns:
+        # A node's text starts with its path, so the sorted texts are in pre-order.
+        texts = nodes.select(*_TREE, node_text(F.struct("*")).alias("text"))
+        trees = texts.groupBy(*_TREE).agg(F.sort_array(F.collect_list("text")).alias("texts"))
+    else:
+        trees = _trees(nodes).withColumn("texts", F.transform("nodes", node_text))
+    return trees.select(*_TREE, F.concat_ws(",", F.col("tree_no").cast("string"), "texts").alias("line"))
 
 
 def flat_args() -> Column:

@@ -17,8 +17,9 @@ from pyspark.sql.types import StructType
 
 from reelwood.files import stage
 from reelwood.operators.batches import runs
-from reelwood.operators.joins import lookup, measured_bytes, row_bytes
-from reelwood.runtime import BROADCAST_BYTES, ROWS_PER_GROUP, cached
+from reelwood.operators.joins import lookup
+from reelwood.operators.sizes import fits_in_broadcast, row_bytes
+from reelwood.runtime import BROADCAST_BYTES, ROWS_PER_GROUP
 
 # Numbers that a task holds at once; a batch is evaluated in pieces to stay within this.
 MAX_CELLS = 4_000_000
@@ -40,26 +41,23 @@ Meeting = Callable[[list[Any], Iterator[pa.RecordBatch]], Iterator[Columns]]
 class ModelSet:
     """Models, each given as the rows of ``parts`` that share a model_id, ready to meet any rows.
 
-    The parts are measured once. Within the broadcast limit they go to every executor and rows are
-    handled where they are read. Beyond it they are staged, and rows and models are shuffled to
-    meet in groups of bounded size. Either way a task calls ``load`` on the parts of one model.
+    Unless the caller knows that they fit, the parts are staged and their size is checked. Within
+    the broadcast limit they go to every executor and rows are handled where they are read. Beyond
+    it, rows and models are shuffled to meet in groups of bounded size. Either way a task calls
+    ``load`` on the parts of one model.
     """
 
-    def __init__(self, parts: DataFrame, load: Callable[[pa.Table], LoadedModel], size: int | None = None) -> None:
+    def __init__(
+        self, parts: DataFrame, load: Callable[[pa.Table], LoadedModel], *, known_to_fit: bool = False
+    ) -> None:
         self._spark, self._schema, self._load = parts.sparkSession, parts.schema, load
-        if size is None:
-            with cached(parts):
-                self._hold(parts, measured_bytes(parts))
-        else:
-            self._hold(parts, size)
-
-    def _hold(self, parts: DataFrame, size: int) -> None:
-        self._size, self._table, self._shared, self._staged = size, None, None, None
-        if size <= BROADCAST_BYTES.of(self._spark):
+        self._table = self._shared = self._staged = None
+        parts = parts if known_to_fit else stage(parts)
+        if known_to_fit or fits_in_broadcast(parts):
             self._table = parts.toArrow().sort_by("model_id").combine_chunks()
             self._shared = self._spark.sparkContext.broadcast(self._table)
         else:
-            self._staged = stage(parts)
+            self._staged = parts
 
     @property
     def parts(self) -> DataFrame:
@@ -75,8 +73,8 @@ class ModelSet:
         return pc.any(self._table[flag], min_count=0).as_py()
 
     def updated(self, parts: DataFrame) -> ModelSet:
-        """The same models with other numbers in them, which need no measuring."""
-        return ModelSet(parts, self._load, self._size)
+        """The same models with other numbers in them, and so of the same size."""
+        return ModelSet(parts, self._load, known_to_fit=self._staged is None)
 
     def apply(
         self,

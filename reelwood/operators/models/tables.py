@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from reelwood.operators.sizes import is_tiny
 from reelwood.runtime import local_rows
 from reelwood.schemas import SCHEMAS
 
@@ -84,6 +85,10 @@ class Models:
         nodes = chosen(self.nodes).where(F.col("tree_no") < F.col("trees"))
         return Models(chosen(self.catalog).drop("trees"), nodes.drop("trees"))
 
+    def for_movie(self, movie_id: int | None) -> Models:
+        """One model, marked as predicting the rating of a movie, or of none."""
+        return Models(self.catalog.withColumn("movie_id", F.lit(movie_id).cast("bigint")), self.nodes)
+
     def of_kind(self, kind: str) -> Models:
         return self.where(F.col("kind") == kind)
 
@@ -94,6 +99,10 @@ class Models:
     def general_forests(self) -> Models:
         return self.where((F.col("kind") == "forest") & F.isnull("movie_id"))
 
+    def are_tiny(self) -> bool:
+        """Whether both tables are too small to need measuring before a broadcast."""
+        return is_tiny(self.catalog) and is_tiny(self.nodes)
+
     def levels(self) -> DataFrame:
         """Per model_id and categorical feature_index, its levels."""
         return self.catalog.select("model_id", F.inline("categories"))

@@ -1,6 +1,6 @@
 """The arithmetic of scoring one batch of rows with one forest, inside a task.
 
-All rows descend all trees together, one level per step, as array operations.
+Each split divides all the rows that reach it at once, so the work per row is array arithmetic.
 """
 
 from __future__ import annotations
@@ -24,6 +24,15 @@ def _numbers(nodes: pa.Table, name: str) -> np.ndarray:
     return nodes[name].fill_null(0).to_numpy()
 
 
+def _class_shares(stats: pa.ChunkedArray) -> np.ndarray:
+    """By node and class, the counts divided by their total; a class that a node does not list has 0."""
+    node, count = list_entries(stats)
+    class_index = np.arange(len(node)) - np.searchsorted(node, node)
+    shares = np.zeros((len(stats), class_index.max() + 1))
+    shares[node, class_index] = count / np.bincount(node, count)[node]
+    return shares
+
+
 class Forest:
     """A forest as arrays with one element per node, in which nodes refer to each other by position.
 
@@ -34,62 +43,39 @@ class Forest:
     def __init__(self, nodes: pa.Table) -> None:
         nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
         self.model_id, self.movie_id = nodes["model_id"][0], nodes["movie_id"][0]
-        self._read_links(nodes)
-        self._read_splits(nodes)
-        self._read_leaves(nodes)
-        self.cells_per_row = len(self.feature_ids) + len(self.roots) * len(self.labels)
-
-    def _read_links(self, nodes: pa.Table) -> None:
         self.tree_no, self.node_no = _numbers(nodes, "tree_no"), _numbers(nodes, "node_no")
         self.roots = np.flatnonzero(self.node_no == 0)
-        # Tree and node number as one ascending key, by which a child's position is searched.
-        tree = np.cumsum(self.node_no == 0) << 32
-        sides = [np.searchsorted(tree + self.node_no, tree + _numbers(nodes, side)) for side in ("right_no", "left_no")]
-        self._right_then_left = np.stack(sides, axis=1).ravel()
-
-    def _read_splits(self, nodes: pa.Table) -> None:
-        self._is_split = pc.not_equal(nodes["kind"], "leaf").to_numpy()
-        self._is_categoric = pc.equal(nodes["kind"], "categoric").to_numpy()
-        self.feature_ids, self._column = np.unique(_numbers(nodes, "feature_id"), return_inverse=True)
-        owner, value = list_entries(nodes["split_values"])
-        self._threshold = np.zeros(len(nodes))
-        self._threshold[owner] = value
-        # Infinity ends the categories, so that searching for any finite value stays within them.
-        listed = self._is_categoric[owner]
-        self._categories = np.unique(np.append(value[listed], np.inf))
-        self._going_left = self._pairs(owner[listed], np.searchsorted(self._categories, value[listed]))
-
-    def _read_leaves(self, nodes: pa.Table) -> None:
-        self.prediction = _numbers(nodes, "prediction")
-        owner, count = list_entries(nodes["stats"])
-        class_index = np.arange(len(owner)) - np.searchsorted(owner, owner)
-        self.shares = np.zeros((len(nodes), class_index.max() + 1))
-        self.shares[owner, class_index] = count / np.bincount(owner, count)[owner]
+        self._left, self._right = (self._positions(_numbers(nodes, side)) for side in ("left_no", "right_no"))
+        self._kind, self._split_values = nodes["kind"].to_numpy(), nodes["split_values"].to_numpy()
+        self.feature_ids, self._feature = np.unique(_numbers(nodes, "feature_id"), return_inverse=True)
+        self.prediction, self.shares = _numbers(nodes, "prediction"), _class_shares(nodes["stats"])
         self.labels = np.array(nodes["labels"][0].as_py() or range(self.shares.shape[1]), dtype=float)
+        self.cells_per_row = len(self.feature_ids) + len(self.roots) * len(self.labels)
 
-    def _pairs(self, nodes: np.ndarray, categories: np.ndarray) -> np.ndarray:
-        """One number for each pair of a node and a category."""
-        return nodes * len(self._categories) + categories
+    def _positions(self, node_nos: np.ndarray) -> list[int]:
+        """For each node, where the node with the given number in the same tree stands."""
+        tree = np.cumsum(self.node_no == 0) << 32
+        return np.searchsorted(tree + self.node_no, tree + node_nos).tolist()
 
-    def _is_listed(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
-        categories = np.searchsorted(self._categories, values)
-        return (self._categories[categories] == values) & np.isin(self._pairs(nodes, categories), self._going_left)
+    def _goes_left(self, node: int, values: np.ndarray) -> np.ndarray:
+        if self._kind[node] == "numeric":
+            return values <= self._split_values[node][0]
+        return (values == self._split_values[node][:, None]).any(axis=0)
 
     def descend(self, features: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches, by tree and row; ``features`` has a column per feature id."""
-        rows, width = features.shape
-        reached = np.repeat(self.roots, rows)
-        row_start = np.tile(np.arange(rows) * width, len(self.roots))
-        moving = np.flatnonzero(self._is_split[reached])
-        while moving.size:
-            nodes = reached[moving]
-            values = features.ravel()[row_start[moving] + self._column[nodes]]
-            left = values <= self._threshold[nodes]
-            categoric = np.flatnonzero(self._is_categoric[nodes])
-            left[categoric] = self._is_listed(nodes[categoric], values[categoric])
-            reached[moving] = nodes = self._right_then_left[2 * nodes + left]
-            moving = moving[self._is_split[nodes]]
-        return reached.reshape(len(self.roots), rows)
+        """The leaf reached, by tree and row; ``features`` holds the rows' values of each of the feature_ids."""
+        all_rows = np.arange(features.shape[1])
+        leaves = np.empty((len(self.roots), len(all_rows)), dtype=np.intp)
+        for reached, root in zip(leaves, self.roots):
+            pending = [(root, all_rows)]
+            while pending:
+                node, rows = pending.pop()
+                if self._kind[node] == "leaf":
+                    reached[rows] = node
+                elif rows.size:
+                    left = self._goes_left(node, features[self._feature[node]].take(rows))
+                    pending += [(self._left[node], rows.compress(left)), (self._right[node], rows.compress(~left))]
+        return leaves
 
 
 class Walk:
@@ -99,9 +85,11 @@ class Walk:
         self._forest, self._count = forest, len(batch)
         self._rows, self._ids = list_entries(batch["feature_ids"])
         self._values = batch["feature_values"].flatten().to_numpy()
-        used = np.flatnonzero(np.isin(self._ids, forest.feature_ids))
-        features = np.zeros((len(batch), len(forest.feature_ids)))
-        features[self._rows[used], np.searchsorted(forest.feature_ids, self._ids[used])] = self._values[used]
+        # The entries that no split reads all land in one spare feature.
+        spare = len(forest.feature_ids)
+        feature = pc.index_in(self._ids, pa.array(forest.feature_ids)).fill_null(spare).to_numpy()
+        features = np.zeros((spare + 1, len(batch)))
+        features[feature, self._rows] = self._values
         self._leaves = forest.descend(features)
 
     @cached_property

@@ -52,7 +52,7 @@ class ForestScorer:
     """Prepares forests once and then scores any number of tables or stream batches with them."""
 
     def __init__(self, models: Models) -> None:
-        self._forests = ModelSet(_walkable_nodes(models), Forest)
+        self._forests = ModelSet(_walkable_nodes(models), Forest, known_to_fit=models.are_tiny())
 
     def score(
         self,

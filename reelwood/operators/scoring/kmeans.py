@@ -11,6 +11,7 @@ from reelwood.functions.vectors import TIE_TOLERANCE
 from reelwood.operators.batches import as_lists, as_matrix
 from reelwood.operators.models.model_set import Columns, ModelSet
 from reelwood.operators.models.tables import Models
+from reelwood.operators.sizes import fits_in_broadcast
 from reelwood.schemas import extended
 
 
@@ -55,7 +56,8 @@ class _Centers:
 
 
 def _centers(models: Models, dimension: int) -> ModelSet:
-    return ModelSet(center_rows(models.where(F.col("width") == dimension)), _Centers)
+    centers = center_rows(models.where(F.col("width") == dimension))
+    return ModelSet(centers, _Centers, known_to_fit=fits_in_broadcast(centers))
 
 
 def assign(points: DataFrame, models: Models, dimension: int, tolerance: float = TIE_TOLERANCE) -> DataFrame:

@@ -10,12 +10,25 @@ from reelwood.operators.joins import lookup
 from reelwood.operators.models.tables import Models, for_fitting_widths
 
 
+def _with_prediction(pairs: DataFrame) -> DataFrame:
+    ids, coefficients = F.col("feature_ids"), F.col("coefficients")
+    refusal = F.format_string("a vector of width %d does not fit a model of width %d", "width", F.size(coefficients))
+    prediction = F.when(F.col("width") > F.size(coefficients), F.raise_error(refusal)).otherwise(
+        F.col("intercept") + sparse_dot(ids, F.col("feature_values"), coefficients)
+    )
+    return pairs.withColumn("prediction", prediction).drop("width", "intercept", "coefficients", *VECTOR)
+
+
 def predict(examples: DataFrame, models: Models) -> DataFrame:
     """Each example's ``prediction`` by every linear model that is wide enough; no vector is cut."""
     linear = models.of_kind("linear").catalog.select("model_id", "width", "intercept", "coefficients")
-    prediction = F.col("intercept") + sparse_dot(F.col("feature_ids"), F.col("feature_values"), F.col("coefficients"))
-    pairs = lookup(for_fitting_widths(examples, linear), linear, ["width"])
-    return pairs.withColumn("prediction", prediction).drop("width", "intercept", "coefficients", *VECTOR)
+    return _with_prediction(lookup(for_fitting_widths(examples, linear), linear, ["width"]))
+
+
+def predict_with(examples: DataFrame, models: Models, model_id: str) -> DataFrame:
+    """Each example's ``prediction`` by one linear model; an example that is wider than it is an error."""
+    model = models.catalog.where(F.col("model_id") == model_id).select(F.struct("intercept", "coefficients"))
+    return _with_prediction(examples.withColumn("_model", model.scalar()).select(*examples.columns, "_model.*"))
 
 
 def errors(predictions: DataFrame, models: Models, offered: int) -> DataFrame:

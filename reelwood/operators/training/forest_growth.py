@@ -21,6 +21,7 @@ from reelwood.operators.batches import as_lists, list_entries, runs
 from reelwood.operators.features.feature_statistics import MAX_BINS
 from reelwood.operators.features.indexing import MAX_CATEGORIES
 from reelwood.operators.models.model_set import Columns, ModelSet
+from reelwood.operators.sizes import fits_in_broadcast
 from reelwood.operators.training.tree_growing import (
     NO_CUT,
     Bins,
@@ -35,6 +36,8 @@ from reelwood.runtime import local_rows
 
 # Movies differ a lot in size; several tasks per core let the small ones fill in behind the large.
 TASKS_PER_CORE = 4
+# Entries times trees that one task takes on; a movie with more shares its trees out among several.
+WORK_PER_TASK = 3_000_000
 # A large movie learns from all its rows, but this many entries suffice to place its candidate cuts.
 ENTRIES_FOR_BINS = 1_000_000
 
@@ -91,17 +94,23 @@ def _node_columns(movie_id: int, bins: Bins, levels: Sequence[Level]) -> Columns
     }
 
 
-def grow_in_tasks(train: DataFrame, growth: Growth, movies: int) -> DataFrame:
-    """For movies of a checked, small size: one shuffle deals them out, and tasks grow whole forests."""
+def grow_in_tasks(train: DataFrame, growth: Growth) -> DataFrame:
+    """For movies of a checked, small size: tasks grow whole trees.
+
+    One shuffle deals the movies out. A larger one goes to several tasks, each for a share of its trees.
+    """
 
     def grow(rows: pa.Table) -> pa.Table:
-        bins, classes, levels = _find_bins(rows, growth.max_bins), rows["classes"][0].as_py(), []
-        for tree_no, sample in _samples(rows, bins, range(growth.trees)):
-            levels += grow_tree(tree_no, sample, classes, growth.max_depth)
-        return pa.table(_node_columns(rows["movie_id"][0].as_py(), bins, levels))
+        movie = rows.slice(0, 1).to_pylist()[0]
+        bins, levels = _find_bins(rows, growth.max_bins), []
+        for tree_no, sample in _samples(rows, bins, range(movie["share"], growth.trees, movie["shares"])):
+            levels += grow_tree(tree_no, sample, movie["classes"], growth.max_depth)
+        return pa.table(_node_columns(movie["movie_id"], bins, levels))
 
-    tasks = TASKS_PER_CORE * min(train.sparkSession.sparkContext.defaultParallelism, movies)
-    return stage(train.repartition(tasks, "movie_id").groupBy("movie_id").applyInArrow(grow, GROWN_NODES))
+    shares = F.least(F.ceil(F.col("entries") * growth.trees / WORK_PER_TASK), F.lit(growth.trees))
+    shared = train.withColumn("shares", shares).withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+    tasks, group = TASKS_PER_CORE * train.sparkSession.sparkContext.defaultParallelism, ("movie_id", "share")
+    return stage(shared.repartition(tasks, *group).groupBy(*group).applyInArrow(grow, GROWN_NODES))
 
 
 class _GrowingForest:
@@ -190,7 +199,8 @@ def grow_across_cluster(train: DataFrame, growth: Growth, class_counts: DataFram
     parts = local_rows(train.sparkSession, [], GROWN_NODES).unionByName(headers, allowMissingColumns=True)
     for depth in range(growth.max_depth):
         load = partial(_GrowingForest, trees=growth.trees, depth=depth)
-        forests = ModelSet(parts.drop("stats").withColumn("model_id", F.col("movie_id")), load)
+        so_far = parts.drop("stats").withColumn("model_id", F.col("movie_id"))
+        forests = ModelSet(so_far, load, known_to_fit=fits_in_broadcast(so_far))
         counts = (
             forests.fold(train, _GrowingForest.count, _GrowingForest.counted, _COUNTS, on="movie_id")
             .groupBy(*node, "bin", "class_index")

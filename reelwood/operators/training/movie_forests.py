@@ -21,8 +21,8 @@ from reelwood.operators.features import indexing
 from reelwood.operators.joins import lookup
 from reelwood.operators.models.tables import Models, catalog_rows
 from reelwood.operators.training.forest_growth import Growth, grow_across_cluster, grow_in_tasks
+from reelwood.operators.training.movie_examples import MovieExamples
 from reelwood.operators.training.tree_growing import NO_CUT
-from reelwood.runtime import ENTRIES_PER_FIT
 
 MOVIE_MODEL_PREFIX = "movie-"
 
@@ -31,28 +31,6 @@ def movie_model_id() -> Column:
     return F.concat(F.lit(MOVIE_MODEL_PREFIX), F.col("movie_id").cast("string")).alias("model_id")
 
 
-def entry_total() -> Column:
-    """The aggregate by which a movie's size is measured: its feature entries and labels."""
-    return F.sum(F.size("feature_ids") + 1)
-
-
-def _headers(examples: DataFrame) -> DataFrame:
-    """Per movie: its labels in class order, width, ``total`` of examples, training_examples and entries."""
-    by_label = examples.groupBy("movie_id", "label").agg(
-        F.count("*").alias("examples"),
-        F.count_if(F.col("split") == "train").alias("training_examples"),
-        F.max("width").alias("width"),
-        entry_total().alias("entries"),
-    )
-    return by_label.groupBy("movie_id").agg(
-        indexing.labels_by_frequency().alias("labels"),
-        F.max("width").alias("width"),
-        F.sum("examples").alias("total"),
-        F.sum("training_examples").alias("training_examples"),
-        F.sum("entries").alias("entries"),
-    )
-
-
 def _bare_roots(headers: DataFrame, trees: int) -> DataFrame:
     """Trees of one empty leaf, for the movies that the split left without a training example."""
     return headers.where(F.col("training_examples") == 0).selectExpr(
@@ -75,16 +53,15 @@ class MovieForests:
     levels: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, growth: Growth) -> MovieForests:
-        """A forest for each movie_id, learned from the examples of its ``split`` 'train'.
+    def fit(cls, examples: MovieExamples, growth: Growth) -> MovieForests:
+        """A forest for each movie, learned from the examples of its ``split`` 'train'.
 
-        Labels and categorical features are indexed over both splits. An ``example_key`` tells the
-        examples apart; the same examples and keys give the same forests on any cluster.
+        Labels and categorical features are indexed over both splits. The same examples and keys
+        give the same forests on any cluster.
         """
-        headers = stage(_headers(examples))
-        movies, largest = headers.agg(F.count("*"), F.max("entries")).collect()[0]
+        headers = examples.headers
         sizes = headers.select("movie_id", "labels", "entries", F.size("labels").alias("classes"))
-        train = lookup(examples.where(F.col("split") == "train"), sizes, ["movie_id"]).select(
+        train = lookup(examples.rows.where(F.col("split") == "train"), sizes, ["movie_id"]).select(
             "movie_id",
             *VECTOR,
             (F.array_position("labels", F.col("label")) - 1).alias("class_index"),
@@ -92,15 +69,15 @@ class MovieForests:
             "entries",
             F.xxhash64(F.lit(growth.seed), "example_key").alias("draw"),
         )
-        if largest <= ENTRIES_PER_FIT.of(examples.sparkSession):
-            grown = grow_in_tasks(train, growth, movies)
-        else:
+        if examples.large_movies():
             grown = grow_across_cluster(train, growth, sizes.select("movie_id", "classes"))
+        else:
+            grown = grow_in_tasks(train, growth)
 
         # A feature that no tree reads needs no codes.
         splits = grown.where(F.col("cut_bin") != NO_CUT).selectExpr("movie_id", "feature_id - 1 AS feature_index")
-        used = stage(splits.distinct().join(headers.select("movie_id", "total"), "movie_id"))
-        levels = stage(indexing.chosen_levels(examples, "movie_id", used, growth.max_categories).drop("counts"))
+        used = stage(splits.distinct().join(headers.selectExpr("movie_id", "examples AS total"), "movie_id"))
+        levels = stage(indexing.chosen_levels(examples.rows, "movie_id", used, growth.max_categories).drop("counts"))
         return cls(headers, grown.unionByName(_bare_roots(headers, growth.trees)), levels)
 
     def as_grown(self) -> Models:
@@ -125,6 +102,8 @@ class MovieForests:
             movie_model_id(),
             F.col("tree_no").cast("int"),
             F.col("node_no").cast("int"),
+            # Counted from 1, a node's number spells its turns in binary.
+            F.expr("concat('.', translate(substring(bin(node_no + 1), 2), '01', 'lr'))").alias("path"),
             F.when(is_leaf, "leaf").when(is_numeric, "numeric").otherwise("categoric").alias("kind"),
             F.col("feature_index").cast("int"),
             split_values.alias("split_values"),

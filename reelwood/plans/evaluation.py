@@ -18,13 +18,10 @@ from reelwood.sources.examples import read_examples
 def _scored_raters(inputs: Inputs, models: str | None, answer: str) -> tuple[DataFrame, Models]:
     """Every movie forest's answer for each rater of its movie, and the movie forests."""
     forests = inputs.models(models).movie_forests()
-    raters, movies, scorer = run_together(
-        inputs.spark,
-        lambda: inputs.raters,
-        lambda: STANDARD_LAYOUT.movie_ids(forests.catalog),
-        lambda: ForestScorer(forests),
+    movies, scorer = run_together(
+        inputs.spark, lambda: STANDARD_LAYOUT.movie_ids(forests.catalog), lambda: ForestScorer(forests)
     )
-    return scorer.score(training_vectors(raters, movies), ["model_id", answer], on="movie_id"), forests
+    return scorer.score(training_vectors(inputs.raters, movies), ["model_id", answer], on="movie_id"), forests
 
 
 def movie_forest_test_error(spark: SparkSession, tables: str, *, models: str | None = None) -> DataFrame:

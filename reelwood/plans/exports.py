@@ -37,9 +37,14 @@ def publish_flat_models(
     return published.select("model_id", "kind", "args")
 
 
-def publish_saved_model(spark: SparkSession, *, saved: str, name: str, models: str) -> DataFrame:
-    """Publish a forest, pipeline, linear regression or k-means model that Spark ML has ``saved``."""
-    exported = export_model(spark, load_model(SharedPath(spark, saved)), name)
+def publish_saved_model(
+    spark: SparkSession, *, saved: str, name: str, models: str, movie: int | None = None
+) -> DataFrame:
+    """Publish a forest, pipeline, linear regression or k-means model that Spark ML has ``saved``.
+
+    A forest that is published for a ``movie`` takes part in recommendations.
+    """
+    exported = export_model(spark, load_model(SharedPath(spark, saved)), name).for_movie(movie)
     return ModelStore(SharedPath(spark, models)).publish(exported).catalog.select("model_id", "kind", "width", "labels")
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from reelwood.files import stage
 from reelwood.operators.changes import merge_changes
-from reelwood.operators.features import ratings, user_features
+from reelwood.operators.features import ratings
 from reelwood.operators.features.feature_statistics import feature_arity
 from reelwood.operators.features.indexing import MAX_CATEGORIES
-from reelwood.operators.features.user_features import STANDARD_LAYOUT, FeatureLayout
+from reelwood.operators.features.user_features import STANDARD_LAYOUT, FeatureLayout, feature_rows
 from reelwood.operators.features.viewers import invalid_viewers
 from reelwood.plans.ingest import last_delivered
 from reelwood.plans.inputs import Inputs
@@ -59,7 +59,7 @@ def user_genre_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def user_features_long(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write each rater's ratings, attributes, count and genre averages as one table of features."""
-    return Output(spark, output).write("user_features", user_features.feature_rows(Inputs(spark, tables).raters))
+    return Output(spark, output).write("user_features", Inputs(spark, tables).user_features)
 
 
 def user_features_grown_catalog(
@@ -70,10 +70,10 @@ def user_features_grown_catalog(
     delivered = last_delivered(parse_movie_lines(delivered_lines(inputs, "movies", files)), ["movie_id"])
     movies = stage(merge_changes(inputs.movies, delivered, ["movie_id"]).select("movie_id", "genre_flags"))
     layout = FeatureLayout.above(movies)
-    raters = user_features.gather_raters(ratings.last_ratings(inputs.read("ratings")), movies, inputs.viewer_attributes)
+    rows = feature_rows(inputs.last_ratings, movies, inputs.viewer_attributes, layout)
     features, _ = run_together(
         spark,
-        lambda: out.write("user_features", user_features.feature_rows(raters, layout)),
+        lambda: out.write("user_features", rows),
         lambda: out.write("feature_dictionary", layout.dictionary(movies)),
     )
     return features.select("user_id", "feature_id", layout.kind(F.col("feature_id")).alias("kind"), "value")
@@ -81,7 +81,7 @@ def user_features_grown_catalog(
 
 def feature_arity_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Tell how many values each user feature takes, and which features are categorical."""
-    arity = feature_arity(user_features.feature_rows(Inputs(spark, tables).raters), STANDARD_LAYOUT.count_id)
+    arity = feature_arity(Inputs(spark, tables).user_features, STANDARD_LAYOUT.count_id)
     distinct = F.col("distinct_values")
     categorical = (distinct <= MAX_CATEGORIES).alias("categorical")
     return arity.select("feature_id", "nonzero_users", categorical, distinct.alias("distinct_estimate"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from reelwood.files import SharedPath
 from reelwood.operators.features import profiles, ratings, viewers
-from reelwood.operators.features.user_features import gather_raters, user_tastes
+from reelwood.operators.features.user_features import feature_rows, gather_raters, user_tastes
 from reelwood.operators.models.tables import Models
 from reelwood.runtime import run_together
 from reelwood.sources.tables import Tables
@@ -24,6 +24,10 @@ class Inputs(Tables):
     def movies(self) -> DataFrame:
         return self.read("movies").select("movie_id", "genre_flags")
 
+    @cached_property
+    def last_ratings(self) -> DataFrame:
+        return ratings.last_ratings(self.read("ratings"))
+
     @cached_property
     def counted_ratings(self) -> DataFrame:
         return ratings.counted_ratings(self.read("ratings"), self.movies)
@@ -38,11 +42,15 @@ class Inputs(Tables):
 
     @cached_property
     def raters(self) -> DataFrame:
-        return gather_raters(ratings.last_ratings(self.read("ratings")), self.movies, self.viewer_attributes)
+        return gather_raters(self.last_ratings, self.movies, self.viewer_attributes)
 
     @cached_property
     def tastes(self) -> DataFrame:
-        return user_tastes(ratings.last_ratings(self.read("ratings")), self.movies)
+        return user_tastes(self.last_ratings, self.movies)
+
+    @cached_property
+    def user_features(self) -> DataFrame:
+        return feature_rows(self.last_ratings, self.movies, self.viewer_attributes)
 
     def quarantine_invalid_rows(self, out: Output) -> list[DataFrame]:
         """Set aside the ratings and the viewers that do not count, and return both as stored."""

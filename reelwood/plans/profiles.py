@@ -44,11 +44,9 @@ def publish_user_profiles(
     """
     inputs, out = Inputs(spark, tables), Output(spark, output)
     store = ProfileStore(out.location("profiles", profiles))
-    needs_writes = not store.exists() and inputs.path("profile_writes").exists()
-    computed, _ = run_together(
-        spark, lambda: computed_profiles(inputs.raters), lambda: needs_writes and _apply_writes(inputs, out, store)
-    )
-    store.apply_computed(computed)
+    if not store.exists() and inputs.path("profile_writes").exists():
+        _apply_writes(inputs, out, store)
+    store.apply_computed(computed_profiles(inputs.raters))
     return store.read().select("user_key", "profile", "origin")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwood.files import stage
 from reelwood.functions.vectors import dense
 from reelwood.operators.features.training_examples import descriptive_examples
-from reelwood.operators.features.user_features import STANDARD_LAYOUT, descriptive_features, id_array
+from reelwood.operators.features.user_features import STANDARD_LAYOUT, descriptive_features
 from reelwood.operators.models.tables import Models
 from reelwood.operators.scoring import linear
 from reelwood.operators.training.regression import ITERATIONS, L1_SHARE, STRENGTH, TrainedLinear, fit_per_movie
@@ -78,7 +78,7 @@ def train_linear_and_publish(
     published = ModelStore(out.location("models", models)).publish(trained.export(spark, name))
 
     gap = F.abs(F.col("prediction") - F.col("trained_prediction"))
-    both = linear.predict(trained.predict(data.examples), published)
+    both = linear.predict_with(trained.predict(data.examples), published, name)
     mismatches = both.where(gap > AGREEMENT * (1 + F.abs("prediction"))).count()
     out.report(name, examples=data.count, width=data.width, mismatches=mismatches)
     return _weights(published, F.slice(F.sequence(F.lit(1), F.col("width")), 1, data.width))
@@ -100,8 +100,7 @@ def train_linear_per_movie(
     """
     examples = descriptive_examples(Inputs(spark, tables).raters, descriptive_features())
     fits = fit_per_movie(examples, min_examples, strength, l1_share)
-    ids = F.concat(id_array(STANDARD_LAYOUT.attribute_ids), id_array(STANDARD_LAYOUT.taste_ids))
-    width = STANDARD_LAYOUT.taste_ids[-1]
+    ids, width = STANDARD_LAYOUT.descriptive_ids(), STANDARD_LAYOUT.width
     catalog = fits.withColumns(
         {
             "model_id": F.concat(F.lit("linear-movie-"), F.col("movie_id").cast("string")),

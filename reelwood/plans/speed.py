@@ -43,7 +43,7 @@ def _linear_contest(inputs: Inputs, out: Output, store: ModelStore) -> Contest |
     if not data.count:
         return None
     trained = TrainedLinear.fit(data.examples, data.width)
-    exported = linear.predict(data.examples, store.publish(trained.export(out.spark, "linear")))
+    exported = linear.predict_with(data.examples, store.publish(trained.export(out.spark, "linear")), "linear")
     fitted = trained.predict(data.examples)
     return exported.select("line_id", "prediction"), fitted.select("line_id", "trained_prediction")
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from reelwood.functions.columns import refuse
 from reelwood.operators.changes import last_per_key
 from reelwood.operators.numbering import number_rows
-from reelwood.runtime import cached, local_rows, run_together
+from reelwood.runtime import local_rows, run_together
 from reelwood.schemas import SCHEMAS
 from reelwood.sources import deliveries
 from reelwood.sources.deliveries import LINE_COLUMNS, delivered_lines
@@ -21,6 +22,10 @@ from reelwood.stores.output import Output
 MAX_RATING = 2**31 - 1
 MOVIE_DETAILS = ("title", "release_date", "video_date", "url")
 
+_COUNTS = "table_name string, lines bigint, refused bigint, stored bigint"
+
+Parser = Callable[[DataFrame], DataFrame]
+
 
 def _ratings(lines: DataFrame) -> DataFrame:
     seconds = F.regexp_extract("line", r"\A(?:[^\t]*+\t){3}([0-9]{1,11})(?:\t|\z)", 1).try_cast("bigint")
@@ -34,7 +39,8 @@ def _viewers(lines: DataFrame) -> DataFrame:
 
 def _movies(lines: DataFrame) -> DataFrame:
     def detail(position: int) -> Column:
-        return F.split_part("line", F.lit("|"), F.lit(position))
+        # Old catalogues are not always UTF-8, which Parquet strings must be.
+        return F.make_valid_utf8(F.split_part("line", F.lit("|"), F.lit(position)))
 
     details = {name: detail(position) for position, name in enumerate(MOVIE_DETAILS, start=2)}
     return deliveries.parse_movie_lines(lines).withColumns(details)
@@ -48,19 +54,14 @@ def _occupations(lines: DataFrame) -> DataFrame:
     return numbered.withColumns({"line_no": F.col("position"), "occupation": F.col("line"), "reason": reason})
 
 
-def _write_table(out: Output, name: str, parsed: DataFrame) -> DataFrame:
-    """Write the good lines as an input table, quarantine the others, and count both."""
+def _write_table(out: Output, name: str, parsed: DataFrame, key: str | None) -> tuple[DataFrame, DataFrame]:
+    """Write the good lines, or the last per ``key``, as an input table and quarantine the others."""
     schema, folder = StructType.fromDDL(SCHEMAS[name]), str(out.folder / f"{name}.parquet")
-    with cached(parsed):
-        rows = parsed.where(F.isnull("reason"))
-        if name == "movies":
-            rows = last_per_key(rows, ["movie_id"], "line_id", [*MOVIE_DETAILS, "genre_flags"])
-        rows.to(schema).write.parquet(folder)
-        out.quarantine(name, parsed.select(*LINE_COLUMNS, "reason"))
-        lines, refused = parsed.agg(F.count("*"), F.count("reason")).collect()[0]
-    stored = out.spark.read.schema(schema).parquet(folder).count()
-    counts = {"table_name": name, "lines": lines, "refused": refused, "stored": stored}
-    return local_rows(out.spark, [counts], "table_name string, lines bigint, refused bigint, stored bigint")
+    rows = parsed.where(F.isnull("reason"))
+    if key:
+        rows = last_per_key(rows, [key], "line_id", [column for column in schema.names if column != key])
+    rows.to(schema).write.parquet(folder)
+    return out.spark.read.schema(schema).parquet(folder), out.quarantine(name, parsed.select(*LINE_COLUMNS, "reason"))
 
 
 def import_text_files(
@@ -80,15 +81,17 @@ def import_text_files(
     checked by the jobs that use them. Existing tables are never overwritten.
     """
     inputs, out = Tables(spark, tables), Output(spark, output)
-    kinds = {
-        "ratings": (_ratings, rating_files),
-        "viewers": (_viewers, viewer_files),
-        "movies": (_movies, movie_files),
-        "occupations": (_occupations, occupation_files),
-    }
-
-    def load(name: str) -> DataFrame:
-        parse, files = kinds[name]
-        return _write_table(out, name, parse(delivered_lines(inputs, name, files)))
-
-    return reduce(DataFrame.union, run_together(spark, *[partial(load, name) for name in kinds]))
+
+    def load(name: str, parse: Parser, files: str | None, key: str | None = None) -> dict[str, Any]:
+        lines = delivered_lines(inputs, name, files)
+        stored, refused = _write_table(out, name, parse(lines), key)
+        return {"table_name": name, "lines": lines.count(), "refused": refused.count(), "stored": stored.count()}
+
+    counts = run_together(
+        spark,
+        lambda: load("ratings", _ratings, rating_files),
+        lambda: load("viewers", _viewers, viewer_files),
+        lambda: load("movies", _movies, movie_files, key="movie_id"),
+        lambda: load("occupations", _occupations, occupation_files),
+    )
+    return local_rows(spark, counts, _COUNTS)

@@ -11,12 +11,15 @@ from reelwood.schemas import SCHEMAS
 
 # Below this many bytes per core an input has too few row groups to keep every core busy.
 SMALL_INPUT_BYTES_PER_CORE = 32 * 1024 * 1024
+# Less input than this is parsed sooner than another task is started.
+MIN_BYTES_PER_TASK = 128 * 1024
 
 
 def spread(rows: DataFrame, source: SharedPath) -> DataFrame:
-    """Deal the rows of a small source out to all cores; a large one is left as it is scanned."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if source.size() < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    """Deal the rows of a small source out to the cores; a large one is left as it is scanned."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, source.size()
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 class Tables:

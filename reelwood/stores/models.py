@@ -16,9 +16,13 @@ from reelwood.stores.tables import SEGMENT, Table
 _HEADER = ("model_id", "kind", "movie_id", "width", "labels", "categories")
 
 
+def _headers_in(rows: DataFrame) -> DataFrame:
+    headers = rows.where(F.isnull("tree_no") & F.isnotnull("kind"))
+    return headers.select(*_HEADER, "fingerprint", F.col("line").alias("args"))
+
+
 def _models_in(rows: DataFrame) -> Models:
-    headers = rows.where(F.isnull("tree_no")).select(*_HEADER, F.col("line").alias("args"))
-    return Models(catalog_rows(parse_flat_args(headers)), parse_tree_lines(_lines_in(rows)).drop("path"))
+    return Models(catalog_rows(parse_flat_args(_headers_in(rows))), parse_tree_lines(_lines_in(rows)).drop("path"))
 
 
 def _lines_in(rows: DataFrame) -> DataFrame:
@@ -45,7 +49,10 @@ class ModelStore(Table):
         return self.publish_lines(models.catalog, tree_lines(models.nodes), fingerprints)
 
     def publish_lines(self, catalog: DataFrame, lines: DataFrame, fingerprints: DataFrame | None = None) -> Models:
-        """As :meth:`publish`, for forests that are already given as tree lines."""
+        """As :meth:`publish`, for forests that are already given as tree lines.
+
+        A catalogue row without a kind withdraws the model of its name.
+        """
         headers = catalog.select(*_HEADER, flat_args().alias("line"))
         if fingerprints is None:
             headers = headers.withColumn("fingerprint", F.lit(None).cast("string"))
@@ -64,7 +71,7 @@ class ModelStore(Table):
 
     def headers(self) -> DataFrame:
         """Per model: its header, its fingerprint, and the ``args`` of a linear or k-means model."""
-        return self.read().where(F.isnull("tree_no")).select(*_HEADER, "fingerprint", F.col("line").alias("args"))
+        return _headers_in(self.read())
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         current = rows.where(F.isnull("tree_no")).groupBy("model_id").agg(F.max(SEGMENT).alias(SEGMENT))

@@ -102,10 +102,6 @@ class Table:
         commit = self._log.add(self._log.latest(), schema=rows.schema.jsonValue(), segments=[segment], **layout)
         return self._read(commit, [segment])
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether the stream that feeds this table has already committed that batch to it."""
-        return self._log.latest().get("batch", -1) >= batch
-
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows and return them as stored.
 

@@ -5,27 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwood.files import SharedPath
 from reelwood.operators.models import publish_log
 from reelwood.operators.models.publish_log import PUBLISH
 from reelwood.sources.tables import Tables
+from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 from reelwood.stores.tables import KeyedTable
 from reelwood.streaming.runner import CATCH_UP, Pace, current_state, run_stream
 
 
+def _switch(store: ModelStore, entries: DataFrame, commands: KeyedTable) -> None:
+    """Publish the versions that registry entries name, and withdraw the names that have none."""
+    in_force = entries.where(F.isnotnull("version"))
+    carried = publish_log.contents(commands.read_matching(in_force.select(PUBLISH)), in_force)
+    catalog = entries.select("model_id").join(publish_log.catalog_of(carried), "model_id", "left")
+    store.publish_lines(catalog, publish_log.lines_of(carried))
+
+
 def stream_model_registry(
     spark: SparkSession,
     tables: str | None = None,
     output: str | None = None,
     *,
     arrivals: str | None = None,
+    models: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Follow the publish log and switch each name to a new version once that is whole.
 
     Commands are kept, so a publish may be spread over batches and restarts. A batch audits again
     only the publishes that it adds to. If a late command spoils an accepted one, the name falls
-    back to its earlier version, or leaves the registry if it has none.
+    back to its earlier version, or leaves the registry if it has none. A model store given as
+    ``models`` is switched along with the registry, so that other jobs can score from it.
     """
     inputs, out = Tables(spark, tables, model_commands=arrivals), Output(spark, output)
     commands = KeyedTable(out.folder / "commands", [*PUBLISH, "command_seq"])
@@ -35,7 +47,10 @@ def stream_model_registry(
     def update(arrived: DataFrame, batch: int) -> None:
         checked = commands.upsert(publish_log.check_commands(arrived), batch)
         audited = publishes.upsert(publish_log.audit(commands.read_matching(checked.select(PUBLISH).distinct())), batch)
-        registry.upsert(publish_log.registry(publishes.read_matching(audited.select("model_id").distinct())), batch)
+        entries = publish_log.registry(publishes.read_matching(audited.select("model_id").distinct()))
+        if models:
+            _switch(ModelStore(SharedPath(spark, models)), entries, commands)
+        registry.upsert(entries, batch)
 
     run_stream(inputs.stream("model_commands", pace.source_options(spark)), out, pace, update)
     current = current_state(registry, "model_id string, kind string, version bigint, trees int, nodes bigint")

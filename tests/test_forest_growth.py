@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwood.files import SharedPath
+from reelwood.operators.models.export import tree_lines
 from reelwood.operators.scoring.forests import ForestScorer
+from reelwood.operators.training import forest_growth
 from reelwood.operators.training.forest_growth import Growth
+from reelwood.operators.training.movie_examples import MovieExamples
 from reelwood.operators.training.movie_forests import MovieForests
 from reelwood.operators.training.tree_growing import NO_CUT, Bins, Sample, bootstrap_weights, grow_tree
+from reelwood.plans.movie_forests import train_movie_forest
 from reelwood.runtime import ENTRIES_PER_FIT
+from reelwood.stores.models import ModelStore
+from reelwood.stores.output import Output
 from tests import sessions
-from tests.building import frame
+from tests.building import frame, write_text_files
 from tests.comparison import assert_same_rows, rows_of
 
 CLASSES = 3
@@ -80,9 +89,9 @@ def movie_examples(spark: SparkSession) -> DataFrame:
 
 def test_forests_are_the_same_in_one_task_and_across_the_cluster(spark: SparkSession) -> None:
     growth = Growth(trees=4, max_depth=3)
-    in_tasks = MovieForests.fit(movie_examples(spark), growth)
+    in_tasks = MovieForests.fit(MovieExamples.of(movie_examples(spark)), growth)
     without_room = sessions.with_settings(spark, {ENTRIES_PER_FIT.key: 0})
-    across_cluster = MovieForests.fit(movie_examples(without_room).repartition(5), growth)
+    across_cluster = MovieForests.fit(MovieExamples.of(movie_examples(without_room).repartition(5)), growth)
     assert_same_rows(across_cluster.export().nodes, in_tasks.export().nodes)
     assert rows_of(in_tasks.export().nodes.select("kind").distinct()) == [("categoric",), ("leaf",)]
 
@@ -93,3 +102,30 @@ def test_forests_are_the_same_in_one_task_and_across_the_cluster(spark: SparkSes
     assert_same_rows(coded, raw)
     assert coded.count() == movie_examples(spark).count()
     assert coded.where("split = 'test'").selectExpr("avg(int(label = predicted_label))").first()[0] > 0.8
+
+
+def test_sharing_trees_out_among_tasks_changes_no_tree_line(
+    spark: SparkSession, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    examples, growth = MovieExamples.of(movie_examples(spark)), Growth(trees=7)
+    whole = MovieForests.fit(examples, growth).export().nodes
+    monkeypatch.setattr(forest_growth, "WORK_PER_TASK", 4000)
+    shared_out = MovieForests.fit(examples, growth).export().nodes
+    assert_same_rows(tree_lines(shared_out), tree_lines(whole.drop("path")))
+
+
+def test_a_movie_forest_is_as_accurate_as_that_of_spark_ml(spark: SparkSession, tmp_path: Path) -> None:
+    lines = [
+        " ".join([str(class_no + 1), *[f"{index + 1}:{value}" for index, value in enumerate(features) if value]])
+        for features, class_no in zip(*made_up_rows(9, 3000))
+    ]
+    folder, errors = write_text_files(tmp_path / "42", part=lines), {}
+    for spark_ml in (False, True):
+        output = str(tmp_path / str(spark_ml))
+        train_movie_forest(spark, output=output, folder=folder, spark_ml=spark_ml)
+        report = Output(spark, output).last_report("movie-42")
+        published = ModelStore(SharedPath(spark, output) / "models").headers()
+        assert rows_of(published.select("model_id", "movie_id")) == [("movie-42", 42)]
+        assert report["disagreements"] == 0
+        errors[spark_ml] = report["test_error"]
+    assert errors[False] <= errors[True] + 0.02 < 0.2

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelwood.operators.joins import lookup, measured_bytes, salted_join, with_version_as_of
+from reelwood.files import stage
+from reelwood.operators.joins import lookup, salted_join, with_version_as_of
 from reelwood.operators.numbering import number_rows, page, top_rows
+from reelwood.operators.sizes import measured_bytes
 from reelwood.runtime import BROADCAST_BYTES
 from tests import sessions
 from tests.awkward_rows import at
@@ -53,6 +55,12 @@ def test_lookup_broadcasts_only_what_it_has_measured_to_fit(spark: SparkSession)
         assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
+def test_a_large_table_in_small_files_is_not_broadcast(spark: SparkSession) -> None:
+    session = sessions.with_settings(spark, {BROADCAST_BYTES.key: 100_000})
+    table = stage(session.range(5000).select(F.col("id").alias("key"), F.lit("x" * 1000).alias("text")))
+    assert "Broadcast" not in lookup(skewed(session), table, ["key"], "left")._jdf.queryExecution().toString()
+
+
 def test_as_of_join_takes_the_highest_version_not_after_each_event(spark: SparkSession) -> None:
     generator = random.Random(11)
     versions = [(generator.choice("ab"), no, at(generator.randrange(-300, 300))) for no in range(40)]

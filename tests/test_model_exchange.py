@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from reelwood.files import SharedPath
 from reelwood.functions.vectors import VECTOR
 from reelwood.operators.models.spark_ml import export_model
+from reelwood.operators.models.tables import Models
 from reelwood.operators.scoring import kmeans, linear
 from reelwood.operators.scoring.forests import ForestScorer
 from reelwood.operators.training.forest import ForestParams, TrainedForest
@@ -70,6 +72,13 @@ def test_linear_and_kmeans_models_answer_as_fitted(spark: SparkSession, examples
     assert_same_rows(assigned.select(own.columns), own)
 
 
+def test_a_linear_model_refuses_a_wider_vector(spark: SparkSession, examples: DataFrame) -> None:
+    narrow = Models.single(spark, model_id="narrow", kind="linear", width=2, coefficients=[1.0, 2.0])
+    assert linear.predict(examples, narrow).isEmpty()
+    with pytest.raises(SparkRuntimeException, match="width 3 does not fit a model of width 2"):
+        linear.predict_with(examples, narrow, "narrow").collect()
+
+
 def test_a_pipeline_that_transforms_features_is_refused(spark: SparkSession, examples: DataFrame) -> None:
     stages = [StandardScaler(inputCol="features", outputCol="scaled"), LinearRegression(featuresCol="scaled")]
     with pytest.raises(ValueError, match="cannot export StandardScalerModel"):

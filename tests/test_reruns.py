@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwood.files import SharedPath
 from reelwood.operators.training.forest_growth import Growth
+from reelwood.operators.training.movie_examples import MovieExamples
 from reelwood.operators.training.movie_forests import MovieForests
 from reelwood.plans import examples, exports, features, ingest, movie_forests, profiles, registry, scoring
 from reelwood.plans.profiles_sql import STORED_PROFILES
@@ -105,11 +106,11 @@ def test_a_stopped_refresh_ends_like_a_full_rebuild(
     build_movie_training_sets(spark, awkward_tables, output)
     before = {movie: str(folder) for movie, folder in sets.folders().items()}
 
-    def stop_before_lines(table: KeyedTable, rows: DataFrame) -> DataFrame:
-        return stop() if "line" in rows.columns else table.append(rows)
+    def stop_before_texts(table: KeyedTable, rows: DataFrame) -> DataFrame:
+        return stop() if "features" in rows.columns else table.append(rows)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "upsert", stop_before_lines)
+        patch.setattr(KeyedTable, "upsert", stop_before_texts)
         refresh_training_sets(spark, awkward_tables, output, **files)
     assert refresh_training_sets(spark, awkward_tables, output, **files).count() == 5
     assert refresh_training_sets(spark, awkward_tables, output, **files).isEmpty()
@@ -117,7 +118,7 @@ def test_a_stopped_refresh_ends_like_a_full_rebuild(
     ratings = [*awkward_rows.RATINGS, (9001, 1, 10, 5, None), (9002, 9, 500, 4, None)]
     merged = write_tables(tmp_path / "merged", **{**awkward_rows.TABLES, "ratings": ratings})
     rebuilt = build_movie_training_sets(spark, merged)
-    assert_same_rows(sets.lines.read(), rebuilt)
+    assert_same_rows(sets.lines(), rebuilt)
     assert_same_rows(sets.scan().select("movie_id", "line"), rebuilt.select("movie_id", "line"))
     rewritten = {movie for movie, folder in sets.folders().items() if str(folder) != before.get(movie)}
     assert rewritten == {1, 10, 110, 500, 1699}
@@ -130,12 +131,12 @@ def test_one_movies_failure_spares_the_others_and_a_restart_trains_only_it(
     folders = write_text_files(tmp_path / "sets", **{"1": lines, "2": [*lines, "damaged"], "3": lines[:3]})
     fit, trained, failing = MovieForests.fit, [], {2}
 
-    def recording_fit(rows: DataFrame, growth: Growth) -> MovieForests:
-        movies = {row.movie_id for row in rows.select("movie_id").distinct().collect()}
+    def recording_fit(given: MovieExamples, growth: Growth) -> MovieForests:
+        movies = {row.movie_id for row in given.rows.select("movie_id").distinct().collect()}
         if movies & failing:
             stop()
         trained.extend(movies)
-        return fit(rows, growth)
+        return fit(given, growth)
 
     def train() -> DataFrame:
         settings = {"training_sets": folders, "trees": 3, "min_examples": 9}
@@ -157,7 +158,7 @@ def test_the_whole_chain_goes_on_after_its_last_finished_stage(
 ) -> None:
     settings = {"shortlist": 2, "trees": 2}
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(movie_forests, "computed_profiles", stop)
+        patch.setattr(movie_forests, "with_feature_vector", stop)
         movie_forests.ratings_to_recommendations(spark, awkward_tables, output, **settings)
     monkeypatch.setattr(TrainingSets, "build", stop)
     monkeypatch.setattr(MovieForests, "fit", stop)

@@ -1,4 +1,7 @@
-"""Streams reach the state that SQL gives for all their input, whatever the batches and stops."""
+"""Streams reach the state that SQL gives for all their input, whatever the batches and stops.
+
+The commands and lines here, damaged ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +14,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from reelwood.files import SharedPath
 from reelwood.operators.training.forest import ForestParams, TrainedForest
 from reelwood.schemas import SCHEMAS
+from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 from reelwood.streaming import final_state_sql
 from reelwood.streaming.examples import stream_trained_model_scores
@@ -90,6 +95,21 @@ def test_a_forest_is_in_force_only_while_its_publish_is_whole(spark: SparkSessio
     assert after((3, 2, "forest_add", "1,.,cut short")) == [("m", "linear", 1, 0, 0)]
 
 
+def test_a_model_store_is_switched_along_with_the_registry(spark: SparkSession, tmp_path: Path, output: str) -> None:
+    store = ModelStore(SharedPath(spark, str(tmp_path / "models")))
+
+    def after(*commands: tuple) -> tuple[list[tuple], list[tuple]]:
+        rows = [(*command, awkward_rows.at(0)) for command in commands]
+        arrivals = deliver(tmp_path / "log", "model_commands", rows)
+        stream_model_registry(spark, None, output, arrivals=arrivals, models=str(store.folder))
+        return rows_of(store.headers().select("model_id", "args")), rows_of(store.tree_lines())
+
+    tree = f"0,{awkward_rows.STUMP}"
+    whole = [(1, 1, "line", "linear_set", "1,2"), (2, 2, "m", "forest_add", tree), (4, 2, "m", "commit", None)]
+    assert after(*whole) == ([("line", "1.0,2.0"), ("m", None)], [("m", 0, tree)])
+    assert after((3, 2, "m", "forest_add", "1,.,cut short")) == ([("line", "1.0,2.0")], [])
+
+
 def test_the_text_file_that_arrives_later_wins(
     spark: SparkSession, awkward_tables: str, tmp_path: Path, output: str
 ) -> None:

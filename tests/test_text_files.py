@@ -9,10 +9,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from reelwood.files import SharedPath
+from reelwood.operators.features.training_examples import rater_texts, training_lines, training_vectors
 from reelwood.plans import examples, ingest
 from reelwood.plans.file_forests import train_forest_from_file
+from reelwood.plans.inputs import Inputs
 from reelwood.plans.text_import import import_text_files
 from reelwood.plans.training_sets import build_movie_training_sets
+from reelwood.sources.examples import parse_lines
 from reelwood.sources.text_files import read_lines
 from reelwood.stores.output import Output
 from reelwood.stores.training_sets import TrainingSets
@@ -90,3 +93,10 @@ def test_raw_files_become_training_sets_that_spark_reads(spark: SparkSession, tm
     folder = TrainingSets(SharedPath(spark, output) / "training_sets").folders()[2]
     read_back = spark.read.format("libsvm").load(str(folder)).orderBy("label").collect()
     assert [(label, vector.size, vector[1799]) for label, vector in read_back] == [(3, 1819, 1), (5, 1819, 2)]
+
+
+def test_examples_as_written_equal_the_parsed_training_lines(spark: SparkSession, awkward_tables: str) -> None:
+    raters = Inputs(spark, awkward_tables).raters
+    direct = training_vectors(raters, as_written=True)
+    parsed = parse_lines(training_lines(rater_texts(raters)), "libsvm")
+    assert rows_of(direct) == rows_of(parsed.select(direct.columns))
