@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +74,9 @@ class SharedPath:
             raise FileExistsError(f"{self} was created by another writer")
 
 
+_made_in_block: ContextVar[list[SharedPath]] = ContextVar("scratch folders")
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -83,14 +89,32 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> SharedPath:
-    """Make a new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new folder below ``spark.checkpoint.dir``.
+
+    It lasts until the application ends, or else the enclosing :func:`short_lived_scratch`.
+    """
     folder = SharedPath(spark, _checkpoint_folder(spark)).new_child("reelwood")
     file_system, path = folder._resolve()
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that the block makes when it ends, so that a stream gathers none."""
+    made = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for file_system, path in (folder._resolve() for folder in made):
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch folder and read them back.
 

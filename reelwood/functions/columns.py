@@ -20,6 +20,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def constant_key(value: Column) -> Column:
+    """A constant to join on. Spark would fold a plain literal away and plan a nested loop instead."""
+    return once(value)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once inside an expression that uses it several times."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelwood.functions.model_text import kmeans_args, linear_args, node_text
 from reelwood.functions.numbers import joined_doubles
+from reelwood.operators.joins import lookup
 from reelwood.operators.models.tables import Models
 
 # A forest with fewer nodes is described in full, a larger one in summary.
@@ -93,7 +94,8 @@ def labeled_nodes(models: Models, with_conditions: bool = False) -> DataFrame:
     """As :func:`addressed_nodes`, with is_leaf and the ``label`` that a leaf predicts."""
     is_leaf, prediction = F.col("kind") == "leaf", F.col("prediction")
     label = F.when(is_leaf, F.coalesce(F.get("labels", prediction.cast("int")), prediction))
-    nodes = addressed_nodes(models.nodes, with_conditions).join(models.catalog.select("model_id", "labels"), "model_id")
+    nodes = addressed_nodes(models.nodes, with_conditions)
+    nodes = lookup(nodes, models.catalog.select("model_id", "labels"), ["model_id"])
     return nodes.withColumns({"is_leaf": is_leaf, "label": label}).drop("labels")
 
 

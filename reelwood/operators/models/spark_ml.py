@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwood.files import SharedPath, scratch_folder
+from reelwood.functions.columns import constant_key
 from reelwood.operators.models.tables import Models
 
 EXPORTABLE = (PipelineModel, RandomForestClassificationModel, LinearRegressionModel, KMeansModel)
@@ -83,7 +84,7 @@ def _nodes(spark: SparkSession, forest: RandomForestClassificationModel, model_i
     saved = spark.read.schema(_SAVED_NODES).parquet(str(folder / "data")).select("treeID", "nodeData.*")
     kind = F.when(F.col("leftChild") < 0, "leaf").when(F.col("split.numCategories") < 0, "numeric")
     return saved.select(
-        F.lit(model_id).alias("model_id"),
+        constant_key(F.lit(model_id)).alias("model_id"),
         F.col("treeID").alias("tree_no"),
         F.col("id").alias("node_no"),
         kind.otherwise("categoric").alias("kind"),

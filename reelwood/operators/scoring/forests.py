@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwood.functions.vectors import VECTOR
+from reelwood.operators.joins import lookup
 from reelwood.operators.models.model_set import Columns, ModelSet
 from reelwood.operators.models.tables import Models
 from reelwood.operators.scoring.forest_walk import Forest, Walk
@@ -38,7 +39,7 @@ def _walkable_nodes(models: Models) -> DataFrame:
     is_leaf, codes = F.col("kind") == "leaf", F.col("split_values")
     raw_values = F.filter("levels", lambda _, code: F.array_contains(codes, code.cast("double")))
     forests = models.catalog.select("model_id", "movie_id", "width", "labels")
-    nodes = models.nodes.join(forests, "model_id").join(models.levels(), ["model_id", "feature_index"], "left")
+    nodes = lookup(lookup(models.nodes, forests, ["model_id"]), models.levels(), ["model_id", "feature_index"], "left")
     return nodes.select(
         *("model_id", "movie_id", "width", "tree_no", "node_no", "kind", "left_no", "right_no", "prediction"),
         (F.col("feature_index").cast("bigint") + 1).alias("feature_id"),

@@ -11,8 +11,8 @@ from reelwood.functions.text_forms import all_finite
 from reelwood.operators.scoring import kmeans
 from reelwood.operators.training.kmeans import CLUSTERS, ITERATIONS, TrainedKMeans
 from reelwood.plans.inputs import Inputs
-from reelwood.runtime import local_rows, run_together
-from reelwood.sources.examples import parse_points, point_lines, usable_points
+from reelwood.runtime import local_rows
+from reelwood.sources.examples import read_points, usable_points
 from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 
@@ -20,8 +20,11 @@ AXES = ("x", "y", "z")
 _CLUSTERS = "center_no int, x double, y double, z double, points bigint, cost double, mismatches bigint"
 
 
-def parsed_points(inputs: Inputs, files: str | None) -> DataFrame:
-    return parse_points(point_lines(inputs, files), len(AXES))
+def load_points(inputs: Inputs, out: Output, files: str | None = None) -> DataFrame:
+    """The usable points, staged; the other lines are quarantined."""
+    parsed = read_points(inputs, len(AXES), files)
+    out.quarantine("points", parsed.drop("point"))
+    return usable_points(parsed)
 
 
 def _coordinates(vector: str) -> list[Column]:
@@ -38,14 +41,8 @@ def kmeans_assign(
 ) -> DataFrame:
     """Assign every point to its nearest center in each stored k-means model."""
     inputs, out = Inputs(spark, tables), Output(spark, output)
-    parsed = parsed_points(inputs, files)
-    points, stored = usable_points(parsed), inputs.flat_models(models)
-    assignments, _ = run_together(
-        spark,
-        lambda: out.write("assignments", kmeans.assign(points, stored, len(AXES))),
-        lambda: out.quarantine("points", parsed.drop("point")),
-    )
-    return assignments
+    points = load_points(inputs, out, files)
+    return out.write("assignments", kmeans.assign(points, inputs.flat_models(models), len(AXES)))
 
 
 def kmeans_cluster_report(
@@ -53,7 +50,8 @@ def kmeans_cluster_report(
 ) -> DataFrame:
     """Report the size, cost and mean of every cluster of the stored k-means models."""
     inputs = Inputs(spark, tables)
-    report = kmeans.clusters(usable_points(parsed_points(inputs, files)), inputs.flat_models(models), len(AXES))
+    points = usable_points(read_points(inputs, len(AXES), files, read_once=True))
+    report = kmeans.clusters(points, inputs.flat_models(models), len(AXES))
     return report.select("model_id", "center_no", "points", "cost", *_coordinates("mean"))
 
 
@@ -68,7 +66,7 @@ def kmeans_refine_centers(
 ) -> DataFrame:
     """Continue k-means from each stored model's centers on today's points, and publish the result."""
     inputs = Inputs(spark, tables)
-    points = stage(usable_points(parsed_points(inputs, files)))
+    points = usable_points(read_points(inputs, len(AXES), files))
     refined = stage(kmeans.clusters(points, inputs.flat_models(models), len(AXES), iterations))
     ModelStore(Output(spark, output).location("models", models)).publish(kmeans.models_of(refined))
     return refined.select("model_id", "center_no", *_coordinates("center"), "points", "cost")
@@ -87,7 +85,7 @@ def train_kmeans_and_publish(
 ) -> DataFrame:
     """Cluster a file of points, publish the centers, and check the published copy against the fit."""
     out = Output(spark, output)
-    points = out.sift("points", parsed_points(Inputs(spark, tables), files), ["line_id", "line"])
+    points = load_points(Inputs(spark, tables), out, files)
     if points.isEmpty():
         return local_rows(spark, [], _CLUSTERS)
     trained = TrainedKMeans.fit(points, k, iterations)
@@ -106,7 +104,7 @@ def train_kmeans_and_publish(
 
 
 def _segment(points: DataFrame, identity: str, store: ModelStore, name: str, k: int, iterations: int) -> DataFrame:
-    """Cluster staged points, publish the centers, and assign every point from the published copy."""
+    """Cluster points, publish the centers, and assign every point from the published copy."""
     if points.isEmpty():
         return points.select(identity, F.lit(0).alias("center_no"))
     trained = TrainedKMeans.fit(points, k, iterations)
@@ -150,5 +148,7 @@ def kmeans_embeddings(
     vectors = Inputs(spark, tables).read("embeddings").selectExpr("vec_id", "CAST(embedding AS array<double>) AS point")
     checked = vectors.withColumn("reason", reason)
     dimension = checked.where(F.isnull("reason")).agg(F.mode(length, deterministic=True)).collect()[0][0]
-    points = out.sift("embeddings", refuse(checked, other_length=length != dimension), ["vec_id", "point"])
+    checked = refuse(checked, other_length=length != dimension)
+    out.quarantine("embeddings", checked)
+    points = checked.where(F.isnull("reason")).drop("reason")
     return _segment(points, "vec_id", ModelStore(out.location("models", models)), name, k, iterations)

@@ -12,7 +12,7 @@ from reelwood.operators.scoring.forests import ForestScorer
 from reelwood.plans.examples import TEST_DATASET
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import run_together
-from reelwood.sources.examples import read_examples
+from reelwood.sources.examples import read_examples, usable_examples
 
 
 def _scored_raters(inputs: Inputs, models: str | None, answer: str) -> tuple[DataFrame, Models]:
@@ -46,7 +46,7 @@ def forest_score_examples(
 ) -> DataFrame:
     """Score a labelled file with every general forest that is wide enough for each example."""
     inputs = Inputs(spark, tables)
-    examples = read_examples(inputs, TEST_DATASET, files)
+    examples = usable_examples(read_examples(inputs, TEST_DATASET, files, read_once=True))
     scored = evaluation.score_fitting_examples(examples, inputs.models(models).general_forests())
     return scored.select("line_id", "model_id", "label", "predicted_label")
 

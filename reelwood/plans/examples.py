@@ -11,9 +11,8 @@ from reelwood.files import stage
 from reelwood.operators.features import indexing
 from reelwood.operators.features.feature_statistics import MAX_BINS, bin_thresholds
 from reelwood.operators.joins import lookup
-from reelwood.runtime import cached, run_together
-from reelwood.sources import examples as sources
-from reelwood.sources.examples import FORMATS, example_lines, parse_examples, read_examples
+from reelwood.runtime import run_together
+from reelwood.sources.examples import FORMATS, parse_declared_formats, read_examples, usable_examples
 from reelwood.sources.tables import Tables
 from reelwood.stores.output import Output
 
@@ -23,7 +22,8 @@ TEST_DATASET = "class_test"
 DENSE_DATASET = "class_dense"
 REGRESSION_DATASET = "regress"
 
-EVIDENCE = ("line_id", "dataset", "line")
+# What the quarantine keeps of a refused line.
+EVIDENCE = ("line_id", "dataset", "line", "reason")
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,14 @@ class Dataset:
     width: int
 
     @classmethod
-    def of(cls, examples: DataFrame) -> Dataset:
-        count, width = examples.agg(F.count("*"), F.max("width")).collect()[0]
+    def sift(cls, parsed: DataFrame, out: Output, name: str) -> Dataset:
+        """The usable ones among staged, parsed lines; the others are quarantined under ``name``."""
+        examples = usable_examples(parsed)
+        (count, width), _ = run_together(
+            out.spark,
+            lambda: examples.agg(F.count("*"), F.max("width")).collect()[0],
+            lambda: out.quarantine(name, parsed.select(*EVIDENCE)),
+        )
         return cls(examples, count, width or 0)
 
 
@@ -44,21 +50,13 @@ def load_dataset(
     tables: Tables, out: Output, name: str, files: str | None, text_format: str = "libsvm", width: int | None = None
 ) -> Dataset:
     """Load one dataset; malformed lines and those beyond a declared width are quarantined."""
-    parsed = parse_examples(example_lines(tables, text_format, name, files), text_format, width)
-    return Dataset.of(out.sift(name, parsed, EVIDENCE))
+    return Dataset.sift(read_examples(tables, name, files, text_format, width), out, name)
 
 
-def _write_vectors(out: Output, parsed: DataFrame) -> DataFrame:
+def _write_vectors(out: Output, examples: DataFrame) -> DataFrame:
     indexes = F.transform("feature_ids", lambda feature_id: feature_id - 1).alias("feature_indexes")
-    with cached(parsed):
-        usable = parsed.where(F.isnull("reason"))
-        vectors = usable.select("line_id", "dataset", "label", "width", indexes, "feature_values")
-        stored, _ = run_together(
-            out.spark,
-            lambda: out.write("examples", vectors, partition_by="dataset"),
-            lambda: out.quarantine("examples", parsed.select(*EVIDENCE, "reason")),
-        )
-    return stored
+    vectors = examples.select("line_id", "dataset", "label", "width", indexes, "feature_values")
+    return out.write("examples", vectors, partition_by="dataset")
 
 
 def load_sparse_examples(
@@ -70,20 +68,22 @@ def load_sparse_examples(
     width: int | None = None,
 ) -> DataFrame:
     """Load libsvm text as sparse vectors at the declared width, or else at each dataset's own."""
-    out = Output(spark, output)
-    lines = example_lines(Tables(spark, tables), "libsvm", None, files)
-    vectors = _write_vectors(out, parse_examples(lines, "libsvm", width))
-    dataset_width = F.max("width") if width is None else F.lit(width).cast("bigint")
-    widths = out.write("dataset_widths", vectors.groupBy("dataset").agg(dataset_width.alias("width")))
-    return lookup(vectors.drop("width"), widths, ["dataset"]).select(vectors.columns)
+    out, parsed = Output(spark, output), read_examples(Tables(spark, tables), None, files, width=width)
+    out.quarantine("examples", parsed.select(*EVIDENCE))
+    examples = usable_examples(parsed)
+    if width is not None:
+        return _write_vectors(out, examples.withColumn("width", F.lit(width).cast("bigint")))
+    widths = examples.groupBy("dataset").agg(F.max("width").alias("width"))
+    return _write_vectors(out, lookup(examples.drop("width"), widths, ["dataset"]))
 
 
 def load_labeled_points(
     spark: SparkSession, tables: str | None = None, output: str | None = None, *, files: str | None = None
 ) -> DataFrame:
     """Load labelled-point text, in its full and its sparse notation, as sparse vectors."""
-    lines = example_lines(Tables(spark, tables), "dense", None, files)
-    return _write_vectors(Output(spark, output), parse_examples(lines, "dense"))
+    out, parsed = Output(spark, output), read_examples(Tables(spark, tables), None, files, "dense")
+    out.quarantine("examples", parsed.select(*EVIDENCE))
+    return _write_vectors(out, usable_examples(parsed))
 
 
 def example_dataset_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -96,7 +96,7 @@ def example_dataset_report(spark: SparkSession, tables: str) -> DataFrame:
         "width": F.max(F.when(reason.isNull(), F.col("width")).otherwise(0)),
         "labels": F.count_distinct(F.when(reason.isNull(), F.col("label"))),
     }
-    parsed = sources.parse_declared_formats(Tables(spark, tables).read_for_parsing("example_lines"))
+    parsed = parse_declared_formats(Tables(spark, tables).read_for_parsing("example_lines"))
     return parsed.groupBy("dataset", "text_format").agg(
         F.count("*").alias("lines"),
         supported.alias("supported"),
@@ -108,7 +108,7 @@ def example_feature_codes(
     spark: SparkSession, tables: str | None = None, output: str | None = None, *, files: str | None = None
 ) -> DataFrame:
     """Detect the categorical features of each libsvm dataset and write codes for their values."""
-    levels = indexing.feature_levels(stage(read_examples(Tables(spark, tables), None, files)), "dataset")
+    levels = indexing.feature_levels(usable_examples(read_examples(Tables(spark, tables), None, files)), "dataset")
     return Output(spark, output).write("feature_codes", indexing.code_dictionary(levels, "dataset"))
 
 
@@ -143,4 +143,4 @@ def feature_bin_thresholds(
     spark: SparkSession, tables: str | None = None, *, files: str | None = None, bins: int = MAX_BINS
 ) -> DataFrame:
     """Find the cut points that divide each continuous feature into the bins that forests split on."""
-    return bin_thresholds(stage(read_examples(Tables(spark, tables), None, files)), "dataset", bins)
+    return bin_thresholds(usable_examples(read_examples(Tables(spark, tables), None, files)), "dataset", bins)

@@ -59,7 +59,8 @@ def forest_node_paths(
     """Write the forests as a table of nodes addressed by path, clustered by model."""
     nodes = labeled_nodes(Inputs(spark, tables).models(models))
     nodes = nodes.select("model_id", "tree_no", "node_no", "path", "depth", "position", "is_leaf", "label")
-    return Output(spark, output).write("node_paths", nodes, cluster_by=["model_id", "tree_no", "position"])
+    by_model = nodes.hint("rebalance", "model_id")
+    return Output(spark, output).write("node_paths", by_model, cluster_by=["model_id", "tree_no", "position"])
 
 
 def forest_summary(spark: SparkSession, tables: str | None = None, *, models: str | None = None) -> DataFrame:

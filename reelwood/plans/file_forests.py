@@ -16,11 +16,11 @@ from reelwood.operators.models.tables import Models
 from reelwood.operators.scoring import evaluation
 from reelwood.operators.scoring.forests import ForestScorer
 from reelwood.operators.training.forest import SMALL_FOREST, THOROUGH_FOREST, ForestParams, TrainedForest
-from reelwood.plans.examples import DENSE_DATASET, EVIDENCE, TEST_DATASET, TRAINING_DATASET, Dataset, load_dataset
+from reelwood.plans.examples import DENSE_DATASET, TEST_DATASET, TRAINING_DATASET, Dataset, load_dataset
 from reelwood.plans.inputs import Inputs
 from reelwood.plans.training_runs import Fit, split_train_and_publish
 from reelwood.runtime import local_rows, run_together
-from reelwood.sources.examples import example_lines, parse_examples, require_format
+from reelwood.sources.examples import read_examples, require_format
 from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 
@@ -74,17 +74,13 @@ def train_forest_raw_labels(
 ) -> DataFrame:
     """Train and publish a forest on labelled-point text whose labels serve as classes unindexed."""
     out = Output(spark, output)
-    parsed = stage(parse_examples(example_lines(Inputs(spark, tables), "dense", DENSE_DATASET, files), "dense"))
+    parsed = read_examples(Inputs(spark, tables), DENSE_DATASET, files, "dense")
     # Negated, so that the largest of equally common sizes wins.
     size = parsed.where(F.isnull("reason")).agg(-F.mode(-F.col("width"), deterministic=True)).collect()[0][0]
     label = F.col("label")
     is_class = (label == F.rint(label)) & label.between(0, MAX_RAW_CLASSES - 1)
     checked = refuse(parsed, other_size=F.col("width") != size, unusable_label=~is_class)
-    data, _ = run_together(
-        spark,
-        lambda: Dataset.of(checked.where(F.isnull("reason"))),
-        lambda: out.quarantine(DENSE_DATASET, checked.select(*EVIDENCE, "reason")),
-    )
+    data = Dataset.sift(checked, out, DENSE_DATASET)
     scored = _train_on_split(data, out, models, name, replace(params, index_labels=False), test_share)
     return scored.select("line_id", "split", "label", F.col("served_label").alias("predicted_label"))
 
@@ -106,22 +102,21 @@ def train_forest_with_test_file(
     inputs, out = Inputs(spark, tables), Output(spark, output)
     train = load_dataset(inputs, out, TRAINING_DATASET, files, text_format)
 
-    def load_test() -> DataFrame:
-        lines = example_lines(inputs, text_format, TEST_DATASET, test_files)
-        parsed = stage(parse_examples(lines, text_format, train.width))
-        out.quarantine(TEST_DATASET, parsed.select(*EVIDENCE, "reason"))
-        return parsed.select("line_id", F.coalesce("reason", F.lit("ok")).alias("status"), "label", *VECTOR)
+    def load_test() -> tuple[Dataset, DataFrame]:
+        parsed = read_examples(inputs, TEST_DATASET, test_files, text_format, train.width)
+        return Dataset.sift(parsed, out, TEST_DATASET), parsed.where(F.col("reason") == "too_wide")
 
     def train_and_publish() -> TrainedForest:
         forest = TrainedForest.fit(train.examples, train.width, params)
         ModelStore(out.location("models", models)).publish(forest.export(spark, name))
         return forest
 
-    test, trained = run_together(spark, load_test, lambda: train_and_publish() if train.count else None)
-    fitting, too_wide = (test.where(F.col("status") == status) for status in ("ok", "too_wide"))
-    out.report(name, training_examples=train.count, test_examples=fitting.count(), width=train.width)
-    scored = trained.predict(fitting) if trained else fitting.withColumn("predicted_label", F.lit(None).cast("double"))
-    return scored.unionByName(too_wide, allowMissingColumns=True).drop(*VECTOR)
+    (test, too_wide), trained = run_together(spark, load_test, lambda: train_and_publish() if train.count else None)
+    out.report(name, training_examples=train.count, test_examples=test.count, width=train.width)
+    fitting = test.examples.select("line_id", F.lit("ok").alias("status"), "label", *VECTOR)
+    unscored = too_wide.selectExpr("line_id", "reason AS status", "label", "double(NULL) AS predicted_label")
+    scored = trained.predict(fitting) if trained else fitting
+    return unscored.unionByName(scored.drop(*VECTOR), allowMissingColumns=True)
 
 
 def _grow(examples: DataFrame, width: int, params: ForestParams, model_id: str) -> Models:

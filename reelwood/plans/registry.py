@@ -51,7 +51,8 @@ def import_forest_nodes(spark: SparkSession, tables: str, output: str | None = N
     """Parse the tree lines of every accepted forest version back into a node table."""
     out = Output(spark, output)
     commands, publishes = _audited(Tables(spark, tables))
-    nodes = parse_tree_lines(publish_log.lines_of(publish_log.contents(commands, publish_log.accepted(publishes))))
+    lines = publish_log.lines_of(publish_log.contents(commands, publish_log.accepted(publishes)))
+    nodes = parse_tree_lines(lines.hint("rebalance", "version"))
     leading = ["version", "tree_no", "node_no"]
     nodes = nodes.select(*leading, *[name for name in nodes.columns if name not in leading])
     stored, _ = run_together(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.files import stage
 from reelwood.functions.vectors import dense
 from reelwood.operators.features.training_examples import descriptive_examples
 from reelwood.operators.features.user_features import STANDARD_LAYOUT, descriptive_features
@@ -15,7 +14,7 @@ from reelwood.operators.training.regression import ITERATIONS, L1_SHARE, STRENGT
 from reelwood.plans.examples import REGRESSION_DATASET, load_dataset
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import local_rows
-from reelwood.sources.examples import read_examples
+from reelwood.sources.examples import read_examples, usable_examples
 from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 
@@ -46,7 +45,7 @@ def linear_model_error(
 ) -> DataFrame:
     """Measure the error of every stored linear model on a labelled file."""
     inputs = Inputs(spark, tables)
-    stored, examples = inputs.flat_models(models), stage(read_examples(inputs, REGRESSION_DATASET, files))
+    stored, examples = inputs.flat_models(models), usable_examples(read_examples(inputs, REGRESSION_DATASET, files))
     return linear.errors(linear.predict(examples, stored), stored, examples.count())
 
 

@@ -14,7 +14,7 @@ from reelwood.operators.scoring.forests import ForestScorer
 from reelwood.operators.training.forest import THOROUGH_FOREST, TrainedForest
 from reelwood.operators.training.kmeans import TrainedKMeans
 from reelwood.operators.training.regression import TrainedLinear
-from reelwood.plans.clustering import AXES, parsed_points
+from reelwood.plans.clustering import AXES, load_points
 from reelwood.plans.examples import REGRESSION_DATASET, TRAINING_DATASET, load_dataset
 from reelwood.plans.inputs import Inputs
 from reelwood.plans.regression import AGREEMENT
@@ -49,7 +49,7 @@ def _linear_contest(inputs: Inputs, out: Output, store: ModelStore) -> Contest |
 
 
 def _kmeans_contest(inputs: Inputs, out: Output, store: ModelStore) -> Contest | None:
-    points = out.sift("points", parsed_points(inputs, None), ["line_id", "line"])
+    points = load_points(inputs, out)
     if points.isEmpty():
         return None
     trained = TrainedKMeans.fit(points)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import Any
 
@@ -41,6 +42,8 @@ def build_session(name: str = "reelwood", settings: Mapping[str, str] | None = N
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # A few bytes of ratings become many of examples, so small shuffles should still use every core.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # Recording the Python call site of every expression doubles the time spent building plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -81,5 +84,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Every action runs to its end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

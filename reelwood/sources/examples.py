@@ -2,23 +2,25 @@
 
 A parsed example has a label, a width, and a sparse vector of feature_ids (from 1, ascending) and
 feature_values, without zeros. Parsers keep every line and add a ``reason``, which is null for a
-line that can be used.
+line that can be used. Only the other lines keep their text, as evidence for the quarantine.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwood.files import SharedPath
+from reelwood.files import SharedPath, stage
 from reelwood.functions import text_forms
-from reelwood.functions.columns import first_reason, once, refuse
+from reelwood.functions.columns import constant_key, first_reason, once, refuse
 from reelwood.functions.vectors import without_zeros
 from reelwood.sources.tables import Tables
 from reelwood.sources.text_files import read_lines
 
 FORMATS = {"libsvm": text_forms.libsvm_example, "dense": text_forms.labeled_point_example}
-EXAMPLE_COLUMNS = ("line_id", "label", "width", "feature_ids", "feature_values")
+EXAMPLE_COLUMNS = ("line_id", "dataset", "label", "width", "feature_ids", "feature_values")
 
 
 def require_format(text_format: str) -> None:
@@ -26,18 +28,8 @@ def require_format(text_format: str) -> None:
         raise ValueError(f"unknown format {text_format!r}: choose one of {', '.join(FORMATS)}")
 
 
-def example_lines(tables: Tables, text_format: str, dataset: str | None, files: str | None = None) -> DataFrame:
-    """Lines of one format as line_id, dataset and line.
-
-    They come from a text file or folder, which is one dataset named after it, or else from the
-    example_lines table: from one dataset, or from all if ``dataset`` is None.
-    """
-    require_format(text_format)
-    if files:
-        name = SharedPath(tables.spark, files).name
-        return read_lines(tables.spark, files).select("line_id", F.lit(name).alias("dataset"), "line")
-    lines = tables.read_for_parsing("example_lines").where(F.col("text_format") == text_format).drop("text_format")
-    return lines if dataset is None else lines.where(F.col("dataset") == dataset)
+def _with_refused_text(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 
 
 def _with_example(lines: DataFrame, parsed: Column) -> DataFrame:
@@ -55,10 +47,14 @@ def _with_example(lines: DataFrame, parsed: Column) -> DataFrame:
     return lines.withColumn("example", once(parsed)).withColumns(columns).drop("example")
 
 
-def parse_lines(lines: DataFrame, text_format: str) -> DataFrame:
-    """Parse every line; the reason is 'skipped' for blank and comment lines, or 'malformed'."""
+def parse_lines(lines: DataFrame, text_format: str, width: int | None = None) -> DataFrame:
+    """Parse every line; the reason is 'skipped' for blank and comment lines, or 'malformed'.
+
+    An example that exceeds a declared ``width`` is 'too_wide'.
+    """
     require_format(text_format)
-    return _with_example(lines, FORMATS[text_format](F.col("line")))
+    parsed = _with_example(lines, FORMATS[text_format](F.col("line")))
+    return _with_refused_text(parsed if width is None else refuse(parsed, too_wide=F.col("width") > width))
 
 
 def parse_declared_formats(lines: DataFrame) -> DataFrame:
@@ -67,32 +63,53 @@ def parse_declared_formats(lines: DataFrame) -> DataFrame:
     return _with_example(lines, F.coalesce(*by_format))
 
 
-def parse_examples(lines: DataFrame, text_format: str, width: int | None = None) -> DataFrame:
-    """Parse all but blank and comment lines; one that exceeds a declared width is 'too_wide'."""
-    parsed = parse_lines(lines.where(~text_forms.is_blank_or_comment(F.col("line"))), text_format)
-    return parsed if width is None else refuse(parsed, too_wide=F.col("width") > width)
+def without_skipped(parsed: DataFrame) -> DataFrame:
+    return parsed.where(~F.col("reason").eqNullSafe("skipped"))
 
 
-def usable_examples(parsed: DataFrame, *extra: str) -> DataFrame:
-    return parsed.where(F.isnull("reason")).select(*extra, *EXAMPLE_COLUMNS)
+def read_examples(
+    tables: Tables,
+    dataset: str | None,
+    files: str | None = None,
+    text_format: str = "libsvm",
+    width: int | None = None,
+    *,
+    read_once: bool = False,
+) -> DataFrame:
+    """All but the blank and comment lines, parsed, and staged unless they will be ``read_once``.
 
-
-def read_examples(tables: Tables, dataset: str | None, files: str | None = None) -> DataFrame:
-    """The well-formed libsvm examples of a dataset, for jobs that only read them."""
-    return usable_examples(parse_examples(example_lines(tables, "libsvm", dataset, files), "libsvm"), "dataset")
+    They come from a text file or folder, which is one dataset named after it, or else from the
+    example_lines table: from one dataset, or from all of that format if ``dataset`` is None.
+    """
+    require_format(text_format)
+    parse = partial(parse_lines, text_format=text_format, width=width)
+    if files:
+        parsed = without_skipped(read_lines(tables.spark, files, parse))
+        return parsed.withColumn("dataset", constant_key(F.lit(SharedPath(tables.spark, files).name)))
+    lines = tables.read_for_parsing("example_lines").where(F.col("text_format") == text_format).drop("text_format")
+    parsed = without_skipped(parse(lines if dataset is None else lines.where(F.col("dataset") == dataset)))
+    return parsed if read_once else stage(parsed)
 
 
-def point_lines(tables: Tables, files: str | None = None) -> DataFrame:
-    """Lines of points: from a text file or folder, else from the point_lines table."""
-    return read_lines(tables.spark, files) if files else tables.read_for_parsing("point_lines")
+def usable_examples(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnull("reason")).select(*EXAMPLE_COLUMNS)
 
 
 def parse_points(lines: DataFrame, dimension: int) -> DataFrame:
     """Add ``point``: exactly ``dimension`` numbers that single spaces separate."""
     point = F.col("point")
     reason = first_reason(malformed=~text_forms.all_finite(point), wrong_dimension=F.size(point) != dimension)
-    return lines.withColumn("point", once(text_forms.number_list(F.col("line"), " "))).withColumn("reason", reason)
+    parsed = lines.withColumn("point", once(text_forms.number_list(F.col("line"), " ")))
+    return _with_refused_text(parsed.withColumn("reason", reason))
+
+
+def read_points(tables: Tables, dimension: int, files: str | None = None, *, read_once: bool = False) -> DataFrame:
+    """The parsed lines of a text file or folder, else of point_lines; staged unless ``read_once``."""
+    if files:
+        return read_lines(tables.spark, files, partial(parse_points, dimension=dimension))
+    parsed = parse_points(tables.read_for_parsing("point_lines"), dimension)
+    return parsed if read_once else stage(parsed)
 
 
-def usable_points(parsed: DataFrame, identity: str = "line_id") -> DataFrame:
-    return parsed.where(F.isnull("reason")).select(identity, "point")
+def usable_points(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnull("reason")).select("line_id", "point")

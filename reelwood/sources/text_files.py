@@ -6,7 +6,7 @@ line numbers. Files are still read in parallel blocks, however large they are.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +75,11 @@ def number_lines(lines: DataFrame) -> DataFrame:
     ).drop(*_BLOCK, "scan_id", "to_line_no", "to_line_id")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A text file or folder as line_id, file_name and line."""
-    numbered = number_lines(scan_lines(spark, [path])).select("line_id", "file_name", "line")
-    return spread(numbered, SharedPath(spark, path))
+def read_lines(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """A text file or folder as line_id, file_name and line, staged.
+
+    ``parse`` may add columns before the lines are staged, but must keep every line.
+    """
+    lines = spread(scan_lines(spark, [path]), SharedPath(spark, path))
+    numbered = number_lines(parse(lines) if parse else lines)
+    return numbered.select("line_id", "file_name", *numbered.drop("line_id", "file_name", "line_no").columns)

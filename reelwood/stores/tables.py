@@ -89,16 +89,15 @@ class Table:
 
         ``partition_by`` gives each value of a column with few values its own folder.
         ``cluster_by`` suits many values: the first column is hashed to a fixed number of folders,
-        and files are sorted so that Parquet statistics skip the other values. A value with very
-        many rows is spread over several tasks.
+        and files are sorted so that Parquet statistics skip the other values. Neither shuffles the
+        rows, so a value with very many of them stays spread over the tasks.
         """
         layout = {"grouped_by": cluster_by[0] if cluster_by else partition_by, "clustered": bool(cluster_by)}
-        arranged = rows.hint("rebalance", cluster_by[0]) if cluster_by else rows
         if layout["grouped_by"]:
-            arranged = arranged.withColumn("part", _folder_name(F.col(layout["grouped_by"]), bool(cluster_by)))
-            segment = self._write(arranged.sortWithinPartitions("part", *cluster_by), "part")
+            placed = rows.withColumn("part", _folder_name(F.col(layout["grouped_by"]), layout["clustered"]))
+            segment = self._write(placed.sortWithinPartitions("part", *cluster_by), "part")
         else:
-            segment = self._write(arranged)
+            segment = self._write(rows)
         commit = self._log.add(self._log.latest(), schema=rows.schema.jsonValue(), segments=[segment], **layout)
         return self._read(commit, [segment])
 

@@ -9,9 +9,9 @@ from reelwood.functions.vectors import VECTOR
 from reelwood.operators.scoring.forests import ForestScorer
 from reelwood.operators.training.forest import THOROUGH_FOREST, ForestParams, TrainedForest
 from reelwood.plans.examples import EVIDENCE, TEST_DATASET, TRAINING_DATASET, load_dataset
-from reelwood.plans.training_runs import score_both_ways
+from reelwood.plans.training_runs import with_served_label
 from reelwood.runtime import run_together
-from reelwood.sources.examples import parse_examples
+from reelwood.sources.examples import parse_lines, without_skipped
 from reelwood.sources.tables import Tables
 from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
@@ -60,11 +60,11 @@ def stream_trained_model_scores(
             examples = parsed.where(F.isnull("reason")).select("line_id", "label", *VECTOR)
             run_together(
                 spark,
-                lambda: predictions.append(score_both_ways(examples, trained.predict, published), batch),
-                lambda: out.quarantine(TEST_DATASET, parsed.select(*EVIDENCE, "reason"), batch),
+                lambda: predictions.append(with_served_label(trained.predict(examples), published), batch),
+                lambda: out.quarantine(TEST_DATASET, parsed.select(*EVIDENCE), batch),
             )
 
         lines = Tables(spark, tables, example_lines=arrivals).stream("example_lines", pace.source_options(spark))
         lines = lines.where((F.col("dataset") == TEST_DATASET) & (F.col("text_format") == "libsvm"))
-        run_stream(parse_examples(lines, "libsvm", trained.width), out, pace, score)
+        run_stream(without_skipped(parse_lines(lines, "libsvm", trained.width)), out, pace, score)
     return current_state(predictions, "line_id bigint, label double, predicted_label double, served_label double")

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwood.files import short_lived_scratch
 from reelwood.runtime import cached, default_settings, local_rows
 from reelwood.stores.output import Output
 from reelwood.stores.tables import Table
@@ -66,7 +67,8 @@ def run_stream(stream: DataFrame, out: Output, pace: Pace, process: Callable[[Da
     """
 
     def process_cached(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
+        with short_lived_scratch(), cached(rows):
+            # A stateful step must see every partition of the batch, and see it once.
             rows.count()
             process(rows, batch)
 

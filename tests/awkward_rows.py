@@ -295,12 +295,13 @@ _PAYLOADS = [
     f"{HUGE_ID}:1",
     LONG_PROFILE,
 ]
+_REQUESTED_KEYS = ["user-1-profile", "user-77-profile", "user-2-profile", "", None]
 
 SCORE_REQUESTS = numbered(
     [
         *[(model, None, text, at(no * 20)) for model in ("movie-10", "a/b c", "") for no, text in enumerate(_PAYLOADS)],
         *[("movie-10", "user-1-profile", text, at(200)) for text in DAMAGED_SPARSE],
-        *[("movie-10", key, None, at(200)) for key in ("user-1-profile", "user-77-profile", "user-2-profile", "", None)],
+        *[("movie-10", key, None, at(200)) for key in _REQUESTED_KEYS],
         ("movie-10", None, "2:4", None),
         ("movie-10", None, "2:4", datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=UTC)),
         ("Movie-10", None, "2:4", at(200)),

@@ -153,6 +153,16 @@ def test_one_movies_failure_spares_the_others_and_a_restart_trains_only_it(
     assert rows_of(Output(spark, output).quarantined("training_lines").select("movie_id", "line")) == [(2, "damaged")]
 
 
+def test_training_gives_up_when_every_movie_fails(
+    spark: SparkSession, tmp_path: Path, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    movies = range(1, 2 * movie_forests.MAX_FAILED_MOVIES)
+    folders = write_text_files(tmp_path, **{str(movie): ["1 1:1"] for movie in movies})
+    monkeypatch.setattr(MovieForests, "fit", stop)
+    with pytest.raises(InterruptedError):
+        movie_forests.train_forests_per_movie(spark, training_sets=folders, min_examples=1)
+
+
 def test_the_whole_chain_goes_on_after_its_last_finished_stage(
     spark: SparkSession, awkward_tables: str, output: str, monkeypatch: pytest.MonkeyPatch
 ) -> None:

@@ -10,9 +10,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.files import SharedPath, stage
+from reelwood.files import SharedPath, short_lived_scratch, stage
 from reelwood.operators.models.tables import Models
 from reelwood.plans.inputs import Inputs
+from reelwood.runtime import run_together
 from reelwood.stores.models import ModelStore
 from reelwood.stores.tables import MAX_SEGMENTS, CommitLog, KeyedTable, Table, unused_segments
 from tests import sessions
@@ -95,3 +96,12 @@ def test_staged_rows_go_to_the_shared_checkpoint_folder(spark: SparkSession, tmp
     session = sessions.with_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     assert all(str(tmp_path) in file for file in stage(session.range(5)).inputFiles())
+
+
+def test_only_the_scratch_folders_made_in_a_block_end_with_it(spark: SparkSession) -> None:
+    before = stage(spark.range(1))
+    with short_lived_scratch():
+        inside = [stage(before), *run_together(spark, lambda: stage(before))]
+    after = stage(before)
+    remaining = [SharedPath(spark, rows.inputFiles()[0]).exists() for rows in (before, *inside, after)]
+    assert remaining == [True, False, False, True]
