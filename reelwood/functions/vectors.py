@@ -38,14 +38,14 @@ def without_position(array: Column, position: Column) -> Column:
     return F.concat(before, F.slice(array, position + 1, F.size(array) - position))
 
 
-def dense(ids: Column, values: Column, width: int) -> Column:
+def dense(ids: Column, values: Column, width: Column | int, absent: float | None = 0.0) -> Column:
     """A sparse vector with ascending ids up to ``width`` as an array of ``width`` values."""
 
-    def zeros(after: Column, before: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), (before - F.coalesce(after, F.lit(0)) - 1).cast("int"))
+    def gap(after: Column, before: Column) -> Column:
+        return F.array_repeat(F.lit(absent), (before - F.coalesce(after, F.lit(0)) - 1).cast("int"))
 
-    runs = F.transform(ids, lambda id_, at: F.array_append(zeros(F.get(ids, at - 1), id_), values[at]))
-    return F.concat(F.flatten(runs), zeros(F.array_max(ids), F.lit(width + 1)))
+    runs = F.transform(ids, lambda id_, at: F.concat(gap(F.get(ids, at - 1), id_), F.array(values[at])))
+    return F.concat(F.flatten(runs), gap(F.array_max(ids), F.lit(width) + 1))
 
 
 def ml_vector(ids: Column, values: Column, width: int) -> Column:

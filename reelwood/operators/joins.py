@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwood.files import stage
 from reelwood.operators.sizes import fits_in_broadcast, is_tiny
 
 # A key outside the thousand commonest holds under a thousandth of the rows and needs no salt.
@@ -57,6 +58,7 @@ def with_version_as_of(events: DataFrame, versions: DataFrame, key: str, time: s
     Events are never paired with all versions of their key. Both are sorted into one timeline per
     key, hour and salt, and a running maximum carries the version forward. Each timeline opens with
     the version that earlier hours left in force, which takes one row per key and hour to find.
+    Events with the same ``identity`` are copies, of which one is kept.
     """
 
     def hour(column: str) -> Column:
@@ -69,7 +71,7 @@ def with_version_as_of(events: DataFrame, versions: DataFrame, key: str, time: s
     changes = changes.select("*", hour(time))
 
     hours = timed.select(*slot, "_salt").distinct().unionByName(changes.drop(time), allowMissingColumns=True)
-    hours = hours.groupBy(slot).agg(F.collect_set("_salt").alias("_salts"), F.max("version").alias("version"))
+    hours = stage(hours.groupBy(slot).agg(F.collect_set("_salt").alias("_salts"), F.max("version").alias("version")))
     earlier_hours = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     openings = hours.withColumn("version", F.max("version").over(earlier_hours))
     marks = openings.unionByName(changes.join(hours.drop("version"), slot), allowMissingColumns=True)
@@ -78,7 +80,8 @@ def with_version_as_of(events: DataFrame, versions: DataFrame, key: str, time: s
     # Nulls sort first: an opening has no time, and a change precedes events of the same instant.
     timeline = Window.partitionBy(*slot, "_salt").orderBy(time, "_event").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        timed.withColumn("_event", F.lit(True))
+        timed.dropDuplicates([identity])
+        .withColumn("_event", F.lit(True))
         .unionByName(marks, allowMissingColumns=True)
         .withColumn("version", F.max("version").over(timeline))
         .where(F.col("_event") & F.isnotnull("version"))

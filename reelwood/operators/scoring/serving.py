@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwood.functions.columns import first_reason, once
 from reelwood.functions.numbers import double_text
 from reelwood.functions.text_forms import all_finite, number_list
-from reelwood.functions.vectors import VECTOR, dense_dot, nearest_center
+from reelwood.functions.vectors import VECTOR, dense, dense_dot, nearest_center
 from reelwood.operators.features.indexing import code_of
 from reelwood.operators.features.profiles import with_features
 from reelwood.operators.joins import lookup, salted_join
@@ -36,26 +36,37 @@ def with_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     return salted_join(once_per_request(requests), profiles, ["user_key"], "left")
 
 
+def _code_books(models: Models) -> DataFrame:
+    """Per forest: width, ``levels`` by feature index, and the implied_ids whose absence has a code other than 0."""
+    ascending = F.sort_array("categories")
+    ids = F.transform(ascending["feature_index"], lambda index: index.cast("bigint") + 1)
+    forests = models.of_kind("forest").catalog.withColumns({"ids": ids, "levels": ascending["levels"]})
+    implied = F.filter("ids", lambda _, at: ~F.get(F.col("levels")[at], 0).eqNullSafe(0))
+    levels = dense(F.col("ids"), F.col("levels"), F.coalesce(F.array_max("ids"), F.lit(0)), absent=None)
+    return forests.select("model_id", "width", levels.alias("levels"), implied.alias("implied_ids"))
+
+
 def encode_requests(requests: DataFrame, models: Models) -> DataFrame:
     """Each forest request as ``encoded`` text: its non-zero entries by index, in the forest's codes.
 
     Only the entries of a request are looked at, plus the few features for which an absent value
-    does not get code 0. Requests are shuffled once; their entries stay together after that.
+    does not get code 0.
     """
-    forests = models.of_kind("forest")
-    recoded_zeros = "filter(categories, category -> NOT get(category.levels, 0) <=> 0).feature_index"
-    headers = forests.catalog.selectExpr("model_id", "width", f"transform({recoded_zeros}, i -> i + 1L) AS implied_ids")
-    absent = F.array_except("implied_ids", "feature_ids")
-    entries = F.arrays_zip(F.concat("feature_ids", absent).alias("id"), F.col("feature_values").alias("value"))
-    rows = lookup(sparse_requests(once_per_request(requests)), headers, ["model_id"])
-    rows = rows.select("request_id", "model_id", "width", F.inline_outer(entries))
-    rows = rows.withColumn("feature_index", F.col("id") - 1)
-    rows = lookup(rows, forests.levels(), ["model_id", "feature_index"], "left")
-    coded = rows.withColumn("code", once(code_of(F.coalesce("value", F.lit(0.0)), F.col("levels"))))
-    text = F.concat(F.col("feature_index").cast("string"), F.lit(":"), double_text(F.col("code")))
-    entry = F.when(F.col("id").between(1, F.col("width")) & (F.col("code") != 0), F.struct("id", text.alias("text")))
-    encoded = F.array_join(F.sort_array(F.collect_list(entry))["text"], ",")
-    return coded.groupBy("request_id", "model_id").agg(encoded.alias("encoded"))
+
+    def coded(entry: Column) -> Column:
+        index, value = entry["id"] - 1, F.coalesce(entry["value"], F.lit(0.0))
+        return F.struct(index.alias("index"), code_of(value, F.get("levels", index.cast("int"))).alias("code"))
+
+    def text(entry: Column) -> Column:
+        written = F.concat(entry["index"].cast("string"), F.lit(":"), double_text(entry["code"]))
+        return F.when(entry["code"] != 0, written)
+
+    ids = F.array_union("feature_ids", "implied_ids")
+    entries = F.sort_array(F.arrays_zip(ids.alias("id"), F.col("feature_values").alias("value")))
+    known = F.filter(entries, lambda entry: entry["id"].between(1, F.col("width")))
+    encoded = F.array_join(F.transform(F.transform(known, coded), text), ",")
+    routed = lookup(sparse_requests(requests), _code_books(models), ["model_id"])
+    return once_per_request(routed.select("request_id", "model_id", encoded.alias("encoded")))
 
 
 class RequestAnswerer:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelwood.functions.columns import SEED
 from reelwood.operators.models.spark_ml import export_model
@@ -25,8 +26,10 @@ class TrainedKMeans:
     @classmethod
     def fit(cls, points: DataFrame, k: int = CLUSTERS, iterations: int = ITERATIONS, seed: int = SEED) -> TrainedKMeans:
         """Cluster the ``point`` column; fewer than k distinct points give that many centers."""
-        vectors = points.select(array_to_vector("point").alias("features"))
-        learner = KMeans(k=k, maxIter=iterations, seed=seed, predictionCol="trained_center_no")
+        # Adding zero turns -0 into 0, which seeding would take for two points.
+        vectors = points.select(array_to_vector(F.transform("point", lambda value: value + 0.0)).alias("features"))
+        # The block solver fails when seeding finds fewer than k centers.
+        learner = KMeans(k=k, maxIter=iterations, seed=seed, solver="row", predictionCol="trained_center_no")
         model = learner.fit(vectors)
         if len(model.clusterCenters()) < k:
             # A few very distant points can use up the two seeding passes; k passes find k centers.

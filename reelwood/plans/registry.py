@@ -12,7 +12,7 @@ from reelwood.operators.models import publish_log
 from reelwood.operators.models.parsing import parse_tree_lines
 from reelwood.operators.numbering import top_rows
 from reelwood.operators.scoring.forests import ForestScorer
-from reelwood.operators.scoring.serving import RequestAnswerer, once_per_request, sparse_requests
+from reelwood.operators.scoring.serving import RequestAnswerer, sparse_requests
 from reelwood.runtime import run_together
 from reelwood.sources.tables import Tables
 from reelwood.stores.models import ModelStore
@@ -84,11 +84,13 @@ def serve_requests_as_of(spark: SparkSession, tables: str) -> DataFrame:
     inputs = Tables(spark, tables)
     commands, publishes = _audited(inputs)
     versions = publish_log.accepted(publishes)
-    answerer = RequestAnswerer(publish_log.models_by_version(stage(publish_log.contents(commands, versions))))
-    requests = once_per_request(inputs.read("score_requests").drop("user_key").dropna())
-    routed = with_version_as_of(requests, versions, "model_id", "requested_at", "request_id").select(
-        "request_id", "payload", F.col("model_id").alias("name"), F.col("version").cast("string").alias("model_id")
-    )
+    requests = inputs.read("score_requests").drop("user_key").dropna()
+    dated = stage(with_version_as_of(requests, versions, "model_id", "requested_at", "request_id"))
+    asked = versions.join(dated.select("version").distinct(), "version", "left_semi")
+    answerer = RequestAnswerer(publish_log.models_by_version(stage(publish_log.contents(commands, asked))))
+    # A version has few requests; together, they need its forest loaded in one task only.
+    together = dated.hint("rebalance", "version")
+    routed = together.selectExpr("request_id", "payload", "model_id AS name", "string(version) AS model_id")
     answered = answerer.answer(routed, None, "name").where(F.col("status") == "ok")
     return answered.selectExpr("request_id", "name AS model_id", "bigint(model_id) AS version", "reply")
 

@@ -89,7 +89,7 @@ def prediction_preview(
 def encode_requests_for_forest(spark: SparkSession, tables: str, *, models: str | None = None) -> DataFrame:
     """Rewrite raw requests in their forest's own codes, as the text that an exported forest runs on."""
     inputs = Inputs(spark, tables)
-    return serving.encode_requests(inputs.read("score_requests"), inputs.flat_models(models))
+    return serving.encode_requests(inputs.read_for_parsing("score_requests"), inputs.flat_models(models))
 
 
 def refusals(replies: DataFrame) -> DataFrame:

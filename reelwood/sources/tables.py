@@ -52,3 +52,7 @@ class Tables:
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         location = f"{str(source)[:-1]}[{source.name[-1]}]" if source.is_file() else str(source)
         return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(location)
+
+    def stream_for_parsing(self, name: str, options: Mapping[str, int]) -> DataFrame:
+        """As :meth:`stream`, for a table of text that costs far more to parse than to shuffle."""
+        return spread(self.stream(name, options), self.path(name))

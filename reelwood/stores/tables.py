@@ -180,6 +180,12 @@ class KeyedTable(Table):
         """Apply rows that hold each key at most once, and return them as stored."""
         return self.append(rows, batch)
 
+    def upsert_into_groups(self, rows: DataFrame, group: Sequence[str], batch: int | None = None) -> DataFrame:
+        """Upsert rows, and return the whole of every group that they touch; ``group`` is some of the keys."""
+        is_new = not self.exists()
+        stored = self.upsert(rows, batch)
+        return stored if is_new else self.read_matching(stored.select(*group).distinct())
+
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted``, whose columns are some of the keys.
 

@@ -64,7 +64,8 @@ def stream_trained_model_scores(
                 lambda: out.quarantine(TEST_DATASET, parsed.select(*EVIDENCE), batch),
             )
 
-        lines = Tables(spark, tables, example_lines=arrivals).stream("example_lines", pace.source_options(spark))
+        source = Tables(spark, tables, example_lines=arrivals)
+        lines = source.stream_for_parsing("example_lines", pace.source_options(spark))
         lines = lines.where((F.col("dataset") == TEST_DATASET) & (F.col("text_format") == "libsvm"))
         run_stream(without_skipped(parse_lines(lines, "libsvm", trained.width)), out, pace, score)
     return current_state(predictions, "line_id bigint, label double, predicted_label double, served_label double")

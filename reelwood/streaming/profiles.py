@@ -67,5 +67,6 @@ def stream_recommendations(
         best = recommendations.best_movies(recommendations.predict_ratings(users, forests), "user_key", 1)
         recommended.upsert(best.drop("rank"), batch)
 
-    run_stream(inputs.stream("profile_writes", pace.source_options(spark)), out, pace, refresh)
+    arriving = inputs.stream_for_parsing("profile_writes", pace.source_options(spark))
+    run_stream(arriving, out, pace, refresh, read_once=True)
     return current_state(recommended, "user_key string, write_seq bigint, movie_id bigint, predicted_rating double")

@@ -33,11 +33,10 @@ def stream_user_features(
     features = KeyedTable(out.folder / "user_tastes", ["user_id"])
 
     def update(ratings: DataFrame, batch: int) -> None:
-        arrived = latest.upsert(counted_ratings(ratings, inputs.movies), batch)
-        of_changed_users = latest.read_matching(arrived.select("user_id").distinct())
+        of_changed_users = latest.upsert_into_groups(counted_ratings(ratings, inputs.movies), ["user_id"], batch)
         features.upsert(user_tastes(of_changed_users, inputs.movies).drop("genre_sums"), batch)
 
-    run_stream(inputs.stream("ratings", pace.source_options(spark)).drop("rated_at"), out, pace, update)
+    run_stream(inputs.stream("ratings", pace.source_options(spark)).drop("rated_at"), out, pace, update, read_once=True)
     return current_state(features, "user_id bigint, ratings bigint, genre_averages array<double>")
 
 

@@ -45,13 +45,13 @@ def stream_model_registry(
     registry = KeyedTable(out.folder / "registry", ["model_id"])
 
     def update(arrived: DataFrame, batch: int) -> None:
-        checked = commands.upsert(publish_log.check_commands(arrived), batch)
-        audited = publishes.upsert(publish_log.audit(commands.read_matching(checked.select(PUBLISH).distinct())), batch)
-        entries = publish_log.registry(publishes.read_matching(audited.select("model_id").distinct()))
+        touched = commands.upsert_into_groups(publish_log.check_commands(arrived), PUBLISH, batch)
+        entries = publish_log.registry(publishes.upsert_into_groups(publish_log.audit(touched), ["model_id"], batch))
         if models:
             _switch(ModelStore(SharedPath(spark, models)), entries, commands)
         registry.upsert(entries, batch)
 
-    run_stream(inputs.stream("model_commands", pace.source_options(spark)), out, pace, update)
+    log = inputs.stream_for_parsing("model_commands", pace.source_options(spark))
+    run_stream(log, out, pace, update, read_once=True)
     current = current_state(registry, "model_id string, kind string, version bigint, trees int, nodes bigint")
     return current.where(F.isnotnull("version"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,21 +60,25 @@ def first_deliveries(stream: DataFrame, identity: str) -> DataFrame:
     return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([identity])
 
 
-def run_stream(stream: DataFrame, out: Output, pace: Pace, process: Callable[[DataFrame, int], None]) -> None:
+def run_stream(
+    stream: DataFrame, out: Output, pace: Pace, process: Callable[[DataFrame, int], None], *, read_once: bool = False
+) -> None:
     """Call ``process(rows, batch)`` for each batch until the stream ends.
 
     After a stop Spark repeats the unfinished batch with the same rows and number, and a table that
     is given the number takes each batch once. Checkpoint and tables therefore share one folder.
+    Batches are cached, unless the stream has no state and its rows are ``read_once``.
     """
 
-    def process_cached(rows: DataFrame, batch: int) -> None:
-        with short_lived_scratch(), cached(rows):
-            # A stateful step must see every partition of the batch, and see it once.
-            rows.count()
+    def process_batch(rows: DataFrame, batch: int) -> None:
+        with short_lived_scratch(), ExitStack() as held:
+            if not read_once:
+                # A stateful step must see every partition of the batch, and see it once.
+                held.enter_context(cached(rows)).count()
             process(rows, batch)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(process_cached).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(process_batch).trigger(**trigger)
     with default_settings(out.spark, _STATE_ON_DISK):
         query = writer.start(checkpointLocation=str(out.folder / "checkpoint"))
     try:
