@@ -18,23 +18,80 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwood.jobs import JOBS
 from reelwood.runtime import build_session
 
+log = logging.getLogger("reelwood")
+
 PREVIEW_ROWS = 20
 
+# An option means the same in every job that has it.
+OPTION_HELP = {
+    "tables": "folder of the input tables, each as <name>.parquet",
+    "output": "the job's own folder for tables, quarantine and reports",
+    "models": "folder of a model store",
+    "profiles": "folder of a profile store",
+    "files": "text file or folder to read instead of a table of lines",
+    "test_files": "text file or folder of test examples",
+    "rating_files": "text file or folder of ratings",
+    "viewer_files": "text file or folder of viewers",
+    "movie_files": "text file or folder of movies",
+    "occupation_files": "text file or folder of occupations",
+    "requests": "Parquet file or folder of score requests",
+    "writes": "Parquet file or folder of profile writes",
+    "training_sets": "folder that holds a libsvm file or folder per movie",
+    "folder": "one movie's libsvm file or folder, named after the movie",
+    "saved": "folder of a model that Spark ML has saved",
+    "arrivals": "folder of arriving Parquet files",
+    "every": "keep running and look for files this often, such as '30 seconds'",
+    "files_per_batch": "files to take at a time",
+    "text_format": "libsvm or dense",
+    "width": "number of features, if it is not to be found from the data",
+    "strict": "fail on bad input instead of going on",
+    "name": "name to publish the model under",
+    "movie": "id of the movie",
+    "min_examples": "fewest examples for which a movie gets a model",
+    "shortlist": "number of most-rated movies to rank",
+    "test_share": "share of the examples that is held out",
+    "seed": "seed of all random choices",
+    "trees": "trees per forest",
+    "tree_counts": "numbers of trees to try",
+    "feature_subset": "features that a node may choose from: all, sqrt, log2, onethird or auto",
+    "strategies": "feature subsets to try",
+    "max_depth": "most splits from a root to a leaf",
+    "max_bins": "most bins of a continuous feature",
+    "bins": "bins per feature",
+    "max_categories": "most values of a categorical feature",
+    "min_instances_per_node": "fewest examples on either side of a split",
+    "min_info_gain": "least gain that is worth a split",
+    "index_labels": "number the labels by frequency instead of taking them as classes",
+    "cache_node_ids": "remember each example's node between levels, for deep trees",
+    "checkpoint_interval": "levels between checkpoints of the cached nodes",
+    "spark_ml": "train with Spark ML's forest",
+    "strength": "weight of the penalty",
+    "l1_share": "share of the penalty that is L1",
+    "k": "number of clusters",
+    "iterations": "most iterations",
+    "user_key": "key of the one profile to score",
+    "rank_by": "answer of the forests to rank by",
+    "count": "length of each ranking",
+    "offset": "position of the page's first row",
+    "size": "rows on the page",
+}
+
 
 def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return list(inspect.signature(job, eval_str=True).parameters.values())[1:]
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
-    flag = f"--{name.replace('_', '-')}"
-    value_type = next(iter(typing.get_args(annotation)), annotation)
+    flag, value_type = f"--{name.replace('_', '-')}", next(iter(typing.get_args(annotation)), annotation)
     if default is inspect.Parameter.empty:
-        parser.add_argument(flag, type=value_type, required=True)
-    elif value_type is bool:
-        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=f"default: {default}")
+        parser.add_argument(flag, type=value_type, required=True, help=OPTION_HELP[name])
+        return
+    text = OPTION_HELP[name] if default is None else f"{OPTION_HELP[name]} (default: {default})"
+    if value_type is bool:
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=text)
     else:
         nargs = "+" if typing.get_origin(annotation) is Sequence else None
-        parser.add_argument(flag, type=value_type, nargs=nargs, default=default, help=f"default: {default}")
+        parser.add_argument(flag, type=value_type, nargs=nargs, default=default, help=text)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -42,7 +99,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         description = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            job.__name__,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             if dataclasses.is_dataclass(parameter.default):
@@ -73,6 +135,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("reelwood").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
+    if "output" in options and options.output is None:
+        log.warning("without --output, the job's own tables and quarantine are gone when it ends")
     with build_session(f"reelwood {options.job.__name__}") as spark:
         run(spark, options)

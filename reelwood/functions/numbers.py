@@ -1,10 +1,18 @@
-"""How numbers are written in training files, profiles and exported models."""
+"""How numbers are written in training files, profiles and exported models, and how they compare."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Sums of the same terms in another order differ by less than this share of their size.
+ROUNDING_NOISE = 1e-9
+
+
+def differ(one: Column, other: Column) -> Column:
+    """Whether two doubles differ by more than rounding explains."""
+    return F.abs(one - other) > ROUNDING_NOISE * (1 + F.abs(other))
+
 
 def two_decimals(value: Column) -> Column:
     """Exactly two decimals, rounding the exact binary value with ties to even.

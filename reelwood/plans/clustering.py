@@ -10,23 +10,16 @@ from reelwood.functions.columns import first_reason, refuse
 from reelwood.functions.text_forms import all_finite
 from reelwood.operators.scoring import kmeans
 from reelwood.operators.training.kmeans import CLUSTERS, ITERATIONS, TrainedKMeans
+from reelwood.plans.datasets import AXES, load_points
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import local_rows
 from reelwood.sources.examples import read_points, usable_points
 from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 
-AXES = ("x", "y", "z")
 _CLUSTERS = "center_no int, x double, y double, z double, points bigint, cost double, mismatches bigint"
 
 
-def load_points(inputs: Inputs, out: Output, files: str | None = None) -> DataFrame:
-    """The usable points, staged; the other lines are quarantined."""
-    parsed = read_points(inputs, len(AXES), files)
-    out.quarantine("points", parsed.drop("point"))
-    return usable_points(parsed)
-
-
 def _coordinates(vector: str) -> list[Column]:
     return [F.col(vector)[position].alias(axis) for position, axis in enumerate(AXES)]
 
@@ -39,7 +32,11 @@ def kmeans_assign(
     files: str | None = None,
     models: str | None = None,
 ) -> DataFrame:
-    """Assign every point to its nearest center in each stored k-means model."""
+    """Assign every point to its nearest center in each stored k-means model.
+
+    Lines that are not three numbers are quarantined, and models of another width are passed over.
+    Returns per point and model the center, the first among tied ones, and the squared distance.
+    """
     inputs, out = Inputs(spark, tables), Output(spark, output)
     points = load_points(inputs, out, files)
     return out.write("assignments", kmeans.assign(points, inputs.flat_models(models), len(AXES)))
@@ -48,7 +45,11 @@ def kmeans_assign(
 def kmeans_cluster_report(
     spark: SparkSession, tables: str | None = None, *, files: str | None = None, models: str | None = None
 ) -> DataFrame:
-    """Report the size, cost and mean of every cluster of the stored k-means models."""
+    """Report the size, cost and mean of every cluster of the stored k-means models.
+
+    The mean is where one more iteration would move the center, so it shows how far today's points have
+    drifted. A center without points is its own mean.
+    """
     inputs = Inputs(spark, tables)
     points = usable_points(read_points(inputs, len(AXES), files, read_once=True))
     report = kmeans.clusters(points, inputs.flat_models(models), len(AXES))
@@ -64,7 +65,11 @@ def kmeans_refine_centers(
     models: str | None = None,
     iterations: int = ITERATIONS,
 ) -> DataFrame:
-    """Continue k-means from each stored model's centers on today's points, and publish the result."""
+    """Continue k-means from each stored model's centers on today's points, and publish the result.
+
+    Centers keep their numbers, so earlier assignments stay comparable. Returns every new center with
+    its points and cost.
+    """
     inputs = Inputs(spark, tables)
     points = usable_points(read_points(inputs, len(AXES), files))
     refined = stage(kmeans.clusters(points, inputs.flat_models(models), len(AXES), iterations))
@@ -83,7 +88,11 @@ def train_kmeans_and_publish(
     k: int = CLUSTERS,
     iterations: int = ITERATIONS,
 ) -> DataFrame:
-    """Cluster a file of points, publish the centers, and check the published copy against the fit."""
+    """Cluster a file of points, publish the centers, and check the published copy against the fit.
+
+    Returns every center with its points, their cost, and the mismatches: points that the published copy
+    assigns otherwise than the fitted model.
+    """
     out = Output(spark, output)
     points = load_points(Inputs(spark, tables), out, files)
     if points.isEmpty():
@@ -122,7 +131,10 @@ def kmeans_taste_segments(
     k: int = CLUSTERS,
     iterations: int = ITERATIONS,
 ) -> DataFrame:
-    """Cluster all raters into segments by their genre averages, and publish the centers."""
+    """Cluster all raters into segments by their genre averages, and publish the centers.
+
+    Returns every rater with the segment that the published centers give them.
+    """
     out = Output(spark, output)
     points = stage(Inputs(spark, tables).tastes.select("user_id", F.col("genre_averages").alias("point")))
     segments = _segment(points, "user_id", ModelStore(out.location("models", models)), name, k, iterations)
@@ -139,7 +151,11 @@ def kmeans_embeddings(
     k: int = CLUSTERS,
     iterations: int = ITERATIONS,
 ) -> DataFrame:
-    """Cluster a table of dense vectors of their commonest length, and publish the centers."""
+    """Cluster a table of dense vectors of their commonest length, and publish the centers.
+
+    Empty vectors, those that are not finite and those of another length are quarantined. Returns each
+    other vector with its nearest published center.
+    """
     out = Output(spark, output)
     point, length = F.col("point"), F.array_size("point")
     reason = first_reason(

@@ -9,7 +9,7 @@ from reelwood.operators.features.user_features import STANDARD_LAYOUT
 from reelwood.operators.models.tables import Models
 from reelwood.operators.scoring import evaluation
 from reelwood.operators.scoring.forests import ForestScorer
-from reelwood.plans.examples import TEST_DATASET
+from reelwood.plans.datasets import TEST_DATASET
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import run_together
 from reelwood.sources.examples import read_examples, usable_examples
@@ -25,26 +25,41 @@ def _scored_raters(inputs: Inputs, models: str | None, answer: str) -> tuple[Dat
 
 
 def movie_forest_test_error(spark: SparkSession, tables: str, *, models: str | None = None) -> DataFrame:
-    """Test every movie forest on today's ratings of its movie."""
+    """Test every movie forest on today's ratings of its movie.
+
+    Returns per forest its examples, right answers and error, which shows the forests that are due for
+    retraining.
+    """
     scored, forests = _scored_raters(Inputs(spark, tables), models, "predicted_label")
     return evaluation.accuracy_by_model(scored, forests).select("*", evaluation.error_rate())
 
 
 def forest_error_by_tree_count(spark: SparkSession, tables: str, *, models: str | None = None) -> DataFrame:
-    """Show how each movie forest's test error changes with its number of trees, from one walk."""
+    """Show how each movie forest's test error changes with its number of trees, from one walk.
+
+    Returns the error of the first 1, 2, ... trees of each forest, for choosing how many to train.
+    """
     scored, _ = _scored_raters(Inputs(spark, tables), models, "labels_by_tree_count")
     return evaluation.accuracy_by_tree_count(scored).select("*", evaluation.error_rate())
 
 
 def forest_leaf_recount(spark: SparkSession, tables: str, *, models: str | None = None) -> DataFrame:
-    """Recount the class statistics of the movie forests' leaves on today's ratings."""
+    """Recount the class statistics of the movie forests' leaves on today's ratings.
+
+    The splits stay as they are. Returns every leaf with its new counts and prediction, and the examples
+    whose rating the forest does not know. A leaf without counts keeps its prediction.
+    """
     return evaluation.recount_leaves(*_scored_raters(Inputs(spark, tables), models, "leaves"))
 
 
 def forest_score_examples(
     spark: SparkSession, tables: str | None = None, *, files: str | None = None, models: str | None = None
 ) -> DataFrame:
-    """Score a labelled file with every general forest that is wide enough for each example."""
+    """Score a labelled file with every general forest that is wide enough for each example.
+
+    General forests are those of no movie. Returns per example and forest the true and the predicted
+    label.
+    """
     inputs = Inputs(spark, tables)
     examples = usable_examples(read_examples(inputs, TEST_DATASET, files, read_once=True))
     scored = evaluation.score_fitting_examples(examples, inputs.models(models).general_forests())
@@ -54,5 +69,9 @@ def forest_score_examples(
 def forest_confusion(
     spark: SparkSession, tables: str | None = None, *, files: str | None = None, models: str | None = None
 ) -> DataFrame:
-    """Tabulate true against predicted labels for the general forests on the test set."""
+    """Tabulate true against predicted labels for the general forests on the test set.
+
+    Returns each combination that occurs with its examples, and their share of those with the same true
+    label.
+    """
     return evaluation.confusion(forest_score_examples(spark, tables, files=files, models=models))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,47 +9,12 @@ from reelwood.files import stage
 from reelwood.operators.features import indexing
 from reelwood.operators.features.feature_statistics import MAX_BINS, bin_thresholds
 from reelwood.operators.joins import lookup
+from reelwood.plans.datasets import EVIDENCE, TEST_DATASET, TRAINING_DATASET, load_dataset
 from reelwood.runtime import run_together
 from reelwood.sources.examples import FORMATS, parse_declared_formats, read_examples, usable_examples
 from reelwood.sources.tables import Tables
 from reelwood.stores.output import Output
 
-# The datasets of the example_lines table that jobs read unless they are given files.
-TRAINING_DATASET = "class_train"
-TEST_DATASET = "class_test"
-DENSE_DATASET = "class_dense"
-REGRESSION_DATASET = "regress"
-
-# What the quarantine keeps of a refused line.
-EVIDENCE = ("line_id", "dataset", "line", "reason")
-
-
-@dataclass(frozen=True)
-class Dataset:
-    """Parsed, usable examples, staged so that they can be read many times."""
-
-    examples: DataFrame
-    count: int
-    width: int
-
-    @classmethod
-    def sift(cls, parsed: DataFrame, out: Output, name: str) -> Dataset:
-        """The usable ones among staged, parsed lines; the others are quarantined under ``name``."""
-        examples = usable_examples(parsed)
-        (count, width), _ = run_together(
-            out.spark,
-            lambda: examples.agg(F.count("*"), F.max("width")).collect()[0],
-            lambda: out.quarantine(name, parsed.select(*EVIDENCE)),
-        )
-        return cls(examples, count, width or 0)
-
-
-def load_dataset(
-    tables: Tables, out: Output, name: str, files: str | None, text_format: str = "libsvm", width: int | None = None
-) -> Dataset:
-    """Load one dataset; malformed lines and those beyond a declared width are quarantined."""
-    return Dataset.sift(read_examples(tables, name, files, text_format, width), out, name)
-
 
 def _write_vectors(out: Output, examples: DataFrame) -> DataFrame:
     indexes = F.transform("feature_ids", lambda feature_id: feature_id - 1).alias("feature_indexes")
@@ -67,7 +30,11 @@ def load_sparse_examples(
     files: str | None = None,
     width: int | None = None,
 ) -> DataFrame:
-    """Load libsvm text as sparse vectors at the declared width, or else at each dataset's own."""
+    """Load libsvm text as sparse vectors at the declared width, or else at each dataset's own.
+
+    A dataset's own width is the highest id that it names. Malformed and too wide lines are quarantined.
+    Returns the examples as written, with indexes from 0 and without zeros.
+    """
     out, parsed = Output(spark, output), read_examples(Tables(spark, tables), None, files, width=width)
     out.quarantine("examples", parsed.select(*EVIDENCE))
     examples = usable_examples(parsed)
@@ -80,14 +47,22 @@ def load_sparse_examples(
 def load_labeled_points(
     spark: SparkSession, tables: str | None = None, output: str | None = None, *, files: str | None = None
 ) -> DataFrame:
-    """Load labelled-point text, in its full and its sparse notation, as sparse vectors."""
+    """Load labelled-point text, in its full and its sparse notation, as sparse vectors.
+
+    Malformed lines are quarantined. Returns the examples as written, each at its own width, with
+    indexes from 0 and without zeros.
+    """
     out, parsed = Output(spark, output), read_examples(Tables(spark, tables), None, files, "dense")
     out.quarantine("examples", parsed.select(*EVIDENCE))
     return _write_vectors(out, usable_examples(parsed))
 
 
 def example_dataset_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Report counts, width and damage of each labelled dataset, read in its declared format."""
+    """Report counts, width and damage of each labelled dataset, read in its declared format.
+
+    This shows before training whether a delivery is usable. A dataset of a format that cannot be read
+    has only its number of lines.
+    """
     reason, supported = F.col("reason"), F.col("text_format").isin(*FORMATS)
     figures = {
         "skipped": F.count_if(reason == "skipped"),
@@ -107,7 +82,11 @@ def example_dataset_report(spark: SparkSession, tables: str) -> DataFrame:
 def example_feature_codes(
     spark: SparkSession, tables: str | None = None, output: str | None = None, *, files: str | None = None
 ) -> DataFrame:
-    """Detect the categorical features of each libsvm dataset and write codes for their values."""
+    """Detect the categorical features of each libsvm dataset and write codes for their values.
+
+    A feature is categorical if it takes at most 20 values. Zero gets code 0, and the others follow in
+    ascending order. Returns every such value with its code and number of examples.
+    """
     levels = indexing.feature_levels(usable_examples(read_examples(Tables(spark, tables), None, files)), "dataset")
     return Output(spark, output).write("feature_codes", indexing.code_dictionary(levels, "dataset"))
 
@@ -123,7 +102,9 @@ def index_test_examples(
 ) -> DataFrame:
     """Apply the training set's label and category codes to the test set.
 
-    With ``strict``, a label or value that training never saw fails the job.
+    With ``strict``, a label or value that training never saw fails the job. Otherwise an unseen label
+    has a null index and an unseen value the next free code. Returns each test example as a dense
+    vector, with its number of unseen values.
     """
     inputs, out = Tables(spark, tables), Output(spark, output)
     train = load_dataset(inputs, out, TRAINING_DATASET, files)
@@ -142,5 +123,9 @@ def index_test_examples(
 def feature_bin_thresholds(
     spark: SparkSession, tables: str | None = None, *, files: str | None = None, bins: int = MAX_BINS
 ) -> DataFrame:
-    """Find the cut points that divide each continuous feature into the bins that forests split on."""
+    """Find the cut points that divide each continuous feature into the bins that forests split on.
+
+    Bins hold about equal shares of the examples, zeros included. Returns per dataset and feature the
+    cuts in order, each a value that occurs.
+    """
     return bin_thresholds(usable_examples(read_examples(Tables(spark, tables), None, files)), "dataset", bins)

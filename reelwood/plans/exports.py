@@ -18,7 +18,11 @@ from reelwood.stores.output import Output
 def publish_forests(
     spark: SparkSession, tables: str, output: str | None = None, *, models: str | None = None
 ) -> DataFrame:
-    """Flatten the fitted forests into one line per tree and publish them, all or nothing."""
+    """Flatten the fitted forests into one line per tree and publish them, all or nothing.
+
+    Labels and category codes are published with the trees. Returns the tree lines as read back from the
+    store.
+    """
     store = ModelStore(Output(spark, output).location("models", models))
     forests = Inputs(spark, tables).models().of_kind("forest")
     store.publish(forests)
@@ -29,7 +33,10 @@ def publish_forests(
 def publish_flat_models(
     spark: SparkSession, tables: str, output: str | None = None, *, models: str | None = None
 ) -> DataFrame:
-    """Publish the fitted linear and k-means models as flat argument lists."""
+    """Publish the fitted linear and k-means models as flat argument lists.
+
+    Returns the lists as read back from the store; their numbers parse to exactly the fitted ones.
+    """
     store = ModelStore(Output(spark, output).location("models", models))
     flat = Inputs(spark, tables).flat_models().where(F.col("kind").isin("linear", "kmeans"))
     store.publish(flat)
@@ -56,7 +63,11 @@ def export_publish_commands(spark: SparkSession, tables: str | None = None, *, m
 def forest_node_paths(
     spark: SparkSession, tables: str | None = None, output: str | None = None, *, models: str | None = None
 ) -> DataFrame:
-    """Write the forests as a table of nodes addressed by path, clustered by model."""
+    """Write the forests as a table of nodes addressed by path, clustered by model.
+
+    A path is '.' followed by an 'l' or 'r' per step from the root. Returns every node with its path,
+    depth and place in pre-order, and for a leaf its label.
+    """
     nodes = labeled_nodes(Inputs(spark, tables).models(models))
     nodes = nodes.select("model_id", "tree_no", "node_no", "path", "depth", "position", "is_leaf", "label")
     by_model = nodes.hint("rebalance", "model_id")
@@ -64,13 +75,21 @@ def forest_node_paths(
 
 
 def forest_summary(spark: SparkSession, tables: str | None = None, *, models: str | None = None) -> DataFrame:
-    """Summarise the size and shape of every forest."""
+    """Summarise the size and shape of every forest.
+
+    Returns counts of trees, nodes and features used, the greatest depth, and whether the forest is
+    small enough to print in full.
+    """
     inputs = Inputs(spark, tables)
     return forest_shapes(inputs.models(models).nodes if models else inputs.read("tree_nodes"))
 
 
 def forest_leaf_rules(spark: SparkSession, tables: str | None = None, *, models: str | None = None) -> DataFrame:
-    """Spell out every leaf of every tree as the rule that leads to it."""
+    """Spell out every leaf of every tree as the rule that leads to it.
+
+    Returns per leaf the conditions from the root down, the label that it predicts, and its number of
+    training rows.
+    """
     leaves = labeled_nodes(Inputs(spark, tables).models(models), with_conditions=True).where("is_leaf")
     rule, training_rows = F.array_join("conditions", " and "), total(F.col("stats"))
     return leaves.select(

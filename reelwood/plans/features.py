@@ -12,17 +12,20 @@ from reelwood.operators.features.feature_statistics import feature_arity
 from reelwood.operators.features.indexing import MAX_CATEGORIES
 from reelwood.operators.features.user_features import STANDARD_LAYOUT, FeatureLayout, feature_rows
 from reelwood.operators.features.viewers import invalid_viewers
-from reelwood.plans.ingest import last_delivered
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import run_together
-from reelwood.sources.deliveries import delivered_lines, parse_movie_lines
+from reelwood.sources.deliveries import delivered_lines, last_delivered, parse_movie_lines
 from reelwood.stores.output import Output
 
 
 def validate_training_inputs(
     spark: SparkSession, tables: str, output: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """List every rating and viewer row that cannot be trained on; ``strict`` fails if there is one."""
+    """List every rating and viewer row that cannot be trained on; ``strict`` fails if there is one.
+
+    The rows are quarantined whole. Returns the table, sequence number and first fault of each. Unusual
+    ratings, and raters who are not among the viewers, are no faults.
+    """
     bad_ratings, bad_viewers = Inputs(spark, tables).quarantine_invalid_rows(Output(spark, output))
     invalid = bad_ratings.selectExpr("'ratings' AS source", "rating_seq AS seq", "reason").union(
         bad_viewers.selectExpr("'viewers'", "viewer_seq", "reason")
@@ -33,20 +36,31 @@ def validate_training_inputs(
 
 
 def latest_ratings(spark: SparkSession, tables: str) -> DataFrame:
-    """Keep each user's last valid rating of each movie, and count its versions."""
+    """Keep each user's last valid rating of each movie, and count its versions.
+
+    A valid row has a user, a rating and a movie of the catalogue. Arrival order decides, since senders'
+    clocks cannot be trusted, and a row that was delivered twice is one version.
+    """
     inputs = Inputs(spark, tables)
     return ratings.rating_history(inputs.read("ratings"), inputs.movies)
 
 
 def viewer_side_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Recode each user's age, gender and occupation as numbers, and set invalid rows aside."""
+    """Recode each user's age, gender and occupation as numbers, and set invalid rows aside.
+
+    Returns one row per user, taken whole from their last valid row.
+    """
     inputs = Inputs(spark, tables)
     Output(spark, output).quarantine("viewers", invalid_viewers(inputs.checked_viewers))
     return inputs.viewer_attributes
 
 
 def user_genre_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Compute each user's number of ratings and taste for each genre."""
+    """Compute each user's number of ratings and taste for each genre.
+
+    Returns a row for every user and genre. A genre's sum is divided by all of the user's ratings, so
+    the average tells how often as well as how highly they rate the genre.
+    """
     tastes = Inputs(spark, tables).tastes
     return tastes.select("user_id", "ratings", F.posexplode("genre_sums").alias("genre", "total")).select(
         "user_id",
@@ -58,14 +72,22 @@ def user_genre_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def user_features_long(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write each rater's ratings, attributes, count and genre averages as one table of features."""
+    """Write each rater's ratings, attributes, count and genre averages as one table of features.
+
+    Returns user_id, feature_id and value, unrounded and with zeros. A rater who is not among the
+    viewers lacks only the three attributes.
+    """
     return Output(spark, output).write("user_features", Inputs(spark, tables).user_features)
 
 
 def user_features_grown_catalog(
     spark: SparkSession, tables: str, output: str | None = None, *, files: str | None = None
 ) -> DataFrame:
-    """Rebuild the user features after a delivery of movies, moving the reserved ids out of their way."""
+    """Rebuild the user features after a delivery of movies, moving the reserved ids out of their way.
+
+    Movie ids serve as feature ids, so the other features must lie above the highest of them. A
+    dictionary of the ids is written beside the features, which are returned with their kind.
+    """
     inputs, out = Inputs(spark, tables), Output(spark, output)
     delivered = last_delivered(parse_movie_lines(delivered_lines(inputs, "movies", files)), ["movie_id"])
     movies = stage(merge_changes(inputs.movies, delivered, ["movie_id"]).select("movie_id", "genre_flags"))
@@ -80,7 +102,11 @@ def user_features_grown_catalog(
 
 
 def feature_arity_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """Tell how many values each user feature takes, and which features are categorical."""
+    """Tell how many values each user feature takes, and which features are categorical.
+
+    Users who lack a feature count as having the value 0. Returns per feature its users with another
+    value and its number of values, which here is exact.
+    """
     arity = feature_arity(Inputs(spark, tables).user_features, STANDARD_LAYOUT.count_id)
     distinct = F.col("distinct_values")
     categorical = (distinct <= MAX_CATEGORIES).alias("categorical")

@@ -16,7 +16,7 @@ from reelwood.operators.models.tables import Models
 from reelwood.operators.scoring import evaluation
 from reelwood.operators.scoring.forests import ForestScorer
 from reelwood.operators.training.forest import SMALL_FOREST, THOROUGH_FOREST, ForestParams, TrainedForest
-from reelwood.plans.examples import DENSE_DATASET, TEST_DATASET, TRAINING_DATASET, Dataset, load_dataset
+from reelwood.plans.datasets import DENSE_DATASET, TEST_DATASET, TRAINING_DATASET, Dataset, load_dataset
 from reelwood.plans.inputs import Inputs
 from reelwood.plans.training_runs import Fit, split_train_and_publish
 from reelwood.runtime import local_rows, run_together
@@ -54,7 +54,12 @@ def train_forest_from_file(
     models: str | None = None,
     name: str = "forest",
 ) -> DataFrame:
-    """Load a labelled file, split it, train and publish a forest, and score every example both ways."""
+    """Load a labelled file, split it, train and publish a forest, and score every example both ways.
+
+    Indexes and forest are learned from the training side only. Counts, training time, test error and
+    the model are reported. Returns every example with its side, the trained forest's predicted_label
+    and the published copy's served_label.
+    """
     require_format(text_format)
     out = Output(spark, output)
     data = load_dataset(Inputs(spark, tables), out, TRAINING_DATASET, files, text_format)
@@ -72,7 +77,11 @@ def train_forest_raw_labels(
     models: str | None = None,
     name: str = "forest",
 ) -> DataFrame:
-    """Train and publish a forest on labelled-point text whose labels serve as classes unindexed."""
+    """Train and publish a forest on labelled-point text whose labels serve as classes unindexed.
+
+    Points of another size than the commonest, and labels other than the whole numbers 0 to 99, are
+    quarantined. Returns every example with its side and the published forest's prediction.
+    """
     out = Output(spark, output)
     parsed = read_examples(Inputs(spark, tables), DENSE_DATASET, files, "dense")
     # Negated, so that the largest of equally common sizes wins.
@@ -97,7 +106,11 @@ def train_forest_with_test_file(
     models: str | None = None,
     name: str = "forest",
 ) -> DataFrame:
-    """Train and publish a forest on one file, and score another, read at the width of the first."""
+    """Train and publish a forest on one file, and score another, read at the width of the first.
+
+    Returns every test example with its predicted_label. One that names a feature beyond the width has
+    status 'too_wide' and no prediction.
+    """
     require_format(text_format)
     inputs, out = Inputs(spark, tables), Output(spark, output)
     train = load_dataset(inputs, out, TRAINING_DATASET, files, text_format)
@@ -144,8 +157,8 @@ def forest_parameter_search(
 ) -> DataFrame:
     """Test forests of several tree counts and feature strategies, and publish the most accurate.
 
-    Ties go to fewer trees, then to the strategy named first. Each strategy is trained once, with
-    the most trees, and the smaller forests are its first trees.
+    Ties go to fewer trees, then to the strategy named first. Each strategy is trained once, with the
+    most trees, and the smaller forests are its first trees. Returns the test result of every setting.
     """
     inputs, out = Inputs(spark, tables), Output(spark, output)
     train = load_dataset(inputs, out, TRAINING_DATASET, files)
@@ -204,7 +217,9 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Retrain each general forest of a model store, and replace it only if the new one tests better.
 
-    A new store first receives the fitted models of the input tables.
+    A new store first receives the fitted models of the input tables. Returns per forest the right
+    answers of the stored one and of its challenger on the same test examples; a tie keeps the stored
+    one.
     """
     inputs, out = Inputs(spark, tables), Output(spark, output)
     store = ModelStore(out.location("models", models))

@@ -7,13 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.operators.changes import last_per_key, merge_changes
+from reelwood.operators.changes import merge_changes
 from reelwood.operators.features.ratings import RATING_KEY, refuse_unknown_movies
 from reelwood.operators.features.viewers import ATTRIBUTES
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import run_together
 from reelwood.sources import deliveries
-from reelwood.sources.deliveries import LINE_COLUMNS, delivered_lines
+from reelwood.sources.deliveries import LINE_COLUMNS, delivered_lines, last_delivered
 from reelwood.stores.output import Output
 from reelwood.stores.tables import KeyedTable
 
@@ -33,7 +33,11 @@ def _ingest(out: Output, name: str, parsed: DataFrame, fields: Sequence[str]) ->
 def ingest_rating_files(
     spark: SparkSession, tables: str | None = None, output: str | None = None, *, files: str | None = None
 ) -> DataFrame:
-    """Read tab-separated rating files into a typed table and set bad lines aside."""
+    """Read tab-separated rating files into a typed table and set bad lines aside.
+
+    A good line starts with three whole numbers: user, movie and rating. Ids are not looked up here.
+    Returns every line with its status, which is 'ok' or the reason for refusing it.
+    """
     parsed = deliveries.parse_rating_lines(delivered_lines(Inputs(spark, tables), "ratings", files))
     return _ingest(Output(spark, output), "delivered_ratings", parsed, [*RATING_KEY, "rating"])
 
@@ -41,7 +45,11 @@ def ingest_rating_files(
 def ingest_viewer_files(
     spark: SparkSession, tables: str, output: str | None = None, *, files: str | None = None
 ) -> DataFrame:
-    """Read bar-separated viewer files into coded attributes, without zip codes; set bad lines aside."""
+    """Read bar-separated viewer files into coded attributes, without zip codes; set bad lines aside.
+
+    A good line has a numeric id and age, gender M or F, and an occupation of the dictionary. Returns
+    every line with its status, which is 'ok' or the first fault found.
+    """
     inputs = Inputs(spark, tables)
     parsed = deliveries.parse_viewer_lines(delivered_lines(inputs, "viewers", files), inputs.read("occupations"))
     return _ingest(Output(spark, output), "delivered_viewers", parsed, ["user_id", *ATTRIBUTES])
@@ -50,17 +58,15 @@ def ingest_viewer_files(
 def ingest_occupation_files(
     spark: SparkSession, tables: str | None = None, output: str | None = None, *, files: str | None = None
 ) -> DataFrame:
-    """Read dictionary files, in which a name's code is its line number, into one table."""
+    """Read dictionary files, in which a name's code is its line number, into one table.
+
+    Every file is a dictionary of its own, and blank lines take a number too. Returns each file's names
+    with their code; a repeated name has that of its last line.
+    """
     lines = delivered_lines(Inputs(spark, tables), "occupations", files)
     return Output(spark, output).write("occupation_codes", deliveries.occupation_dictionaries(lines))
 
 
-def last_delivered(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the fields of the last good line."""
-    values = [name for name in parsed.columns if name not in (*LINE_COLUMNS, "reason", *keys)]
-    return last_per_key(parsed.where(F.isnull("reason")), keys, "line_id", values).drop("line_id")
-
-
 def _merge(
     out: Output, name: str, keys: Sequence[str], initial: Callable[[], DataFrame], parsed: DataFrame
 ) -> DataFrame:
@@ -81,7 +87,11 @@ def _merge(
 def ingest_movie_files(
     spark: SparkSession, tables: str | None = None, output: str | None = None, *, files: str | None = None
 ) -> DataFrame:
-    """Upsert the genre flags of bar-separated movie files into a stored copy of the catalogue."""
+    """Upsert the genre flags of bar-separated movie files into a stored copy of the catalogue.
+
+    The last good line of a movie wins. Returns the whole catalogue, each movie marked 'inserted',
+    'updated' or 'unchanged'.
+    """
     inputs = Inputs(spark, tables)
     parsed = deliveries.parse_movie_lines(delivered_lines(inputs, "movies", files))
     return _merge(Output(spark, output), "movies", ["movie_id"], lambda: inputs.movies, parsed).drop("previous")
@@ -90,7 +100,11 @@ def ingest_movie_files(
 def merge_rating_delivery(
     spark: SparkSession, tables: str, output: str | None = None, *, files: str | None = None
 ) -> DataFrame:
-    """Merge delivered rating files into the stored latest ratings; a delivered rating always wins."""
+    """Merge delivered rating files into the stored latest ratings; a delivered rating always wins.
+
+    The first run fills the table from the rating log. Bad lines and unknown movies are quarantined.
+    Returns every rating with its previous value, marked 'inserted', 'updated' or 'unchanged'.
+    """
     inputs = Inputs(spark, tables)
     parsed = deliveries.parse_rating_lines(delivered_lines(inputs, "ratings", files))
     merged = _merge(
@@ -106,7 +120,11 @@ def merge_rating_delivery(
 def merge_viewer_delivery(
     spark: SparkSession, tables: str, output: str | None = None, *, files: str | None = None
 ) -> DataFrame:
-    """Merge delivered viewer files into the stored attributes; a bad line never replaces anything."""
+    """Merge delivered viewer files into the stored attributes; a bad line never replaces anything.
+
+    The first run fills the table from the viewers. Returns every user's attributes, marked 'inserted',
+    'updated' or 'unchanged'.
+    """
     inputs = Inputs(spark, tables)
     parsed = deliveries.parse_viewer_lines(delivered_lines(inputs, "viewers", files), inputs.read("occupations"))
     merged = _merge(Output(spark, output), "viewers", ["user_id"], lambda: inputs.viewer_attributes, parsed)

@@ -28,7 +28,11 @@ def upsert_profiles(
     writes: str | None = None,
     profiles: str | None = None,
 ) -> DataFrame:
-    """Apply a batch of profile writes to the profile store, where the last valid write wins."""
+    """Apply a batch of profile writes to the profile store, where the last valid write wins.
+
+    Writes without a key or with a malformed profile are quarantined. Batches may be applied in any
+    order and more than once. Returns the whole store.
+    """
     out = Output(spark, output)
     store = ProfileStore(out.location("profiles", profiles))
     _apply_writes(Inputs(spark, tables, profile_writes=writes), out, store)
@@ -40,7 +44,8 @@ def publish_user_profiles(
 ) -> DataFrame:
     """Load every rater's features into the profile store.
 
-    A new store starts from the app's profile_writes, if the input tables include them.
+    A new store starts from the app's profile_writes, if the input tables include them. Returns the
+    whole store; a profile's origin says whether it was computed from 'ratings' or written by the 'app'.
     """
     inputs, out = Inputs(spark, tables), Output(spark, output)
     store = ProfileStore(out.location("profiles", profiles))
@@ -51,12 +56,18 @@ def publish_user_profiles(
 
 
 def decode_profiles(spark: SparkSession, tables: str | None = None, *, profiles: str | None = None) -> DataFrame:
-    """Turn the stored profile strings into a table of feature values."""
+    """Turn the stored profile strings into a table of feature values.
+
+    Returns one row per entry, with its id as written; explicit zeros are kept.
+    """
     return profile_vectors(Inputs(spark, tables).profiles(profiles), "user_key").select("user_key", entries())
 
 
 def lookup_request_profiles(spark: SparkSession, tables: str, *, profiles: str | None = None) -> DataFrame:
-    """Fetch the stored profile for every request that names a user."""
+    """Fetch the stored profile for every request that names a user.
+
+    Keys match as exact text. Returns each such request once, whether or not a profile was found.
+    """
     inputs = Inputs(spark, tables)
     requests = inputs.read("score_requests").select("request_id", "user_key").where(F.isnotnull("user_key"))
     return with_profiles(requests, inputs.profiles(profiles)).select(

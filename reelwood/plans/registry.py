@@ -26,7 +26,11 @@ def _audited(tables: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def audit_model_publishes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Decide for every publish whether it is whole, and quarantine the commands of the others."""
+    """Decide for every publish whether it is whole, and quarantine the commands of the others.
+
+    Returns each publish with its kind, version and status: 'accepted', or 'uncommitted', 'empty',
+    'malformed' or 'repeated_tree'.
+    """
     commands, publishes = _audited(Tables(spark, tables))
     Output(spark, output).quarantine("model_commands", publish_log.refused_commands(commands, publishes))
     return publishes.drop("nodes")
@@ -35,7 +39,11 @@ def audit_model_publishes(spark: SparkSession, tables: str, output: str | None =
 def replay_model_registry(
     spark: SparkSession, tables: str, output: str | None = None, *, models: str | None = None
 ) -> DataFrame:
-    """Rebuild the registry from the log and publish each name's last whole version to a model store."""
+    """Rebuild the registry from the log and publish each name's last whole version to a model store.
+
+    A later publish that is not whole leaves that version in force. Returns the registry, with each
+    name's numbers of accepted and rejected publishes.
+    """
     out = Output(spark, output)
     commands, publishes = _audited(Tables(spark, tables))
     current = publish_log.registry(publishes).where(F.col("accepted") > 0)
@@ -48,7 +56,11 @@ def replay_model_registry(
 
 
 def import_forest_nodes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Parse the tree lines of every accepted forest version back into a node table."""
+    """Parse the tree lines of every accepted forest version back into a node table.
+
+    Replaced versions are included, and malformed lines are quarantined. Returns the nodes, numbered in
+    the order of their line.
+    """
     out = Output(spark, output)
     commands, publishes = _audited(Tables(spark, tables))
     lines = publish_log.lines_of(publish_log.contents(commands, publish_log.accepted(publishes)))
@@ -64,7 +76,10 @@ def import_forest_nodes(spark: SparkSession, tables: str, output: str | None = N
 
 
 def import_flat_models(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Parse every accepted linear and k-means version back into coefficient and center tables."""
+    """Parse every accepted linear and k-means version back into coefficient and center tables.
+
+    Malformed argument lists are quarantined. Returns one vector per linear version and one per center.
+    """
     out = Output(spark, output)
     commands, publishes = _audited(Tables(spark, tables))
     flat = publish_log.flat_models_of(publish_log.contents(commands, publish_log.accepted(publishes)))
@@ -80,7 +95,11 @@ def import_flat_models(spark: SparkSession, tables: str, output: str | None = No
 
 
 def serve_requests_as_of(spark: SparkSession, tables: str) -> DataFrame:
-    """Answer each request from the published version that was in force when it was made."""
+    """Answer each request from the published version that was in force when it was made.
+
+    This reproduces what a server would have replied. Forests of the log have no labels and answer with
+    class indexes. Returns version and reply for the requests that can be answered.
+    """
     inputs = Tables(spark, tables)
     commands, publishes = _audited(inputs)
     versions = publish_log.accepted(publishes)
@@ -96,7 +115,11 @@ def serve_requests_as_of(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def forest_version_parity(spark: SparkSession, tables: str) -> DataFrame:
-    """Count the requests whose answer changes between a forest's last two accepted versions."""
+    """Count the requests whose answer changes between a forest's last two accepted versions.
+
+    Returns both versions and the counts for every name that has two, which shows how much a release
+    changed.
+    """
     inputs = Tables(spark, tables)
     commands, publishes = _audited(inputs)
     forests = publish_log.accepted(publishes).where(F.col("kind") == "forest")

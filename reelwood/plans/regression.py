@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwood.functions.numbers import differ
 from reelwood.functions.vectors import dense
 from reelwood.operators.features.training_examples import descriptive_examples
 from reelwood.operators.features.user_features import STANDARD_LAYOUT, descriptive_features
 from reelwood.operators.models.tables import Models
 from reelwood.operators.scoring import linear
 from reelwood.operators.training.regression import ITERATIONS, L1_SHARE, STRENGTH, TrainedLinear, fit_per_movie
-from reelwood.plans.examples import REGRESSION_DATASET, load_dataset
+from reelwood.plans.datasets import REGRESSION_DATASET, load_dataset
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import local_rows
 from reelwood.sources.examples import read_examples, usable_examples
@@ -19,8 +20,6 @@ from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 
 MIN_RATERS = 100
-# Two predictions agree if they differ by no more than this share of their size.
-AGREEMENT = 1e-9
 
 
 def linear_score(
@@ -31,7 +30,11 @@ def linear_score(
     files: str | None = None,
     models: str | None = None,
 ) -> DataFrame:
-    """Score a labelled file with every stored linear model, and report what was too wide for each."""
+    """Score a labelled file with every stored linear model, and report what was too wide for each.
+
+    Returns one prediction per example and model that is wide enough for it; a vector is never cut to
+    fit.
+    """
     inputs, out = Inputs(spark, tables), Output(spark, output)
     stored, data = inputs.flat_models(models), load_dataset(inputs, out, REGRESSION_DATASET, files)
     predictions = linear.predict(data.examples, stored).select("line_id", "model_id", "label", "prediction")
@@ -43,7 +46,11 @@ def linear_score(
 def linear_model_error(
     spark: SparkSession, tables: str | None = None, *, files: str | None = None, models: str | None = None
 ) -> DataFrame:
-    """Measure the error of every stored linear model on a labelled file."""
+    """Measure the error of every stored linear model on a labelled file.
+
+    Returns per model the examples scored, those too wide for it, and the root mean squared and mean
+    absolute error.
+    """
     inputs = Inputs(spark, tables)
     stored, examples = inputs.flat_models(models), usable_examples(read_examples(inputs, REGRESSION_DATASET, files))
     return linear.errors(linear.predict(examples, stored), stored, examples.count())
@@ -68,7 +75,11 @@ def train_linear_and_publish(
     l1_share: float = L1_SHARE,
     iterations: int = ITERATIONS,
 ) -> DataFrame:
-    """Fit an elastic net to a labelled file, publish it, and check the published copy against the fit."""
+    """Fit an elastic net to a labelled file, publish it, and check the published copy against the fit.
+
+    Returns the published weights by feature id, on the features' own scale, with the intercept as
+    feature 0.
+    """
     out = Output(spark, output)
     data = load_dataset(Inputs(spark, tables), out, REGRESSION_DATASET, files)
     if not data.count:
@@ -76,9 +87,8 @@ def train_linear_and_publish(
     trained = TrainedLinear.fit(data.examples, data.width, strength, l1_share, iterations)
     published = ModelStore(out.location("models", models)).publish(trained.export(spark, name))
 
-    gap = F.abs(F.col("prediction") - F.col("trained_prediction"))
     both = linear.predict_with(trained.predict(data.examples), published, name)
-    mismatches = both.where(gap > AGREEMENT * (1 + F.abs("prediction"))).count()
+    mismatches = both.where(differ(F.col("prediction"), F.col("trained_prediction"))).count()
     out.report(name, examples=data.count, width=data.width, mismatches=mismatches)
     return _weights(published, F.slice(F.sequence(F.lit(1), F.col("width")), 1, data.width))
 
@@ -95,7 +105,8 @@ def train_linear_per_movie(
 ) -> DataFrame:
     """Fit an elastic net to each movie's ratings from its raters' attributes and tastes.
 
-    Each is published as ``linear-movie-<id>`` over the whole range of user feature ids.
+    Each is published as ``linear-movie-<id>`` over the whole range of user feature ids. Returns each
+    movie's weights by feature id, with the intercept as feature 0.
     """
     examples = descriptive_examples(Inputs(spark, tables).raters, descriptive_features())
     fits = fit_per_movie(examples, min_examples, strength, l1_share)

@@ -27,14 +27,22 @@ def _scored_requests(inputs: Inputs, models: Models, answers: Sequence[str]) ->
 
 
 def forest_score_soft(spark: SparkSession, tables: str, *, models: str | None = None) -> DataFrame:
-    """Score forest requests by averaging the class shares of the leaves that they reach."""
+    """Score forest requests by averaging the class shares of the leaves that they reach.
+
+    Requests for unknown forests or without a well-formed payload are passed over. Returns per request
+    the winning class, its label and the probabilities of all classes.
+    """
     inputs = Inputs(spark, tables)
     scored = _scored_requests(inputs, inputs.models(models), ["class_index", "predicted_label", "probabilities"])
     return scored.withColumnRenamed("predicted_label", "label")
 
 
 def forest_score_hard(spark: SparkSession, tables: str, *, models: str | None = None) -> DataFrame:
-    """Score forest requests by a majority vote of the trees."""
+    """Score forest requests by a majority vote of the trees.
+
+    Each tree votes for the prediction of the leaf reached, and ties go to the lowest class. Returns per
+    request the winning class, its label and its votes.
+    """
     inputs = Inputs(spark, tables)
     answers = ["majority_class", "majority_label", "majority_votes", "trees"]
     scored = _scored_requests(inputs, inputs.models(models), answers)
@@ -42,7 +50,11 @@ def forest_score_hard(spark: SparkSession, tables: str, *, models: str | None =
 
 
 def forest_leaf_assignment(spark: SparkSession, tables: str, *, models: str | None = None) -> DataFrame:
-    """Report the leaf that every forest request reaches in every tree."""
+    """Report the leaf that every forest request reaches in every tree.
+
+    Returns per request and tree the leaf's number and path, which explain an answer together with the
+    leaf rules.
+    """
     inputs = Inputs(spark, tables)
     forests, leaf = inputs.models(models), ["model_id", "tree_no", "node_no"]
     scored, paths = run_together(
@@ -55,7 +67,11 @@ def forest_leaf_assignment(spark: SparkSession, tables: str, *, models: str | No
 
 
 def forest_vote_parity(spark: SparkSession, tables: str, *, models: str | None = None) -> DataFrame:
-    """Count per forest how often the majority vote and the averaged vote disagree."""
+    """Count per forest how often the majority vote and the averaged vote disagree.
+
+    A server that counts votes will answer these requests otherwise than Spark ML. Returns every forest,
+    with the first request that differs.
+    """
     inputs = Inputs(spark, tables)
     forests = inputs.models(models)
     differs = F.col("class_index") != F.col("majority_class")
@@ -76,7 +92,10 @@ def forest_vote_parity(spark: SparkSession, tables: str, *, models: str | None =
 def prediction_preview(
     spark: SparkSession, tables: str, *, models: str | None = None, offset: int = 0, size: int = 5
 ) -> DataFrame:
-    """Show one page of each forest's predictions beside their input; only that page is scored."""
+    """Show one page of each forest's predictions beside their input; only that page is scored.
+
+    A forest's requests are numbered from 0 by their ids, and those from ``offset`` on are returned.
+    """
     inputs = Inputs(spark, tables)
     requests = inputs.read_for_parsing("score_requests").select("request_id", "model_id", "payload")
     readable = requests.withColumn("readable", once(is_sparse_text(F.col("payload")))).where("readable")
@@ -87,16 +106,15 @@ def prediction_preview(
 
 
 def encode_requests_for_forest(spark: SparkSession, tables: str, *, models: str | None = None) -> DataFrame:
-    """Rewrite raw requests in their forest's own codes, as the text that an exported forest runs on."""
+    """Rewrite raw requests in their forest's own codes, as the text that an exported forest runs on.
+
+    Tree lines speak of category codes and of indexes from 0, so a server that holds only them needs
+    this form. A value that training never saw gets the next free code.
+    """
     inputs = Inputs(spark, tables)
     return serving.encode_requests(inputs.read_for_parsing("score_requests"), inputs.flat_models(models))
 
 
-def refusals(replies: DataFrame) -> DataFrame:
-    """The refused requests among replies, with their status as the ``reason``."""
-    return replies.where(F.col("status") != "ok").select("request_id", "model_id", F.col("status").alias("reason"))
-
-
 def serve_requests(
     spark: SparkSession,
     tables: str | None = None,
@@ -109,6 +127,7 @@ def serve_requests(
     """Answer a mixed batch of forest, linear and k-means requests, with a reason for each refusal.
 
     Replies are added to those already in ``output``; a request that has one is not answered again.
+    Returns all replies, with status 'ok', 'unknown_model', 'no_profile', 'malformed' or 'wrong_width'.
     """
     inputs, out = Inputs(spark, tables, score_requests=requests), Output(spark, output)
     replies = out.table("replies")
@@ -116,5 +135,5 @@ def serve_requests(
     if replies.exists():
         pending = serving.once_per_request(pending).join(replies.read(), "request_id", "left_anti")
     replies.append(serving.RequestAnswerer(inputs.models(models)).answer(pending, inputs.profiles(profiles)))
-    out.quarantine("score_requests", refusals(replies.read()))
+    out.quarantine("score_requests", serving.refusals(replies.read()))
     return replies.read()

@@ -8,16 +8,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwood.functions.numbers import differ
 from reelwood.functions.vectors import VECTOR
 from reelwood.operators.scoring import kmeans, linear
 from reelwood.operators.scoring.forests import ForestScorer
 from reelwood.operators.training.forest import THOROUGH_FOREST, TrainedForest
 from reelwood.operators.training.kmeans import TrainedKMeans
 from reelwood.operators.training.regression import TrainedLinear
-from reelwood.plans.clustering import AXES, load_points
-from reelwood.plans.examples import REGRESSION_DATASET, TRAINING_DATASET, load_dataset
+from reelwood.plans.datasets import AXES, REGRESSION_DATASET, TRAINING_DATASET, load_dataset, load_points
 from reelwood.plans.inputs import Inputs
-from reelwood.plans.regression import AGREEMENT
 from reelwood.runtime import local_rows, run_together
 from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
@@ -67,8 +66,7 @@ def _milliseconds(answers: DataFrame) -> float:
 def _timing(kind: str, exported: DataFrame, trained: DataFrame) -> dict[str, Any]:
     """Comparing the answers first also warms both scorers up."""
     paired = exported.toDF("line_id", "exported").join(trained.toDF("line_id", "trained"), "line_id")
-    differs = F.abs(F.col("exported") - F.col("trained")) > AGREEMENT * (1 + F.abs("trained"))
-    rows, diffs = paired.agg(F.count("*"), F.count_if(differs)).collect()[0]
+    rows, diffs = paired.agg(F.count("*"), F.count_if(differ(F.col("exported"), F.col("trained")))).collect()[0]
     exported_time, trained_time = _milliseconds(exported), _milliseconds(trained)
     return {
         "kind": kind,
@@ -81,7 +79,11 @@ def _timing(kind: str, exported: DataFrame, trained: DataFrame) -> dict[str, Any
 
 
 def scorer_speed_comparison(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Time both ways of scoring on the same rows; a ratio above 1 means the published copy is faster."""
+    """Time both ways of scoring on the same rows; a ratio above 1 means the published copy is faster.
+
+    A forest, a linear and a k-means model are trained and published for it. Returns per kind the rows,
+    those answered differently, and both times per row.
+    """
     inputs, out = Inputs(spark, tables), Output(spark, output)
     store = ModelStore(out.folder / "models")
     contests = run_together(

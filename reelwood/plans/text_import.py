@@ -76,9 +76,11 @@ def import_text_files(
 ) -> DataFrame:
     """Turn text files of ratings, viewers, movies and occupations into a new folder of input tables.
 
-    ``output`` can then be given to other jobs as their ``tables``. Lines keep their order as
-    sequence numbers, and of a movie's lines the last counts. Viewer attributes stay text, to be
-    checked by the jobs that use them. Existing tables are never overwritten.
+    ``output`` can then be given to other jobs as their ``tables``. Lines keep their order as sequence
+    numbers, and of a movie's lines the last counts. Viewer attributes stay text, to be checked by the
+    jobs that use them. Existing tables are never overwritten.
+
+    Returns per table the lines read, refused and stored.
     """
     inputs, out = Tables(spark, tables), Output(spark, output)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwood.functions.vectors import VECTOR
 from reelwood.operators.scoring.forests import ForestScorer
 from reelwood.operators.training.forest import THOROUGH_FOREST, ForestParams, TrainedForest
-from reelwood.plans.examples import EVIDENCE, TEST_DATASET, TRAINING_DATASET, load_dataset
+from reelwood.plans.datasets import EVIDENCE, TEST_DATASET, TRAINING_DATASET, load_dataset
 from reelwood.plans.training_runs import with_served_label
 from reelwood.runtime import run_together
 from reelwood.sources.examples import parse_lines, without_skipped
@@ -49,7 +49,11 @@ def stream_trained_model_scores(
     params: ForestParams = THOROUGH_FOREST,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Score arriving test examples with a saved and reloaded forest, beside its published copy."""
+    """Score arriving test examples with a saved and reloaded forest, beside its published copy.
+
+    The first start trains and saves the forest; later ones only load it. Malformed and too wide lines
+    are quarantined. Returns every example so far with both predictions.
+    """
     out = Output(spark, output)
     store, predictions = ModelStore(out.folder / "models"), out.table("predictions")
     trained = _saved_forest(Tables(spark, tables), out, store, files, params)

@@ -25,7 +25,11 @@ def stream_profile_store(
     profiles: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep the profile store current while writes arrive, and count each key's valid writes."""
+    """Keep the profile store current while writes arrive, and count each key's valid writes.
+
+    An older write that arrives late never replaces a newer one, and invalid writes are quarantined.
+    Returns the profiles that the stream has written.
+    """
     inputs, out = Inputs(spark, tables, profile_writes=arrivals), Output(spark, output)
     store = ProfileStore(out.location("profiles", profiles))
     counts = KeyedTable(out.folder / "write_counts", ["user_key"], totals=["writes"])
@@ -57,6 +61,7 @@ def stream_recommendations(
     """Refresh a user's recommended movie whenever their profile changes.
 
     A recommendation carries the write_seq of its profile, so one made from a late, older write loses.
+    Returns the current best movie of every profile.
     """
     inputs, out = Inputs(spark, tables, profile_writes=arrivals), Output(spark, output)
     recommended = KeyedTable(out.folder / "recommendations", ["user_key"], order=["write_seq"])

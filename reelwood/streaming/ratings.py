@@ -27,7 +27,11 @@ LINE_IDS_PER_BATCH = 2**40
 def stream_user_features(
     spark: SparkSession, tables: str, output: str | None = None, *, arrivals: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each user's number of ratings and genre averages current while ratings arrive."""
+    """Keep each user's number of ratings and genre averages current while ratings arrive.
+
+    A revised rating replaces the earlier one, and an outdated one changes nothing. Returns the current
+    features of every rater.
+    """
     inputs, out = Inputs(spark, tables, ratings=arrivals), Output(spark, output)
     latest = KeyedTable(out.folder / "latest_ratings", RATING_KEY, order=["rating_seq"])
     features = KeyedTable(out.folder / "user_tastes", ["user_id"])
@@ -61,7 +65,8 @@ def stream_rating_files(
     """Keep each movie's label counts current while rating files are delivered.
 
     It watches ``files`` for text files, of which the one that arrives later wins, or else follows
-    Parquet files of delivery lines, which carry their own order.
+    Parquet files of delivery lines, which carry their own order. Returns per movie and rating the users
+    who currently hold it.
     """
     inputs, out = Inputs(spark, tables, delivery_lines=arrivals), Output(spark, output)
     latest = KeyedTable(out.folder / "latest_ratings", RATING_KEY, order=["line_id"])

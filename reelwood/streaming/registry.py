@@ -34,10 +34,12 @@ def stream_model_registry(
 ) -> DataFrame:
     """Follow the publish log and switch each name to a new version once that is whole.
 
-    Commands are kept, so a publish may be spread over batches and restarts. A batch audits again
-    only the publishes that it adds to. If a late command spoils an accepted one, the name falls
-    back to its earlier version, or leaves the registry if it has none. A model store given as
-    ``models`` is switched along with the registry, so that other jobs can score from it.
+    Commands are kept, so a publish may be spread over batches and restarts. A batch audits again only
+    the publishes that it adds to. If a late command spoils an accepted one, the name falls back to its
+    earlier version, or leaves the registry if it has none. A model store given as ``models`` is
+    switched along with the registry, so that other jobs can score from it.
+
+    Returns the version in force of every name.
     """
     inputs, out = Tables(spark, tables, model_commands=arrivals), Output(spark, output)
     commands = KeyedTable(out.folder / "commands", [*PUBLISH, "command_seq"])

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from reelwood.files import stage
 from reelwood.functions.columns import utc_date
 from reelwood.operators.scoring.forests import ForestScorer
-from reelwood.operators.scoring.serving import RequestAnswerer, sparse_requests
+from reelwood.operators.scoring.serving import RequestAnswerer, refusals, sparse_requests
 from reelwood.plans.inputs import Inputs
-from reelwood.plans.scoring import refusals
 from reelwood.runtime import run_together
 from reelwood.stores.output import Output
 from reelwood.stores.tables import KeyedTable
@@ -31,7 +30,10 @@ def stream_serve_requests(
     profiles: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Answer forest, linear and k-means requests as they arrive, each once."""
+    """Answer forest, linear and k-means requests as they arrive, each once.
+
+    A bad request gets a refusal and never stops the stream. Returns all replies so far.
+    """
     inputs, out = Inputs(spark, tables, score_requests=arrivals), Output(spark, output)
     replies = out.table("replies")
     answerer, known_users = run_together(
@@ -55,7 +57,11 @@ def stream_prediction_counts(
     models: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Track each forest's daily mix of predicted labels; a late request counts towards its own day."""
+    """Track each forest's daily mix of predicted labels; a late request counts towards its own day.
+
+    A shift in the mix is an early sign of changed inputs. Returns the requests per forest, UTC day and
+    label; copies count once.
+    """
     inputs, out = Inputs(spark, tables, score_requests=arrivals), Output(spark, output)
     counts = KeyedTable(out.folder / "prediction_counts", ["model_id", "day", "label"], totals=["requests"])
     forests = ForestScorer(inputs.models(models))
