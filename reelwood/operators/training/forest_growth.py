@@ -6,6 +6,7 @@ and ``entries``, and ``draw``, a random key. Both return rows of ``GROWN_NODES``
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -36,8 +37,12 @@ from reelwood.runtime import local_rows
 
 # Movies differ a lot in size; several tasks per core let the small ones fill in behind the large.
 TASKS_PER_CORE = 4
-# Entries times trees that one task takes on; a movie with more shares its trees out among several.
+# Entries times trees that are worth a task of their own.
 WORK_PER_TASK = 3_000_000
+# Entries of large movies that one task counts; they far outnumber the counts that it returns.
+ENTRIES_PER_TASK = 20_000_000
+# Tasks' counts of a node that are added up in one place; more are added up in several steps.
+FAN_IN = 64
 # A large movie learns from all its rows, but this many entries suffice to place its candidate cuts.
 ENTRIES_FOR_BINS = 1_000_000
 
@@ -46,8 +51,9 @@ GROWN_NODES = (
     "movie_id bigint, tree_no bigint, node_no bigint, cut_bin bigint, "
     "feature_id bigint, cut double, stats array<double>"
 )
-_COUNTS = "movie_id bigint, tree_no bigint, node_no bigint, bin int, class_index int, weight bigint"
-_WHOLE_NODE = -1
+_NODE = ("movie_id", "tree_no", "node_no")
+# A slot is a bin and a class in one number; the bin after the last stands for the node as a whole.
+_COUNTS = "movie_id bigint, tree_no bigint, node_no bigint, slots array<int>, weights array<bigint>"
 
 Rows = pa.Table | pa.RecordBatch
 
@@ -94,10 +100,11 @@ def _node_columns(movie_id: int, bins: Bins, levels: Sequence[Level]) -> Columns
     }
 
 
-def grow_in_tasks(train: DataFrame, growth: Growth) -> DataFrame:
-    """For movies of a checked, small size: tasks grow whole trees.
+def grow_in_tasks(train: DataFrame, growth: Growth, entries: int) -> DataFrame:
+    """For movies of a checked, small size, with that many ``entries`` in all: tasks grow whole trees.
 
-    One shuffle deals the movies out. A larger one goes to several tasks, each for a share of its trees.
+    One shuffle deals the movies out. One that is more than a task's fair part of the work goes to
+    several tasks, each for a share of its trees.
     """
 
     def grow(rows: pa.Table) -> pa.Table:
@@ -107,9 +114,10 @@ def grow_in_tasks(train: DataFrame, growth: Growth) -> DataFrame:
             levels += grow_tree(tree_no, sample, movie["classes"], growth.max_depth)
         return pa.table(_node_columns(movie["movie_id"], bins, levels))
 
-    shares = F.least(F.ceil(F.col("entries") * growth.trees / WORK_PER_TASK), F.lit(growth.trees))
-    shared = train.withColumn("shares", shares).withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
     tasks, group = TASKS_PER_CORE * train.sparkSession.sparkContext.defaultParallelism, ("movie_id", "share")
+    fair_part = max(entries / tasks, WORK_PER_TASK / growth.trees)
+    shared = train.withColumn("shares", F.least(F.ceil(F.col("entries") / fair_part), F.lit(growth.trees)))
+    shared = shared.withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
     return stage(shared.repartition(tasks, *group).groupBy(*group).applyInArrow(grow, GROWN_NODES))
 
 
@@ -149,28 +157,27 @@ class _GrowingForest:
                 np.add.at(self._counts[tree_no], cells * self._classes + classes, weights)
 
     def counted(self) -> Iterator[Columns]:
-        """The counts that are not zero, as rows of ``_COUNTS``."""
-        for tree_no, counts in self._counts.items():
-            # The last count is sent even if it is zero, so that a root without rows still becomes a leaf.
-            frontier, places = self._frontier[tree_no], np.flatnonzero(np.append(counts[:-1] != 0, True))
-            cells, classes = np.divmod(places, self._classes)
-            nodes, bin_nos = np.divmod(cells, max(self._bins.count, 1))
-            whole_node = cells - len(frontier) * self._bins.count
+        """Per node, the counts that are not zero, as a row of ``_COUNTS``."""
+        for tree_no, frontier in self._frontier.items():
+            of_cells, of_nodes = np.split(self._counts[tree_no], [-len(frontier) * self._classes])
+            by_node = np.hstack([of_cells.reshape(len(frontier), -1), of_nodes.reshape(len(frontier), -1)])
+            nodes, slots = np.divmod(np.flatnonzero(by_node != 0), by_node.shape[1])
+            offsets = np.searchsorted(nodes, np.arange(len(frontier) + 1))
             yield {
-                "movie_id": np.full(len(places), self._movie_id),
-                "tree_no": np.full(len(places), tree_no),
-                "node_no": frontier[np.where(whole_node >= 0, whole_node, nodes)],
-                "bin": np.where(whole_node >= 0, _WHOLE_NODE, bin_nos),
-                "class_index": classes,
-                "weight": counts[places],
+                "movie_id": np.full(len(frontier), self._movie_id),
+                "tree_no": np.full(len(frontier), tree_no),
+                "node_no": frontier,
+                "slots": pa.ListArray.from_arrays(offsets, slots),
+                "weights": pa.ListArray.from_arrays(offsets, by_node[nodes, slots]),
             }
 
     def split(self, nodes: pa.RecordBatch) -> Columns:
-        """Choose the cut of each node from its total counts; its children come along as leaves."""
+        """Choose the cut of each node from all tasks' counts; its children come along as leaves."""
         levels = []
-        for tree_no, node_no, counts in zip(nodes["tree_no"], nodes["node_no"], nodes["counts"]):
-            bin_nos, classes, weights = (field.to_numpy().astype(np.int64) for field in counts.values.flatten())
-            whole = bin_nos == _WHOLE_NODE
+        for tree_no, node_no, *counts in zip(nodes["tree_no"], nodes["node_no"], nodes["slots"], nodes["weights"]):
+            slots, weights = (column.values.to_numpy().astype(np.int64) for column in counts)
+            bin_nos, classes = np.divmod(slots, self._classes)
+            whole = bin_nos == self._bins.count
             stats = np.bincount(classes[whole], weights[whole], self._classes).astype(np.int64)[None]
             cut_bins, child_stats = best_cuts(bin_nos[~whole], classes[~whole], weights[~whole], stats, self._bins)
             level = Level(tree_no.as_py(), np.array([node_no.as_py()]), cut_bins, stats)
@@ -188,27 +195,40 @@ def _bins_of_large_movies(train: DataFrame, max_bins: int) -> DataFrame:
     return drawn.applyInArrow(find, "movie_id bigint, bin_features array<bigint>, bin_cuts array<double>")
 
 
-def grow_across_cluster(train: DataFrame, growth: Growth, class_counts: DataFrame) -> DataFrame:
+def _gathered_by_node(counts: DataFrame, tasks: int) -> DataFrame:
+    """One row per node with the counts of all ``tasks``, in which a slot may occur more than once."""
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        totals = np.bincount(list_entries(parts["slots"])[1], list_entries(parts["weights"])[1]).astype(np.int64)
+        slots = np.flatnonzero(totals).astype(np.int32)
+        node = {name: parts[name][:1] for name in _NODE}
+        return pa.table({**node, "slots": as_lists(slots[None]), "weights": as_lists(totals[slots][None])})
+
+    while tasks > FAN_IN:
+        tasks = math.ceil(tasks / FAN_IN)
+        salted = counts.withColumn("salt", F.pmod(F.xxhash64("slots", "weights"), F.lit(tasks)))
+        counts = salted.groupBy(*_NODE, "salt").applyInArrow(add_up, _COUNTS)
+    gathered = counts.repartition(*_NODE).groupBy(*_NODE).agg(F.collect_list(F.struct("slots", "weights")).alias("all"))
+    return gathered.select(*_NODE, F.flatten("all.slots").alias("slots"), F.flatten("all.weights").alias("weights"))
+
+
+def grow_across_cluster(train: DataFrame, growth: Growth, entries: int, class_counts: DataFrame) -> DataFrame:
     """For movies of any size: each pass over the rows adds one level to all trees of all forests.
 
-    Rows are never shuffled. Tasks count theirs, Spark adds the counts up, and each node picks its
-    cut. A node's counts are bounded by the number of bins and classes, however many rows reach it.
+    The rows are shuffled once, into even ranges of few movies each. In every pass tasks count
+    theirs, the counts are added up, and each node picks its cut. A node's counts are bounded by
+    the number of bins and classes, however many rows reach it.
     """
-    node = ["movie_id", "tree_no", "node_no"]
+    tasks = max(train.sparkSession.sparkContext.defaultParallelism, entries // ENTRIES_PER_TASK)
+    train = stage(train.repartitionByRange(tasks, "movie_id", "draw").sortWithinPartitions("movie_id"))
     headers = stage(class_counts.join(_bins_of_large_movies(train, growth.max_bins), "movie_id", "left"))
     parts = local_rows(train.sparkSession, [], GROWN_NODES).unionByName(headers, allowMissingColumns=True)
     for depth in range(growth.max_depth):
         load = partial(_GrowingForest, trees=growth.trees, depth=depth)
         so_far = parts.drop("stats").withColumn("model_id", F.col("movie_id"))
         forests = ModelSet(so_far, load, known_to_fit=fits_in_broadcast(so_far))
-        counts = (
-            forests.fold(train, _GrowingForest.count, _GrowingForest.counted, _COUNTS, on="movie_id")
-            .groupBy(*node, "bin", "class_index")
-            .agg(F.sum("weight").alias("weight"))
-            .groupBy(node)
-            .agg(F.collect_list(F.struct("bin", "class_index", "weight")).alias("counts"))
-        )
-        nodes = stage(forests.apply(counts, _GrowingForest.split, GROWN_NODES, on="movie_id"))
+        counts = forests.fold(train, _GrowingForest.count, _GrowingForest.counted, _COUNTS, on="movie_id")
+        nodes = stage(forests.apply(_gathered_by_node(counts, tasks), _GrowingForest.split, GROWN_NODES, on="movie_id"))
         if depth < growth.max_depth - 1:
             # The next pass decides about the children.
             nodes = nodes.where(F.col("node_no") < 2 ** (depth + 1) - 1)

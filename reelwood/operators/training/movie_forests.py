@@ -59,7 +59,7 @@ class MovieForests:
         Labels and categorical features are indexed over both splits. The same examples and keys
         give the same forests on any cluster.
         """
-        headers = examples.headers
+        headers, entries = examples.headers, sum(examples.entries.values())
         sizes = headers.select("movie_id", "labels", "entries", F.size("labels").alias("classes"))
         train = lookup(examples.rows.where(F.col("split") == "train"), sizes, ["movie_id"]).select(
             "movie_id",
@@ -70,9 +70,9 @@ class MovieForests:
             F.xxhash64(F.lit(growth.seed), "example_key").alias("draw"),
         )
         if examples.large_movies():
-            grown = grow_across_cluster(train, growth, sizes.select("movie_id", "classes"))
+            grown = grow_across_cluster(train, growth, entries, sizes.select("movie_id", "classes"))
         else:
-            grown = grow_in_tasks(train, growth)
+            grown = grow_in_tasks(train, growth, entries)
 
         # A feature that no tree reads needs no codes.
         splits = grown.where(F.col("cut_bin") != NO_CUT).selectExpr("movie_id", "feature_id - 1 AS feature_index")

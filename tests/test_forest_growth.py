@@ -87,7 +87,11 @@ def movie_examples(spark: SparkSession) -> DataFrame:
     return frame(spark, rows, f"movie_id bigint, example_key bigint, {columns}").selectExpr("*", "8 AS width")
 
 
-def test_forests_are_the_same_in_one_task_and_across_the_cluster(spark: SparkSession) -> None:
+@pytest.mark.parametrize("fan_in", [forest_growth.FAN_IN, 3])
+def test_forests_are_the_same_in_one_task_and_across_the_cluster(
+    spark: SparkSession, monkeypatch: pytest.MonkeyPatch, fan_in: int
+) -> None:
+    monkeypatch.setattr(forest_growth, "FAN_IN", fan_in)
     growth = Growth(trees=4, max_depth=3)
     in_tasks = MovieForests.fit(MovieExamples.of(movie_examples(spark)), growth)
     without_room = sessions.with_settings(spark, {ENTRIES_PER_FIT.key: 0})
