@@ -15,6 +15,9 @@ from reelwood.operators.sizes import is_tiny
 from reelwood.runtime import local_rows
 from reelwood.schemas import SCHEMAS
 
+# The tables hold widths and feature indexes as 32-bit integers.
+MAX_WIDTH = 2**31 - 1
+
 
 def catalog_rows(rows: DataFrame) -> DataFrame:
     """Bring rows into the catalogue's shape; the fields of other kinds of model are empty or 0."""

@@ -9,6 +9,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelwood.schemas import SCHEMAS
 
@@ -51,3 +52,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for actual_row, expected_row in zip(rows_of(actual), rows_of(expected)):
         assert _same(actual_row, expected_row), f"{actual_row} != {expected_row}"
     assert len(actual) == len(expected), f"{len(actual)} rows != {len(expected)}"
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task holds."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

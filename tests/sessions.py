@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from reelwood.runtime import BROADCAST_BYTES, ROWS_PER_GROUP, build_session
 
 NOTHING_FITS = {BROADCAST_BYTES.key: 0, ROWS_PER_GROUP.key: 7, "spark.sql.autoBroadcastJoinThreshold": -1}
+EVERYTHING_SHUFFLES = {**NOTHING_FITS, "spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": "false"}
 
 
 def local_session() -> SparkSession:

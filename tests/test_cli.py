@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 from reelwood import cli
 from reelwood.jobs import JOBS
 from reelwood.plans.features_sql import VALIDATE_TRAINING_INPUTS
-from tests.comparison import assert_same_rows, sql_result
+from tests.awkward_rows import movie_line
+from tests.building import write_text_files
+from tests.comparison import assert_same_rows, rows_of, sql_result
 
 
 def test_help_names_and_explains_every_job() -> None:
@@ -33,3 +35,27 @@ def test_a_job_runs_and_saves_its_result(spark: SparkSession, awkward_tables: st
     arguments = ["validate_training_inputs", "--tables", awkward_tables, "--save-result", saved]
     cli.run(spark, cli.build_parser().parse_args(arguments))
     assert_same_rows(spark.read.parquet(saved), sql_result(awkward_tables, VALIDATE_TRAINING_INPUTS))
+
+
+def test_raw_files_lead_to_a_users_recommendation(spark: SparkSession, tmp_path: Path) -> None:
+    # Made-up viewers: bakers love movie 1 and dislike movie 2, and artists feel the opposite.
+    stars = {"baker": (5, 1), "artist": (1, 5)}
+    users = {user: list(stars)[user % 2] for user in range(1, 41)}
+    raw = write_text_files(
+        tmp_path / "raw",
+        ratings=[f"{user}\t{movie}\t{stars[job][movie - 1]}" for user, job in users.items() for movie in (1, 2)],
+        viewers=[f"{user}|30|F|{job}|00000" for user, job in users.items()],
+        movies=[movie_line(1, 1), movie_line(2, 2)],
+        occupations=list(stars),
+    )
+    files = " ".join(f"--{kind}-files {raw}/{kind}s" for kind in ("rating", "viewer", "movie", "occupation"))
+    tables, sets, models, profiles, result = (tmp_path / name for name in "tables sets models profiles result".split())
+    for command in (
+        f"import_text_files --output {tables} {files}",
+        f"build_movie_training_sets --tables {tables} --output {sets}",
+        f"train_forests_per_movie --training-sets {sets}/training_sets --min-examples 9 --models {models}",
+        f"publish_user_profiles --tables {tables} --profiles {profiles}",
+        f"recommend_movies --models {models} --profiles {profiles} --user-key user-1-profile --save-result {result}",
+    ):
+        cli.run(spark, cli.build_parser().parse_args(command.split()))
+    assert rows_of(spark.read.parquet(str(result)).drop("user_key")) == [(1, 1.0, 2, False), (2, 5.0, 1, True)]

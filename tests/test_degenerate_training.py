@@ -54,6 +54,6 @@ def test_a_forest_of_one_label_answers_with_it(spark: SparkSession, tmp_path: Pa
 
 
 def test_a_movie_without_a_usable_line_gets_no_forest(spark: SparkSession, tmp_path: Path, output: str) -> None:
-    folder = write_text_files(tmp_path / "7", part=["damaged", "# comment"])
+    folder = write_text_files(tmp_path / "7", part=["damaged", "# comment", "1 5000000000:1"])
     assert train_movie_forest(spark, output=output, folder=folder).isEmpty()
     assert not (Path(output) / "models").exists()

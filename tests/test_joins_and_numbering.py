@@ -16,15 +16,14 @@ from reelwood.runtime import BROADCAST_BYTES
 from tests import sessions
 from tests.awkward_rows import at
 from tests.building import frame
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, largest_share, rows_of
 
 ROWS = 30_000
 
 
 @pytest.fixture(scope="module")
 def shuffling_spark(spark: SparkSession) -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": "false"}
-    return sessions.with_settings(spark, {**sessions.NOTHING_FITS, **settings})
+    return sessions.with_settings(spark, sessions.EVERYTHING_SHUFFLES)
 
 
 def skewed(spark: SparkSession) -> DataFrame:
@@ -32,11 +31,6 @@ def skewed(spark: SparkSession) -> DataFrame:
     return spark.range(ROWS).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 500 END AS key")
 
 
-def largest_share(rows: DataFrame) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join_and_spreads_hot_keys(shuffling_spark: SparkSession, how: str) -> None:
     rows, table = skewed(shuffling_spark), shuffling_spark.range(400).selectExpr("int(id) AS key", "id * 2 AS value")
