@@ -44,6 +44,8 @@ def build_session(name: str = "reelwood", settings: Mapping[str, str] | None = N
         "spark.ui.enabled": "false",
         # A few bytes of ratings become many of examples, so small shuffles should still use every core.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # Iterations and stream batches repeat more generated classes than Spark keeps by default.
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # Recording the Python call site of every expression doubles the time spent building plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

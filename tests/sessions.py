@@ -19,7 +19,6 @@ def local_session() -> SparkSession:
         "spark.driver.memory": "6g",
         # Tests are over before the optimising compiler would pay for itself.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
         # Far from UTC, so that a result which depends on the time zone shows.
