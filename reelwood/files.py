@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -32,6 +32,11 @@ class SharedPath:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The location in full, with its file system, for readers other than Spark."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -115,13 +120,22 @@ def short_lived_scratch() -> Iterator[None]:
             file_system.cancelDeleteOnExit(path)
 
 
+def _written(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    rows.write.mode("append").parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch folder and read them back.
 
     This cuts their lineage in a way that survives the loss of executors, and later readers can
     prune columns and push filters into the scan.
     """
-    spark = rows.sparkSession
-    folder = str(scratch_folder(spark))
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that ``compute`` returns, and remove all that it staged on the way."""
+    folder = scratch_folder(spark)
+    with short_lived_scratch():
+        return _written(compute(), folder)
