@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from reelwood.runtime import BROADCAST_BYTES
 
@@ -13,13 +13,13 @@ ESTIMATE_MARGIN = 32
 
 
 def _bytes_sql(value: str, data_type: DataType, depth: int = 0) -> str:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, (StringType, BinaryType)):
         return f"(16L + coalesce(octet_length({value}), 0))"
     if isinstance(data_type, StructType):
         return " + ".join(_bytes_sql(f"{value}.`{field.name}`", field.dataType, depth) for field in data_type)
     if not isinstance(data_type, ArrayType):
         return "8L"
-    if isinstance(data_type.elementType, (StringType, StructType, ArrayType)):
+    if isinstance(data_type.elementType, (StringType, BinaryType, StructType, ArrayType)):
         item = _bytes_sql(f"item{depth}", data_type.elementType, depth + 1)
         return f"coalesce(aggregate({value}, 24L, (bytes{depth}, item{depth}) -> bytes{depth} + {item}), 8L)"
     return f"(24L + 8L * coalesce(array_size({value}), 0))"
