@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from reelwood.files import stage
 from reelwood.llm.corpus import spare_name, utf8
 from reelwood.llm.ordering import count_across_partitions, with_row_numbers
-from reelwood.llm.texts import BLOCK_BYTES, Texts, bounded_slices, offsets_of, ranges
-from reelwood.llm.tokens import ID_TYPE, Encoder
+from reelwood.llm.texts import Texts, bounded_slices, offsets_of, ranges
+from reelwood.llm.tokens import ENCODING_BYTES, ID_TYPE, Encoder
 from reelwood.runtime import local_rows
 
 SEQUENCE_TOKENS = 2048
@@ -91,7 +91,7 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_
 
     def cut_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (cut(batch[some]) for some in bounded_slices(Texts.of(batch["text"]).offsets, BLOCK_BYTES))
+            yield from (cut(batch[some]) for some in bounded_slices(Texts.of(batch["text"]).offsets, ENCODING_BYTES))
 
     return docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text")).mapInArrow(cut_all, _PIECES)
 

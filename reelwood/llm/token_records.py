@@ -28,8 +28,8 @@ from reelwood.llm.crc32c import masked_crc32c
 from reelwood.llm.ordering import count_across_partitions, in_order
 from reelwood.llm.sharding import FeistelPermutation
 from reelwood.llm.task_files import BYTES_PER_BATCH, FILE_BYTES, DraftFile, IndexedFolder, deal_out_reads, open_file
-from reelwood.llm.texts import BLOCK_BYTES, Texts, bounded_slices, offsets_of
-from reelwood.llm.tokens import ID_TYPE, Encoder
+from reelwood.llm.texts import Texts, bounded_slices, offsets_of
+from reelwood.llm.tokens import ENCODING_BYTES, ID_TYPE, Encoder
 from reelwood.operators.batches import runs
 
 _DOCUMENT_HEADER = "<q?B"
@@ -71,7 +71,7 @@ def _write_files(
     batches: Iterable[pa.RecordBatch], *, folder: str, encoder: Encoder, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's documents, and return their index entries with record_no and start counted from its first."""
-    blocks, record_no, start = _encoded_blocks(batches, encoder, min(file_bytes, BLOCK_BYTES)), 0, 0
+    blocks, record_no, start = _encoded_blocks(batches, encoder, min(file_bytes, ENCODING_BYTES)), 0, 0
     for number, first_block in enumerate(blocks):
         file, entries = DraftFile(folder), []
         for doc_ids, n_tokens, records in chain([first_block], blocks):

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from reelwood.llm.texts import Texts, byte_kinds
+from reelwood.llm.texts import Texts, byte_kinds, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# A worker remembers the ids of so many fragments, of up to so many bytes each.
-REMEMBERED_FRAGMENTS = 400_000
-REMEMBERED_BYTES = 32
-FRAGMENTS_PER_CALL = 2048
+# Texts are best encoded this many bytes at a time: the more at once, the more of their words are repeats.
+ENCODING_BYTES = 8 << 20
+FRAGMENTS_PER_STRING = 512
+STRINGS_PER_CALL = 64
 
 _BLANK, _MARK, _LETTER, _OTHER_ASCII, _NOT_ASCII = range(1, 6)
 _KINDS = byte_kinds(rb"[ \n]", rb"[.,;:!?]", rb"[A-Za-z]", rb"[!-~]", rb"[\x80-\xff]")
@@ -39,15 +40,22 @@ def _safe_cuts(texts: Texts) -> np.ndarray:
     return cuts
 
 
-def _splits_at_safe_cuts(settings: dict) -> bool:
-    splitter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens", [])
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not (splitter.get("add_prefix_space") or settings.get("normalizer") or settings["model"].get("dropout"))
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and not _safe_cuts(Texts.of([token["content"].encode() for token in added])).any()
-    )
+def _token_sizes(settings: dict) -> np.ndarray | None:
+    """The bytes that each id stands for, if the tokenizer splits at the safe cuts and keeps every byte."""
+    splitter, added, model = settings.get("pre_tokenizer") or {}, settings.get("added_tokens", []), settings["model"]
+    if (
+        (splitter.get("type"), splitter.get("use_regex", True), "merges" in model) != ("ByteLevel", True, True)
+        or splitter.get("add_prefix_space")
+        or settings.get("normalizer")
+        or any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        or not model["vocab"].keys() >= set(ByteLevel.alphabet())
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(set(token["content"]) & set(" \n.,;:!?") for token in added)
+    ):
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
 class Encoder:
@@ -67,34 +75,33 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.end_id, self.largest_id = end_id, max(end_id, *tokenizer.get_vocab().values())
-        self._in_fragments = _splits_at_safe_cuts(json.loads(source))
-        # Every worker process fills its own copy of the empty dictionary, which so outlasts a task.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._token_sizes, self._tokenizer = _token_sizes(json.loads(source)), spark.sparkContext.broadcast(tokenizer)
 
-    def _ids_of(self, fragments: list[bytes]) -> list[bytes]:
+    def _whole(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         # Spark runs one task per core, so the library's own threads would only compete with those.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, remembered = self._shared.value
-        if len(remembered) > REMEMBERED_FRAGMENTS:
-            remembered.clear()
-        ids = list(map(remembered.get, fragments))
-        new = [at for at, known in enumerate(ids) if known is None]
-        for first in range(0, len(new), FRAGMENTS_PER_CALL):
-            some = new[first : first + FRAGMENTS_PER_CALL]
-            strings = [fragments[at].decode(errors="replace") for at in some]
-            for at, encoding in zip(some, tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                ids[at] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(fragments[at]) <= REMEMBERED_BYTES:
-                    remembered[fragments[at]] = ids[at]
-        return ids
+        encode, strings = self._tokenizer.value.encode_batch_fast, [text.decode() for text in texts]
+        calls = (strings[first : first + STRINGS_PER_CALL] for first in range(0, len(strings), STRINGS_PER_CALL))
+        ids = [encoding.ids for some in calls for encoding in encode(some, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
 
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets at which each text's ids begin and end."""
-        cuts = _safe_cuts(texts) if self._in_fragments else np.zeros(len(texts.data) + 1, bool)
+    def _by_fragments(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        cuts = _safe_cuts(texts)
         cuts[texts.offsets] = True
         cuts = np.flatnonzero(cuts)
         fragments = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        distinct = pa.array(self._ids_of(list(Texts.of(fragments.dictionary))), pa.large_binary())
-        encoded = Texts.of(distinct.take(fragments.indices))
-        offsets = encoded.offsets[np.searchsorted(cuts, texts.offsets)] // ID_TYPE.itemsize
-        return np.insert(encoded.data.view(ID_TYPE), offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+        distinct = Texts.of(fragments.dictionary)
+
+        # Fragments that meet at a safe cut share a string, and the tokens' sizes tell their ids apart again.
+        apart = ~_safe_cuts(distinct)[distinct.offsets]
+        apart[::FRAGMENTS_PER_STRING] = True
+        ids, _ = self._whole(Texts(distinct.data, distinct.offsets[apart]))
+        firsts = np.searchsorted(offsets_of(self._token_sizes[ids]), distinct.offsets)
+        encoded = Texts.of(Texts(ids.view(np.uint8), firsts * ID_TYPE.itemsize).to_arrow().take(fragments.indices))
+        return encoded.data.view(ID_TYPE), encoded.offsets[np.searchsorted(cuts, texts.offsets)] // ID_TYPE.itemsize
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the offsets at which each text's ids begin and end."""
+        texts = Texts.of([text.decode(errors="replace").encode() for text in texts])
+        ids, offsets = self._whole(texts) if self._token_sizes is None else self._by_fragments(texts)
+        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
