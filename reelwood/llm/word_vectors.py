@@ -79,10 +79,11 @@ class RandomIndexing:
         """
         schema = ", ".join(f"{name} bigint" for name in ["row", *self._columns()])
         parts = docs.select(utf8().alias("text")).mapInArrow(self._sum_contexts, schema)
-        totals = parts.groupBy("row").agg(*[F.sum(name).alias(name) for name in self._columns()]).toArrow()
+        totals = [F.sum(name).cast("float").alias(name) for name in self._columns()]
+        table = parts.groupBy("row").agg(*totals).toArrow()
         sums = np.zeros((self.rows, self.dimensions), np.float32)
         for dimension, name in enumerate(self._columns()):
-            sums[totals["row"].to_numpy(), dimension] = totals[name].to_numpy()
+            sums[table["row"].to_numpy(), dimension] = table[name].to_numpy()
         return sums
 
 
