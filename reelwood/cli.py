@@ -53,7 +53,7 @@ OPTION_HELP = {
     "seed": "seed of all random choices",
     "trees": "trees per forest",
     "tree_counts": "numbers of trees to try",
-    "feature_subset": "features that a node may choose from: all, sqrt, log2, onethird or auto",
+    "feature_subset": "features that a node may choose from: all, sqrt, log2, onethird, auto, a count or a fraction",
     "strategies": "feature subsets to try",
     "max_depth": "most splits from a root to a leaf",
     "max_bins": "most bins of a continuous feature",
@@ -62,9 +62,12 @@ OPTION_HELP = {
     "min_instances_per_node": "fewest examples on either side of a split",
     "min_info_gain": "least gain that is worth a split",
     "index_labels": "number the labels by frequency instead of taking them as classes",
+    "sort_categories": "sort a feature's categories at each node instead of trying all their subsets",
     "cache_node_ids": "remember each example's node between levels, for deep trees",
     "checkpoint_interval": "levels between checkpoints of the cached nodes",
-    "spark_ml": "train with Spark ML's forest",
+    "folds": "number of folds",
+    "subsets": "feature subsets to validate",
+    "dimension": "coordinates per point",
     "strength": "weight of the penalty",
     "l1_share": "share of the penalty that is L1",
     "k": "number of clusters",

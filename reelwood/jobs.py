@@ -65,6 +65,7 @@ JOBS = (
     file_forests.train_forest_raw_labels,
     file_forests.train_forest_with_test_file,
     file_forests.forest_parameter_search,
+    file_forests.cross_validate_forest,
     file_forests.retrain_and_promote,
     regression.linear_score,
     regression.linear_model_error,
@@ -76,6 +77,7 @@ JOBS = (
     clustering.train_kmeans_and_publish,
     clustering.kmeans_taste_segments,
     clustering.kmeans_embeddings,
+    clustering.train_kmeans_any_dimension,
     exports.publish_forests,
     exports.publish_flat_models,
     exports.publish_saved_model,
@@ -84,6 +86,7 @@ JOBS = (
     exports.forest_summary,
     exports.forest_leaf_rules,
     exports.describe_trees,
+    exports.forest_feature_importance,
     registry.audit_model_publishes,
     registry.replay_model_registry,
     registry.import_forest_nodes,
@@ -100,6 +103,7 @@ JOBS = (
     recommendations.recommend_movies,
     recommendations.recommend_unseen_movies,
     recommendations.movie_top_audience,
+    recommendations.backtest_recommendations,
     evaluation.movie_forest_test_error,
     evaluation.forest_error_by_tree_count,
     evaluation.forest_leaf_recount,

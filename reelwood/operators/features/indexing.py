@@ -14,6 +14,7 @@ from reelwood.operators.numbering import top_rows
 
 # A feature with at most this many distinct values, an absent feature's 0 included, is categorical.
 MAX_CATEGORIES = 20
+FEATURES_PER_RUN = 1 << 16
 
 
 def label_dictionary(examples: DataFrame, group: str) -> DataFrame:
@@ -23,12 +24,6 @@ def label_dictionary(examples: DataFrame, group: str) -> DataFrame:
     return counts.withColumn("label_index", F.row_number().over(by_frequency) - 1)
 
 
-def labels_by_frequency() -> Column:
-    """The aggregate that lists a group's labels, given with their ``examples``, in that same order."""
-    ranked = F.struct(-F.col("examples"), double_text(F.col("label")), "label")
-    return F.sort_array(F.collect_list(ranked))["label"]
-
-
 def nonzero_entries(examples: DataFrame, group: str) -> DataFrame:
     """The examples' entries as group, feature_index (from 0) and value."""
     return examples.select(group, entries()).select(group, (F.col("feature_id") - 1).alias("feature_index"), "value")
@@ -39,6 +34,15 @@ def group_sizes(examples: DataFrame, group: str) -> DataFrame:
     return examples.groupBy(group).agg(F.count("*").alias("total"), F.max("width").alias("width"))
 
 
+def _every_feature(sizes: DataFrame, group: str) -> DataFrame:
+    """Each group's total for every feature_index below its width, which is dealt out to tasks in runs."""
+    first = F.explode(F.sequence(F.lit(0), F.col("width") - 1, F.lit(FEATURES_PER_RUN))).alias("first")
+    runs = sizes.where(F.col("width") > 0).select("*", first)
+    indexes = F.sequence("first", F.least(F.col("first") + FEATURES_PER_RUN, "width") - 1)
+    runs = runs.repartition(sizes.sparkSession.sparkContext.defaultParallelism, group, "first")
+    return runs.select(group, "total", F.explode(indexes).alias("feature_index"))
+
+
 def feature_levels(examples: DataFrame, group: str, max_categories: int = MAX_CATEGORIES) -> DataFrame:
     """Per group and categorical feature_index: its ``levels`` in code order and their ``counts``.
 
@@ -51,19 +55,11 @@ def feature_levels(examples: DataFrame, group: str, max_categories: int = MAX_CA
     values = nonzero_entries(examples, group)
     estimates = values.groupBy(feature).agg(F.approx_count_distinct("value").alias("estimate"))
     continuous = stage(estimates.where(F.col("estimate") > 2 * max_categories).select(feature))
-    every_index = F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("feature_index")
-    features = group_sizes(examples, group).where(F.col("width") > 0).select(group, "total", every_index)
+    features = _every_feature(group_sizes(examples, group), group)
     values = lookup(values, continuous, feature, "left_anti")
     return _levels(values, features.join(continuous, feature, "left_anti"), feature, max_categories)
 
 
-def chosen_levels(examples: DataFrame, group: str, features: DataFrame, max_categories: int) -> DataFrame:
-    """As :func:`feature_levels`, only for ``features``: rows of group, its ``total`` and feature_index."""
-    feature = [group, "feature_index"]
-    values = lookup(nonzero_entries(examples, group), features.select(feature), feature, "left_semi")
-    return _levels(values, features, feature, max_categories)
-
-
 def _levels(values: DataFrame, features: DataFrame, feature: list[str], max_categories: int) -> DataFrame:
     counts = values.groupBy(*feature, "value").agg(F.count("*").alias("examples"))
     # One value beyond the limit proves a feature continuous, so no more are gathered.
@@ -88,12 +84,6 @@ def code_dictionary(levels: DataFrame, group: str) -> DataFrame:
     return coded.select(group, "feature_index", "value", "code", F.get("counts", "code").alias("examples"))
 
 
-def category_lists(levels: DataFrame, group: str) -> DataFrame:
-    """Per group, the ``categories`` of a model: its categorical features with their levels."""
-    category = F.struct(F.col("feature_index").cast("int").alias("feature_index"), "levels")
-    return levels.groupBy(group).agg(F.sort_array(F.collect_list(category)).alias("categories"))
-
-
 def code_of(value: Column, levels: Column) -> Column:
     """A value's position in ``levels``, their number if it is not there, or itself without levels."""
     position = F.array_position(levels, value)

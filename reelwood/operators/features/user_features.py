@@ -1,8 +1,9 @@
 """What is known about each rater, under one range of feature ids.
 
 Everything starts from a *rater* row: user_id; ``rated``, the user's counted ratings by ascending
-movie; their number, ``ratings``; ``genre_sums``; and the viewer attributes, which may be null. A
-user counts once per movie, so the size of the catalogue bounds the row, however busy the user is.
+movie; their number, ``ratings``; ``genre_sums``; the viewer attributes, which may be null; and the
+``layout_base``, from which all later steps take the feature ids. A user counts once per movie, so the
+size of the catalogue bounds the row, however busy the user is.
 """
 
 from __future__ import annotations
@@ -67,11 +68,6 @@ class FeatureLayout:
                 f"movie ids must lie from 1 to {self.base - 1}"
             )
 
-    def movie_ids(self, rows: DataFrame) -> list[int]:
-        """The distinct movie ids among rows that the layout has room for, so fewer than ``base``."""
-        fitting = rows.where(F.col("movie_id").between(1, self.base - 1)).select("movie_id")
-        return [row.movie_id for row in fitting.distinct().collect()]
-
     def kind(self, feature_id: Column) -> Column:
         kind = F.when(feature_id < self.base, "rating")
         for attribute_id, name in zip(self.attribute_ids, ATTRIBUTE_KINDS):
@@ -91,13 +87,25 @@ class FeatureLayout:
         )
 
 
-STANDARD_LAYOUT = FeatureLayout()
-
-
 def id_array(ids: range) -> Column:
     return F.expr(f"sequence({ids.start}L, {ids.stop - 1}L)")
 
 
+def attribute_ids() -> Column:
+    """The ids of a rater's attributes."""
+    return F.expr(f"sequence(layout_base, layout_base + {len(ATTRIBUTES) - 1})")
+
+
+def taste_ids() -> Column:
+    """The ids of a rater's number of ratings and genre averages."""
+    return F.expr(f"sequence(layout_base + {COUNT_OFFSET}, layout_base + {COUNT_OFFSET + GENRES})")
+
+
+def movie_ids(rows: DataFrame) -> list[int]:
+    """The distinct movie ids among rows about known movies, so no more than the catalogue has."""
+    return [row.movie_id for row in rows.select("movie_id").distinct().collect()]
+
+
 def _with_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The ratings of known movies, one per user and movie, with the genre flags as one integer."""
     bits = " + ".join(f"shiftleft(genre_flags[{genre}], {genre})" for genre in range(GENRES))
@@ -121,10 +129,11 @@ def user_tastes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return _per_user(_with_genres(ratings, movies)).withColumn("genre_averages", genre_averages())
 
 
-def gather_raters(ratings: DataFrame, movies: DataFrame, attributes: DataFrame) -> DataFrame:
+def gather_raters(ratings: DataFrame, movies: DataFrame, attributes: DataFrame, layout: FeatureLayout) -> DataFrame:
     """One rater row per user who has rated a known movie."""
     rated = F.sort_array(F.collect_list(F.struct("movie_id", "rating", "genres"))).alias("rated")
-    return _per_user(_with_genres(ratings, movies), rated).join(attributes, "user_id", "left")
+    raters = _per_user(_with_genres(ratings, movies), rated).join(attributes, "user_id", "left")
+    return raters.withColumn("layout_base", F.lit(layout.base).cast("bigint"))
 
 
 def genre_averages() -> Column:
@@ -141,7 +150,7 @@ def given_features(value_type: str = "double") -> tuple[Column, Column]:
     """Ids and values of a rater's ratings and attributes: the features that are not derived."""
     values = f"array<{value_type}>"
     return (
-        F.concat("rated.movie_id", if_viewer(id_array(STANDARD_LAYOUT.attribute_ids))),
+        F.concat("rated.movie_id", if_viewer(attribute_ids())),
         F.concat(F.col("rated.rating").cast(values), if_viewer(F.array(*ATTRIBUTES).cast(values))),
     )
 
@@ -155,15 +164,13 @@ def with_feature_vector(raters: DataFrame, *, as_written: bool = False) -> DataF
     averages = F.transform(genre_averages(), two_decimals).cast("array<double>") if as_written else genre_averages()
     return raters.withColumns(
         {
-            "feature_ids": F.concat(ids, id_array(STANDARD_LAYOUT.taste_ids)),
+            "feature_ids": F.concat(ids, taste_ids()),
             "feature_values": F.concat(values, F.array(F.col("ratings").cast("double")), averages),
         }
     )
 
 
-def feature_rows(
-    ratings: DataFrame, movies: DataFrame, attributes: DataFrame, layout: FeatureLayout = STANDARD_LAYOUT
-) -> DataFrame:
+def feature_rows(ratings: DataFrame, movies: DataFrame, attributes: DataFrame, layout: FeatureLayout) -> DataFrame:
     """One row of user_id, feature_id and value per feature of each user who has rated a known movie."""
     rated = _with_genres(ratings, movies)
     entries = F.arrays_zip(
@@ -184,7 +191,7 @@ def feature_text(separator: str) -> Column:
     """All of a rater's features as ``id:value``, ids ascending; genre averages have two decimals."""
     ids, values = given_features("string")
     texts = F.zip_with(
-        F.concat(ids, id_array(STANDARD_LAYOUT.taste_ids)).cast("array<string>"),
+        F.concat(ids, taste_ids()).cast("array<string>"),
         F.concat(values, F.array(F.col("ratings").cast("string")), F.transform(genre_averages(), two_decimals)),
         lambda id_, value: F.concat(id_, F.lit(":"), value),
     )

@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwood.files import stage
-from reelwood.operators.sizes import fits_in_broadcast, is_tiny
+from reelwood.functions.vectors import dense
+from reelwood.operators.sizes import fits_in_broadcast
 
 # A key outside the thousand commonest holds under a thousandth of the rows and needs no salt.
 MAX_HOT_KEYS = 1000
 # Salting copies a key's partner once per salt, which pays only with this many rows per copy.
 MIN_ROWS_PER_SALT = 100
 AS_OF_SALTS = 32
+# One row in so many passes a key filter by mistake, until the filter has reached its 32 MB.
+FILTER_BITS_PER_KEY = 1024
+MAX_FILTER_BITS = 1 << 28
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,8 +28,31 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """
     if fits_in_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    # Without the hint, Spark would still broadcast a large table whose files are small.
-    return salted_join(rows, table.hint("merge"), on, how)
+    return salted_join(rows, table, on, how)
+
+
+def _may_be_among(keys: DataFrame) -> Column:
+    """A test that every one of the staged keys passes and few others do: a bitmap of their hashes."""
+    words = min(keys.count() * FILTER_BITS_PER_KEY, MAX_FILTER_BITS) // 64 + 1
+    bit = F.pmod(F.xxhash64(*keys.columns), F.lit(64 * words))
+    word, mask = (F.shiftright(bit, 6) + 1).cast("int"), F.call_function("shiftleft", F.expr("1L"), bit % 64)
+    used = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    used = used.agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("used"))
+    used = used.select(F.inline(F.array(F.struct("used.word", "used.bits"))))
+    bitmap = stage(used.select(dense(F.col("word"), F.col("bits"), words, absent=0).alias("bitmap"))).scalar()
+    return F.element_at(bitmap, word).bitwiseAND(mask) != 0
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that agree with one of the distinct ``keys``, without shuffling the table.
+
+    Keys that are too many to broadcast are hashed into a bitmap of bounded size. It filters the table
+    where that is scanned, and only the rows that pass are shuffled to the exact join.
+    """
+    if fits_in_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)
+    keys = stage(keys.select([F.col(name).cast(rows.schema[name].dataType) for name in keys.columns]))
+    return salted_join(stage(rows.where(_may_be_among(keys))), keys, keys.columns, "left_semi").select(rows.columns)
 
 
 def _hot_keys(rows: DataFrame, key: Column, salts: int) -> list[int]:
@@ -41,15 +68,15 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     """
     spark, key = rows.sparkSession, F.xxhash64(*on)
     salts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    hot = [] if is_tiny(table) else _hot_keys(rows, key, salts)
-    if not hot:
-        return rows.join(table, list(on), how)
+    # Without the hint, Spark would still broadcast a large table whose files are small.
+    if not (hot := _hot_keys(rows, key, salts)):
+        return rows.join(table.hint("merge"), list(on), how)
     # Keys of unlike types would hash apart although they join.
     table = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
     ways = F.when(key.isin(hot), salts).otherwise(1).cast("bigint")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def with_version_as_of(events: DataFrame, versions: DataFrame, key: str, time: str, identity: str) -> DataFrame:

@@ -6,11 +6,12 @@ there. That takes a single shuffle however deep the trees are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwood.functions.model_text import kmeans_args, linear_args, node_text
-from reelwood.functions.numbers import joined_doubles
+from reelwood.functions.numbers import double_text, joined_doubles
+from reelwood.functions.vectors import total
 from reelwood.operators.joins import lookup
 from reelwood.operators.models.tables import Models
 
@@ -118,15 +119,38 @@ def forest_shapes(nodes: DataFrame) -> DataFrame:
     return shapes.withColumn("print_mode", print_mode)
 
 
-def tree_outlines(models: Models) -> DataFrame:
-    """Per model_id and tree_no, an ``outline`` with one indented line per branch and per prediction."""
-    depth = F.col("depth")
-    branch = F.concat(F.repeat(F.lit("  "), depth - 1), F.lit("if "), F.try_element_at("conditions", F.lit(-1)))
-    prediction = F.concat(F.repeat(F.lit("  "), depth), F.lit("predict "), F.col("label").cast("string"))
-    text = F.nullif(F.concat_ws("\n", branch, prediction), F.lit("")).alias("text")
-    in_order = F.sort_array(F.collect_list(F.struct("position", text)))["text"]
-    nodes = labeled_nodes(models, with_conditions=True)
-    return nodes.groupBy(*_TREE).agg(F.array_join(in_order, "\n").alias("outline"))
+def tree_outlines(nodes: DataFrame) -> DataFrame:
+    """Per model_id and tree_no: nodes, depth, and an ``outline`` with a line per branch and per prediction."""
+    depth, indent = F.col("depth"), F.lit(" ")
+    opening = F.when(F.col("path").endswith("l"), "If (").otherwise("Else (")
+    branch = F.concat(F.repeat(indent, depth - 1), opening, F.try_element_at("conditions", F.lit(-1)), F.lit(")"))
+    prediction = F.concat(F.repeat(indent, depth), F.lit("Predict: "), double_text(F.col("prediction")))
+    text = F.nullif(F.concat_ws("\n", branch, F.when(F.col("kind") == "leaf", prediction)), F.lit("")).alias("text")
+    outline = F.array_join(F.sort_array(F.collect_list(F.struct("position", text)))["text"], "\n")
+    trees = addressed_nodes(nodes, with_conditions=True).groupBy(*_TREE)
+    return trees.agg(F.count("*").cast("int").alias("nodes"), F.max(depth).alias("depth"), outline.alias("outline"))
+
+
+def feature_importances(nodes: DataFrame) -> DataFrame:
+    """Per model_id and feature_id that it splits on: its splits, their trees, and their ``importance``.
+
+    That is the feature's share of a tree's decrease in Gini impurity, averaged over the trees that have any.
+    """
+    splits = nodes.where(F.col("kind") != "leaf").select(*_TREE, "feature_index", "left_no", "right_no")
+    for side in ("left", "right"):
+        children = nodes.select(*_TREE, F.col("node_no").alias(f"{side}_no"), F.col("stats").alias(side))
+        splits = splits.join(children.withColumn(f"{side}_rows", total(F.col(side))), [*_TREE, f"{side}_no"])
+    left, right = F.col("left_rows"), F.col("right_rows")
+    gain = left * right / (left + right) * total(F.zip_with("left", "right", lambda a, b: (a / left - b / right) ** 2))
+
+    by_tree = splits.groupBy(*_TREE, "feature_index").agg(F.count("*").alias("splits"), F.sum(gain).alias("gain"))
+    by_tree = by_tree.withColumn("share", F.try_divide("gain", F.sum("gain").over(Window.partitionBy(*_TREE))))
+    features = by_tree.groupBy("model_id", (F.col("feature_index").cast("bigint") + 1).alias("feature_id")).agg(
+        F.sum("splits").alias("splits"), F.count("*").cast("int").alias("trees"), F.sum("share").alias("shares")
+    )
+    # The shares of a tree with any gain add up to 1, so those of a forest count such trees.
+    importance = F.try_divide("shares", F.round(F.sum("shares").over(Window.partitionBy("model_id"))))
+    return features.withColumn("importance", F.coalesce(importance, F.lit(0.0))).drop("shares")
 
 
 def tree_lines(nodes: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import Any, Protocol
@@ -73,8 +74,51 @@ class ModelSet:
         return pc.any(self._table[flag], min_count=0).as_py()
 
     def updated(self, parts: DataFrame) -> ModelSet:
-        """The same models with other numbers in them, and so of the same size."""
-        return ModelSet(parts, self._load, known_to_fit=self._staged is None)
+        """The same models with other numbers in them, and so of the same size. This set is then spent."""
+        successor = ModelSet(parts, self._load, known_to_fit=self.is_broadcast)
+        self._release()
+        return successor
+
+    @property
+    def is_broadcast(self) -> bool:
+        return self._staged is None
+
+    def _release(self) -> None:
+        if self.is_broadcast:
+            self._shared.destroy()
+
+    def _broadcast_groups(self) -> list[list[str]]:
+        """The model_ids in groups that are each within the broadcast limit, or a single model."""
+        groups, room = [], 0
+        for model_id, size in sorted(self._staged.groupBy("model_id").agg(F.sum(row_bytes(self._schema))).collect()):
+            if size > room:
+                groups, room = [*groups, []], BROADCAST_BYTES.of(self._spark)
+            groups[-1].append(model_id)
+            room -= size
+        return groups
+
+    def compare(
+        self, rows: DataFrame, evaluate: Callable[[list[Any], pa.RecordBatch], Columns], schema: StructType
+    ) -> DataFrame:
+        """Call ``evaluate(models, batch)``, so that a task can choose among the answers of all models.
+
+        Models beyond the broadcast limit are broadcast a group at a time, each for one pass over the
+        staged rows. Neither rows nor models are shuffled, and a row then gets one result per group.
+        """
+
+        def meet(models: list[LoadedModel], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches if models else ():
+                step = max(MAX_CELLS // max(len(models), *(model.cells_per_row for model in models)), 1)
+                yield from (evaluate(models, batch.slice(start, step)) for start in range(0, len(batch), step))
+
+        if self.is_broadcast:
+            return self._run(rows, meet, schema, None)
+        rows, results = stage(rows), []
+        for model_ids in self._broadcast_groups():
+            group = ModelSet(self._staged.where(F.col("model_id").isin(model_ids)), self._load, known_to_fit=True)
+            results.append(stage(group._run(rows, meet, schema, None)))
+            group._release()
+        return reduce(DataFrame.union, results)
 
     def apply(
         self,

@@ -88,13 +88,14 @@ def audit(checked: DataFrame) -> DataFrame:
 
 
 def commands_for(models: Models) -> DataFrame:
-    """The commands that publish each model: model_id, ``position`` within its publish, verb and args."""
+    """The commands that publish each model: model_id, ``command_no`` within its publish, verb and args."""
     trees = tree_lines(models.nodes).selectExpr("model_id", "tree_no + 1L", "'forest_add'", "line")
     counts = models.nodes.groupBy("model_id").agg(F.max("tree_no").alias("last_tree"))
     brackets = counts.selectExpr("model_id", "stack(2, 0L, 'begin', last_tree + 2L, 'commit')", "NULL")
     flat = models.catalog.where(F.col("kind") != "forest")
     flat = flat.select("model_id", F.lit(0), F.concat("kind", F.lit("_set")), flat_args())
-    return trees.union(brackets).union(flat).toDF("model_id", "position", "verb", "args")
+    commands = trees.union(brackets).union(flat).toDF("model_id", "command_no", "verb", "args")
+    return commands.withColumn("command_no", F.col("command_no").cast("int"))
 
 
 def accepted(publishes: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorIndexerModel
+from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorIndexerModel, VectorSlicer
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,17 +35,18 @@ def load_model(folder: SharedPath) -> Model:
     raise ValueError(f"{folder} holds a {saved_class}, which cannot be exported")
 
 
-def export_model(spark: SparkSession, model: Model, model_id: str) -> Models:
+def export_model(spark: SparkSession, model: Model, model_id: str, width: int | None = None) -> Models:
     """A random forest classifier, linear regression or k-means model as model tables.
 
-    A forest may be part of a pipeline that indexes its labels and features; the exported forest
-    then reads raw values and answers with labels, which must be numbers. Any other step would be
-    missing when the export is scored, and is refused.
+    A forest may be part of a pipeline that indexes its labels, and chooses and indexes its features; the
+    exported forest then reads raw values and answers with labels, which must be numbers. ``width`` is
+    the number of features before any were chosen. Any other step would be missing when the export is
+    scored, and is refused.
     """
     stages = model.stages if isinstance(model, PipelineModel) else [model]
     *steps, model = [stage for stage in stages if not isinstance(stage, IndexToString)]
     if isinstance(model, RandomForestClassificationModel):
-        return _export_forest(spark, model, steps, model_id)
+        return _export_forest(spark, model, steps, model_id, width)
     if isinstance(model, LinearRegressionModel) and not steps:
         weights = {"intercept": model.intercept, "coefficients": model.coefficients.toArray().tolist()}
         return Models.single(spark, model_id=model_id, kind="linear", width=model.numFeatures, **weights)
@@ -61,20 +62,27 @@ def indexed_labels(indexer: StringIndexerModel) -> list[float]:
 
 
 def _export_forest(
-    spark: SparkSession, forest: RandomForestClassificationModel, steps: list[Model], model_id: str
+    spark: SparkSession, forest: RandomForestClassificationModel, steps: list[Model], model_id: str, width: int | None
 ) -> Models:
-    header = {"width": forest.numFeatures}
-    for step in steps:
+    labels, categories, indexes, features = [], {}, [], forest.getFeaturesCol()
+    for step in reversed(steps):
         if isinstance(step, StringIndexerModel) and step.getOutputCol() == forest.getLabelCol():
-            header["labels"] = indexed_labels(step)
+            labels = indexed_labels(step)
         elif isinstance(step, VectorIndexerModel) and step.getOutputCol() == forest.getFeaturesCol():
-            header["categories"] = [
-                {"feature_index": index, "levels": sorted(codes, key=codes.get)}
-                for index, codes in sorted(step.categoryMaps.items())
-            ]
+            categories, features = step.categoryMaps, step.getInputCol()
+        elif isinstance(step, VectorSlicer) and step.getOutputCol() == features and not (indexes or step.getNames()):
+            indexes = step.getIndices()
         else:
             raise ValueError(f"cannot export a forest whose pipeline includes this {type(step).__name__}")
-    return Models.single(spark, _nodes(spark, forest, model_id), model_id=model_id, kind="forest", **header)
+
+    nodes, index = _nodes(spark, forest, model_id), F.col("feature_index")
+    if indexes:
+        original = F.split(F.lit(" ".join(map(str, indexes))), " ").cast("array<int>")
+        nodes = nodes.withColumn("feature_index", F.coalesce(F.get(original, index), index))
+        categories = {indexes[chosen]: codes for chosen, codes in categories.items()}
+    levels = [{"feature_index": at, "levels": sorted(codes, key=codes.get)} for at, codes in sorted(categories.items())]
+    width = width or (max(indexes) + 1 if indexes else forest.numFeatures)
+    return Models.single(spark, nodes, model_id=model_id, kind="forest", width=width, labels=labels, categories=levels)
 
 
 def _nodes(spark: SparkSession, forest: RandomForestClassificationModel, model_id: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from reelwood.operators.sizes import is_tiny
 from reelwood.runtime import local_rows
 from reelwood.schemas import SCHEMAS
 
@@ -102,10 +101,6 @@ class Models:
     def general_forests(self) -> Models:
         return self.where((F.col("kind") == "forest") & F.isnull("movie_id"))
 
-    def are_tiny(self) -> bool:
-        """Whether both tables are too small to need measuring before a broadcast."""
-        return is_tiny(self.catalog) and is_tiny(self.nodes)
-
     def levels(self) -> DataFrame:
         """Per model_id and categorical feature_index, its levels."""
         return self.catalog.select("model_id", F.inline("categories"))

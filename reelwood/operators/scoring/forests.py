@@ -13,6 +13,7 @@ from reelwood.operators.joins import lookup
 from reelwood.operators.models.model_set import Columns, ModelSet
 from reelwood.operators.models.tables import Models
 from reelwood.operators.scoring.forest_walk import Forest, Walk
+from reelwood.operators.sizes import fits_in_broadcast
 from reelwood.schemas import extended
 
 # What a forest can say about a row. The averaged vote sums the class shares of the leaves reached
@@ -34,12 +35,14 @@ ANSWERS = {
 }
 
 
-def _walkable_nodes(models: Models) -> DataFrame:
+def _walkable_nodes(models: Models, small: bool) -> DataFrame:
     """The forests' nodes with category codes turned back into raw values, so rows need no coding."""
     is_leaf, codes = F.col("kind") == "leaf", F.col("split_values")
     raw_values = F.filter("levels", lambda _, code: F.array_contains(codes, code.cast("double")))
     forests = models.catalog.select("model_id", "movie_id", "width", "labels")
-    nodes = lookup(lookup(models.nodes, forests, ["model_id"]), models.levels(), ["model_id", "feature_index"], "left")
+    nodes = models.nodes
+    for table, on, how in ((forests, ["model_id"], "inner"), (models.levels(), ["model_id", "feature_index"], "left")):
+        nodes = nodes.join(F.broadcast(table), on, how) if small else lookup(nodes, table, on, how)
     return nodes.select(
         *("model_id", "movie_id", "width", "tree_no", "node_no", "kind", "left_no", "right_no", "prediction"),
         (F.col("feature_index").cast("bigint") + 1).alias("feature_id"),
@@ -53,7 +56,8 @@ class ForestScorer:
     """Prepares forests once and then scores any number of tables or stream batches with them."""
 
     def __init__(self, models: Models) -> None:
-        self._forests = ModelSet(_walkable_nodes(models), Forest, known_to_fit=models.are_tiny())
+        small = fits_in_broadcast(models.catalog, models.nodes)
+        self.forests = ModelSet(_walkable_nodes(models, small), Forest, known_to_fit=small)
 
     def score(
         self,
@@ -80,4 +84,4 @@ class ForestScorer:
             walk = Walk(forest, batch)
             return columns | {name: getattr(walk, name)() for name in answers}
 
-        return self._forests.apply(rows, evaluate, schema, on, outer)
+        return self.forests.apply(rows, evaluate, schema, on, outer)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from reelwood.runtime import BROADCAST_BYTES
 
-# Spark estimates sizes from compressed files, so an estimate must be this far below the limit.
-ESTIMATE_MARGIN = 32
-
 
 def _bytes_sql(value: str, data_type: DataType, depth: int = 0) -> str:
     if isinstance(data_type, (StringType, BinaryType)):
@@ -30,21 +29,15 @@ def row_bytes(schema: StructType) -> Column:
     return F.expr(" + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in schema))
 
 
-def measured_bytes(rows: DataFrame) -> int:
+def measured_bytes(*tables: DataFrame) -> int:
     """The uncompressed size of all rows, which takes a pass over them."""
-    return rows.agg(F.sum(row_bytes(rows.schema))).collect()[0][0] or 0
+    sizes = reduce(DataFrame.union, [table.select(row_bytes(table.schema).alias("bytes")) for table in tables])
+    return sizes.agg(F.sum("bytes")).collect()[0][0] or 0
 
 
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast the rows unasked, and its estimate is also far below our limit.
+def fits_in_broadcast(*tables: DataFrame) -> bool:
+    """Whether the tables together measure within the broadcast limit.
 
-    This runs no job. With Spark's own broadcasts switched off, no estimate is trusted.
+    Spark's own estimate is never trusted: it is the size of compressed files, which can be far smaller.
     """
-    spark = rows.sparkSession
-    trusted = min(spark._jconf.autoBroadcastJoinThreshold(), BROADCAST_BYTES.of(spark) // ESTIMATE_MARGIN)
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < trusted
-
-
-def fits_in_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the broadcast limit; unless they are tiny they are measured."""
-    return is_tiny(rows) or measured_bytes(rows) <= BROADCAST_BYTES.of(rows.sparkSession)
+    return measured_bytes(*tables) <= BROADCAST_BYTES.of(tables[0].sparkSession)

@@ -40,6 +40,10 @@ class TrainedKMeans:
     def dimension(self) -> int:
         return len(self.model.clusterCenters()[0])
 
+    @property
+    def iterations(self) -> int:
+        return self.model.summary.numIter
+
     def export(self, spark: SparkSession, model_id: str) -> Models:
         return export_model(spark, self.model, model_id)
 

@@ -7,6 +7,7 @@ deviation and s is the label's. The intercept is not penalised.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.functions.vectors import ml_vector
+from reelwood.functions.vectors import VECTOR, entries, ml_vector
 from reelwood.operators.batches import as_lists, as_matrix, runs
 from reelwood.operators.models.spark_ml import export_model
 from reelwood.operators.models.tables import Models
@@ -31,16 +32,32 @@ _MOMENTS = "movie_id bigint, examples bigint, means array<double>, scatter array
 _FITS = "movie_id bigint, intercept double, coefficients array<double>"
 
 
-def _with_vector(examples: DataFrame, width: int) -> DataFrame:
-    return examples.withColumn("features", ml_vector(F.col("feature_ids"), F.col("feature_values"), width))
+def _least_values(examples: DataFrame, count: int) -> dict[int, float]:
+    """The least value of each feature that is set in all ``count`` examples, so of no more than one of them has."""
+    features = examples.select(entries()).groupBy("feature_id").agg(F.min("value"), F.count("*").alias("examples"))
+    return dict(features.where(F.col("examples") == count).drop("examples").collect())
+
+
+def _with_vector(examples: DataFrame, width: int, offsets: dict[int, float]) -> DataFrame:
+    by_id = F.str_to_map(F.lit(",".join(f"{id_}:{offset!r}" for id_, offset in {0: 0.0, **offsets}.items())))
+    by_id = by_id.cast("map<bigint, double>")
+    values = F.zip_with(*VECTOR, lambda id_, value: value - F.coalesce(by_id[id_], F.lit(0.0)))
+    return examples.withColumn("vector", ml_vector(F.col("feature_ids"), values, width))
 
 
 @dataclass(frozen=True)
 class TrainedLinear:
-    """A linear model as Spark ML fitted it."""
+    """A linear model as Spark ML fitted it, to labels and features less their offsets.
+
+    Spark ML takes variances from sums of squares, in which a small spread around a large value, as of
+    timestamps, is lost. Only a feature without zeros can be like that, so only those are moved, by
+    their least value, and vectors stay as sparse as they were.
+    """
 
     model: LinearRegressionModel
     width: int
+    label_offset: float
+    offsets: dict[int, float]
 
     @classmethod
     def fit(
@@ -51,17 +68,32 @@ class TrainedLinear:
         l1_share: float = L1_SHARE,
         iterations: int = ITERATIONS,
     ) -> TrainedLinear:
-        learner = LinearRegression(
-            maxIter=iterations, regParam=strength, elasticNetParam=l1_share, predictionCol="trained_prediction"
-        )
-        return cls(learner.fit(_with_vector(examples, width)), width)
+        count, label_offset = examples.agg(F.count("*"), F.min("label")).first()
+        offsets = _least_values(examples, count)
+        moved = _with_vector(examples, width, offsets).withColumn("label", F.col("label") - label_offset)
+        learner = LinearRegression(maxIter=iterations, regParam=strength, elasticNetParam=l1_share)
+        learner.setParams(featuresCol="vector", predictionCol="trained_prediction")
+        return cls(learner.fit(moved), width, label_offset, offsets)
+
+    @property
+    def intercept(self) -> float:
+        """The intercept for labels and features as they were given."""
+        weights = self.model.coefficients
+        moved = [-weights[id_ - 1] * offset for id_, offset in self.offsets.items()]
+        return math.fsum([self.model.intercept, self.label_offset, *moved])
 
     def export(self, spark: SparkSession, model_id: str) -> Models:
-        return export_model(spark, self.model, model_id)
+        catalog = export_model(spark, self.model, model_id).catalog
+        return Models.flat(catalog.withColumn("intercept", F.lit(self.intercept)))
+
+    def vectorized(self, examples: DataFrame) -> DataFrame:
+        """Add the Spark ML ``vector`` that :meth:`predict` would otherwise have to build."""
+        return examples if "vector" in examples.columns else _with_vector(examples, self.width, self.offsets)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``trained_prediction``, the fitted object's own answer."""
-        return self.model.transform(_with_vector(examples, self.width)).drop("features")
+        prediction = (F.col("trained_prediction") + self.label_offset).alias("trained_prediction")
+        return self.model.transform(self.vectorized(examples)).select(*examples.columns, prediction)
 
 
 def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,18 +12,22 @@ from reelwood.functions.columns import first_reason, refuse
 from reelwood.functions.text_forms import all_finite
 from reelwood.operators.scoring import kmeans
 from reelwood.operators.training.kmeans import CLUSTERS, ITERATIONS, TrainedKMeans
-from reelwood.plans.datasets import AXES, load_points
+from reelwood.plans.datasets import DIMENSION, load_points
 from reelwood.plans.inputs import Inputs
-from reelwood.runtime import local_rows
+from reelwood.runtime import local_rows, run_together
 from reelwood.sources.examples import read_points, usable_points
 from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 
-_CLUSTERS = "center_no int, x double, y double, z double, points bigint, cost double, mismatches bigint"
+_CLUSTERS = (
+    "dimension int, center_no int, center array<double>, points bigint, cost double, mismatches bigint, rounds int"
+)
 
 
-def _coordinates(vector: str) -> list[Column]:
-    return [F.col(vector)[position].alias(axis) for position, axis in enumerate(AXES)]
+def _coordinates(vector: str, dimension: int) -> list[Column]:
+    """A vector as the columns x, y and z, or x1, x2, ... if it has more."""
+    axes = "xyz"[:dimension] if dimension <= 3 else [f"x{axis + 1}" for axis in range(dimension)]
+    return [F.col(vector)[position].alias(axis) for position, axis in enumerate(axes)]
 
 
 def kmeans_assign(
@@ -30,20 +36,26 @@ def kmeans_assign(
     output: str | None = None,
     *,
     files: str | None = None,
+    dimension: int = DIMENSION,
     models: str | None = None,
 ) -> DataFrame:
     """Assign every point to its nearest center in each stored k-means model.
 
-    Lines that are not three numbers are quarantined, and models of another width are passed over.
+    Lines that are not ``dimension`` numbers are quarantined, and models of another width are passed over.
     Returns per point and model the center, the first among tied ones, and the squared distance.
     """
     inputs, out = Inputs(spark, tables), Output(spark, output)
-    points = load_points(inputs, out, files)
-    return out.write("assignments", kmeans.assign(points, inputs.flat_models(models), len(AXES)))
+    points = load_points(inputs, out, files, dimension)
+    return out.write("assignments", kmeans.assign(points, inputs.flat_models(models), dimension))
 
 
 def kmeans_cluster_report(
-    spark: SparkSession, tables: str | None = None, *, files: str | None = None, models: str | None = None
+    spark: SparkSession,
+    tables: str | None = None,
+    *,
+    files: str | None = None,
+    dimension: int = DIMENSION,
+    models: str | None = None,
 ) -> DataFrame:
     """Report the size, cost and mean of every cluster of the stored k-means models.
 
@@ -51,9 +63,9 @@ def kmeans_cluster_report(
     drifted. A center without points is its own mean.
     """
     inputs = Inputs(spark, tables)
-    points = usable_points(read_points(inputs, len(AXES), files, read_once=True))
-    report = kmeans.clusters(points, inputs.flat_models(models), len(AXES))
-    return report.select("model_id", "center_no", "points", "cost", *_coordinates("mean"))
+    points = usable_points(read_points(inputs, dimension, files, read_once=True))
+    report = kmeans.clusters(points, inputs.flat_models(models), dimension)
+    return report.select("model_id", "center_no", "points", "cost", *_coordinates("mean", dimension))
 
 
 def kmeans_refine_centers(
@@ -62,6 +74,7 @@ def kmeans_refine_centers(
     output: str | None = None,
     *,
     files: str | None = None,
+    dimension: int = DIMENSION,
     models: str | None = None,
     iterations: int = ITERATIONS,
 ) -> DataFrame:
@@ -71,10 +84,29 @@ def kmeans_refine_centers(
     its points and cost.
     """
     inputs = Inputs(spark, tables)
-    points = usable_points(read_points(inputs, len(AXES), files))
-    refined = stage(kmeans.clusters(points, inputs.flat_models(models), len(AXES), iterations))
+    points = usable_points(read_points(inputs, dimension, files))
+    refined = stage(kmeans.clusters(points, inputs.flat_models(models), dimension, iterations))
     ModelStore(Output(spark, output).location("models", models)).publish(kmeans.models_of(refined))
-    return refined.select("model_id", "center_no", *_coordinates("center"), "points", "cost")
+    return refined.select("model_id", "center_no", *_coordinates("center", dimension), "points", "cost")
+
+
+def _train_and_check(points: DataFrame, store: ModelStore, name: str, k: int, iterations: int) -> DataFrame:
+    """Cluster points of one dimension, publish the centers, and sum up the clusters of the published copy."""
+    if points.isEmpty():
+        return local_rows(points.sparkSession, [], _CLUSTERS)
+    trained = TrainedKMeans.fit(points, k, iterations)
+    published = store.publish(trained.export(points.sparkSession, name))
+    members = (
+        kmeans.assign(trained.assign(points), published, trained.dimension, tolerance=0.0)
+        .groupBy("center_no")
+        .agg(
+            F.count("*").alias("points"),
+            F.sum("squared_distance").alias("cost"),
+            F.count_if(F.col("center_no") != F.col("trained_center_no")).alias("mismatches"),
+        )
+    )
+    clusters = kmeans.center_rows(published).drop("model_id").join(members, "center_no", "left").fillna(0)
+    return clusters.select(F.lit(trained.dimension).alias("dimension"), "*", F.lit(trained.iterations).alias("rounds"))
 
 
 def train_kmeans_and_publish(
@@ -83,6 +115,7 @@ def train_kmeans_and_publish(
     output: str | None = None,
     *,
     files: str | None = None,
+    dimension: int = DIMENSION,
     models: str | None = None,
     name: str = "kmeans",
     k: int = CLUSTERS,
@@ -94,22 +127,37 @@ def train_kmeans_and_publish(
     assigns otherwise than the fitted model.
     """
     out = Output(spark, output)
-    points = load_points(Inputs(spark, tables), out, files)
-    if points.isEmpty():
-        return local_rows(spark, [], _CLUSTERS)
-    trained = TrainedKMeans.fit(points, k, iterations)
-    published = ModelStore(out.location("models", models)).publish(trained.export(spark, name))
-    members = (
-        kmeans.assign(trained.assign(points), published, len(AXES), tolerance=0.0)
-        .groupBy("center_no")
-        .agg(
-            F.count("*").alias("points"),
-            F.sum("squared_distance").alias("cost"),
-            F.count_if(F.col("center_no") != F.col("trained_center_no")).alias("mismatches"),
-        )
-    )
-    centers = kmeans.center_rows(published).select("center_no", *_coordinates("center"))
-    return out.write("clusters", centers.join(members, "center_no", "left").fillna(0))
+    points = load_points(Inputs(spark, tables), out, files, dimension)
+    clusters = _train_and_check(points, ModelStore(out.location("models", models)), name, k, iterations)
+    columns = ["center_no", *_coordinates("center", dimension), "points", "cost", "mismatches"]
+    return out.write("clusters", clusters.select(columns))
+
+
+def train_kmeans_any_dimension(
+    spark: SparkSession,
+    tables: str | None = None,
+    output: str | None = None,
+    *,
+    files: str | None = None,
+    models: str | None = None,
+    name: str = "kmeans",
+    k: int = CLUSTERS,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
+    """Cluster a file of points of any dimensions, and publish ``<name>-<dimension>d`` for each that occurs.
+
+    Only malformed lines are quarantined. Returns every center as train_kmeans_and_publish does, with
+    its dimension and the iterations that ran.
+    """
+    out = Output(spark, output)
+    points, store = load_points(Inputs(spark, tables), out, files, None), ModelStore(out.location("models", models))
+    # There are few dimensions, since n different ones take lines of n^2/2 numbers in all.
+    dimensions = [row[0] for row in points.select(F.size("point")).distinct().collect()]
+    fits = [
+        partial(_train_and_check, points.where(F.size("point") == size), store, f"{name}-{size}d", k, iterations)
+        for size in dimensions
+    ]
+    return out.write("clusters", reduce(DataFrame.union, run_together(spark, *fits), local_rows(spark, [], _CLUSTERS)))
 
 
 def _segment(points: DataFrame, identity: str, store: ModelStore, name: str, k: int, iterations: int) -> DataFrame:

@@ -20,8 +20,8 @@ REGRESSION_DATASET = "regress"
 
 # What the quarantine keeps of a refused line.
 EVIDENCE = ("line_id", "dataset", "line", "reason")
-# The coordinates of a line of points.
-AXES = ("x", "y", "z")
+# The coordinates of a line of points, unless a job is told otherwise.
+DIMENSION = 3
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,8 @@ def load_dataset(
     return Dataset.sift(read_examples(tables, name, files, text_format, width), out, name)
 
 
-def load_points(tables: Tables, out: Output, files: str | None = None) -> DataFrame:
+def load_points(tables: Tables, out: Output, files: str | None = None, dimension: int | None = DIMENSION) -> DataFrame:
     """The usable points, staged; the other lines are quarantined."""
-    parsed = read_points(tables, len(AXES), files)
+    parsed = read_points(tables, dimension, files)
     out.quarantine("points", parsed.drop("point"))
     return usable_points(parsed)

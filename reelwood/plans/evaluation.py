@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwood.operators.features.training_examples import training_vectors
-from reelwood.operators.features.user_features import STANDARD_LAYOUT
+from reelwood.operators.features.user_features import movie_ids
 from reelwood.operators.models.tables import Models
 from reelwood.operators.scoring import evaluation
 from reelwood.operators.scoring.forests import ForestScorer
@@ -18,10 +18,9 @@ from reelwood.sources.examples import read_examples, usable_examples
 def _scored_raters(inputs: Inputs, models: str | None, answer: str) -> tuple[DataFrame, Models]:
     """Every movie forest's answer for each rater of its movie, and the movie forests."""
     forests = inputs.models(models).movie_forests()
-    movies, scorer = run_together(
-        inputs.spark, lambda: STANDARD_LAYOUT.movie_ids(forests.catalog), lambda: ForestScorer(forests)
-    )
-    return scorer.score(training_vectors(inputs.raters, movies), ["model_id", answer], on="movie_id"), forests
+    movies, scorer = run_together(inputs.spark, lambda: movie_ids(forests.catalog), lambda: ForestScorer(forests))
+    examples = training_vectors(inputs.raters_of(movies), movies)
+    return scorer.score(examples, ["model_id", answer], on="movie_id"), forests
 
 
 def movie_forest_test_error(spark: SparkSession, tables: str, *, models: str | None = None) -> DataFrame:

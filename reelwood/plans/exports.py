@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwood.files import SharedPath
 from reelwood.functions.vectors import total
-from reelwood.operators.models.export import forest_shapes, labeled_nodes, tree_outlines
+from reelwood.operators.models.export import feature_importances, forest_shapes, labeled_nodes, tree_outlines
 from reelwood.operators.models.publish_log import commands_for
 from reelwood.operators.models.spark_ml import export_model, load_model
 from reelwood.plans.inputs import Inputs
@@ -55,9 +55,20 @@ def publish_saved_model(
     return ModelStore(SharedPath(spark, models)).publish(exported).catalog.select("model_id", "kind", "width", "labels")
 
 
-def export_publish_commands(spark: SparkSession, tables: str | None = None, *, models: str | None = None) -> DataFrame:
-    """List the commands that load each model into a model server, a forest as one transaction."""
-    return commands_for(Inputs(spark, tables).models(models))
+def export_publish_commands(
+    spark: SparkSession, tables: str | None = None, output: str | None = None, *, models: str | None = None
+) -> DataFrame:
+    """Write the commands that load each model into a model server, a forest as one transaction.
+
+    The export is replaced as a whole, and one model's commands can be read with ``Table.read_group``.
+    Returns every command with its number in the model's sending order.
+    """
+    commands = commands_for(Inputs(spark, tables).models(models)).hint("rebalance", "model_id")
+    return Output(spark, output).write("publish_commands", commands, cluster_by=["model_id", "command_no"])
+
+
+def _stored_nodes(inputs: Inputs, models: str | None) -> DataFrame:
+    return inputs.models(models).nodes if models else inputs.read("tree_nodes")
 
 
 def forest_node_paths(
@@ -80,8 +91,7 @@ def forest_summary(spark: SparkSession, tables: str | None = None, *, models: st
     Returns counts of trees, nodes and features used, the greatest depth, and whether the forest is
     small enough to print in full.
     """
-    inputs = Inputs(spark, tables)
-    return forest_shapes(inputs.models(models).nodes if models else inputs.read("tree_nodes"))
+    return forest_shapes(_stored_nodes(Inputs(spark, tables), models))
 
 
 def forest_leaf_rules(spark: SparkSession, tables: str | None = None, *, models: str | None = None) -> DataFrame:
@@ -97,6 +107,22 @@ def forest_leaf_rules(spark: SparkSession, tables: str | None = None, *, models:
     )
 
 
-def describe_trees(spark: SparkSession, tables: str | None = None, *, models: str | None = None) -> DataFrame:
-    """Write out every tree as an indented outline of its branches and predictions."""
-    return tree_outlines(Inputs(spark, tables).models(models))
+def describe_trees(
+    spark: SparkSession, tables: str | None = None, output: str | None = None, *, models: str | None = None
+) -> DataFrame:
+    """Write out every tree as an indented outline of its branches and the classes that it predicts.
+
+    One forest can be read alone with ``Table.read_group``. Returns each outline, whatever its size, with
+    the tree's number of nodes and its depth.
+    """
+    outlines = tree_outlines(_stored_nodes(Inputs(spark, tables), models))
+    return Output(spark, output).write("tree_outlines", outlines, cluster_by=["model_id", "tree_no"])
+
+
+def forest_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
+    """Show which features drive each forest, from the class counts that were saved with its nodes.
+
+    Returns per forest and feature its splits, the trees that hold them, and its importance; a forest's
+    importances add up to 1 unless none of its splits separates anything.
+    """
+    return feature_importances(Inputs(spark, tables).read("tree_nodes"))

@@ -55,3 +55,41 @@ FOREST_LEAF_RULES = f"""
     SELECT model_id, tree_no, node_no, rule, label, list_sum(stats) AS training_rows
     FROM ({_ADDRESSED_NODES}) WHERE is_leaf
 """
+
+PUBLISH_COMMANDS = f"""
+    SELECT model_id, tree_no + 1 AS command_no, 'forest_add' AS verb, line AS args FROM ({TREE_LINES})
+    UNION ALL SELECT DISTINCT model_id, 0, 'begin', NULL FROM tree_nodes
+    UNION ALL SELECT model_id, max(tree_no) + 2, 'commit', NULL FROM tree_nodes GROUP BY model_id
+    UNION ALL SELECT model_id, 0, kind || '_set', args FROM ({FLAT_MODEL_ARGS})
+"""
+
+TREE_OUTLINES = f"""
+    WITH nodes AS ({_ADDRESSED_NODES}), lines AS (
+        SELECT model_id, tree_no, depth, path, repeat(' ', depth - 1) || if(path LIKE '%l', 'If (', 'Else (')
+               || string_split(rule, ' and ')[-1] || ')' AS line, 1 AS branches
+        FROM nodes WHERE depth > 0
+        UNION ALL
+        SELECT model_id, tree_no, depth, path, repeat(' ', depth) || 'Predict: ' || {double_text("prediction")}, 0
+        FROM nodes WHERE is_leaf
+    )
+    SELECT model_id, tree_no, sum(branches)::INTEGER + 1 AS nodes, max(depth) AS depth,
+           string_agg(line, chr(10) ORDER BY path, branches DESC) AS outline
+    FROM lines GROUP BY model_id, tree_no
+"""
+
+FEATURE_IMPORTANCES = """
+    WITH classes AS (
+        SELECT n.model_id, n.tree_no, n.node_no, n.feature_index, list_sum(l.stats) AS a, list_sum(r.stats) AS b,
+               unnest(l.stats) AS in_left, unnest(r.stats) AS in_right
+        FROM tree_nodes n
+        JOIN tree_nodes l ON l.model_id = n.model_id AND l.tree_no = n.tree_no AND l.node_no = n.left_no
+        JOIN tree_nodes r ON r.model_id = n.model_id AND r.tree_no = n.tree_no AND r.node_no = n.right_no
+    ), gains AS (
+        SELECT model_id, tree_no, feature_index, sum(a * b / (a + b) * pow(in_left / a - in_right / b, 2)) AS gain
+        FROM classes GROUP BY model_id, tree_no, node_no, feature_index
+    ), trees AS (SELECT model_id, tree_no, nullif(sum(gain), 0) AS tree_gain FROM gains GROUP BY ALL),
+    forests AS (SELECT model_id, count(tree_gain) AS gaining FROM trees GROUP BY ALL)
+    SELECT model_id, feature_index::BIGINT + 1 AS feature_id, count(*) AS splits,
+           count(DISTINCT tree_no)::INTEGER AS trees, coalesce(sum(gain / tree_gain / gaining), 0) AS importance
+    FROM gains JOIN trees USING (model_id, tree_no) JOIN forests USING (model_id) GROUP BY model_id, feature_index
+"""

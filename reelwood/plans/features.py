@@ -10,7 +10,7 @@ from reelwood.operators.changes import merge_changes
 from reelwood.operators.features import ratings
 from reelwood.operators.features.feature_statistics import feature_arity
 from reelwood.operators.features.indexing import MAX_CATEGORIES
-from reelwood.operators.features.user_features import STANDARD_LAYOUT, FeatureLayout, feature_rows
+from reelwood.operators.features.user_features import FeatureLayout, feature_rows
 from reelwood.operators.features.viewers import invalid_viewers
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import run_together
@@ -107,7 +107,8 @@ def feature_arity_approx(spark: SparkSession, tables: str) -> DataFrame:
     Users who lack a feature count as having the value 0. Returns per feature its users with another
     value and its number of values, which here is exact.
     """
-    arity = feature_arity(Inputs(spark, tables).user_features, STANDARD_LAYOUT.count_id)
+    inputs = Inputs(spark, tables)
+    arity = feature_arity(inputs.user_features, inputs.layout.count_id)
     distinct = F.col("distinct_values")
     categorical = (distinct <= MAX_CATEGORIES).alias("categorical")
     return arity.select("feature_id", "nonzero_users", categorical, distinct.alias("distinct_estimate"))

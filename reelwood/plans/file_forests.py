@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from reelwood.operators.scoring.forests import ForestScorer
 from reelwood.operators.training.forest import SMALL_FOREST, THOROUGH_FOREST, ForestParams, TrainedForest
 from reelwood.plans.datasets import DENSE_DATASET, TEST_DATASET, TRAINING_DATASET, Dataset, load_dataset
 from reelwood.plans.inputs import Inputs
-from reelwood.plans.training_runs import Fit, split_train_and_publish
+from reelwood.plans.training_runs import split_train_and_publish
 from reelwood.runtime import local_rows, run_together
 from reelwood.sources.examples import read_examples, require_format
 from reelwood.stores.models import ModelStore
@@ -34,9 +34,8 @@ _CHOICE = "trees int, model_id string, name string"
 def _train_on_split(
     data: Dataset, out: Output, models: str | None, name: str, params: ForestParams, test_share: float
 ) -> DataFrame:
-    def fit(examples: DataFrame) -> Fit:
-        trained = TrainedForest.fit(examples.where(F.col("split") == "train"), data.width, params)
-        return Fit(trained.predict, trained.export(out.spark, name), trained.describe())
+    def fit(examples: DataFrame) -> TrainedForest:
+        return TrainedForest.fit(examples.where(F.col("split") == "train"), data.width, params)
 
     split = random_split("line_id", test_share=test_share, seed=params.seed)
     return split_train_and_publish(data, fit, split, out, ModelStore(out.location("models", models)), name)
@@ -132,6 +131,50 @@ def train_forest_with_test_file(
     return unscored.unionByName(scored.drop(*VECTOR), allowMissingColumns=True)
 
 
+def cross_validate_forest(
+    spark: SparkSession,
+    tables: str | None = None,
+    output: str | None = None,
+    *,
+    files: str | None = None,
+    text_format: str = "libsvm",
+    folds: int = 5,
+    subsets: Sequence[str] = ("10", "0.3"),
+    params: ForestParams = SMALL_FOREST,
+) -> DataFrame:
+    """Predict every example of a labelled file by a forest that was trained on the other folds.
+
+    This is done for each of the feature ``subsets``, on the same folds. The test errors per fold and
+    overall, with a null fold, are written to ``fold_errors``. Returns every subset and example with its
+    fold and predicted_label, which is null if the other folds are empty.
+    """
+    require_format(text_format)
+    variants = {subset: replace(params, feature_subset=subset) for subset in subsets}
+    if folds < 2 or not variants:
+        raise ValueError("cross-validation needs two folds and a feature subset")
+    out = Output(spark, output)
+    data = load_dataset(Inputs(spark, tables), out, TRAINING_DATASET, files, text_format)
+    drawn = F.pmod(F.xxhash64(F.lit(params.seed), "line_id"), F.lit(folds)).cast("int")
+    examples = data.examples.select("line_id", drawn.alias("fold"), "label", *VECTOR)
+    filled = [row.fold for row in examples.select("fold").distinct().collect()]
+
+    def out_of_fold(variant: ForestParams, fold: int) -> DataFrame:
+        held_out, others = examples.where(F.col("fold") == fold), examples.where(F.col("fold") != fold)
+        if len(filled) > 1:
+            scored = TrainedForest.fit(others, data.width, variant).predict(held_out)
+        else:
+            scored = held_out.withColumn("predicted_label", F.lit(None).cast("double"))
+        subset = F.lit(variant.feature_subset).alias("subset")
+        eligible = F.lit(variant.features_per_node(data.width)).cast("bigint").alias("features_per_node")
+        return scored.select(subset, "line_id", "fold", eligible, "label", "predicted_label")
+
+    fits = [partial(out_of_fold, variant, fold) for variant in variants.values() for fold in filled or [0]]
+    predictions = out.write("predictions", reduce(DataFrame.union, run_together(spark, *fits)))
+    error = F.avg((F.col("predicted_label") != F.col("label")).cast("double")).alias("test_error")
+    out.write("fold_errors", predictions.groupingSets([["subset", "fold"], ["subset"]], "subset", "fold").agg(error))
+    return predictions
+
+
 def _grow(examples: DataFrame, width: int, params: ForestParams, model_id: str) -> Models:
     return TrainedForest.fit(examples, width, params).export(examples.sparkSession, model_id)
 

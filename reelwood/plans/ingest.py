@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwood.files import SharedPath
 from reelwood.operators.changes import merge_changes
 from reelwood.operators.features.ratings import RATING_KEY, refuse_unknown_movies
 from reelwood.operators.features.viewers import ATTRIBUTES
@@ -68,18 +69,18 @@ def ingest_occupation_files(
 
 
 def _merge(
-    out: Output, name: str, keys: Sequence[str], initial: Callable[[], DataFrame], parsed: DataFrame
+    out: Output, folder: SharedPath, keys: Sequence[str], initial: Callable[[], DataFrame], parsed: DataFrame
 ) -> DataFrame:
     """Upsert a delivery into a stored table, which the first run fills from ``initial``.
 
     The upsert writes the delivered rows only. The comparison with the earlier state is left to
     whoever reads the result.
     """
-    table = KeyedTable(out.folder / name, keys)
+    table = KeyedTable(folder, keys)
     before, _ = run_together(
         out.spark,
         lambda: table.read() if table.exists() else table.replace(initial()),
-        lambda: out.quarantine(f"delivered_{name}", parsed.select(*LINE_COLUMNS, "reason")),
+        lambda: out.quarantine_delivery(f"delivered_{folder.name}", parsed.select(*LINE_COLUMNS, "reason")),
     )
     return merge_changes(before, table.upsert(last_delivered(parsed, keys)), keys)
 
@@ -92,9 +93,25 @@ def ingest_movie_files(
     The last good line of a movie wins. Returns the whole catalogue, each movie marked 'inserted',
     'updated' or 'unchanged'.
     """
-    inputs = Inputs(spark, tables)
+    inputs, out = Inputs(spark, tables), Output(spark, output)
     parsed = deliveries.parse_movie_lines(delivered_lines(inputs, "movies", files))
-    return _merge(Output(spark, output), "movies", ["movie_id"], lambda: inputs.movies, parsed).drop("previous")
+    return _merge(out, out.folder / "movies", ["movie_id"], lambda: inputs.movies, parsed).drop("previous")
+
+
+def merge_ratings(inputs: Inputs, out: Output, folder: SharedPath, files: str | None) -> DataFrame:
+    """Upsert a delivery into the table ``ratings`` of a folder."""
+
+    def initial() -> DataFrame:
+        return inputs.counted_ratings.select(*RATING_KEY, F.col("rating").cast("bigint"))
+
+    parsed = deliveries.parse_rating_lines(delivered_lines(inputs, "ratings", files))
+    return _merge(out, folder / "ratings", RATING_KEY, initial, refuse_unknown_movies(parsed, inputs.movies))
+
+
+def merge_viewers(inputs: Inputs, out: Output, folder: SharedPath, files: str | None) -> DataFrame:
+    """Upsert a delivery into the table ``viewers`` of a folder."""
+    parsed = deliveries.parse_viewer_lines(delivered_lines(inputs, "viewers", files), inputs.read("occupations"))
+    return _merge(out, folder / "viewers", ["user_id"], lambda: inputs.viewer_attributes, parsed)
 
 
 def merge_rating_delivery(
@@ -105,15 +122,8 @@ def merge_rating_delivery(
     The first run fills the table from the rating log. Bad lines and unknown movies are quarantined.
     Returns every rating with its previous value, marked 'inserted', 'updated' or 'unchanged'.
     """
-    inputs = Inputs(spark, tables)
-    parsed = deliveries.parse_rating_lines(delivered_lines(inputs, "ratings", files))
-    merged = _merge(
-        Output(spark, output),
-        "ratings",
-        RATING_KEY,
-        lambda: inputs.counted_ratings.select(*RATING_KEY, F.col("rating").cast("bigint")),
-        refuse_unknown_movies(parsed, inputs.movies),
-    )
+    out = Output(spark, output)
+    merged = merge_ratings(Inputs(spark, tables), out, out.folder, files)
     return merged.select(*RATING_KEY, "rating", F.col("previous.rating").alias("previous_rating"), "change")
 
 
@@ -125,7 +135,5 @@ def merge_viewer_delivery(
     The first run fills the table from the viewers. Returns every user's attributes, marked 'inserted',
     'updated' or 'unchanged'.
     """
-    inputs = Inputs(spark, tables)
-    parsed = deliveries.parse_viewer_lines(delivered_lines(inputs, "viewers", files), inputs.read("occupations"))
-    merged = _merge(Output(spark, output), "viewers", ["user_id"], lambda: inputs.viewer_attributes, parsed)
-    return merged.drop("previous")
+    out = Output(spark, output)
+    return merge_viewers(Inputs(spark, tables), out, out.folder, files).drop("previous")

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelwood.files import SharedPath
 from reelwood.operators.features import profiles, ratings, viewers
-from reelwood.operators.features.user_features import feature_rows, gather_raters, user_tastes
+from reelwood.operators.features.user_features import (
+    FIRST_RESERVED_ID,
+    FeatureLayout,
+    feature_rows,
+    gather_raters,
+    user_tastes,
+)
 from reelwood.operators.models.tables import Models
 from reelwood.runtime import run_together
 from reelwood.sources.tables import Tables
@@ -24,6 +32,13 @@ class Inputs(Tables):
     def movies(self) -> DataFrame:
         return self.read("movies").select("movie_id", "genre_flags")
 
+    @cached_property
+    def layout(self) -> FeatureLayout:
+        """The layout that is stored with the tables, else the usual one; a catalogue that outgrows it is an error."""
+        layout = FeatureLayout(self.last_import.get("layout_base", FIRST_RESERVED_ID))
+        layout.require_room_for(self.movies)
+        return layout
+
     @cached_property
     def last_ratings(self) -> DataFrame:
         return ratings.last_ratings(self.read("ratings"))
@@ -42,7 +57,15 @@ class Inputs(Tables):
 
     @cached_property
     def raters(self) -> DataFrame:
-        return gather_raters(self.last_ratings, self.movies, self.viewer_attributes)
+        return gather_raters(self.last_ratings, self.movies, self.viewer_attributes, self.layout)
+
+    def raters_of(self, movies: Collection[int] | None) -> DataFrame:
+        """The raters of any of these movies, or all for None; the others' ratings are never gathered."""
+        if movies is None:
+            return self.raters
+        log = self.read("ratings")
+        theirs = log.join(log.where(F.col("movie_id").isin(*movies)).select("user_id").distinct(), "user_id", "semi")
+        return gather_raters(ratings.last_ratings(theirs), self.movies, self.viewer_attributes, self.layout)
 
     @cached_property
     def tastes(self) -> DataFrame:
@@ -50,7 +73,7 @@ class Inputs(Tables):
 
     @cached_property
     def user_features(self) -> DataFrame:
-        return feature_rows(self.last_ratings, self.movies, self.viewer_attributes)
+        return feature_rows(self.last_ratings, self.movies, self.viewer_attributes, self.layout)
 
     def quarantine_invalid_rows(self, out: Output) -> list[DataFrame]:
         """Set aside the ratings and the viewers that do not count, and return both as stored."""

@@ -17,7 +17,9 @@ from reelwood.stores.profiles import ProfileStore
 
 def _apply_writes(inputs: Inputs, out: Output, store: ProfileStore) -> None:
     with cached(check_writes(inputs.read_for_parsing("profile_writes"))) as checked:
-        run_together(out.spark, lambda: store.apply_writes(checked), lambda: out.quarantine("profile_writes", checked))
+        run_together(
+            out.spark, lambda: store.apply_writes(checked), lambda: out.quarantine_delivery("profile_writes", checked)
+        )
 
 
 def upsert_profiles(

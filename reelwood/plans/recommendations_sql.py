@@ -1,5 +1,6 @@
 """Plain SQL (DuckDB) for the results of the recommendation jobs."""
 
+from reelwood.plans.ingest_sql import DELIVERED_RATINGS
 from reelwood.plans.inputs_sql import (
     COUNTED_RATINGS,
     MOVIE_FORESTS,
@@ -31,11 +32,19 @@ MOVIE_RANKING = f"""
     FROM ({_PROFILE_PREDICTIONS})
 """
 
-BEST_UNSEEN_MOVIES = f"""
+_UNSEEN_MOVIES = f"""
     SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY label DESC, movie_id)::INTEGER AS rank,
            movie_id, label AS predicted_rating
     FROM (SELECT row_key AS user_id, * FROM ({_RATER_PREDICTIONS}))
-    ANTI JOIN ({COUNTED_RATINGS}) USING (user_id, movie_id) QUALIFY rank <= 3
+    ANTI JOIN ({COUNTED_RATINGS}) USING (user_id, movie_id)
+"""
+
+BEST_UNSEEN_MOVIES = f"SELECT * FROM ({_UNSEEN_MOVIES}) WHERE rank <= 3"
+
+OUTCOMES_BY_RANK = f"""
+    SELECT rank, count(*) AS offered, count(rating) AS rated, count(*) FILTER (rating = predicted_rating) AS correct,
+           avg(rating) AS mean_rating, avg(abs(rating - predicted_rating)) AS mae
+    FROM ({_UNSEEN_MOVIES}) LEFT JOIN ({DELIVERED_RATINGS}) USING (user_id, movie_id) GROUP BY rank
 """
 
 MOVIE_TOP_AUDIENCE = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwood.functions.numbers import differ
 from reelwood.functions.vectors import dense
 from reelwood.operators.features.training_examples import descriptive_examples
-from reelwood.operators.features.user_features import STANDARD_LAYOUT, descriptive_features
+from reelwood.operators.features.user_features import descriptive_features
 from reelwood.operators.models.tables import Models
 from reelwood.operators.scoring import linear
 from reelwood.operators.training.regression import ITERATIONS, L1_SHARE, STRENGTH, TrainedLinear, fit_per_movie
@@ -88,8 +88,10 @@ def train_linear_and_publish(
     published = ModelStore(out.location("models", models)).publish(trained.export(spark, name))
 
     both = linear.predict_with(trained.predict(data.examples), published, name)
-    mismatches = both.where(differ(F.col("prediction"), F.col("trained_prediction"))).count()
-    out.report(name, examples=data.count, width=data.width, mismatches=mismatches)
+    served, fitted = F.col("prediction"), F.col("trained_prediction")
+    # A sum is only as exact as its largest terms, which a large intercept cancels.
+    mismatches = both.where(differ(served, fitted) & differ(served - trained.intercept, fitted - trained.intercept))
+    out.report(name, examples=data.count, width=data.width, mismatches=mismatches.count())
     return _weights(published, F.slice(F.sequence(F.lit(1), F.col("width")), 1, data.width))
 
 
@@ -108,9 +110,10 @@ def train_linear_per_movie(
     Each is published as ``linear-movie-<id>`` over the whole range of user feature ids. Returns each
     movie's weights by feature id, with the intercept as feature 0.
     """
-    examples = descriptive_examples(Inputs(spark, tables).raters, descriptive_features())
+    inputs = Inputs(spark, tables)
+    examples = descriptive_examples(inputs.raters, descriptive_features())
     fits = fit_per_movie(examples, min_examples, strength, l1_share)
-    ids, width = STANDARD_LAYOUT.descriptive_ids(), STANDARD_LAYOUT.width
+    ids, width = inputs.layout.descriptive_ids(), inputs.layout.width
     catalog = fits.withColumns(
         {
             "model_id": F.concat(F.lit("linear-movie-"), F.col("movie_id").cast("string")),

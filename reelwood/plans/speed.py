@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import time
+from statistics import median
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwood.files import stage
 from reelwood.functions.numbers import differ
 from reelwood.functions.vectors import VECTOR
 from reelwood.operators.scoring import kmeans, linear
@@ -15,12 +17,14 @@ from reelwood.operators.scoring.forests import ForestScorer
 from reelwood.operators.training.forest import THOROUGH_FOREST, TrainedForest
 from reelwood.operators.training.kmeans import TrainedKMeans
 from reelwood.operators.training.regression import TrainedLinear
-from reelwood.plans.datasets import AXES, REGRESSION_DATASET, TRAINING_DATASET, load_dataset, load_points
+from reelwood.plans.datasets import DIMENSION, REGRESSION_DATASET, TRAINING_DATASET, load_dataset, load_points
 from reelwood.plans.inputs import Inputs
 from reelwood.runtime import local_rows, run_together
 from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 
+REPEATS = 5
+
 _TIMINGS = "kind string, rows bigint, diffs bigint, exported_ms_per_row double, trained_ms_per_row double, ratio double"
 
 # The same rows as line_id and answer, scored from the published copy and by the fitted objects.
@@ -34,7 +38,8 @@ def _forest_contest(inputs: Inputs, out: Output, store: ModelStore) -> Contest |
     trained = TrainedForest.fit(data.examples, data.width, THOROUGH_FOREST)
     rows = data.examples.select("line_id", *VECTOR)
     published = ForestScorer(store.publish(trained.export(out.spark, "forest")))
-    return published.score(rows, ["predicted_label"], on=None), trained.predict(rows).drop(*VECTOR)
+    vectors = stage(trained.vectorized(rows).select("line_id", "vector"))
+    return published.score(rows, ["predicted_label"], on=None), trained.predict(vectors).drop("vector")
 
 
 def _linear_contest(inputs: Inputs, out: Output, store: ModelStore) -> Contest | None:
@@ -43,7 +48,7 @@ def _linear_contest(inputs: Inputs, out: Output, store: ModelStore) -> Contest |
         return None
     trained = TrainedLinear.fit(data.examples, data.width)
     exported = linear.predict_with(data.examples, store.publish(trained.export(out.spark, "linear")), "linear")
-    fitted = trained.predict(data.examples)
+    fitted = trained.predict(stage(trained.vectorized(data.examples).select("line_id", "vector")))
     return exported.select("line_id", "prediction"), fitted.select("line_id", "trained_prediction")
 
 
@@ -52,7 +57,7 @@ def _kmeans_contest(inputs: Inputs, out: Output, store: ModelStore) -> Contest |
     if points.isEmpty():
         return None
     trained = TrainedKMeans.fit(points)
-    exported = kmeans.assign(points, store.publish(trained.export(out.spark, "kmeans")), len(AXES), tolerance=0.0)
+    exported = kmeans.assign(points, store.publish(trained.export(out.spark, "kmeans")), DIMENSION, tolerance=0.0)
     return exported.select("line_id", "center_no"), trained.assign(points).select("line_id", "trained_center_no")
 
 
@@ -67,7 +72,8 @@ def _timing(kind: str, exported: DataFrame, trained: DataFrame) -> dict[str, Any
     """Comparing the answers first also warms both scorers up."""
     paired = exported.toDF("line_id", "exported").join(trained.toDF("line_id", "trained"), "line_id")
     rows, diffs = paired.agg(F.count("*"), F.count_if(differ(F.col("exported"), F.col("trained")))).collect()[0]
-    exported_time, trained_time = _milliseconds(exported), _milliseconds(trained)
+    in_turn = [(_milliseconds(exported), _milliseconds(trained)) for _ in range(REPEATS)]
+    exported_time, trained_time = map(median, zip(*in_turn))
     return {
         "kind": kind,
         "rows": rows,
@@ -81,8 +87,9 @@ def _timing(kind: str, exported: DataFrame, trained: DataFrame) -> dict[str, Any
 def scorer_speed_comparison(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Time both ways of scoring on the same rows; a ratio above 1 means the published copy is faster.
 
-    A forest, a linear and a k-means model are trained and published for it. Returns per kind the rows,
-    those answered differently, and both times per row.
+    A forest, a linear and a k-means model are trained and published for it. Each scorer reads staged
+    rows in its own form. Returns per kind the rows, those answered differently, and the median of five
+    times per row for both.
     """
     inputs, out = Inputs(spark, tables), Output(spark, output)
     store = ModelStore(out.folder / "models")

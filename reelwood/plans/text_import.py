@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwood.files import SharedPath
 from reelwood.functions.columns import refuse
 from reelwood.operators.changes import last_per_key
+from reelwood.operators.features.user_features import FeatureLayout
 from reelwood.operators.numbering import number_rows
 from reelwood.runtime import local_rows, run_together
 from reelwood.schemas import SCHEMAS
 from reelwood.sources import deliveries
 from reelwood.sources.deliveries import LINE_COLUMNS, delivered_lines
-from reelwood.sources.tables import Tables
+from reelwood.sources.tables import IMPORT_LOG, Tables
 from reelwood.stores.output import Output
+from reelwood.stores.tables import CommitLog
 
 MAX_RATING = 2**31 - 1
 MOVIE_DETAILS = ("title", "release_date", "video_date", "url")
@@ -54,14 +57,14 @@ def _occupations(lines: DataFrame) -> DataFrame:
     return numbered.withColumns({"line_no": F.col("position"), "occupation": F.col("line"), "reason": reason})
 
 
-def _write_table(out: Output, name: str, parsed: DataFrame, key: str | None) -> tuple[DataFrame, DataFrame]:
-    """Write the good lines, or the last per ``key``, as an input table and quarantine the others."""
-    schema, folder = StructType.fromDDL(SCHEMAS[name]), str(out.folder / f"{name}.parquet")
+def _write_table(parent: SharedPath, name: str, parsed: DataFrame, key: str | None) -> DataFrame:
+    """Write the good lines, or the last per ``key``, as an input table."""
+    schema, folder = StructType.fromDDL(SCHEMAS[name]), str(parent / f"{name}.parquet")
     rows = parsed.where(F.isnull("reason"))
     if key:
         rows = last_per_key(rows, [key], "line_id", [column for column in schema.names if column != key])
     rows.to(schema).write.parquet(folder)
-    return out.spark.read.schema(schema).parquet(folder), out.quarantine(name, parsed.select(*LINE_COLUMNS, "reason"))
+    return parent.spark.read.schema(schema).parquet(folder)
 
 
 def import_text_files(
@@ -74,19 +77,26 @@ def import_text_files(
     movie_files: str | None = None,
     occupation_files: str | None = None,
 ) -> DataFrame:
-    """Turn text files of ratings, viewers, movies and occupations into a new folder of input tables.
+    """Turn text files of ratings, viewers, movies and occupations into a folder of input tables.
 
     ``output`` can then be given to other jobs as their ``tables``. Lines keep their order as sequence
     numbers, and of a movie's lines the last counts. Viewer attributes stay text, to be checked by the
-    jobs that use them. Existing tables are never overwritten.
+    jobs that use them.
+
+    The four tables replace those of an earlier import together or not at all, so a stopped import can
+    simply be run again. A feature layout that has room for all their movies is stored with them; if it
+    differs from the last one, profiles and forests must be made anew.
 
     Returns per table the lines read, refused and stored.
     """
     inputs, out = Tables(spark, tables), Output(spark, output)
+    folder, imports = out.folder.new_child("import"), CommitLog(out.folder / IMPORT_LOG)
 
     def load(name: str, parse: Parser, files: str | None, key: str | None = None) -> dict[str, Any]:
         lines = delivered_lines(inputs, name, files)
-        stored, refused = _write_table(out, name, parse(lines), key)
+        parsed = parse(lines)
+        stored = _write_table(folder, name, parsed, key)
+        refused = out.quarantine(name, parsed.select(*LINE_COLUMNS, "reason"))
         return {"table_name": name, "lines": lines.count(), "refused": refused.count(), "stored": stored.count()}
 
     counts = run_together(
@@ -96,4 +106,6 @@ def import_text_files(
         lambda: load("movies", _movies, movie_files, key="movie_id"),
         lambda: load("occupations", _occupations, occupation_files),
     )
+    layout = FeatureLayout.above(Tables(spark, str(folder)).read("movies"))
+    imports.add(imports.latest(), folder=folder.name, layout_base=layout.base)
     return local_rows(spark, counts, _COUNTS)

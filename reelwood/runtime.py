@@ -33,8 +33,6 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.reelwood.broadcastBytes", 64 * 1024 * 1024)
 # Rows that one task scores at a time when the models are too large to broadcast.
 ROWS_PER_GROUP = Limit("spark.reelwood.rowsPerGroup", 50_000)
-# Largest training set, in feature entries, whose forest is grown inside a single task.
-ENTRIES_PER_FIT = Limit("spark.reelwood.entriesPerFit", 1_000_000)
 
 
 def build_session(name: str = "reelwood", settings: Mapping[str, str] | None = None) -> SparkSession:

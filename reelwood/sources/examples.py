@@ -95,15 +95,17 @@ def usable_examples(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnull("reason")).select(*EXAMPLE_COLUMNS)
 
 
-def parse_points(lines: DataFrame, dimension: int) -> DataFrame:
-    """Add ``point``: exactly ``dimension`` numbers that single spaces separate."""
+def parse_points(lines: DataFrame, dimension: int | None) -> DataFrame:
+    """Add ``point``: numbers that single spaces separate, exactly ``dimension`` of them unless that is None."""
     point = F.col("point")
     reason = first_reason(malformed=~text_forms.all_finite(point), wrong_dimension=F.size(point) != dimension)
     parsed = lines.withColumn("point", once(text_forms.number_list(F.col("line"), " ")))
     return _with_refused_text(parsed.withColumn("reason", reason))
 
 
-def read_points(tables: Tables, dimension: int, files: str | None = None, *, read_once: bool = False) -> DataFrame:
+def read_points(
+    tables: Tables, dimension: int | None, files: str | None = None, *, read_once: bool = False
+) -> DataFrame:
     """The parsed lines of a text file or folder, else of point_lines; staged unless ``read_once``."""
     if files:
         return read_lines(tables.spark, files, partial(parse_points, dimension=dimension))

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwood.files import SharedPath
 from reelwood.schemas import SCHEMAS
+from reelwood.stores.tables import CommitLog
 
+IMPORT_LOG = "_imports"
 # Below this many bytes per core an input has too few row groups to keep every core busy.
 SMALL_INPUT_BYTES_PER_CORE = 32 * 1024 * 1024
 # Less input than this is parsed sooner than another task is started.
@@ -25,19 +29,26 @@ def spread(rows: DataFrame, source: SharedPath) -> DataFrame:
 class Tables:
     """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
 
-    A keyword argument gives the table of that name another location.
+    If tables were imported into the folder, those of the last finished import are read. A keyword
+    argument gives the table of that name another location.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, **elsewhere: str | None) -> None:
         self.spark = spark
         self._folder, self._elsewhere = folder, elsewhere
 
+    @cached_property
+    def last_import(self) -> dict[str, Any]:
+        """The ``folder`` and the ``layout_base`` of the imported tables in force; empty if there are none."""
+        return CommitLog(SharedPath(self.spark, self._folder) / IMPORT_LOG).latest() if self._folder else {}
+
     def path(self, name: str) -> SharedPath:
         if self._elsewhere.get(name):
             return SharedPath(self.spark, self._elsewhere[name])
         if self._folder is None:
             raise ValueError(f"this job reads the table {name}: give it the folder of input tables")
-        return SharedPath(self.spark, self._folder) / f"{name}.parquet"
+        folder = SharedPath(self.spark, self._folder)
+        return (folder / self.last_import["folder"] if self.last_import else folder) / f"{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(str(self.path(name)))

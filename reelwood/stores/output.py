@@ -44,6 +44,16 @@ class Output:
         table, refused = self.table(f"quarantine/{name}"), checked.where(F.col("reason").isNotNull())
         return table.replace(refused) if batch is None else table.append(refused, batch)
 
+    def quarantine_delivery(self, name: str, checked: DataFrame) -> None:
+        """Add a delivery's refused rows to those of earlier ones.
+
+        They carry a checksum of the whole ``delivery``, by which a rerun is known and adds nothing.
+        """
+        table, checksum = self.table(f"quarantine/{name}"), F.sum(F.xxhash64(*checked.columns).cast("decimal(20)"))
+        delivery = checked.agg(F.xxhash64(checksum)).first()[0]
+        if not table.exists() or table.read().where(F.col("delivery") == delivery).isEmpty():
+            table.append(checked.where(F.isnotnull("reason")).withColumn("delivery", F.lit(delivery).cast("bigint")))
+
     def quarantined(self, name: str) -> DataFrame:
         return self.table(f"quarantine/{name}").read()
 

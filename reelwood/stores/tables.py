@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwood.files import SharedPath
-from reelwood.operators.joins import lookup
+from reelwood.operators.joins import matching
 
 # Number of a row's segment, counted from the oldest, while segments are merged.
 SEGMENT = "_segment"
@@ -189,12 +189,10 @@ class KeyedTable(Table):
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted``, whose columns are some of the keys.
 
-        The match comes before segments are merged, so the rest of the table is never regrouped.
+        The match comes before segments are merged, so the rest of the table is scanned but never shuffled.
         """
         commit = self._committed()
-        matching = self._stacked(commit, commit["segments"])
-        matching = lookup(matching, wanted, wanted.columns, "left_semi").select(matching.columns)
-        return self._resolved(matching, len(commit["segments"]))
+        return self._resolved(matching(self._stacked(commit, commit["segments"]), wanted), len(commit["segments"]))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._keys + self._totals]

@@ -69,8 +69,7 @@ def stream_recommendations(
 
     def refresh(writes: DataFrame, batch: int) -> None:
         users = profile_vectors(last_profiles(check_writes(writes)), "user_key", "write_seq")
-        best = recommendations.best_movies(recommendations.predict_ratings(users, forests), "user_key", 1)
-        recommended.upsert(best.drop("rank"), batch)
+        recommended.upsert(recommendations.rank_movies(users, forests, count=1).drop("own_rating", "rank"), batch)
 
     arriving = inputs.stream_for_parsing("profile_writes", pace.source_options(spark))
     run_stream(arriving, out, pace, refresh, read_once=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwood.files import stage
 from reelwood.functions.columns import utc_date
+from reelwood.operators.joins import matching
 from reelwood.operators.scoring.forests import ForestScorer
 from reelwood.operators.scoring.serving import RequestAnswerer, refusals, sparse_requests
 from reelwood.plans.inputs import Inputs
@@ -41,7 +42,8 @@ def stream_serve_requests(
     )
 
     def answer(requests: DataFrame, batch: int) -> None:
-        answered = replies.append(answerer.answer(requests, known_users), batch)
+        asked_for = requests.where(F.isnull("payload")).select("user_key").distinct()
+        answered = replies.append(answerer.answer(requests, matching(known_users, asked_for)), batch)
         out.quarantine("score_requests", refusals(answered), batch)
 
     run_stream(_new_requests(inputs, pace), out, pace, answer)

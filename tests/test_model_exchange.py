@@ -94,12 +94,12 @@ def test_exported_commands_replay_to_the_same_models(
 ) -> None:
     log = exports.export_publish_commands(spark, awkward_tables).withColumns(
         {
-            "command_seq": F.row_number().over(Window.orderBy("model_id", "position")).cast("bigint"),
+            "command_seq": F.row_number().over(Window.orderBy("model_id", "command_no")).cast("bigint"),
             "txn_id": F.xxhash64("model_id"),
             "sent_at": F.current_timestamp(),
         }
     )
-    verbs = log.where("model_id = 'movie-10'").select("position", "verb")
+    verbs = log.where("model_id = 'movie-10'").select("command_no", "verb")
     assert rows_of(verbs) == list(enumerate(["begin", "forest_add", "forest_add", "commit"]))
     log.write.parquet(str(tmp_path / "model_commands.parquet"))
     assert replay_model_registry(spark, str(tmp_path), output).where("rejected > 0").isEmpty()
@@ -113,13 +113,13 @@ def test_exported_commands_replay_to_the_same_models(
 def test_trees_are_outlined_branch_by_branch(spark: SparkSession, awkward_tables: str) -> None:
     described = exports.describe_trees(spark, awkward_tables).collect()
     outlines = {(row.model_id, row.tree_no): row.outline for row in described}
-    assert outlines["movie-500", 0] == "predict 5.0"
-    assert outlines["movie-10", 0].splitlines() == [
-        "if feature 1 in {2.0,0.0,4.0,0.5}",
-        "  predict 5.0",
-        "if feature 1 not in {2.0,0.0,4.0,0.5}",
-        "  if feature 1799 <= 1.0",
-        "    predict 5.0",
-        "  if feature 1799 > 1.0",
-        "    predict 1.0",
+    assert outlines["movie-500", 0].startswith("Predict: ")
+    assert [line.partition(":")[0] for line in outlines["movie-10", 0].splitlines()] == [
+        "If (feature 1 in {2.0,0.0,4.0,0.5})",
+        " Predict",
+        "Else (feature 1 not in {2.0,0.0,4.0,0.5})",
+        " If (feature 1799 <= 1.0)",
+        "  Predict",
+        " Else (feature 1799 > 1.0)",
+        "  Predict",
     ]

@@ -5,17 +5,28 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from reelwood.files import SharedPath
-from reelwood.operators.training.forest_growth import Growth
+from reelwood.operators.training.forest import ForestParams, TrainedForest
 from reelwood.operators.training.movie_examples import MovieExamples
-from reelwood.operators.training.movie_forests import MovieForests
-from reelwood.plans import examples, exports, features, ingest, movie_forests, profiles, registry, scoring
+from reelwood.plans import (
+    evaluation,
+    examples,
+    exports,
+    features,
+    ingest,
+    movie_forests,
+    profiles,
+    registry,
+    scoring,
+    text_import,
+)
 from reelwood.plans.profiles_sql import STORED_PROFILES
 from reelwood.plans.recommendations import recommend_movies
 from reelwood.plans.scoring_sql import REPLIES
 from reelwood.plans.training_sets import build_movie_training_sets, refresh_training_sets, split_movie_examples
+from reelwood.sources.tables import Tables
 from reelwood.stores.models import ModelStore
 from reelwood.stores.output import Output
 from reelwood.stores.tables import KeyedTable
@@ -91,10 +102,61 @@ def test_strict_mode_fails_on_bad_input(spark: SparkSession, awkward_tables: str
         job(spark, awkward_tables, strict=True)
 
 
-def test_a_movie_with_a_reserved_id_stops_the_build(spark: SparkSession, tmp_path: Path) -> None:
+@pytest.mark.parametrize(
+    "job",
+    [
+        build_movie_training_sets,
+        features.user_features_long,
+        profiles.publish_user_profiles,
+        movie_forests.train_forests_per_movie,
+        evaluation.movie_forest_test_error,
+    ],
+    ids=job_name,
+)
+def test_a_movie_with_a_reserved_id_stops_the_job(spark: SparkSession, tmp_path: Path, job: Job) -> None:
     movies = [*awkward_rows.MOVIES, (1700, None, None, None, None, awkward_rows.flags())]
     with pytest.raises(ValueError, match="movie id 1700 collides"):
-        build_movie_training_sets(spark, write_tables(tmp_path, **{**awkward_rows.TABLES, "movies": movies}))
+        job(spark, write_tables(tmp_path, **{**awkward_rows.TABLES, "movies": movies}))
+
+
+def test_a_stopped_import_is_rerun_and_its_grown_catalogue_leads_to_recommendations(
+    spark: SparkSession, medium_tables: str, output: str, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(text_import, "_movies", stop)
+        text_import.import_text_files(spark, medium_tables, output)
+    assert not Tables(spark, output).path("ratings").exists()
+    text_import.import_text_files(spark, medium_tables, output)
+
+    highest = max(row.movie_id for row in Tables(spark, output).read("movies").collect())
+    for row in profiles.publish_user_profiles(spark, output).collect():
+        ids = [int(entry.split(":")[0]) for entry in row.profile.split(",")]
+        assert ids == sorted(set(ids)) and ids[-1] == highest + 120 > 1819
+    ranking = movie_forests.ratings_to_recommendations(spark, output, shortlist=2, trees=2)
+    assert ranking.where("rank = 1").count() > 0
+
+
+def test_a_refresh_after_a_rebuild_starts_from_the_rebuilt_tables(
+    spark: SparkSession, awkward_tables: str, tmp_path: Path, output: str
+) -> None:
+    def tables_with(*ratings: tuple) -> str:
+        folder = tmp_path / f"tables-{len(ratings)}"
+        return write_tables(folder, **{**awkward_rows.TABLES, "ratings": [*awkward_rows.RATINGS, *ratings]})
+
+    def refresh(tables: str, name: str, line: str) -> None:
+        folder = write_text_files(tmp_path / name, ratings=[line, f"bad {name}"], viewers=[])
+        refresh_training_sets(spark, tables, output, rating_files=f"{folder}/ratings", viewer_files=f"{folder}/viewers")
+
+    refresh(awkward_tables, "first", "77\t10\t5")
+    newer = tables_with((9001, 77, 1, 2, None))
+    build_movie_training_sets(spark, newer, output)
+    for _ in range(2):
+        refresh(newer, "second", "77\t500\t4")
+    rebuilt = build_movie_training_sets(spark, tables_with((9001, 77, 1, 2, None), (9002, 77, 500, 4, None)))
+    written = TrainingSets(SharedPath(spark, output) / "training_sets").scan()
+    assert_same_rows(written.select("movie_id", "line"), rebuilt.select("movie_id", "line"))
+    refused = Output(spark, output).quarantined("delivered_ratings")
+    assert rows_of(refused.select("line")) == [("bad first",), ("bad second",)]
 
 
 def test_a_stopped_refresh_ends_like_a_full_rebuild(
@@ -129,20 +191,19 @@ def test_one_movies_failure_spares_the_others_and_a_restart_trains_only_it(
 ) -> None:
     lines = [f"{1 + no % 2} 5:{no % 2 + 1} 1700:{no}" for no in range(30)]
     folders = write_text_files(tmp_path / "sets", **{"1": lines, "2": [*lines, "damaged"], "3": lines[:3]})
-    fit, trained, failing = MovieForests.fit, [], {2}
+    fit, trained, failing = MovieExamples.fit, [], {2}
 
-    def recording_fit(given: MovieExamples, growth: Growth) -> MovieForests:
-        movies = {row.movie_id for row in given.rows.select("movie_id").distinct().collect()}
-        if movies & failing:
+    def recording_fit(given: MovieExamples, header: Row, params: ForestParams) -> TrainedForest:
+        if header.movie_id in failing:
             stop()
-        trained.extend(movies)
-        return fit(given, growth)
+        trained.append(header.movie_id)
+        return fit(given, header, params)
 
     def train() -> DataFrame:
         settings = {"training_sets": folders, "trees": 3, "min_examples": 9}
         return movie_forests.train_forests_per_movie(spark, output=output, **settings)
 
-    monkeypatch.setattr(MovieForests, "fit", recording_fit)
+    monkeypatch.setattr(MovieExamples, "fit", recording_fit)
     with pytest.raises(RuntimeError, match=r"movies \[2\] failed"):
         train()
     assert rows_of(ModelStore(SharedPath(spark, output) / "models").headers().select("model_id")) == [("movie-1",)]
@@ -158,7 +219,7 @@ def test_training_gives_up_when_every_movie_fails(
 ) -> None:
     movies = range(1, 2 * movie_forests.MAX_FAILED_MOVIES)
     folders = write_text_files(tmp_path, **{str(movie): ["1 1:1"] for movie in movies})
-    monkeypatch.setattr(MovieForests, "fit", stop)
+    monkeypatch.setattr(MovieExamples, "fit", stop)
     with pytest.raises(InterruptedError):
         movie_forests.train_forests_per_movie(spark, training_sets=folders, min_examples=1)
 
@@ -171,7 +232,7 @@ def test_the_whole_chain_goes_on_after_its_last_finished_stage(
         patch.setattr(movie_forests, "with_feature_vector", stop)
         movie_forests.ratings_to_recommendations(spark, awkward_tables, output, **settings)
     monkeypatch.setattr(TrainingSets, "build", stop)
-    monkeypatch.setattr(MovieForests, "fit", stop)
+    monkeypatch.setattr(MovieExamples, "fit", stop)
     ranking = movie_forests.ratings_to_recommendations(spark, awkward_tables, output, **settings)
     assert rows_of(ranking.groupBy("movie_id").count()) == [(1, 8), (10, 8)]
     with pytest.raises(ValueError, match="other settings"):

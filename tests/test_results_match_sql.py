@@ -105,6 +105,10 @@ EXPECTED_SQL = {
     evaluation.forest_leaf_recount: evaluation_sql.FOREST_LEAF_RECOUNT,
     evaluation.forest_score_examples: evaluation_sql.EXAMPLE_PREDICTIONS,
     evaluation.forest_confusion: evaluation_sql.FOREST_CONFUSION,
+    exports.export_publish_commands: exports_sql.PUBLISH_COMMANDS,
+    exports.describe_trees: exports_sql.TREE_OUTLINES,
+    exports.forest_feature_importance: exports_sql.FEATURE_IMPORTANCES,
+    recommendations.backtest_recommendations: recommendations_sql.OUTCOMES_BY_RANK,
     stream_profile_store: final_state_sql.PROFILES_WITH_WRITE_COUNTS,
     stream_recommendations: final_state_sql.RECOMMENDED_MOVIES,
     stream_user_features: final_state_sql.USER_TASTES,
