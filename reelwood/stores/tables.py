@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwood.files import SharedPath
+from reelwood.files import SharedPath, stage
 from reelwood.operators.joins import matching
 
 # Number of a row's segment, counted from the oldest, while segments are merged.
@@ -194,6 +194,14 @@ class KeyedTable(Table):
         commit = self._committed()
         return self._resolved(matching(self._stacked(commit, commit["segments"]), wanted), len(commit["segments"]))
 
+    def read_where(self, condition: Column) -> DataFrame:
+        """The rows that meet a condition; only the keys of which some version does are merged."""
+        commit = self._committed()
+        if len(commit["segments"]) == 1:
+            return self.read().where(condition)
+        keys = self._stacked(commit, commit["segments"]).where(condition).select(self._keys).distinct()
+        return self.read_matching(stage(keys)).where(condition)
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._keys + self._totals]
         winner = F.max_by(F.struct(*values), F.struct(*self._order, SEGMENT)).alias("_winner")

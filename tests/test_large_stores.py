@@ -9,18 +9,22 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelwood.files import SharedPath, stage
 from reelwood.operators import joins
 from reelwood.operators.joins import matching
 from reelwood.operators.scoring import serving
 from reelwood.operators.sizes import fits_in_broadcast
+from reelwood.plans.training_sets import refresh_training_sets
 from reelwood.schemas import SCHEMAS
+from reelwood.stores.tables import KeyedTable
+from reelwood.stores.training_sets import TrainingSets
 from reelwood.streaming.ratings import stream_rating_files, stream_user_features
 from reelwood.streaming.registry import stream_model_registry
 from reelwood.streaming.requests import stream_serve_requests
 from tests import awkward_rows
-from tests.building import arrow_table, write_tables
+from tests.building import arrow_table, frame, write_tables, write_text_files
 from tests.comparison import rows_of
 from tests.runs import Job
 
@@ -69,3 +73,31 @@ def test_a_small_batch_shuffles_no_store_even_without_broadcasts(
     monkeypatch.setattr(serving, "salted_join", counting_join)
     assert rows_of(deliver(range(STORED - 2, STORED + 2))) != before
     assert 0 < max(shuffled) < STORED / 20
+
+
+def test_a_condition_is_met_only_by_the_version_in_force(spark: SparkSession, output: str) -> None:
+    table = KeyedTable(SharedPath(spark, output), ["key"])
+    for rows in ([(1, 5), (2, 5), (3, 0), (4, 0)], [(1, 0), (3, 7)]):
+        table.upsert(frame(spark, rows, "key int, value int"))
+    assert rows_of(table.read_where(F.col("value") > 0)) == [(2, 5), (3, 7)]
+
+
+def test_a_refresh_merges_only_the_raters_of_the_movies_that_it_rewrites(
+    cramped_spark: SparkSession, tmp_path: Path, output: str, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    ratings = [(no, no, 10, 4, NOW) for no in range(STORED)]
+    tables, merged, merge = write_tables(tmp_path, **{**awkward_rows.TABLES, "ratings": ratings}), [], KeyedTable._merge
+
+    def counting_merge(table: KeyedTable, rows: DataFrame) -> DataFrame:
+        if "features" in rows.columns:
+            merged.append(rows.count())
+        return merge(table, rows)
+
+    monkeypatch.setattr(KeyedTable, "_merge", counting_merge)
+    for user in (STORED, STORED + 1):
+        delivery = write_text_files(tmp_path / str(user), ratings=[f"{user}\t500\t5"], viewers=[])
+        files = {"rating_files": f"{delivery}/ratings", "viewer_files": f"{delivery}/viewers"}
+        refresh_training_sets(cramped_spark, tables, output, **files)
+    assert 0 < max(merged) < STORED / 20
+    lines = TrainingSets(SharedPath(cramped_spark, output) / "training_sets").scan()
+    assert rows_of(lines.groupBy("movie_id").count()) == [(10, STORED), (500, 2)]
