@@ -38,7 +38,7 @@ def _may_be_among(keys: DataFrame) -> Column:
     word, mask = (F.shiftright(bit, 6) + 1).cast("int"), F.call_function("shiftleft", F.expr("1L"), bit % 64)
     used = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
     used = used.agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("used"))
-    used = used.select(F.inline(F.array(F.struct("used.word", "used.bits"))))
+    used = used.select(F.inline(F.array(F.struct("used.word", "used.bits"))).alias("word", "bits"))
     bitmap = stage(used.select(dense(F.col("word"), F.col("bits"), words, absent=0).alias("bitmap"))).scalar()
     return F.element_at(bitmap, word).bitwiseAND(mask) != 0
 
