@@ -39,8 +39,8 @@ def forest_tables(tmp_path: Path) -> str:
 def test_ties_go_to_the_lowest_class_and_unseen_levels_go_right(spark: SparkSession, forest_tables: str) -> None:
     soft, hard = (job(spark, forest_tables) for job in (scoring.forest_score_soft, scoring.forest_score_hard))
     # The shares of class 0 are 3/4 + 1/4, 1/4 + 6/10, 3/4 + 6/10 and 1/4 + 1/4, out of 2.
-    assert rows_of(soft.select("request_id", "predicted_label")) == [(0, 5), (1, 2), (2, 5), (3, 2)]
-    assert rows_of(hard.select("request_id", "predicted_label")) == [(0, 5), (1, 5), (2, 5), (3, 2)]
+    assert rows_of(soft.select("request_id", "label")) == [(0, 5), (1, 2), (2, 5), (3, 2)]
+    assert rows_of(hard.select("request_id", "label")) == [(0, 5), (1, 5), (2, 5), (3, 2)]
 
 
 def test_an_outline_is_in_pre_order_and_shows_classes(spark: SparkSession, forest_tables: str) -> None:
@@ -72,4 +72,4 @@ def test_a_publish_is_refused_for_its_first_fault(spark: SparkSession, tmp_path:
     sent = [(txn, "m", *command, NOW) for txn, commands in enumerate(publishes) for command in commands]
     tables = write_tables(tmp_path, model_commands=[(seq, *command) for seq, command in enumerate(sent)])
     audit = registry.audit_model_publishes(spark, tables).orderBy("txn_id").collect()
-    assert [row.status for row in audit] == ["accepted", "no_commit", "malformed", "repeated_tree", "no_trees"]
+    assert [row.status for row in audit] == ["accepted", "uncommitted", "malformed", "repeated_tree", "empty"]
