@@ -10,7 +10,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,12 +84,12 @@ def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return list(inspect.signature(job, eval_str=True).parameters.values())[1:]
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
+def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, default: Any, meaning: str) -> None:
     flag, value_type = f"--{name.replace('_', '-')}", next(iter(typing.get_args(annotation)), annotation)
     if default is inspect.Parameter.empty:
-        parser.add_argument(flag, type=value_type, required=True, help=OPTION_HELP[name])
+        parser.add_argument(flag, type=value_type, required=True, help=meaning)
         return
-    text = OPTION_HELP[name] if default is None else f"{OPTION_HELP[name]} (default: {default})"
+    text = meaning if default is None else f"{meaning} (default: {default})"
     if value_type is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=text)
     else:
@@ -97,10 +97,16 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
         parser.add_argument(flag, type=value_type, nargs=nargs, default=default, help=text)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelwood", description="From film ratings to served models, on Spark.")
+def build_parser(
+    program: str = "reelwood",
+    purpose: str = "From film ratings to served models, on Spark.",
+    jobs: Sequence[Callable[..., DataFrame]] = JOBS,
+    option_help: Mapping[str, str] = OPTION_HELP,
+) -> argparse.ArgumentParser:
+    """A command for each of the jobs, whose options ``option_help`` explains by name."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__,
@@ -112,9 +118,10 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job):
             if dataclasses.is_dataclass(parameter.default):
                 for name, annotation in typing.get_type_hints(parameter.annotation).items():
-                    _add_option(command, name, annotation, getattr(parameter.default, name))
+                    _add_option(command, name, annotation, getattr(parameter.default, name), option_help[name])
             else:
-                _add_option(command, parameter.name, parameter.annotation, parameter.default)
+                name = parameter.name
+                _add_option(command, name, parameter.annotation, parameter.default, option_help[name])
         command.add_argument("--save-result", help="write the returned rows to this new Parquet folder")
     return parser
 
@@ -135,8 +142,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(PREVIEW_ROWS, truncate=60)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    options = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
     if "output" in options and options.output is None:
