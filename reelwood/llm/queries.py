@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelwood.llm.corpus import read_corpus, read_table, utf8
 from reelwood.llm.decontamination import find_benchmark_passages
+from reelwood.llm.fingerprints import with_fingerprints
 from reelwood.llm.learning import in_fold
 from reelwood.llm.line_chunks import remove_repeated_chunks
 from reelwood.llm.minhash import MinHash
@@ -68,6 +69,11 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select(*_verdicts(held_out, 0.5), F.size("offending_spans").alias("n_offending"))
 
 
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document a short digest of its whole text, which changes little when the text does."""
+    return with_fingerprints(read_corpus(spark, tables)).select("doc_id", "fingerprint")
+
+
 def export_token_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write all documents' token ids as records to ``output``, and list the records as they read back."""
     records = TokenRecords(Output(spark, output).folder)

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from reelwood import cli
 from reelwood.files import stage
 from reelwood.llm import queries, queries_sql
+from reelwood.llm.__main__ import build_parser
 from tests.building import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, token_bytes, with_clashing_columns
@@ -76,6 +78,14 @@ def test_archive_shards_records_and_pieces_cover_the_tables(spark: SparkSession,
     assert list(cleaned.text != texts) == list(cleaned.removed_chunks > 0) and cleaned.removed_bytes.sum() > 0
 
 
+def test_the_command_line_runs_a_job(spark: SparkSession, small_tables: str, output: str) -> None:
+    parse, texts = build_parser().parse_args, table(small_tables, "documents").text
+    assert parse(["near_duplicate_groups", "--tables", small_tables, "--threshold", ".9"]).threshold == 0.9
+    cli.run(spark, parse(["document_fingerprints", "--tables", small_tables, "--save-result", output]))
+    digests = by_id(spark.read.parquet(output)).fingerprint
+    assert list(digests.index) == list(texts.index) and list(digests.duplicated()) == list(texts.duplicated())
+
+
 def test_every_stage_removes_what_was_planted_for_it(spark: SparkSession, medium_tables: str) -> None:
     known = table(medium_tables, "documents").join(table(medium_tables, "labels"), how="inner")
     known = known[~by_id(queries.benchmark_contamination(spark, medium_tables)).contaminated[known.index]]
