@@ -65,7 +65,9 @@ def test_a_small_batch_shuffles_no_store_even_without_broadcasts(
         return stream(cramped_spark, tables, output, arrivals=str(arrivals))
 
     def counting_join(rows: DataFrame, table: DataFrame, *details: object) -> DataFrame:
-        shuffled.append(rows.count() + table.count())
+        # The forests' nodes are joined once, when a stream starts, and not per batch.
+        if "split_values" not in rows.columns:
+            shuffled.append(rows.count() + table.count())
         return join(rows, table, *details)
 
     before = rows_of(deliver(range(STORED)))
