@@ -5,7 +5,6 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from reelwood.files import SharedPath
@@ -16,6 +15,7 @@ from reelwood.plans.inputs import Inputs
 from reelwood.plans.text_import import import_text_files
 from reelwood.plans.training_sets import build_movie_training_sets
 from reelwood.sources.examples import parse_lines
+from reelwood.sources.tables import Tables
 from reelwood.sources.text_files import read_lines
 from reelwood.stores.output import Output
 from reelwood.stores.training_sets import TrainingSets
@@ -80,9 +80,9 @@ def test_raw_files_become_training_sets_that_spark_reads(spark: SparkSession, tm
     )
     files = {f"{kind}_files": f"{raw}/{kind}s" for kind in ("rating", "viewer", "movie", "occupation")}
     tables = str(tmp_path / "tables")
-    import_text_files(spark, output=tables, **files)
-    with pytest.raises(AnalysisException, match="already exists"):
+    for _ in range(2):
         import_text_files(spark, output=tables, **files)
+        assert Tables(spark, tables).read("ratings").count() == 4
 
     other_genres = " ".join(f"{feature_id}:0.00" for feature_id in range(1803, 1820))
     assert rows_of(build_movie_training_sets(spark, tables, output)) == [
