@@ -8,8 +8,18 @@ from pyspark.sql import functions as F
 from reelwood.operators.sizes import fits_in_broadcast
 from reelwood.sources.tables import Tables, spread
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Read a job's input, and bound the session's Arrow batches unless the user has.
+
+    A batch of texts is held several times outside the heap on its way to Python. The bound outlasts
+    this call, since Spark looks it up only when the job's result is computed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
     return spark.read.parquet(str(Tables(spark, tables).path(name)))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelwood.files import stage, stage_result
 from reelwood.llm.corpus import attach, document_key, utf8
-from reelwood.llm.texts import BLOCK_BYTES, Texts, bounded_slices
+from reelwood.llm.texts import Texts, text_blocks
 from reelwood.operators.joins import lookup
 from reelwood.schemas import extended
 
@@ -74,13 +73,9 @@ def _chunks(docs: DataFrame, chunking: Chunking, *, with_content: bool) -> DataF
         columns = {"document": docs["document"].take(owners), "start": starts, "end": ends, "hash": hashes}
         return pa.record_batch(columns | {"content": contents if with_content else pa.nulls(len(places), pa.binary())})
 
-    def cut_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (cut(batch[some]) for some in bounded_slices(Texts.of(batch["text"]).offsets, BLOCK_BYTES))
-
     texts = docs.select(document_key().alias("document"), utf8().alias("text"))
     schema = extended(texts.select("document").schema, "start bigint, end bigint, hash bigint, content binary")
-    return texts.mapInArrow(cut_all, schema)
+    return texts.mapInArrow(lambda batches: map(cut, text_blocks(batches)), schema)
 
 
 def _repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:

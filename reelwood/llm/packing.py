@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelwood.files import stage
 from reelwood.llm.corpus import spare_name, utf8
 from reelwood.llm.ordering import count_across_partitions, with_row_numbers
-from reelwood.llm.texts import Texts, bounded_slices, offsets_of, ranges
+from reelwood.llm.texts import Texts, offsets_of, ranges, text_blocks
 from reelwood.llm.tokens import ENCODING_BYTES, ID_TYPE, Encoder
 from reelwood.runtime import local_rows
 
@@ -89,11 +89,8 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_
         columns = [docs["doc_id"].take(owners), pieces.astype(np.int32), starts, ends - starts, ids]
         return pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
 
-    def cut_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (cut(batch[some]) for some in bounded_slices(Texts.of(batch["text"]).offsets, ENCODING_BYTES))
-
-    return docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text")).mapInArrow(cut_all, _PIECES)
+    texts = docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
+    return texts.mapInArrow(lambda batches: map(cut, text_blocks(batches, ENCODING_BYTES)), _PIECES)
 
 
 def _placements(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -138,6 +138,24 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts())
 
 
+def release_memory() -> None:
+    """Hand what Arrow, numpy and the tokenizers have freed back to the system.
+
+    Spark reuses its Python workers, so memory that one allocator holds on to would add to the peak of
+    every later operator that draws on another.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """A task's rows in order, at most ``limit`` bytes of ``text`` or one row at a time."""
+    for batch in batches:
+        release_memory()
+        yield from (batch[some] for some in bounded_slices(Texts.of(batch["text"]).offsets, limit))
+    release_memory()
+
+
 def over_texts(function: Callable[[Texts], pa.Array], result_type: str, text: Column | str = "text") -> Column:
     """The column that ``function`` computes from blocks of whole texts; only the text goes to Python.
 
@@ -145,6 +163,7 @@ def over_texts(function: Callable[[Texts], pa.Array], result_type: str, text: Co
     """
 
     def apply(column: pa.Array) -> pa.Array:
+        release_memory()
         return pa.concat_arrays([function(block) for block in Texts.of(column).blocks()])
 
     # Without the mark, Spark computes the column once for a filter on it and again for the result.

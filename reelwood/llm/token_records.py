@@ -28,7 +28,7 @@ from reelwood.llm.crc32c import masked_crc32c
 from reelwood.llm.ordering import count_across_partitions, in_order
 from reelwood.llm.sharding import FeistelPermutation
 from reelwood.llm.task_files import BYTES_PER_BATCH, FILE_BYTES, DraftFile, IndexedFolder, deal_out_reads, open_file
-from reelwood.llm.texts import Texts, bounded_slices, offsets_of
+from reelwood.llm.texts import Texts, bounded_slices, offsets_of, text_blocks
 from reelwood.llm.tokens import ENCODING_BYTES, ID_TYPE, Encoder
 from reelwood.operators.batches import runs
 
@@ -56,15 +56,14 @@ def _encoded_blocks(
 ) -> Iterator[tuple[pa.Array, np.ndarray, list[bytes]]]:
     """For a few documents at a time: their doc_ids, their numbers of tokens, and their records."""
     width = 2 if encoder.largest_id < 1 << 16 else 4
-    for batch in batches:
-        for some in bounded_slices(Texts.of(batch["text"]).offsets, block_bytes):
-            doc_ids, (ids, offsets) = batch["doc_id"][some], encoder.encode(Texts.of(batch["text"][some]))
-            sequences = Texts(ids.astype(f"<u{width}").view(np.uint8), offsets * width)
-            payloads = [
-                struct.pack(_DOCUMENT_HEADER, doc_id or 0, doc_id is not None, width) + sequence
-                for doc_id, sequence in zip(doc_ids.to_pylist(), sequences)
-            ]
-            yield doc_ids, np.diff(offsets), frame_records(payloads)
+    for block in text_blocks(batches, block_bytes):
+        doc_ids, (ids, offsets) = block["doc_id"], encoder.encode(Texts.of(block["text"]))
+        sequences = Texts(ids.astype(f"<u{width}").view(np.uint8), offsets * width)
+        payloads = [
+            struct.pack(_DOCUMENT_HEADER, doc_id or 0, doc_id is not None, width) + sequence
+            for doc_id, sequence in zip(doc_ids.to_pylist(), sequences)
+        ]
+        yield doc_ids, np.diff(offsets), frame_records(payloads)
 
 
 def _write_files(

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -27,6 +27,15 @@ _KINDS = byte_kinds(rb"[ \n]", rb"[.,;:!?]", rb"[A-Za-z]", rb"[!-~]", rb"[\x80-\
 _IN_WIDE_SPACE = byte_kinds(rb"[\x80\x81\x9a\xa0\xc2]")
 
 
+def _well_formed(texts: Texts) -> Texts:
+    """The texts with the replacement character for bytes that are not UTF-8; without such bytes, no copy is made."""
+    try:
+        texts.to_arrow().cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return Texts.of([text.decode(errors="replace").encode() for text in texts])
+    return texts
+
+
 def _safe_cuts(texts: Texts) -> np.ndarray:
     """Places at which a byte-level tokenizer always begins a new token, whatever lies to either side.
 
@@ -82,8 +91,8 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encode, strings = self._tokenizer.value.encode_batch_fast, [text.decode() for text in texts]
         calls = (strings[first : first + STRINGS_PER_CALL] for first in range(0, len(strings), STRINGS_PER_CALL))
-        ids = [encoding.ids for some in calls for encoding in encode(some, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
+        ids = [np.array(encoding.ids, ID_TYPE) for some in calls for encoding in encode(some, add_special_tokens=False)]
+        return np.concatenate([np.empty(0, ID_TYPE), *ids]), offsets_of(list(map(len, ids)))
 
     def _by_fragments(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         cuts = _safe_cuts(texts)
@@ -102,6 +111,6 @@ class Encoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text's ids begin and end."""
-        texts = Texts.of([text.decode(errors="replace").encode() for text in texts])
+        texts = _well_formed(texts)
         ids, offsets = self._whole(texts) if self._token_sizes is None else self._by_fragments(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelwood.functions.columns import SEED
 from reelwood.llm.corpus import utf8
-from reelwood.llm.texts import Texts, byte_kinds, mix
+from reelwood.llm.texts import Texts, byte_kinds, mix, text_blocks
 
 MAX_TABLE_CELLS = 1 << 26
 
@@ -55,8 +55,8 @@ class RandomIndexing:
 
     def _sum_contexts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, (dimensions, signs) = np.zeros((self.rows, self.dimensions), np.int64), self.index_vectors()
-        for block in (block for batch in batches for block in Texts.of(batch["text"]).blocks()):
-            rows, owners = self.words(block)
+        for block in text_blocks(batches):
+            rows, owners = self.words(Texts.of(block["text"]))
             for distance in range(1, self.reach + 1):
                 together = owners[distance:] == owners[:-distance]
                 earlier, later = rows[:-distance][together], rows[distance:][together]
