@@ -102,8 +102,9 @@ def _remaining_text(spans: Column) -> Column:
         pairs = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([_without_lines(text, cuts) if cuts else None for text, cuts in pairs], pa.binary())
 
-    # Texts that lose nothing are not sent to Python.
-    shortened = F.arrow_udf(remove, "binary")(F.when(spans.isNotNull(), utf8()), spans)
+    # Texts that lose nothing are not sent to Python. Without the mark, a filter on the new text would
+    # compute it a second time, and every task would hold two Python workers.
+    shortened = F.arrow_udf(remove, "binary").asNondeterministic()(F.when(spans.isNotNull(), utf8()), spans)
     return F.coalesce(shortened.cast("string"), "text")
 
 
