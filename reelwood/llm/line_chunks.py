@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwood.files import stage, stage_result
@@ -17,6 +17,7 @@ from reelwood.operators.joins import lookup
 from reelwood.schemas import extended
 
 _HASHES = 1 << 64
+_PLACE = ["document", "start", "end"]
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,11 @@ class Chunking:
     lowest ``cut_share`` of all hashes. Cuts so depend on nearby lines alone: a passage is cut at the
     same places wherever it stands, once past its first lines. A chunk has at least ``min_lines`` lines,
     and fewer at the end of a text join the chunk before them. Lines end at a line feed; blank ones
-    are neither hashed nor counted. ``hash_bits`` is the size of the hash that proposes equal chunks.
+    are neither hashed nor counted.
+
+    A short passage, and the edges of a long one, share their chunks with the lines around them. They are
+    found by windows of ``min_lines`` lines, one starting at every line. ``hash_bits`` is the size of the
+    hash that proposes equal chunks and windows.
     """
 
     min_lines: int = 2
@@ -60,35 +65,76 @@ class Chunking:
             spans[-1] = (spans[-1][0], end)
         return spans
 
+    def windows(self, text: bytes) -> list[tuple[int, int]]:
+        """The start and end of every ``min_lines`` consecutive lines, wherever the cuts fall."""
+        starts, ends, position = [], [], 0
+        for line in text.split(b"\n"):
+            if line and not line.isspace():
+                starts.append(position)
+                ends.append(position + len(line))
+            position += len(line) + 1
+        return list(zip(starts, ends[self.min_lines - 1 :]))
+
 
-def _chunks(docs: DataFrame, chunking: Chunking, *, with_content: bool) -> DataFrame:
-    """One row per chunk: its document, start, end and hash, and if asked for its bytes."""
+def _places(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """One row per chunk or window: its document, start, end and hash."""
 
     def cut(docs: pa.RecordBatch) -> pa.RecordBatch:
         texts = list(Texts.of(docs["text"]))
-        places = [(at, *span) for at, text in enumerate(texts) for span in chunking.spans(text)]
-        contents = pa.array([texts[at][start:end] for at, start, end in places], pa.binary())
+        spans = (sorted({*chunking.spans(text), *chunking.windows(text)}) for text in texts)
+        places = [(at, *span) for at, own in enumerate(spans) for span in own]
         owners, starts, ends = np.array(places, np.int64).reshape(-1, 3).T
-        hashes = (Texts.of(contents).hashes() >> (64 - chunking.hash_bits)).view(np.int64)
-        columns = {"document": docs["document"].take(owners), "start": starts, "end": ends, "hash": hashes}
-        return pa.record_batch(columns | {"content": contents if with_content else pa.nulls(len(places), pa.binary())})
+        hashes = np.fromiter((xxhash.xxh3_64_intdigest(texts[at][start:end]) for at, start, end in places), np.uint64)
+        hashes = (hashes >> (64 - chunking.hash_bits)).view(np.int64)
+        return pa.record_batch([docs["document"].take(owners), starts, ends, hashes], names=[*_PLACE, "hash"])
 
     texts = docs.select(document_key().alias("document"), utf8().alias("text"))
-    schema = extended(texts.select("document").schema, "start bigint, end bigint, hash bigint, content binary")
+    schema = extended(texts.select("document").schema, "start bigint, end bigint, hash bigint")
     return texts.mapInArrow(lambda batches: map(cut, text_blocks(batches)), schema)
 
 
+def _by_document(places: DataFrame) -> DataFrame:
+    return places.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+
+
+def _contents(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The document, start, end and bytes of the places.
+
+    Windows overlap, so the places are brought to the texts: their bytes would be several times the corpus.
+    """
+
+    def fetch(docs: pa.RecordBatch) -> pa.RecordBatch:
+        texts, spans = list(Texts.of(docs["text"])), docs["spans"].to_pylist()
+        places = [(at, span["start"], span["end"]) for at, own in enumerate(spans) for span in own]
+        owners, starts, ends = np.array(places, np.int64).reshape(-1, 3).T
+        contents = pa.array([texts[at][start:end] for at, start, end in places], pa.binary())
+        return pa.record_batch([docs["document"].take(owners), starts, ends, contents], names=[*_PLACE, "content"])
+
+    wanted = attach(docs.select("doc_id", "text"), stage(_by_document(places)), "inner")
+    texts = wanted.select(document_key().alias("document"), utf8().alias("text"), "spans")
+    schema = extended(texts.select("document").schema, "start bigint, end bigint, content binary")
+    return texts.mapInArrow(lambda batches: map(fetch, text_blocks(batches)), schema)
+
+
+def _runs(places: DataFrame) -> DataFrame:
+    """Merge the places of a document that share a line."""
+    in_order = Window.partitionBy("document").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = places.withColumn("opens", F.col("start") > F.coalesce(reached, F.lit(-1)))
+    numbered = marked.withColumn("run", F.count_if("opens").over(in_order))
+    return numbered.groupBy("document", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+
+
 def _repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """Per document that has any, the ``removed_spans`` whose bytes also stand at an earlier place."""
-    counts = _chunks(docs, chunking, with_content=False).groupBy("hash").count()
-    repeated = stage(counts.where(F.col("count") > 1).select("hash"))
-    suspects = stage(lookup(_chunks(docs, chunking, with_content=True), repeated, ["hash"], "left_semi"))
+    """Per document that has any, the ``removed_spans``: runs of chunks and windows that also stand earlier."""
+    places = stage(_places(docs, chunking))
+    repeated = stage(places.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    suspects = stage(_contents(docs, lookup(places, repeated, ["hash"], "left_semi")))
 
-    # Grouping by content compares the bytes, and reduces a common chunk to one row in every task.
-    place = ["document", "start", "end"]
-    firsts = suspects.groupBy("hash", "content").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
-    repeats = suspects.select(*place).join(firsts, place, "left_anti")
-    return repeats.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans"))
+    # Grouping by content compares the bytes, and reduces a common passage to one row in every task.
+    firsts = suspects.groupBy("content").agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*")
+    repeats = suspects.select(*_PLACE).join(firsts, _PLACE, "left_anti")
+    return _by_document(_runs(repeats)).withColumnRenamed("spans", "removed_spans")
 
 
 def _without_lines(text: bytes, spans: list[dict[str, int]]) -> bytes:
@@ -109,15 +155,15 @@ def _remaining_text(spans: Column) -> Column:
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Remove from each ``text`` the chunks of lines that stand, byte for byte, earlier in the corpus.
+    """Remove from each ``text`` every passage of ``min_lines`` or more lines that stands, byte for byte, earlier.
 
     Earlier means by doc_id, nulls last, and then by place in the text, so every line of the corpus
-    survives somewhere. ``removed_spans`` lists the start and end of what went, in bytes of the old
-    text. A copy of a document becomes empty. A text that loses nothing stays as it was, also a null
-    one, and a single line is never a chunk by default. Rows that agree in doc_id and text count as
+    survives somewhere. ``removed_spans`` lists the start and end of the runs that went, in bytes of the
+    old text. A copy of a document becomes empty. A text that loses nothing stays as it was, also a null
+    one, and a single line is never a passage by default. Rows that agree in doc_id and text count as
     one document, and do not empty each other.
 
-    A first scan counts the chunks' hashes, a second fetches and compares the bytes of those whose
+    A first scan hashes the chunks and windows, a second fetches and compares the bytes of those whose
     hash repeats, and a third edits the texts.
     """
     marked = attach(docs, stage_result(docs.sparkSession, lambda: _repeats(docs, chunking)))

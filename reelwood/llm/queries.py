@@ -104,7 +104,7 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's text without the chunks of lines that stand earlier in the corpus, and how much went."""
+    """Every document's text without the runs of lines that stand earlier in the corpus, and their number and size."""
     cleaned = remove_repeated_chunks(read_corpus(spark, tables))
     return cleaned.selectExpr(
         "doc_id",
