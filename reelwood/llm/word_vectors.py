@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,33 @@ MAX_TABLE_CELLS = 1 << 26
 # Case is kept and a run of punctuation is a word too, since both tell junk from prose.
 _WORD_BYTES = byte_kinds(rb"[A-Za-z\x80-\xff]", rb"[0-9]", rb"[^\x20\x09-\x0d]")
 _WORDS_AT_ONCE = 4096
-_ROWS_PER_BATCH = 8192
+_ROWS_PER_SLICE = 1024
+_SLICE = "first_row bigint, cell_bytes bigint, cells binary"
+
+
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches):
+        words = Texts.of(block["text"]).words(_WORD_BYTES)
+        yield pa.record_batch({"word": words.vocabulary.hashes().view(np.int64), "count": np.bincount(words.codes)})
+
+
+def _packed(first_row: int, sums: np.ndarray) -> pa.RecordBatch:
+    """A slice of the table as one record, in the narrowest integers that hold its sums."""
+    cells = sums.astype(np.min_scalar_type(-1 - int(np.abs(sums).max())))
+    return pa.record_batch({"first_row": [first_row], "cell_bytes": [cells.itemsize], "cells": [cells.tobytes()]})
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for first_row, cell_bytes, cells in zip(*batch.columns):
+            yield first_row.as_py(), np.frombuffer(cells.as_py(), f"i{cell_bytes.as_py()}").astype(np.int64)
+
+
+def _add_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for first_row, cells in _unpacked(batches):
+        totals[first_row] = totals.get(first_row, 0) + cells
+    yield from (_packed(first_row, cells) for first_row, cells in totals.items())
 
 
 @dataclass(frozen=True)
@@ -28,8 +55,9 @@ class RandomIndexing:
 
     Every word has an index vector: ``marks`` entries of +1 or -1 among ``dimensions``, placed by
     hashing. A word's vector is the sum of the index vectors of all words that stand within ``reach``
-    of it anywhere in the corpus. Words are hashed to the ``rows`` of one table, so that every word
-    counts and the table has the same size for any corpus.
+    of it anywhere in the corpus. The ``own_rows`` commonest words each have a row of the table to
+    themselves; :meth:`fitted` lists their hashes in ``common_words``. The rarer ones are hashed to ``rows``
+    further rows, so that every word counts and the table's size is bounded for any corpus.
     """
 
     rows: int = 1 << 16
@@ -37,24 +65,41 @@ class RandomIndexing:
     marks: int = 4
     reach: int = 2
     seed: int = SEED
+    own_rows: int = 1 << 16
+    common_words: pa.Array = field(default_factory=lambda: pa.array([], pa.int64()), repr=False, hash=False)
 
     def __post_init__(self) -> None:
-        if min(self.rows, self.dimensions, self.marks, self.reach) < 1 or self.rows * self.dimensions > MAX_TABLE_CELLS:
+        cells = (self.own_rows + self.rows) * self.dimensions
+        if min(self.rows, self.own_rows, self.dimensions, self.marks, self.reach) < 1 or cells > MAX_TABLE_CELLS:
             raise ValueError(f"all sizes must be positive, and the table may have {MAX_TABLE_CELLS} cells")
 
+    @property
+    def table_rows(self) -> int:
+        return len(self.common_words) + self.rows
+
+    def fitted(self, docs: DataFrame) -> RandomIndexing:
+        """Count every word of every document, and give the commonest their rows; ties go by hash."""
+        counts = docs.select(utf8().alias("text")).mapInArrow(_count_words, "word bigint, count bigint")
+        totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
+        commonest = totals.orderBy(F.desc("count"), "word").limit(self.own_rows).toArrow()
+        return replace(self, common_words=commonest["word"].combine_chunks())
+
     def words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """For every word in turn its row of the table, and the number of its text."""
         words = texts.words(_WORD_BYTES)
-        return (words.vocabulary.hashes() % self.rows).astype(np.int64)[words.codes], words.owners()
+        hashes = words.vocabulary.hashes()
+        own = pc.index_in(hashes.view(np.int64), self.common_words).fill_null(-1).to_numpy()
+        shared = len(self.common_words) + (hashes % self.rows).astype(np.int64)
+        return np.where(own < 0, shared, own)[words.codes], words.owners()
 
     def index_vectors(self) -> tuple[np.ndarray, np.ndarray]:
         """By mark and row: the mark's dimension, and its sign."""
-        drawn = mix(mix(np.arange(self.marks * self.rows, dtype=np.uint64)) + np.uint64(self.seed % (1 << 64)))
-        drawn = (drawn >> 1).astype(np.int64).reshape(self.marks, self.rows)
+        drawn = mix(mix(np.arange(self.marks * self.table_rows, dtype=np.uint64)) + np.uint64(self.seed % (1 << 64)))
+        drawn = (drawn >> 1).astype(np.int64).reshape(self.marks, self.table_rows)
         return (drawn >> 1) % self.dimensions, (drawn & 1) * 2 - 1
 
     def _sum_contexts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, (dimensions, signs) = np.zeros((self.rows, self.dimensions), np.int64), self.index_vectors()
+        sums, (dimensions, signs) = np.zeros((self.table_rows, self.dimensions), np.int64), self.index_vectors()
         for block in text_blocks(batches):
             rows, owners = self.words(Texts.of(block["text"]))
             for distance in range(1, self.reach + 1):
@@ -63,13 +108,9 @@ class RandomIndexing:
                 for cells, neighbours in ((earlier * self.dimensions, later), (later * self.dimensions, earlier)):
                     for dimension, sign in zip(dimensions, signs):
                         np.add.at(sums.reshape(-1), cells + dimension[neighbours], sign[neighbours])
-        used = np.flatnonzero(sums.any(axis=1))
-        for start in range(0, len(used), _ROWS_PER_BATCH):
-            some = used[start : start + _ROWS_PER_BATCH]
-            yield pa.record_batch([some, *sums[some].T], names=["row", *self._columns()])
-
-    def _columns(self) -> list[str]:
-        return [f"dimension_{number}" for number in range(self.dimensions)]
+        for first_row in range(0, len(sums), _ROWS_PER_SLICE):
+            if (some := sums[first_row : first_row + _ROWS_PER_SLICE]).any():
+                yield _packed(first_row, some)
 
     def context_sums(self, docs: DataFrame) -> np.ndarray:
         """The table of summed index vectors over all documents.
@@ -77,13 +118,11 @@ class RandomIndexing:
         Each task sums its texts into a table of its own, so a common word is shuffled no more often
         than a rare one. The sums are whole numbers and do not depend on the partitioning.
         """
-        schema = ", ".join(f"{name} bigint" for name in ["row", *self._columns()])
-        parts = docs.select(utf8().alias("text")).mapInArrow(self._sum_contexts, schema)
-        totals = [F.sum(name).cast("float").alias(name) for name in self._columns()]
-        table = parts.groupBy("row").agg(*totals).toArrow()
-        sums = np.zeros((self.rows, self.dimensions), np.float32)
-        for dimension, name in enumerate(self._columns()):
-            sums[table["row"].to_numpy(), dimension] = table[name].to_numpy()
+        parts = docs.select(utf8().alias("text")).mapInArrow(self._sum_contexts, _SLICE)
+        totals = parts.repartition("first_row").mapInArrow(_add_slices, _SLICE).toArrow()
+        sums = np.zeros((self.table_rows, self.dimensions), np.float32)
+        for first_row, cells in _unpacked(totals.to_batches()):
+            sums[first_row : first_row + _ROWS_PER_SLICE] = cells.reshape(-1, self.dimensions)
         return sums
 
 
@@ -100,7 +139,8 @@ class WordVectors:
 
     @classmethod
     def learn(cls, docs: DataFrame, indexing: RandomIndexing = RandomIndexing()) -> WordVectors:
-        """Learn from every word of every document, in one scan."""
+        """Learn from every word of every document, in two scans: one counts the words, one sums their contexts."""
+        indexing = indexing.fitted(docs)
         sums = indexing.context_sums(docs)
         # The commonest words surround all others alike; what is left without their direction tells words apart.
         common = _unit_rows(sums.sum(axis=0))
@@ -125,7 +165,7 @@ class WordVectors:
                 vectors = self.table.take(rows[start : min(start + _WORDS_AT_ONCE + 1, end)], axis=0)
                 sums[at] += vectors[:_WORDS_AT_ONCE].sum(axis=0)
                 cosines[at] += np.einsum("ij,ij->", vectors[1:], vectors[:-1])
-        pairs = np.sort(owners * self.indexing.rows + rows)
+        pairs = np.sort(owners * self.indexing.table_rows + rows)
         distinct = np.bincount(owners[np.diff(pairs, prepend=-1) > 0], minlength=len(texts))
         counts = np.maximum(np.diff(offsets), 1)
         means = sums / counts[:, None]

@@ -122,6 +122,20 @@ def test_word_vectors_sum_their_neighbours_index_vectors(spark: SparkSession) ->
     assert (indexing.context_sums(documents(spark, list(enumerate(texts)))) == expected).all()
 
 
+def test_rare_words_never_share_the_row_of_a_common_one(spark: SparkSession) -> None:
+    common, rare = (" ".join(map(str, numbers)) for numbers in (range(2000), range(2000, 100_000)))
+    vectors = WordVectors.learn(documents(spark, [(0, common), (1, rare), (2, common)]))
+    rows, owners = vectors.indexing.words(Texts.of([common.encode(), rare.encode(), b"unseen"]))
+    assert len(set(rows[owners == 0])) == 2000 and set(rows[owners == 0]).isdisjoint(rows[owners > 0])
+    assert vectors.table[rows[owners < 2]].any(axis=1).all()
+
+
+@pytest.mark.parametrize("repeats", [60, 65, 16_000, 16_385])
+def test_large_context_sums_stay_exact(spark: SparkSession, repeats: int) -> None:
+    docs = spark.range(3, numPartitions=3).select(F.lit("ka " * repeats).alias("text"))
+    assert np.abs(RandomIndexing(marks=1, reach=1).context_sums(docs)).sum() == 3 * 2 * (repeats - 1)
+
+
 def test_pooling_covers_every_word_of_a_long_text() -> None:
     vectors = WordVectors(RandomIndexing(rows=97, dimensions=8), np.random.default_rng(0).normal(size=(97, 8)))
     texts = Texts.of([VERY_LONG.encode()])
