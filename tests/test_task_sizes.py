@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.plans import training_sets
+from reelwood.plans import evaluation, training_sets
 from reelwood.runtime import RATINGS_PER_TASK
 from tests import awkward_rows, sessions
 from tests.building import write_tables
@@ -51,3 +51,11 @@ def test_vectors_are_sorted_in_bounded_tasks(session: SparkSession, tables: str,
     job = training_sets.movie_training_vectors
     assert_same_rows(job(session, tables), sql_result(tables, EXPECTED_SQL[job]))
     assert max(sorted_at_once) < 1.5 * PER_TASK
+
+
+def test_errors_by_tree_count_are_found_in_bounded_tasks(
+    session: SparkSession, tables: str, sorted_at_once: list[int]
+) -> None:
+    job = evaluation.forest_error_by_tree_count
+    assert_same_rows(job(session, tables), sql_result(tables, EXPECTED_SQL[job]))
+    assert max(sorted_at_once) < 1.5 * PER_TASK
