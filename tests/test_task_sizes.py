@@ -59,3 +59,11 @@ def test_errors_by_tree_count_are_found_in_bounded_tasks(
     job = evaluation.forest_error_by_tree_count
     assert_same_rows(job(session, tables), sql_result(tables, EXPECTED_SQL[job]))
     assert max(sorted_at_once) < 1.5 * PER_TASK
+
+
+def test_errors_are_found_in_bounded_tasks(
+    session: SparkSession, tables: str, sorted_at_once: list[int]
+) -> None:
+    job = evaluation.movie_forest_test_error
+    assert_same_rows(job(session, tables), sql_result(tables, EXPECTED_SQL[job]))
+    assert max(sorted_at_once) < 1.5 * PER_TASK
