@@ -67,3 +67,11 @@ def test_errors_are_found_in_bounded_tasks(
     job = evaluation.movie_forest_test_error
     assert_same_rows(job(session, tables), sql_result(tables, EXPECTED_SQL[job]))
     assert max(sorted_at_once) < 1.5 * PER_TASK
+
+
+def test_leaves_are_recounted_in_bounded_tasks(
+    session: SparkSession, tables: str, sorted_at_once: list[int]
+) -> None:
+    job = evaluation.forest_leaf_recount
+    assert_same_rows(job(session, tables), sql_result(tables, EXPECTED_SQL[job]))
+    assert max(sorted_at_once) < 1.5 * PER_TASK
