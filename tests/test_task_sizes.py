@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwood.plans import evaluation, training_sets
+from reelwood.plans import evaluation, regression, training_sets
 from reelwood.runtime import RATINGS_PER_TASK
 from tests import awkward_rows, sessions
 from tests.building import write_tables
@@ -75,3 +75,11 @@ def test_leaves_are_recounted_in_bounded_tasks(
     job = evaluation.forest_leaf_recount
     assert_same_rows(job(session, tables), sql_result(tables, EXPECTED_SQL[job]))
     assert max(sorted_at_once) < 1.5 * PER_TASK
+
+
+def test_linear_models_are_fitted_in_bounded_tasks(
+    spark: SparkSession, session: SparkSession, tables: str, sorted_at_once: list[int]
+) -> None:
+    weights = regression.train_linear_per_movie(session, tables).toArrow()
+    assert max(sorted_at_once) < 1.5 * PER_TASK and len(weights) == 24
+    assert_same_rows(weights, regression.train_linear_per_movie(spark, tables))
