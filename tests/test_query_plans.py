@@ -9,7 +9,7 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwood.plans import evaluation, features, profiles, scoring, training_sets
+from reelwood.plans import evaluation, features, profiles, recommendations, scoring, training_sets
 from tests.runs import Job
 
 
@@ -46,3 +46,9 @@ def test_examples_come_from_one_pruned_scan_of_the_ratings(spark: SparkSession,
 
 def test_the_choice_of_a_dataset_reaches_the_scan(spark: SparkSession, small_tables: str) -> None:
     assert "EqualTo(dataset,class_test)" in explained(evaluation.forest_score_examples(spark, small_tables))
+
+
+def test_a_backtest_joins_nothing_to_its_offers(spark: SparkSession, awkward_tables: str) -> None:
+    plan = explained(recommendations.backtest_recommendations(spark, awkward_tables))
+    after_ranking, ranking, _ = plan.partition("MapInArrow")
+    assert ranking and "Join" not in after_ranking and after_ranking.count("Exchange") == 1
