@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwood.plans import evaluation, regression, training_sets
+from reelwood.plans.inputs import Inputs
 from reelwood.runtime import RATINGS_PER_TASK
 from tests import awkward_rows, sessions
 from tests.building import write_tables
 from tests.comparison import assert_same_rows, sql_result
+from tests.test_query_plans import explained
 from tests.test_results_match_sql import EXPECTED_SQL
 
 PER_TASK = 200
@@ -47,6 +51,12 @@ def sorted_at_once(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list
     return sizes
 
 
+def tasks_after_shuffles(rows: DataFrame, column: str) -> set[int]:
+    """The numbers of tasks that the plan's shuffles of a column lead to."""
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: hashpartitioning\(.*, (\d+)\)", explained(rows))
+    return {int(tasks) for columns, tasks in shuffles if f"{column}#" in columns}
+
+
 def test_vectors_are_sorted_in_bounded_tasks(session: SparkSession, tables: str, sorted_at_once: list[int]) -> None:
     job = training_sets.movie_training_vectors
     assert_same_rows(job(session, tables), sql_result(tables, EXPECTED_SQL[job]))
@@ -83,3 +93,14 @@ def test_linear_models_are_fitted_in_bounded_tasks(
     weights = regression.train_linear_per_movie(session, tables).toArrow()
     assert max(sorted_at_once) < 1.5 * PER_TASK and len(weights) == 24
     assert_same_rows(weights, regression.train_linear_per_movie(spark, tables))
+
+
+def test_the_raters_of_a_movie_are_picked_in_bounded_tasks(session: SparkSession, tables: str) -> None:
+    errors = evaluation.movie_forest_test_error(session, tables)
+    assert tasks_after_shuffles(errors, "rating") == {Inputs(session, tables).rater_tasks}
+
+
+def test_bounded_tasks_keep_the_last_versions_of_awkward_rows(spark: SparkSession, awkward_tables: str) -> None:
+    per_task = max(len(awkward_rows.TABLES["ratings"]) // (spark.sparkContext.defaultParallelism + 1), 1)
+    session, job = sessions.with_settings(spark, {RATINGS_PER_TASK.key: per_task}), evaluation.movie_forest_test_error
+    assert_same_rows(job(session, awkward_tables), sql_result(awkward_tables, EXPECTED_SQL[job]))
