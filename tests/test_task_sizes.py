@@ -104,3 +104,8 @@ def test_bounded_tasks_keep_the_last_versions_of_awkward_rows(spark: SparkSessio
     per_task = max(len(awkward_rows.TABLES["ratings"]) // (spark.sparkContext.defaultParallelism + 1), 1)
     session, job = sessions.with_settings(spark, {RATINGS_PER_TASK.key: per_task}), evaluation.movie_forest_test_error
     assert_same_rows(job(session, awkward_tables), sql_result(awkward_tables, EXPECTED_SQL[job]))
+
+
+def test_viewers_are_reduced_in_bounded_tasks(session: SparkSession, tables: str) -> None:
+    leaves = evaluation.forest_leaf_recount(session, tables)
+    assert tasks_after_shuffles(leaves, "user_id") == {Inputs(session, tables).rater_tasks}
