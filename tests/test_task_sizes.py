@@ -109,3 +109,8 @@ def test_bounded_tasks_keep_the_last_versions_of_awkward_rows(spark: SparkSessio
 def test_viewers_are_reduced_in_bounded_tasks(session: SparkSession, tables: str) -> None:
     leaves = evaluation.forest_leaf_recount(session, tables)
     assert tasks_after_shuffles(leaves, "user_id") == {Inputs(session, tables).rater_tasks}
+
+
+def test_the_last_ratings_of_all_raters_are_found_in_bounded_tasks(session: SparkSession, tables: str) -> None:
+    inputs = Inputs(session, tables)
+    assert tasks_after_shuffles(inputs.raters, "user_id") == {inputs.rater_tasks}
