movie_training_shrinking: shuffle twice only for hot users

Symptom: On 4 million ratings (0.06 GB of input) the job wrote and read 160 MB of shuffle.
Evidence: To guard against hot keys, all ratings and viewers were shuffled once to drop older versions and again by user; for ratings that was 71 MB each time, and the first removed under 5% of the rows.
Fix: A count per task finds those that would exceed spark.reelwood.rawRowsPerTask, and only their rows take the first shuffle. This job sets the limit to twice a task's share; other jobs keep their plans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1488 -> 1406 s, shuffle 1.62 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.57 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 222 -> 222 MB; at 6 GB of input CPU 7759 -> 7158 s, shuffle 10.39 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 3.40 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1254 -> 1187 s, shuffle 1.40 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.83 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 217 -> 217 MB.

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwood.runtime import RAW_ROWS_PER_TASK
+
 
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: str, values: Sequence[str], tasks: int | None = None
@@ -17,16 +19,36 @@ def last_per_key(
     rows before the shuffle, so a key that is written over and over costs no more than another.
 
     With ``tasks``, so many tasks share the keys at every step, and the result is dealt out by the first
-    key. The rows of a key are first reduced per task that read them, so a hot key still stays spread.
+    key. The rows of a hot key are first reduced per task that read them, so they still stay spread.
     """
     if tasks:
-        parts = [*keys, "_source"]
-        sourced = rows.select(*keys, order, *values, F.spark_partition_id().alias("_source"))
-        rows = last_per_key(sourced.repartition(tasks, *parts), parts, order, values).repartition(tasks, keys[0])
+        rows = _thin_hot_keys(rows.select(*keys, order, *values), keys, order, values, tasks)
+        rows = rows.repartition(tasks, keys[0])
     latest = [F.max_by(name, order).alias(name) for name in values]
     return rows.groupBy(*keys).agg(F.max(order).alias(order), *latest)
 
 
+def _thin_hot_keys(rows: DataFrame, keys: Sequence[str], order: str, values: Sequence[str], tasks: int) -> DataFrame:
+    """Drop older versions that would overload a task once the rows are dealt out by their first key.
+
+    That takes a shuffle of its own. With a limit of raw rows per task, a count finds the tasks that
+    would exceed it, and the rows of all others are spared that shuffle. Without one, any key may be hot.
+    """
+
+    def last_per_source(hot: DataFrame) -> DataFrame:
+        parts, sourced = [*keys, "_source"], hot.withColumn("_source", F.spark_partition_id())
+        return last_per_key(sourced.repartition(tasks, *parts), parts, order, values).drop("_source")
+
+    if not (limit := RAW_ROWS_PER_TASK.of(rows.sparkSession)):
+        return last_per_source(rows)
+    # The task that ``repartition`` sends a row to; a null key has one too.
+    task = F.pmod(F.hash(keys[0]), F.lit(tasks))
+    loads = rows.groupBy(task.alias("task")).count()
+    if not (crowded := [row.task for row in loads.where(F.col("count") > limit).collect()]):
+        return rows
+    return rows.where(~task.isin(crowded)).unionByName(last_per_source(rows.where(task.isin(crowded))))
+
+
 def merge_changes(stored: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after an upsert, with each row's ``previous`` values and its kind of ``change``."""
     values = F.struct(*[name for name in stored.columns if name not in keys])

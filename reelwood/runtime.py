@@ -35,6 +35,8 @@ BROADCAST_BYTES = Limit("spark.reelwood.broadcastBytes", 64 * 1024 * 1024)
 ROWS_PER_GROUP = Limit("spark.reelwood.rowsPerGroup", 50_000)
 # Ratings whose users one task gathers and turns into examples.
 RATINGS_PER_TASK = Limit("spark.reelwood.ratingsPerTask", 250_000)
+# Rows of a log that one task may receive with their older versions. Above 0, a scan counts them first.
+RAW_ROWS_PER_TASK = Limit("spark.reelwood.rawRowsPerTask", 0)
 
 
 def build_session(name: str = "reelwood", settings: Mapping[str, str] | None = None) -> SparkSession:
